@@ -1,0 +1,68 @@
+"""Streams of metric points: period sums and dashboard values."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from cambist.functions.dimensions import dimension_text
+from cambist.functions.values import is_finite
+from cambist.operators import dashboards
+from cambist.operators.metrics import METRIC
+from cambist.operators.watchers import ALLOWED_DELAY_S
+from cambist.sources.tables import Table, by_hash
+from cambist.streaming.runner import for_each_batch, merge_once, start
+
+PERIOD_SUMS = (
+    "account_id bigint, namespace string, metric_name string, dims string, "
+    "period_start timestamp, value double, points bigint"
+)
+
+
+def stream_period_sums(
+    points: DataFrame,
+    path: str,
+    period_s: int = 300,
+    allowed_delay_s: int = ALLOWED_DELAY_S,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Append each series' sum to a Parquet folder once its period is closed, never to change it.
+
+    This is the stream with a watermark, for readers that need final rows and can follow the
+    folder as a stream in turn. A period closes when a point has been read whose ``ts`` is
+    ``allowed_delay_s`` past its end. Points for it in later batches are dropped.
+    """
+    sums = (
+        points.where(is_finite("value"))
+        .withWatermark("ts", f"{allowed_delay_s} seconds")
+        .withColumn("dims", dimension_text("dimensions"))
+        .groupBy(*METRIC, "dims", F.window("ts", f"{period_s} seconds"))
+        .agg(F.sum("value").alias("value"), F.count("*").alias("points"))
+        .select(*METRIC, "dims", F.col("window.start").alias("period_start"), "value", "points")
+    )
+    return start(sums.writeStream.format("parquet").option("path", path), path, every)
+
+
+def dashboard_table(spark: SparkSession, path: str) -> Table:
+    """The table that :func:`stream_dashboard` keeps: one row per tile."""
+    schema = (
+        "tile_id bigint, account_id bigint, title string, period_start timestamp, value double, "
+        "batch_id bigint"
+    )
+    return Table(spark, path, schema, by_hash("tile_id"), key=("tile_id",))
+
+
+def stream_dashboard(
+    points: DataFrame,
+    tiles: DataFrame,
+    path: str,
+    allowed_delay_s: int = ALLOWED_DELAY_S,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Keep every tile at the sum of its latest period. An older period never moves it back."""
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        values = dashboards.tile_values(batch, tiles, allowed_delay_s=allowed_delay_s)
+        table = dashboard_table(batch.sparkSession, path)
+        merge_once(table, values, batch_id, dashboards.latest_sums)
+
+    return for_each_batch(points, merge, path, every)
