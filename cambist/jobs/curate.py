@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cambist import schemas
 from cambist.functions.times import calendar_date, month_text
-from cambist.operators import quotes
+from cambist.operators import quotes, revisions
 from cambist.sources.scratch import materialized
 from cambist.sources.tables import Partitioning, Table, store
 
@@ -45,7 +45,7 @@ class CurrentRates:
 
 def write_revision_history(rates: DataFrame, path: str) -> Table:
     """Store every version of each daily rate, in place of an earlier history."""
-    return store(quotes.revision_history(rates), path, by_rate_month())
+    return store(revisions.revision_history(rates), path, by_rate_month())
 
 
 def compact_by_month(rates: DataFrame, path: str) -> Table:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cambist.operators.generic.joins import splittable_join
 from cambist.operators.quotes import PAIR
 from cambist.sources.scratch import materialize
 
@@ -61,8 +62,8 @@ def _triangles(pairs: DataFrame) -> DataFrame:
     first, second = pairs.toDF("a", "b"), pairs.toDF("b", "c")
     direct = (
         pairs.toDF("a", "c")
-        .join(first.groupBy("a").agg(F.count("*").alias("targets")), "a")
-        .join(second.groupBy("c").agg(F.count("*").alias("bases")), "c")
+        .transform(splittable_join, first.groupBy("a").agg(F.count("*").alias("targets")), ["a"])
+        .transform(splittable_join, second.groupBy("c").agg(F.count("*").alias("bases")), ["c"])
     )
     fewer_targets = F.col("targets") <= F.col("bases")
     forward = direct.where(fewer_targets).join(first, "a").join(second, ["b", "c"], "left_semi")

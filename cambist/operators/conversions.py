@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cambist.functions.times import month_text
 from cambist.functions.values import one_row_each
 from cambist.operators.generic.graphs import connected_components, shortest_path_forest
+from cambist.operators.generic.joins import splittable_join
 from cambist.operators.quotes import newest_quotes, usable_rates
 from cambist.sources.scratch import materialize
 
@@ -112,4 +113,5 @@ def currency_groups(rates: DataFrame) -> DataFrame:
     )
     members = connected_components(links, ["month"]).toDF("month", "currency", "group_code")
     sizes = members.groupBy("month", "group_code").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, ["month", "group_code"]).select(*members.columns, "group_size")
+    sized = splittable_join(members, sizes, ["month", "group_code"])
+    return sized.select(*members.columns, "group_size")

@@ -18,8 +18,7 @@ from cambist.functions.strict_json import (
     string_literal,
     with_json_value,
 )
-
-RATE_COLUMNS = ("base_currency", "target_currency", "rate", "date")
+from cambist.operators.generic.joins import splittable_join
 
 
 def parse_documents(
@@ -89,8 +88,8 @@ def shadowed_documents(parsed: DataFrame) -> DataFrame:
         .agg(F.max("version").alias("winner"), F.count("*").alias("documents"))
         .where(F.col("documents") > 1)
     )
-    losers = valid.join(contested, "source_file").where(F.col("version") < F.col("winner"))
-    return losers.select("version.*")
+    rivals = splittable_join(valid, contested, ["source_file"])
+    return rivals.where(F.col("version") < F.col("winner")).select("version.*")
 
 
 def winning_documents(parsed: DataFrame, shadowed: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cambist.functions.values import one_row_each
+from cambist.operators.generic.joins import splittable_join
 from cambist.sources.scratch import materialize
 
 
@@ -77,14 +78,14 @@ def _least_neighbours(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 def _large_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Hand every node's greater neighbours over to its least one."""
     least = _least_neighbours(edges, scope).withColumnRenamed("high", "low")
-    handed_over = edges.join(least, [*scope, "low"], "left")
+    handed_over = splittable_join(edges, least, [*scope, "low"], "left")
     return handed_over.select(*scope, "high", F.coalesce("least", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Attach every node, and its lesser neighbours, to its least one."""
     member = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    attached = edges.join(_least_neighbours(edges, scope), [*scope, "high"])
+    attached = splittable_join(edges, _least_neighbours(edges, scope), [*scope, "high"])
     return attached.select(*scope, member.alias("high"), F.col("least").alias("low")).distinct()
 
 

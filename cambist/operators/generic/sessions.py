@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cambist.functions.times import period_of, shift
+from cambist.operators.generic.joins import splittable_join
 
 
 def with_session_start(events: DataFrame, keys: Sequence[str], ts: str, gap_s: int) -> DataFrame:
@@ -22,4 +23,4 @@ def with_session_start(events: DataFrame, keys: Sequence[str], ts: str, gap_s: i
     starts = slots.withColumn("opened_at", opened_at).select(
         *keys, "_slot", F.max("opened_at").over(in_order).alias("session_start")
     )
-    return slotted.join(starts, [*keys, "_slot"]).drop("_slot")
+    return splittable_join(slotted, starts, [*keys, "_slot"]).drop("_slot")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cambist.functions.times import HOUR_S, period_of, utc_day
 from cambist.functions.values import one_row_each, sum_if
 from cambist.operators.audit import parse_messages
+from cambist.operators.generic.joins import splittable_join
 from cambist.sources.scratch import materialize
 
 TRAITS = ("action", "address", "hour")
@@ -39,7 +40,7 @@ def anomaly_scores(log: DataFrame, min_score: float = 3.0) -> DataFrame:
     bits = (sum_if(F.col("trait") == name, "bits").alias(f"{name}_bits") for name in TRAITS)
     total = sum(F.col(f"{name}_bits") for name in TRAITS)
     scored = materialize(
-        shown.join(_surprises(shown), [*_HABIT, "value", "day"])
+        splittable_join(shown, _surprises(shown), [*_HABIT, "value", "day"])
         .groupBy(*_CALL)
         .agg(*bits)
         .withColumn("score", F.round(total, 3))
@@ -49,7 +50,8 @@ def anomaly_scores(log: DataFrame, min_score: float = 3.0) -> DataFrame:
     higher = F.sum("count").over(Window.partitionBy("account_id").orderBy(F.desc("score")))
     positions = scored.groupBy("account_id", "score").count()
     positions = positions.withColumn("position", higher - F.col("count") + 1)
-    return scored.join(positions, ["account_id", "score"]).select(*scored.columns, "position")
+    ranked = splittable_join(scored, positions, ["account_id", "score"])
+    return ranked.select(*scored.columns, "position")
 
 
 def _surprises(shown: DataFrame) -> DataFrame:

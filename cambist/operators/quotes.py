@@ -57,25 +57,6 @@ def with_returns(quotes: DataFrame) -> DataFrame:
     return measured.withColumn("log_return", F.log("ratio"))
 
 
-def revision_history(rates: DataFrame) -> DataFrame:
-    """Every version of each daily rate, with the time from which and until which it was valid.
-
-    A load that repeats the rate before it starts no version. Copies within one load are merged
-    first, so a rate's window holds one row per time at which it was loaded.
-    """
-    key = (*PAIR, "date")
-    loads = usable_rates(rates).groupBy(*key, "loaded_at").agg(F.max("rate").alias("rate"))
-    in_order = Window.partitionBy(*key).orderBy("loaded_at")
-    changes = loads.withColumn("before", F.lag("rate").over(in_order))
-    return changes.where(~F.col("rate").eqNullSafe(F.col("before"))).select(
-        *key,
-        F.row_number().over(in_order).alias("version"),
-        "rate",
-        F.col("loaded_at").alias("valid_from"),
-        F.lead("loaded_at").over(in_order).alias("valid_to"),
-    )
-
-
 def source_contributions(rates: DataFrame) -> DataFrame:
     """Per source file: how many of its rows are unusable, superseded, or today's quotes.
 

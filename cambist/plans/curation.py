@@ -11,7 +11,7 @@ from cambist.jobs import curate
 from cambist.jobs.pipeline import SAMPLE_QUERY
 from cambist.operators import quality, quotes
 from cambist.plans.shared_sql import QUOTES
-from cambist.sources.catalog import register_rates
+from cambist.sources.catalog import register_rates, unused_database_name
 from cambist.sources.inputs import read_table, stream_table
 from cambist.sources.results import ResultStore
 from cambist.sources.scratch import work_folder
@@ -36,7 +36,7 @@ def _rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_result(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
-    folder, database = work_folder(spark, "lake"), "cambist_trial"
+    folder, database = work_folder(spark, "lake"), unused_database_name()
     table_path = posixpath.join(folder, "exchange_rates")
     _rates(spark, data_dir).write.parquet(table_path)
     register_rates(spark, database, table_path)

@@ -8,6 +8,7 @@ from cambist.jobs.ingest import fetch_ranges, ingest
 from cambist.jobs.pipeline import PipelineConfig, run_pipeline
 from cambist.operators import fetches
 from cambist.plans.shared_sql import documents_in
+from cambist.sources.catalog import unused_database_name
 from cambist.sources.inputs import read_table, spread
 from cambist.sources.raw_zone import raw_table, scan_raw_json, write_raw_files
 from cambist.sources.scratch import work_folder
@@ -94,7 +95,7 @@ FROM raw_documents WHERE ends_with(raw_key, '.json') AND body <> ''"""
 
 def etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily pipeline on empty zones: fetch, land, flatten, register, query, validate."""
-    config = PipelineConfig.under(work_folder(spark, "lake"), database="cambist_trial")
+    config = PipelineConfig.under(work_folder(spark, "lake"), database=unused_database_name())
     return run_pipeline(*_requests_and_transport(spark, data_dir), config, datetime.now(UTC))
 
 

@@ -1,6 +1,8 @@
 """The rate table in Spark's catalog, and SQL against it."""
 
 import posixpath
+import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +10,8 @@ from cambist import schemas
 from cambist.functions.naming import RATE_TABLE
 from cambist.sources import files
 
+_CURRENT_DATABASE_LOCK = threading.Lock()
+
 
 def register_rates(spark: SparkSession, database: str, path: str) -> DataFrame:
     """Declare ``<database>.exchange_rates`` as an external table over a Parquet folder.
@@ -31,12 +35,18 @@ def register_rates(spark: SparkSession, database: str, path: str) -> DataFrame:
 
 def run_sql(spark: SparkSession, sql: str, database: str) -> DataFrame:
     """Resolve a statement against a database. The session's own database stays as it was."""
-    previous = spark.catalog.currentDatabase()
-    spark.sql(f"USE {_identifier(database)}")
-    try:
-        return spark.sql(sql)
-    finally:
-        spark.sql(f"USE {_identifier(previous)}")
+    with _CURRENT_DATABASE_LOCK:
+        previous = spark.catalog.currentDatabase()
+        spark.sql(f"USE {_identifier(database)}")
+        try:
+            return spark.sql(sql)
+        finally:
+            spark.sql(f"USE {_identifier(previous)}")
+
+
+def unused_database_name() -> str:
+    """A name under which a trial run can register its tables without meeting anyone else's."""
+    return f"cambist_{uuid.uuid4().hex}"
 
 
 def _identifier(name: str) -> str:

@@ -90,10 +90,7 @@ class _PartitionedFolder:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of some partitions, or of all, without the partition column."""
-        rows = self.scan()
-        if partitions is not None:
-            rows = rows.where(F.col(self.partitioning.name).isin(*partitions))
-        return rows.select(self._struct.names)
+        return self._scan(self.path, partitions).select(self._struct.names)
 
     def partitions(self) -> set[str]:
         """The partitions that are stored."""
@@ -108,13 +105,19 @@ class _PartitionedFolder:
         names = files.child_names(self.spark, folder)
         return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
 
-    def _scan(self, folder: str) -> DataFrame:
+    def _folder_of(self, partition: str, parent: str) -> str:
+        return posixpath.join(parent, f"{self.partitioning.name}={partition}")
+
+    def _scan(self, folder: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """Naming the partitions' folders, unlike a filter, also spares listing all the others."""
+        if partitions is None:
+            paths = [folder] if files.exists(self.spark, folder) else []
+        else:
+            stored = self._partitions_in(folder).intersection(partitions)
+            paths = [self._folder_of(partition, folder) for partition in sorted(stored)]
         schema = StructType(list(self._struct)).add(self.partitioning.name, "string")
-        if not files.exists(self.spark, folder):
-            blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(blanks).limit(0)
-        options = _READ_OPTIONS[self.file_format]
-        return self.spark.read.load(folder, self.file_format, schema, **options)
+        options = {"basePath": folder, **_READ_OPTIONS[self.file_format]} if paths else {}
+        return self.spark.read.load(paths, self.file_format, schema, **options)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Rows grouped for writing: small partitions share a task, large ones get many."""
@@ -175,7 +178,7 @@ class Table(_PartitionedFolder):
 
         By default those are the keys of ``rows``. Further keys are removed from the table.
         """
-        keys = (rows if outdated is None else outdated).select(*self.key).distinct()
+        keys = (rows if outdated is None else outdated).select(*self.key)
 
         def exchange(stored: DataFrame, arriving: DataFrame) -> DataFrame:
             return stored.join(keys, list(self.key), "left_anti").unionByName(arriving)
@@ -257,9 +260,6 @@ class Table(_PartitionedFolder):
         if expected_rows is not None and (found := self._scan(folder).count()) != expected_rows:
             raise RowCountMismatch(f"{folder} holds {found} rows instead of {expected_rows}")
 
-    def _folder_of(self, partition: str, parent: str) -> str:
-        return posixpath.join(parent, f"{self.partitioning.name}={partition}")
-
 
 def store(
     rows: DataFrame, path: str, partitioning: Partitioning, expected_rows: int | None = None

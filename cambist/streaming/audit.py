@@ -10,6 +10,7 @@ from cambist import presets, schemas
 from cambist.functions.times import shift, truncate
 from cambist.operators import audit
 from cambist.operators.watchers import ALLOWED_DELAY_S
+from cambist.sources.inputs import spread
 from cambist.sources.scratch import materialized
 from cambist.sources.tables import Table, by_day
 from cambist.streaming.runner import for_each_batch, merge_once
@@ -62,12 +63,15 @@ def stream_audit_table(log: DataFrame, folder: str, every: str | None = None) ->
     The copies of a record share its ``ts``, so a batch is checked against its own days only.
     """
     is_readable = F.col("is_readable")
-    parsed = audit.parse_messages(log).withColumn("message", F.when(~is_readable, F.col("message")))
 
     def insert(batch: DataFrame, _batch_id: int) -> None:
         tables = AuditTables(batch.sparkSession, folder)
-        with materialized(batch.distinct()) as records:
+        parsed = audit.parse_messages(spread(batch))
+        parsed = parsed.withColumn("message", F.when(~is_readable, F.col("message")))
+        record = parsed.drop("received_at").columns
+        once_each = parsed.groupBy(record).agg(F.min("received_at").alias("received_at"))
+        with materialized(once_each) as records:
             tables.calls.insert_missing(records.where(is_readable))
             tables.quarantine.insert_missing(records.where(~is_readable))
 
-    return for_each_batch(parsed, insert, folder, every)
+    return for_each_batch(log, insert, folder, every)

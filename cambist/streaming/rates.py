@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cambist.jobs import transform
 from cambist.operators import documents, quotes
+from cambist.sources.inputs import spread
 from cambist.sources.processed_zone import ProcessedZone
 from cambist.sources.scratch import materialized
 from cambist.sources.tables import Table, by_hash
@@ -26,7 +27,7 @@ def stream_rates(raw: DataFrame, processed_path: str, every: str | None = None)
         loaded = F.struct("raw_key", F.col("loaded_at").alias("landed_at")).alias("loaded")
         loads = zone.loads.read().select("source_file", loaded)
         takes_over = F.isnull("loaded") | (F.struct("raw_key", "landed_at") >= F.col("loaded"))
-        with materialized(transform.check(batch)) as checked:
+        with materialized(transform.check(spread(batch))) as checked:
             transform.quarantine_invalid(checked, zone)
             winners = documents.winning_documents(checked, documents.shadowed_documents(checked))
             with materialized(winners.join(loads, "source_file", "left").where(takes_over)) as due:

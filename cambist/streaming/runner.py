@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cambist.sources.scratch import materialized
+from cambist.sources.scratch import materialize, materialized
 from cambist.sources.tables import Table
 
 
@@ -44,6 +44,8 @@ def merge_once(
     if not table.partitions():
         table.append(stamped(rows))
         return
-    reached = table.read().where(F.col("batch_id") >= batch_id)
-    with materialized(stamped(rows.join(reached, list(table.key), "left_anti"))) as arriving:
+    with materialized(stamped(rows)) as arriving:
+        reached = table.read(table.partitions_of(arriving)).where(F.col("batch_id") >= batch_id)
+        if not reached.isEmpty():
+            arriving = materialize(arriving.join(reached, list(table.key), "left_anti"))
         table.merge(arriving, lambda both: stamped(add_up(both.drop("batch_id"))))
