@@ -80,8 +80,7 @@ def conversion_links(quotes: DataFrame, *scope: str) -> DataFrame:
         {"node": "base_currency", "neighbour": "target_currency", "inverted": F.lit(False)},
         {"node": "target_currency", "neighbour": "base_currency", "inverted": F.lit(True)},
     ]
-    foreign = quotes.where(F.col("base_currency") != F.col("target_currency"))
-    return foreign.select(*scope, "rate", one_row_each(ways))
+    return quotes.select(*scope, "rate", one_row_each(ways))
 
 
 def converted_along_link(amount: str) -> Column:
