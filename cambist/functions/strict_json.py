@@ -16,9 +16,12 @@ _FOREIGN_INFINITY = r'\A(?:[^"I+]++|"(?:[^"\\]++|\\.)*+"|I(?!NF)|\+(?!I))*+[I+]'
 
 
 def with_json_value(
-    rows: DataFrame, text: ColumnOrName, name: str, allow_nan: bool = False
+    rows: DataFrame, text: ColumnOrName, name: str, as_type: str = "variant", allow_nan: bool = False
 ) -> DataFrame:
-    """Add column ``name``: ``text`` as a VARIANT, or null unless it is exactly one JSON value.
+    """Add column ``name``: ``text`` decoded, or null unless it is exactly one JSON value.
+
+    Any part that does not fit ``as_type`` is null. A VARIANT keeps its JSON type for later tests;
+    it is SQL null for an absent field, but not for a JSON null.
 
     The last value of a repeated key wins; Spark offers that only as a session setting, which
     this function turns on. ``allow_nan`` admits the bare words NaN, Infinity and -Infinity.
@@ -40,21 +43,15 @@ def with_json_value(
 
     def unseal(values: Column) -> Column:
         intact = (F.size(values) == 2) & (F.get(values, 1).try_cast("bigint") == seal)
-        return F.when(intact, F.get(values, 0))
+        return F.when(intact, F.get(values, 0).try_cast(as_type))
 
     # Filters are not pushed below a generator, so the text is parsed once however it is used.
     return rows.withColumn(name, F.explode(F.transform(F.array(sealed), unseal)))
 
 
-def json_field(value: ColumnOrName, path: str) -> Column:
-    """The VARIANT at a dotted path. An absent field gives SQL null, a JSON null does not."""
-    return F.try_variant_get(value, f"$.{path}", "variant")
-
-
-def json_string(value: ColumnOrName, path: str) -> Column:
-    """The text at a dotted path, or null unless a JSON string stands there."""
-    field = json_field(value, path)
-    return F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))
+def json_string(value: ColumnOrName) -> Column:
+    """The text of a VARIANT, or null unless it is a JSON string."""
+    return F.when(F.schema_of_variant(value) == "STRING", column(value).cast("string"))
 
 
 def is_json_object(value: ColumnOrName) -> Column:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cambist import schemas
 from cambist.functions.times import calendar_date, month_text
 from cambist.operators import quotes, revisions
-from cambist.sources.scratch import materialized
 from cambist.sources.tables import Partitioning, Table, store
 
 
@@ -26,7 +25,7 @@ class CurrentRates:
             return Table(spark, path, schemas.EXCHANGE_RATES, by_rate_month(), key=key)
 
         self.table = table("current_rates", *quotes.PAIR, "date")
-        self.quarantine = table("unusable_rates", "source_file", "target_currency", "date")
+        self.quarantine = table("unusable", "source_file", "loaded_at", "target_currency", "date")
 
     def merge(self, rates: DataFrame) -> None:
         """Take in a batch of loaded rates. Only the months that it corrects are rewritten.
@@ -37,10 +36,8 @@ class CurrentRates:
         def best(rows: DataFrame) -> DataFrame:
             return quotes.current_quotes(rows, "source_file")
 
-        with materialized(best(rates)) as arriving:
-            self.table.merge(arriving, best)
-        with materialized(rates.where(~quotes.is_usable())) as unusable:
-            self.quarantine.upsert(unusable)
+        self.table.merge(best(rates), best)
+        self.quarantine.insert_missing(rates.where(~quotes.is_usable()))
 
 
 def write_revision_history(rates: DataFrame, path: str) -> Table:

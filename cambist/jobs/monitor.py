@@ -13,7 +13,8 @@ from cambist.sources.tables import Table, by_day, by_hash, by_month, store
 
 def write_alarm_alerts(points: DataFrame, rules: DataFrame, path: str) -> Table:
     """Evaluate every rule over the points and store the alerts to send."""
-    return store(alarms.alerts(alarms.rule_sums(points, rules)), path, by_month("period_start"))
+    alerts = alarms.alerts(alarms.rule_sums(points, rules), rules)
+    return store(alerts, path, by_month("period_start"))
 
 
 def write_unauthorized_alerts(log: DataFrame, path: str) -> Table:

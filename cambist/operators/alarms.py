@@ -22,16 +22,7 @@ from cambist.sources.scratch import materialize
 
 ALARM, OK, INSUFFICIENT_DATA = "ALARM", "OK", "INSUFFICIENT_DATA"
 
-RULE_COLUMNS = (
-    "rule_id",
-    "account_id",
-    "rule_name",
-    "period_s",
-    "n",
-    "m",
-    "threshold",
-    "treat_missing",
-)
+RULE_COLUMNS = ("rule_id", "period_s", "n", "m", "threshold", "treat_missing")
 
 
 def rule_sums(points: DataFrame, rules: DataFrame, allowed_delay_s: int | None = None) -> DataFrame:
@@ -45,56 +36,47 @@ def rule_sums(points: DataFrame, rules: DataFrame, allowed_delay_s: int | None =
 
 
 def timeline(sums: DataFrame, key: Sequence[str] = ("rule_id",)) -> DataFrame:
-    """One row per rule and period in which its state can change; it holds until the next row.
+    """One row per rule and period in which its state can change.
 
     ``key`` identifies a rule. To the columns of ``sums`` these are added:
 
     * ``breaching``, ``reporting`` and ``window_total``: of the last ``n`` periods, how many
       breach, how many have points, and their total;
-    * ``state``, and ``raised``: whether this period is the first of an alarm.
+    * ``state``, which holds up to the period ``until``, or for ever where that is null;
+    * ``raised``: whether this period is the first of an alarm.
     """
-    rule = sums.drop("period", "value").columns
-    period, value, breach = F.col("period"), F.col("value"), _breaches().cast("int")
-    enters = {"period": period, "value": value, "sign": F.lit(1)}
-    leaves = {"period": period + F.col("n"), "value": F.lit(None), "sign": F.lit(-1)}
-    moves = sums.select(
-        *rule, breach.alias("breach"), value.alias("amount"), one_row_each([enters, leaves])
-    )
-    steps = moves.groupBy(*rule, "period").agg(
-        F.max("value").alias("value"),
-        F.sum(F.col("sign") * F.col("breach")).alias("breaching_step"),
-        F.sum("sign").alias("reporting_step"),
-        F.sum(F.col("sign") * F.col("amount")).alias("total_step"),
-    )
-    so_far = _by_period(key).rowsBetween(Window.unboundedPreceding, 0)
-    counted = steps.withColumns(
+    period, value, sign = F.col("period"), F.col("value"), F.col("sign")
+    enters = {"period": period, "sign": F.lit(1)}
+    leaves = {"period": period + F.col("n"), "sign": F.lit(-1)}
+    moves = sums.select(*sums.drop("period").columns, one_row_each([enters, leaves]))
+
+    in_order = Window.partitionBy(*key).orderBy(period, sign)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    counted = moves.withColumns(
         {
-            "breaching": F.sum("breaching_step").over(so_far).cast("int"),
-            "reporting": F.sum("reporting_step").over(so_far),
-            "window_total": F.sum("total_step").over(so_far),
+            "breaching": F.sum(sign * _breaches().cast("int")).over(so_far).cast("int"),
+            "reporting": F.sum(sign).over(so_far),
+            "window_total": F.sum(sign * value).over(so_far),
+            "until": F.lead(period).over(in_order),
         }
     )
-    breaching, needed = F.col("breaching"), F.coalesce("m", "n")
-    state = (
-        F.when(breaching >= needed, ALARM)
-        .when(F.col("reporting") > 0, OK)
-        .otherwise(_state_in_silence())
-    )
-    raised = (breaching >= needed) & (breaching - F.col("breaching_step") < needed)
-    return counted.select(
-        *sums.columns,
-        "breaching",
-        "reporting",
-        "window_total",
-        state.alias("state"),
-        raised.alias("raised"),
-    )
+    # Where one sum leaves just as another enters, only the counts after both moves are real.
+    settled = counted.where(~period.eqNullSafe(F.col("until")))
+
+    in_alarm = F.col("breaching") >= F.coalesce("m", "n")
+    state = F.when(in_alarm, ALARM).when(F.col("reporting") > 0, OK).otherwise(_state_in_silence())
+    return settled.withColumns(
+        {
+            "value": F.when(sign > 0, value),
+            "state": state,
+            "raised": in_alarm & ~F.lag(in_alarm, default=False).over(_by_period(key)),
+        }
+    ).drop("sign")
 
 
-def alerts(sums: DataFrame) -> DataFrame:
+def alerts(sums: DataFrame, rules: DataFrame) -> DataFrame:
     """One row each time a rule enters alarm. Staying in it and recovering give none."""
-    entered = timeline(sums.where(_breaches())).where("raised")
-    return entered.select(
+    return _raisings(sums, rules).select(
         "rule_id", _start_of("period"), "account_id", "rule_name", "value", "breaching"
     )
 
@@ -102,12 +84,10 @@ def alerts(sums: DataFrame) -> DataFrame:
 def states(sums: DataFrame) -> DataFrame:
     """Each rule's mark and state, for every period with points and the ``n`` that follow it."""
     period = F.col("period")
-    until_next_change = F.lead(period).over(_by_period()) - period - 1
-    extra_periods = F.when(F.col("reporting") > 0, until_next_change).otherwise(0)
+    extra_periods = F.when(F.col("reporting") > 0, F.col("until") - period - 1).otherwise(0)
     periods = (
         timeline(sums)
-        .withColumn("extra_periods", extra_periods)
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), "extra_periods")))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), extra_periods)))
         .withColumn("value", F.when(F.col("offset") == 0, F.col("value")))
     )
     mark = (
@@ -175,14 +155,10 @@ def daily_marks(sums: DataFrame) -> DataFrame:
 
 def episodes(sums: DataFrame) -> DataFrame:
     """Every unbroken stretch in alarm: its length, its greatest sum and the calm before it."""
-    numbered = timeline(sums).withColumns(
-        {
-            "until": F.lead("period").over(_by_period()),
-            "episode": F.count_if("raised").over(_by_period()),
-        }
-    )
     stretches = (
-        numbered.where(F.col("state") == ALARM)
+        timeline(sums)
+        .withColumn("episode", F.count_if("raised").over(_by_period()))
+        .where(F.col("state") == ALARM)
         .groupBy("rule_id", "period_s", "episode")
         .agg(
             F.min("period").alias("period"),
@@ -201,14 +177,13 @@ def episodes(sums: DataFrame) -> DataFrame:
     )
 
 
-def incidents(sums: DataFrame, gap_s: int = 900) -> DataFrame:
+def incidents(sums: DataFrame, rules: DataFrame, gap_s: int = 900) -> DataFrame:
     """Bundle the alerts of an account that come at most ``gap_s`` seconds after one another.
 
     An alert fires at the end of the period that raises it.
     """
-    entered = timeline(sums.where(_breaches())).where("raised")
     fired_at = _start_of(F.col("period") + 1).alias("fired_at")
-    fired = materialize(entered.select("account_id", "rule_id", fired_at))
+    fired = materialize(_raisings(sums, rules).select("account_id", "rule_id", fired_at))
     return (
         with_session_start(fired, ["account_id"], "fired_at", gap_s)
         .groupBy("account_id", F.col("session_start").alias("first_alert_at"))
@@ -236,18 +211,23 @@ def threshold_backtest(
         return variants.withColumn("threshold", raised)
 
     key = ["rule_id", "uplift"]
-    length = F.lead("period").over(_by_period(key)) - F.col("period")
+    length = F.col("until") - F.col("period")
     outcomes = (
         timeline(with_uplifts(sums).where(_breaches()), key)
-        .withColumn("length", length)
         .where(F.col("state") == ALARM)
         .groupBy(*key)
-        .agg(F.sum("length").alias("alarm_periods"), F.count_if("raised").alias("alerts"))
+        .agg(F.sum(length).alias("alarm_periods"), F.count_if("raised").alias("alerts"))
     )
     every_variant = with_uplifts(rules).select(*key, "threshold")
     return every_variant.join(outcomes, key, "left").fillna(0, ["alarm_periods", "alerts"])
 
 
+def _raisings(sums: DataFrame, rules: DataFrame) -> DataFrame:
+    """The periods that raise an alarm. Only the sums that breach have a say in that."""
+    raised = timeline(sums.where(_breaches())).where("raised")
+    return raised.join(rules.select("rule_id", "account_id", "rule_name"), "rule_id")
+
+
 def _breaches() -> Column:
     return F.col("value") > F.col("threshold")
 

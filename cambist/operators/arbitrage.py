@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cambist.operators.consistency import TOLERANCE
 from cambist.operators.conversions import conversion_links
 from cambist.operators.generic.graphs import shortest_path_forest
+from cambist.operators.generic.joins import splittable_join
 from cambist.operators.quality import is_spike, with_local_median
 from cambist.operators.quotes import PAIR, by_date
 from cambist.sources.scratch import materialize
@@ -37,24 +38,12 @@ def arbitrage_cycles(quotes: DataFrame, tolerance: float = TOLERANCE) -> DataFra
 
     ``fair_rate`` is the rate of the blamed quote at which the cycle would gain nothing.
     """
-    judged = materialize(_with_evidence(quotes))
-    cycles = _basic_cycles(judged).withColumn(
-        "is_profitable", F.abs("log_gain") > math.log1p(tolerance)
-    )
-    cycles = materialize(cycles)
-    record = (
-        cycles.select("date", "is_profitable", F.inline("steps"))
-        .groupBy(*_QUOTE)
-        .agg(
-            F.bool_and("is_profitable").alias("is_suspect"),
-            F.count_if("is_profitable").alias("profitable_cycles"),
-        )
-    )
-    legs = cycles.where("is_profitable").select(
-        "date", "closed_by", "log_gain", _route().alias("route"), F.inline("steps")
-    )
+    quotes = materialize(quotes.select(*_QUOTE, "rate"))
+    forest = materialize(_priced_forest(quotes))
+    legs = _legs_of_profitable_cycles(_basic_cycles(quotes, forest), forest, tolerance)
+    shared = legs.groupBy(*_QUOTE).agg(F.count("*").alias("profitable_cycles"))
 
-    evidence = F.col("evidence")
+    evidence, log_gain = F.col("evidence"), F.col("cycle.log_gain")
     suspicion = F.struct(
         "is_suspect",
         (evidence == "spike").alias("is_spike"),
@@ -63,24 +52,23 @@ def arbitrage_cycles(quotes: DataFrame, tolerance: float = TOLERANCE) -> DataFra
         "movement",
         *PAIR,
         "rate",
-        "evidence",
-        (F.col("rate") / F.exp(_signed("log_gain"))).alias("fair_rate"),
+        evidence,
+        (F.col("rate") / F.exp(_signed(log_gain))).alias("fair_rate"),
     )
-    blamed = (
-        legs.join(record, _QUOTE)
-        .join(judged, _QUOTE)
-        .groupBy("date", "closed_by", "route", "log_gain")
+    cycles = (
+        splittable_join(legs, shared.join(_with_evidence(quotes), _QUOTE), _QUOTE)
+        .groupBy("date", "cycle")
         .agg(
             F.count("*").alias("legs"),
             F.count_if("is_suspect").alias("suspects"),
             F.max(suspicion).alias("blamed"),
         )
     )
-    return blamed.select(
+    return cycles.select(
         "date",
-        "route",
+        "cycle.route",
         "legs",
-        F.expm1(F.abs("log_gain")).alias("gain"),
+        F.expm1(F.abs(log_gain)).alias("gain"),
         "suspects",
         F.col("blamed.base_currency").alias("blamed_base"),
         F.col("blamed.target_currency").alias("blamed_target"),
@@ -90,74 +78,101 @@ def arbitrage_cycles(quotes: DataFrame, tolerance: float = TOLERANCE) -> DataFra
     )
 
 
-def _with_evidence(quotes: DataFrame) -> DataFrame:
-    """What each quote's own history says against it."""
-    is_frozen = F.col("rate") == F.lag("rate").over(by_date())
-    evidence = F.when(is_spike(), "spike").when(is_frozen, "frozen").otherwise("cycles")
-    return with_local_median(quotes).select(
-        *_QUOTE, "rate", evidence.alias("evidence"), F.abs(F.log("ratio")).alias("movement")
-    )
-
-
 def _priced_forest(quotes: DataFrame) -> DataFrame:
-    """Each date's currencies, with their ``path`` from a root and their ``log_price`` in it.
+    """Each date's currencies: their ``path`` from a root, and their ``log_price`` in that root.
 
-    The root of a group is its most quoted currency, which keeps the paths and cycles short.
+    ``inverted`` says that a currency was reached from its ``via`` against the quote's direction.
+    The root of a group is its most quoted currency, which keeps paths and cycles short.
     """
-    links = conversion_links(quotes, "date", *PAIR)
-    degrees = links.groupBy("date", "node").count()
-    roots = degrees.select(
-        "date",
-        "node",
-        F.struct((-F.col("count")).alias("degree"), "node").alias("rank"),
-        F.lit(0.0).alias("log_price"),
-        F.array().cast(f"array<{links.select(_step()).dtypes[0][1]}>").alias("path"),
+    links = conversion_links(quotes, "date")
+    popularity = materialize(links.groupBy("node").count())
+    local_hubs = (
+        links.join(popularity.toDF("neighbour", "rival"), "neighbour")
+        .groupBy("date", "node")
+        .agg(F.max("rival").alias("rival"))
+        .join(popularity, "node")
+        .where(F.col("count") >= F.col("rival"))
     )
-    along = {
+    at_root = {
+        "rank": F.struct((-F.col("count")).alias("rarity"), "node"),
+        "came_inverted": F.lit(False),
+        "log_price": F.lit(0.0),
+        "path": F.array("node"),
+    }
+    along_link = {
+        "came_inverted": F.col("inverted"),
         "log_price": F.col("log_price") + _signed(F.log("rate")),
-        "path": F.concat("path", F.array(_step())),
+        "path": F.concat("path", F.array("neighbour")),
     }
-    forest = shortest_path_forest(links, roots, ["date"], along)
-    return forest.select("date", "node", "log_price", "path")
-
-
-def _basic_cycles(quotes: DataFrame) -> DataFrame:
-    """The cycle that each quote outside the forest closes: its ``steps`` and ``log_gain``."""
-    forest = _priced_forest(quotes)
-    priced = quotes.join(
-        forest.toDF("date", "base_currency", "base_price", "to_base"), ["date", "base_currency"]
-    ).join(
-        forest.toDF("date", "target_currency", "target_price", "to_target"),
-        ["date", "target_currency"],
-    )
+    forest = shortest_path_forest(links, local_hubs.withColumns(at_root), ["date"], along_link)
+    return forest.drop("rank", "hops").withColumnRenamed("came_inverted", "inverted")
 
-    def turned(step: Column) -> Column:
-        return step.withField("inverted", ~step["inverted"])
 
-    quote = F.struct(*PAIR, F.lit(False).alias("inverted"))
-    in_forest = F.array_contains("to_target", quote) | F.array_contains("to_base", turned(quote))
-    way_out = F.array_except("to_base", "to_target")
-    way_back = F.transform(F.reverse(F.array_except("to_target", "to_base")), turned)
-    return priced.where(~in_forest).select(
-        "date",
-        F.struct(*PAIR).alias("closed_by"),
-        F.concat(way_out, F.array(quote), way_back).alias("steps"),
-        (F.col("base_price") + F.log("rate") - F.col("target_price")).alias("log_gain"),
+def _basic_cycles(quotes: DataFrame, forest: DataFrame) -> DataFrame:
+    """The cycle that each quote outside the forest closes, and its ``log_gain``.
+
+    It leads from the ``fork`` of the two paths over ``way_out`` to the base, across the quote, and
+    over ``way_back`` from the target to the fork. Neither way includes the fork.
+    """
+
+    def ends(currency: str, name: str) -> DataFrame:
+        place = F.struct("via", "inverted", "log_price", "path")
+        return forest.select("date", F.col("node").alias(currency), place.alias(name))
+
+    placed = quotes.join(ends("base_currency", "base"), ["date", "base_currency"])
+    placed = placed.join(ends("target_currency", "target"), ["date", "target_currency"])
+    reaches_target = F.col("target.via").eqNullSafe(F.col(PAIR[0])) & ~F.col("target.inverted")
+    reaches_base = F.col("base.via").eqNullSafe(F.col(PAIR[1])) & F.col("base.inverted")
+    return placed.where(~reaches_target & ~reaches_base).select(
+        *_QUOTE,
+        F.element_at(F.array_intersect("base.path", "target.path"), -1).alias("fork"),
+        F.array_except("base.path", "target.path").alias("way_out"),
+        F.reverse(F.array_except("target.path", "base.path")).alias("way_back"),
+        (F.col("base.log_price") + F.log("rate") - F.col("target.log_price")).alias("log_gain"),
     )
 
 
-def _step() -> Column:
-    return F.struct(*PAIR, "inverted")
+def _legs_of_profitable_cycles(cycles: DataFrame, forest: DataFrame, tolerance: float) -> DataFrame:
+    """One row per profitable ``cycle`` and quote in it, with ``inverted`` and ``is_suspect``."""
+    log_gain, node = F.col("log_gain"), F.col("node")
+    stops = F.concat(F.array("fork"), "way_out", "way_back", F.array("fork"))
+    route = F.concat_ws(" > ", F.when(log_gain > 0, stops).otherwise(F.reverse(stops)))
+    is_profitable = F.abs(log_gain) > math.log1p(tolerance)
+    cycle = F.when(is_profitable, F.struct(*PAIR, log_gain, route.alias("route")))
+
+    # A currency stands for the forest's quote that leads to it, and null for the closing quote.
+    # Sound cycles get no name, so that all their visits to a currency shrink to a row or two.
+    visits = materialize(
+        cycles.withColumn("cycle", cycle)
+        .withColumn("node", F.explode(F.concat("way_out", "way_back", F.array(F.lit(None)))))
+        .select("date", "cycle", node, F.array_contains("way_back", node).alias("backwards"))
+        .distinct()
+    )
+    confirmed = visits.where(F.isnull("cycle")).groupBy("date", "node").count()
+    branches = forest.join(confirmed, ["date", "node"], "left")
+    legs = splittable_join(visits.where(F.isnotnull("cycle")), branches, ["date", "node"], "left")
 
+    inverted, via = F.col("inverted"), F.col("via")
+    named = legs.select(
+        "date",
+        "cycle",
+        F.coalesce(F.when(inverted, node).otherwise(via), f"cycle.{PAIR[0]}").alias(PAIR[0]),
+        F.coalesce(F.when(inverted, via).otherwise(node), f"cycle.{PAIR[1]}").alias(PAIR[1]),
+        (inverted != F.col("backwards")).eqNullSafe(True).alias("inverted"),
+        F.isnull("count").alias("is_suspect"),
+    )
+    return materialize(named)
 
-def _signed(value: Column | str) -> Column:
-    """A logarithm as it counts in the direction in which a quote is used."""
-    return F.when(F.col("inverted"), F.negative(value)).otherwise(F.positive(value))
 
+def _with_evidence(quotes: DataFrame) -> DataFrame:
+    """What each quote's own history says against it."""
+    is_frozen = F.col("rate") == F.lag("rate").over(by_date())
+    evidence = F.when(is_spike(), "spike").when(is_frozen, "frozen").otherwise("cycles")
+    return with_local_median(quotes).select(
+        *_QUOTE, "rate", evidence.alias("evidence"), F.abs(F.log("ratio")).alias("movement")
+    )
 
-def _route() -> Column:
-    def origin(step: Column) -> Column:
-        return F.when(step["inverted"], step["target_currency"]).otherwise(step["base_currency"])
 
-    stops = F.transform(F.concat("steps", F.slice("steps", 1, 1)), origin)
-    return F.concat_ws(" > ", F.when(F.col("log_gain") > 0, stops).otherwise(F.reverse(stops)))
+def _signed(logarithm: Column) -> Column:
+    """A logarithm as it counts in the direction in which a quote is used."""
+    return F.when(F.col("inverted"), -logarithm).otherwise(logarithm)

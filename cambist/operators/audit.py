@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cambist import presets
-from cambist.functions.strict_json import is_json_object, json_field, json_string, with_json_value
+from cambist.functions.strict_json import json_string, with_json_value
 from cambist.functions.times import month_text, period_of, period_start, shift, utc_day
 from cambist.operators import alarms
+from cambist.operators.generic.joins import splittable_join
 from cambist.operators.generic.ranges import count_in_ranges
 from cambist.operators.generic.sessions import with_session_start
 from cambist.operators.metrics import with_count_point
@@ -22,6 +23,10 @@ MESSAGE_FIELDS = {
     "address": "sourceIPAddress",
     "error_code": "errorCode",
 }
+_MESSAGE_TYPE = (
+    "struct<userIdentity: struct<principalId: variant>, eventName: variant, "
+    "sourceIPAddress: variant, errorCode: variant>"
+)
 
 
 def parse_messages(log: DataFrame) -> DataFrame:
@@ -30,11 +35,10 @@ def parse_messages(log: DataFrame) -> DataFrame:
     ``is_readable`` says that the message is exactly one JSON object, and ``is_success`` that
     such an object has no error code.
     """
-    readable = is_json_object("_json")
-    error = json_field("_json", MESSAGE_FIELDS["error_code"])
-    return with_json_value(log, "message", "_json").select(
+    readable, error = F.isnotnull("_json"), F.col("_json.errorCode")
+    return with_json_value(log, "message", "_json", _MESSAGE_TYPE).select(
         *log.columns,
-        *(json_string("_json", path).alias(name) for name, path in MESSAGE_FIELDS.items()),
+        *(json_string(f"_json.{path}").alias(name) for name, path in MESSAGE_FIELDS.items()),
         readable.alias("is_readable"),
         (readable & (error.isNull() | F.is_variant_null(error))).alias("is_success"),
     )
@@ -125,8 +129,14 @@ def denied_then_allowed(log: DataFrame, within_s: int = 3600, min_denials: int =
     calls = materialize(decided.select("record_id", *caller, "ts", "is_success"))
 
     denials = calls.where(~F.col("is_success")).distinct()
-    often_refused = denials.groupBy(*caller).count().where(F.col("count") >= min_denials)
-    successes = calls.where("is_success").join(often_refused, caller, "left_semi").distinct()
+    # Only a success with enough denials in its own slot and the one before needs a closer look.
+    slot = period_of("ts", within_s)
+    nearby = denials.withColumn("slot", F.explode(F.array(slot, slot + 1))).groupBy(*caller, "slot")
+    troubled = nearby.count().where(F.col("count") >= min_denials)
+    successes = calls.where("is_success").withColumn("slot", slot)
+    successes = splittable_join(successes, troubled, [*caller, "slot"], "left_semi")
+    successes = materialize(successes.select("record_id", *caller, "ts").distinct())
+
     before = {"range_start": shift("ts", -within_s), "range_end": shift("ts", micros=-1)}
     counted = count_in_ranges(successes.withColumns(before), denials, caller)
     return counted.where(F.col("events") >= min_denials).select(

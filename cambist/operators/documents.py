@@ -12,7 +12,6 @@ from cambist.functions import naming
 from cambist.functions.strict_json import (
     is_json_number_or_null,
     is_json_object,
-    json_field,
     json_string,
     number_literal,
     string_literal,
@@ -36,7 +35,7 @@ def parse_documents(
     documents = with_json_value(
         raw.where(naming.is_document("raw_key")), "body", "_json", allow_nan=True
     )
-    rates = json_field("_json", "rates")
+    base, rates = (F.try_variant_get("_json", path, "variant") for path in ("$.base", "$.rates"))
     # This cast leaves a null at whichever level is not an object.
     documents = documents.withColumn("_days", rates.try_cast("map<string, map<string, variant>>"))
     days = F.map_values("_days")
@@ -61,7 +60,7 @@ def parse_documents(
             *raw.columns,
             source_of("raw_key").alias("source_file"),
             "reason",
-            json_string("_json", "base").alias("base"),
+            json_string(base).alias("base"),
             F.when(valid, F.coalesce(numbers, F.create_map())).alias("rates"),
             F.when(valid, F.coalesce(entries, F.lit(0))).alias("entries"),
         )

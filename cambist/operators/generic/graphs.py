@@ -6,7 +6,7 @@ links are never gathered in one place, and every pass is written out to cut the
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import count
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,22 +43,31 @@ def shortest_path_forest(
 ) -> DataFrame:
     """Reach every node from the best root that can, over the fewest links.
 
-    ``links`` leads from ``node`` to ``neighbour``. ``roots`` has a ``node``, a distinct ``rank``
-    (the least is best) and a starting value for each column that ``extend`` names. ``extend``
-    says how such a column changes along a link, in terms of its old value and the link's columns.
+    ``links`` leads from ``node`` to ``neighbour`` and has each link in both directions. ``roots``
+    has a ``node``, a distinct ``rank`` (the least is best) and a starting value for each column
+    that ``extend`` names. ``extend`` says how such a column changes along a link, in terms of its
+    old value and the link's columns.
 
     Returns the scope, ``node``, ``rank``, ``hops``, ``via`` and those columns. Among equally
     short paths, the one through the least ``via`` is taken. There is one pass per hop.
     """
     label = ["rank", "hops", "via", *extend]
+
+    def best_labels(offers: DataFrame) -> DataFrame:
+        best = offers.groupBy(*scope, "node").agg(F.min(F.struct(*label)).alias("label"))
+        return best.select(*scope, "node", "label.*")
+
     no_via = F.lit(None).cast(roots.schema["node"].dataType)
     start = roots.withColumns({"hops": F.lit(0), "via": no_via})
-    reached = materialize(start.select(*scope, "node", *label))
-    for hops in count():
-        frontier = reached.where(F.col("hops") == hops)
-        if frontier.isEmpty():
-            return reached
-        offers = frontier.join(links, [*scope, "node"]).select(
+    levels = [materialize(start.select(*scope, "node", *label))]
+    while not levels[-1].isEmpty():
+        offers = levels[-1].join(links, [*scope, "node"])
+        # Links go both ways, so a neighbour that holds as good a rank got it in these two levels.
+        held = reduce(DataFrame.unionByName, levels[-2:])
+        held = held.select(F.struct(*scope, "node", "rank").alias("held"))
+        is_beaten = [F.col(name) == F.col(f"held.{name}") for name in scope]
+        is_beaten += [F.col("neighbour") == F.col("held.node"), F.col("rank") >= F.col("held.rank")]
+        accepted = offers.join(held, is_beaten, "left_anti").select(
             *scope,
             F.col("neighbour").alias("node"),
             "rank",
@@ -66,9 +75,8 @@ def shortest_path_forest(
             F.col("node").alias("via"),
             *(value.alias(name) for name, value in extend.items()),
         )
-        best = reached.unionByName(offers).groupBy(*scope, "node")
-        best = best.agg(F.min(F.struct(*label)).alias("label"))
-        reached = materialize(best.select(*scope, "node", "label.*"))
+        levels.append(materialize(best_labels(accepted)))
+    return best_labels(reduce(DataFrame.unionByName, levels))
 
 
 def _least_neighbours(edges: DataFrame, scope: Sequence[str]) -> DataFrame:

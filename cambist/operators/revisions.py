@@ -6,41 +6,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cambist.functions.times import HOUR_S, period_of
+from cambist.operators.generic.joins import splittable_join
 from cambist.operators.quotes import PAIR, usable_rates
+from cambist.sources.scratch import materialize
 
 _KEY = [*PAIR, "date"]
 
 
-def revision_history(rates: DataFrame) -> DataFrame:
+def revision_history(rates: DataFrame, max_loads_in_window: int = 10_000) -> DataFrame:
     """Every version of each daily rate, with the time from which and until which it was valid.
 
-    A load that repeats the rate before it starts no version. One rate may have been loaded any
-    number of times, so its loads are compared within each hour, and then only the hours' edges.
+    A load that repeats the rate before it starts no version. A rate that was loaded more than
+    ``max_loads_in_window`` times is worked through hour by hour, in parallel, with the same result.
     """
-    in_hour = Window.partitionBy(*_KEY, "hour").orderBy("loaded_at")
-    candidates = (
-        usable_rates(rates)
-        .groupBy(*_KEY, "loaded_at")
-        .agg(F.max("rate").alias("rate"))
-        .withColumn("hour", period_of("loaded_at", HOUR_S))
-        .withColumn("repeats", F.col("rate").eqNullSafe(F.lag("rate").over(in_hour)))
-        .where(~F.col("repeats"))
-        .withColumns(
-            {"position": F.row_number().over(in_hour), "until": F.lead("loaded_at").over(in_hour)}
-        )
-    )
-    number_in_hour = F.col("position") - F.col("opens_with_repeat").cast("int")
-    return (
-        candidates.join(_hours(candidates), [*_KEY, "hour"])
-        .where(number_in_hour > 0)
-        .select(
-            *_KEY,
-            (F.col("versions_before") + number_in_hour).cast("int").alias("version"),
-            "rate",
-            F.col("loaded_at").alias("valid_from"),
-            F.coalesce("until", "next_version_at").alias("valid_to"),
-        )
-    )
+    usable = usable_rates(rates)
+    loads = usable.groupBy(*_KEY, "loaded_at").agg(F.max("rate").alias("rate"))
+    busy = materialize(usable.groupBy(*_KEY).count().where(F.col("count") > max_loads_in_window))
+    if busy.isEmpty():
+        return _versions(loads, _KEY)
+    ordinary = _versions(loads.join(busy, _KEY, "left_anti"), _KEY)
+    return ordinary.unionByName(_versions_by_hour(loads.join(busy, _KEY, "left_semi")))
 
 
 def as_known_at(history: DataFrame, moment: datetime) -> DataFrame:
@@ -50,28 +35,47 @@ def as_known_at(history: DataFrame, moment: datetime) -> DataFrame:
     return in_force.select(*_KEY, "rate")
 
 
-def _hours(candidates: DataFrame) -> DataFrame:
-    """What each hour of loads needs to know about the hours before and after it."""
-    is_first = F.col("position") == 1
-    hours = candidates.groupBy(*_KEY, "hour").agg(
-        F.count("*").alias("candidates"),
-        F.min_by("rate", "position").alias("first_rate"),
-        F.max_by("rate", "position").alias("last_rate"),
-        F.min("loaded_at").alias("first_at"),
-        F.min(F.when(is_first, F.col("until"))).alias("second_at"),
+def _versions(loads: DataFrame, keys: list[str]) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy("loaded_at")
+    compared = loads.withColumn("repeats", F.col("rate").eqNullSafe(F.lag("rate").over(in_order)))
+    return compared.where(~F.col("repeats")).select(
+        *keys,
+        F.row_number().over(in_order).alias("version"),
+        "rate",
+        F.col("loaded_at").alias("valid_from"),
+        F.lead("loaded_at").over(in_order).alias("valid_to"),
     )
+
+
+def _versions_by_hour(loads: DataFrame) -> DataFrame:
+    """Find the versions within each hour, then mend the seams from one summary row per hour."""
+    key = [*_KEY, "hour"]
+    local = _versions(loads.withColumn("hour", period_of("loaded_at", HOUR_S)), key)
+    hours = local.groupBy(*key).agg(
+        F.count("*").alias("found"),
+        F.min_by("rate", "version").alias("first_rate"),
+        F.max_by("rate", "version").alias("last_rate"),
+        F.min("valid_from").alias("first_at"),
+        F.min("valid_to").alias("second_at"),
+    )
+
     in_order = Window.partitionBy(*_KEY).orderBy("hour")
-    later = Window.partitionBy(*_KEY).orderBy(F.desc("hour"))
-    later = later.rowsBetween(Window.unboundedPreceding, -1)
-    repeat = F.col("opens_with_repeat")
-    versions = F.col("candidates") - repeat.cast("int")
-    first_version_at = F.when(repeat, F.col("second_at")).otherwise(F.col("first_at"))
-    return hours.withColumn(
-        "opens_with_repeat", F.col("first_rate").eqNullSafe(F.lag("last_rate").over(in_order))
-    ).select(
+    later = in_order.orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    # An hour's first version is none if it only repeats the last of the hour before.
+    repeats = F.col("first_rate").eqNullSafe(F.lag("last_rate").over(in_order))
+    surplus = F.col("surplus")
+    opens_at = F.when(surplus == 0, F.col("first_at")).otherwise(F.col("second_at"))
+    seams = hours.withColumn("surplus", repeats.cast("int")).select(
+        *key,
+        surplus,
+        (F.sum(F.col("found") - surplus).over(in_order) - F.col("found")).alias("offset"),
+        F.min(opens_at).over(later).alias("next_version_at"),
+    )
+    versions = splittable_join(local, seams, key).where(F.col("version") > surplus)
+    return versions.select(
         *_KEY,
-        "hour",
-        repeat,
-        (F.sum(versions).over(in_order) - versions).alias("versions_before"),
-        F.min(first_version_at).over(later).alias("next_version_at"),
+        (F.col("offset") + F.col("version")).cast("int").alias("version"),
+        "rate",
+        "valid_from",
+        F.coalesce("valid_to", "next_version_at").alias("valid_to"),
     )

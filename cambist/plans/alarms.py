@@ -146,7 +146,7 @@ FROM in_alarm GROUP BY rule_id, period_s, episode"""
 
 def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bundle an account's alerts into incidents, and name the rule that fired first."""
-    return alarms.incidents(_sums(spark, data_dir))
+    return alarms.incidents(_sums(spark, data_dir), _rules(spark, data_dir))
 
 
 ALERT_INCIDENTS_SQL = f"""

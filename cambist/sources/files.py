@@ -53,6 +53,15 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
+def move_contents(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files of one folder into another, in one step if that is not there yet."""
+    if not exists(spark, target):
+        rename(spark, source, target)
+        return
+    for name in child_names(spark, source):
+        rename(spark, posixpath.join(source, name), posixpath.join(target, name))
+
+
 def new_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Create a folder with a name of its own, which goes when the application ends."""
     path = _unused_path(parent, label)

@@ -18,6 +18,7 @@ from cambist.functions.times import date_text, month_text, utc_day
 from cambist.functions.values import ColumnOrName
 from cambist.session import setting
 from cambist.sources import files
+from cambist.sources.scratch import materialized
 
 _CSV_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
 _READ_OPTIONS = {"parquet": {}, "json": {}, "csv": {**_CSV_DIALECT, "multiLine": "true"}}
@@ -33,7 +34,7 @@ _WRITE_OPTIONS = {
 }
 
 # Readers skip names that begin with an underscore.
-_STAGING, _PENDING, _PUBLISHED = "_staging", "_pending", "_published"
+_STAGING, _DRAFT, _PENDING, _PUBLISHED = "_staging", "_draft", "_pending", "_published"
 
 
 class Partitioning(NamedTuple):
@@ -152,11 +153,9 @@ class DeliveryLog(_PartitionedFolder):
 class Table(_PartitionedFolder):
     """A table whose rows can be replaced. Rows with the same ``key`` share a partition.
 
-    A change rewrites only the partitions that hold an outdated row. Their new content is staged
-    in full before Spark overwrites them, and the next write completes an overwrite that was
-    stopped halfway, so the rows that merely share such a partition are never lost.
-
-    The methods that compare keys evaluate their arguments more than once: pass materialized rows.
+    A change rewrites only the partitions that hold an outdated row, and adds files to the others.
+    It is staged in full before the table is touched, and the next write completes a change that
+    was stopped halfway. So the rows that merely share a rewritten partition are never lost.
     """
 
     key: tuple[str, ...] = ()
@@ -167,98 +166,89 @@ class Table(_PartitionedFolder):
         self._save(self._laid_out(rows), self.path, "append")
 
     def insert_missing(self, rows: DataFrame) -> None:
-        """Add the rows whose key is not stored yet. No file is rewritten."""
-        self.recover()
-        if self.partitions():
+        """Add the rows whose key is not stored yet. They are read twice; no file is rewritten."""
+        if not self.is_new():
             rows = rows.join(self.read(self.partitions_of(rows)), list(self.key), "left_anti")
         self.append(rows)
 
     def upsert(self, rows: DataFrame, outdated: DataFrame | None = None) -> None:
-        """Add ``rows`` in place of the stored rows with the keys in ``outdated``.
+        """Remove the stored rows with the keys in ``outdated``, and add ``rows``.
 
-        By default those are the keys of ``rows``. Further keys are removed from the table.
+        By default those are the keys of ``rows``. They are read several times.
         """
         keys = (rows if outdated is None else outdated).select(*self.key)
-
-        def exchange(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-            return stored.join(keys, list(self.key), "left_anti").unionByName(arriving)
-
-        self._change(rows, keys, exchange)
+        if stale := self._partitions_holding(keys):
+            kept = self.read(stale).join(keys, list(self.key), "left_anti")
+            self._change(kept.unionByName(rows.select(kept.columns)), stale)
+        else:
+            self.append(rows)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Add rows with distinct keys; ``combine`` reduces stored and new rows to one per key."""
-        self._change(rows, rows, lambda stored, arriving: combine(stored.unionByName(arriving)))
+        if self.is_new():
+            self.append(rows)
+            return
+        with materialized(rows.select(self._struct.names)) as arriving:
+            stale = self._partitions_holding(arriving)
+            self._change(combine(self.read(stale).unionByName(arriving)), stale)
 
     def delete(self, condition: Column) -> None:
         """Remove the rows that meet a condition."""
         self.recover()
-        stale = self.partitions_of(self.read().where(condition))
-        if stale:
-            self._rewrite(self.read(stale).where(~condition.eqNullSafe(True)), stale)
+        if stale := self.partitions_of(self.read().where(condition)):
+            self._change(self.read(stale).where(~condition.eqNullSafe(True)), stale)
 
     def replace(self, rows: DataFrame, expected_rows: int | None = None) -> None:
         """Make ``rows`` the whole content, unless the new copy misses ``expected_rows``."""
         self.recover()
-        stored = self.partitions()
-        if stored:
-            self._rewrite(rows, stored, expected_rows)
-        else:
-            self.append(rows)
-            self._verify(self.path, expected_rows)
+        self._change(rows, self.partitions(), expected_rows)
+
+    def is_new(self) -> bool:
+        """Whether nothing has been stored yet, also not by a change that was stopped."""
+        self.recover()
+        return not self.partitions()
 
     def recover(self) -> None:
-        """Complete an overwrite that an earlier job began and did not finish."""
+        """Complete a change that an earlier job staged and did not finish."""
         staging = posixpath.join(self.path, _STAGING)
         for name in files.child_names(self.spark, staging):
             staged = posixpath.join(staging, name)
             if files.exists(self.spark, posixpath.join(staged, _PENDING)):
                 self._publish(staged)
 
-    def _change(
-        self, rows: DataFrame, keys: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Rewrite the partitions that hold one of ``keys``, and append to the others."""
-        self.recover()
-        rows = rows.select(self._struct.names)
-        if not self.partitions():
-            self.append(rows)
-            return
-        touched = self.partitions_of(keys)
-        stored_keys = self.read(touched).select(*self.key).distinct()
-        stale = self.partitions_of(stored_keys.join(keys, list(self.key), "left_semi"))
-        goes_to_stale = self.partitioning.value.isin(*stale)
-        if stale:
-            self._rewrite(apply(self.read(stale), rows.where(goes_to_stale)), stale)
-        if touched - stale:
-            self.append(rows.where(~goes_to_stale))
-
-    def _rewrite(
-        self, rows: DataFrame, partitions: set[str], expected_rows: int | None = None
-    ) -> None:
+    def _partitions_holding(self, keys: DataFrame) -> set[str]:
+        if self.is_new():
+            return set()
+        stored_keys = self.read(self.partitions_of(keys)).select(*self.key).distinct()
+        return self.partitions_of(stored_keys.join(keys, list(self.key), "left_semi"))
+
+    def _change(self, rows: DataFrame, stale: set[str], expected_rows: int | None = None) -> None:
+        """Make ``rows`` the content of the stale partitions, and add the rest to theirs."""
         staging = posixpath.join(self.path, _STAGING)
-        with files.temporary_folder(self.spark, staging, "copy") as staged:
+        with files.temporary_folder(self.spark, staging, "change") as staged:
             self._save(self._laid_out(rows), staged, "append")
-            self._verify(staged, expected_rows)
-            for emptied in partitions - self._partitions_in(staged):
-                files.make_folder(self.spark, self._folder_of(emptied, staged))
-            files.make_folder(self.spark, posixpath.join(staged, _PENDING))
+            if expected_rows is not None and (count := self._scan(staged).count()) != expected_rows:
+                raise RowCountMismatch(f"{staged} holds {count} rows instead of {expected_rows}")
+            # The list of stale partitions gets its name only when it is whole.
+            draft = posixpath.join(staged, _DRAFT)
+            for folder in (draft, *(self._folder_of(partition, draft) for partition in stale)):
+                files.make_folder(self.spark, folder)
+            files.rename(self.spark, draft, posixpath.join(staged, _PENDING))
             self._publish(staged)
 
     def _publish(self, staged: str) -> None:
-        rows = self._scan(staged)
-        self._save(rows, self.path, "overwrite")
-        # Spark overwrites only the partitions for which it is given a row.
-        nothing = rows.select(self._struct.names).limit(0)
-        for partition in self._partitions_in(staged):
-            if not files.child_names(self.spark, self._folder_of(partition, staged)):
-                self._writer(nothing).save(self._folder_of(partition, self.path), mode="overwrite")
-        files.rename(
-            self.spark, posixpath.join(staged, _PENDING), posixpath.join(staged, _PUBLISHED)
-        )
-
-    def _verify(self, folder: str, expected_rows: int | None) -> None:
-        if expected_rows is not None and (found := self._scan(folder).count()) != expected_rows:
-            raise RowCountMismatch(f"{folder} holds {found} rows instead of {expected_rows}")
+        """Carry out a staged change. Every step can be repeated."""
+        pending = posixpath.join(staged, _PENDING)
+        stale, written = self._partitions_in(pending), self._partitions_in(staged)
+        if stale & written:
+            self._save(self._scan(staged, stale), self.path, "overwrite")
+        # That overwrites only the partitions for which it is given a row.
+        for emptied in stale - written:
+            self._writer(self.read(())).save(self._folder_of(emptied, self.path), mode="overwrite")
+        for grown in written - stale:
+            source, target = (self._folder_of(grown, parent) for parent in (staged, self.path))
+            files.move_contents(self.spark, source, target)
+        files.rename(self.spark, pending, posixpath.join(staged, _PUBLISHED))
 
 
 def store(

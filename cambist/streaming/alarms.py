@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cambist.functions.times import period_of, period_start, shift
+from cambist.functions.times import period_start, shift
 from cambist.operators import alarms
 from cambist.operators.watchers import ALLOWED_DELAY_S
 from cambist.sources.scratch import materialized
@@ -40,7 +40,7 @@ class AlarmTables:
         self.sums = DeliveryLog(
             spark,
             posixpath.join(folder, "sums"),
-            "rule_id bigint, period_start timestamp, value double",
+            "rule_id bigint, period bigint, value double",
             by_day("period_start"),
         )
         self.first_periods = Table(
@@ -80,54 +80,46 @@ def stream_alarms(
 
 
 def _stretches(sums: DataFrame, first_periods: DataFrame) -> DataFrame:
-    """Per rule with new sums: the period starts from ``since`` to ``until`` that they can change."""
-    known = first_periods.withColumnRenamed("first_period", "known_first")
+    """Per rule with new sums: the first (``since``) and last (``through``) period they affect."""
     spans = (
         sums.groupBy(*alarms.RULE_COLUMNS)
-        .agg(F.min("period").alias("low"), F.max("period").alias("high"))
-        .join(known, "rule_id", "left")
+        .agg(F.min("period").alias("since"), F.max("period").alias("latest"))
+        .join(first_periods.withColumnRenamed("first_period", "known_first"), "rule_id", "left")
     )
-    starts_earlier = F.isnull("known_first") | (F.col("low") < F.col("known_first"))
+    starts_earlier = F.isnull("known_first") | (F.col("since") < F.col("known_first"))
     # The period that used to be the first gets another previous state.
-    last = F.greatest(F.col("high") + F.col("n"), F.when(starts_earlier, F.col("known_first")))
+    through = F.greatest(F.col("latest") + F.col("n"), F.when(starts_earlier, F.col("known_first")))
     return spans.select(
         *alarms.RULE_COLUMNS,
-        F.least("low", "known_first").alias("first_period"),
+        F.least("since", "known_first").alias("first_period"),
         starts_earlier.alias("starts_earlier"),
-        _start_of(F.col("low") - F.col("n")).alias("context_since"),
-        _start_of("low").alias("since"),
-        _start_of(last).alias("until"),
+        "since",
+        through.alias("through"),
     )
 
 
 def _re_evaluate(stretches: DataFrame, tables: AlarmTables, allowed_delay_s: int) -> None:
     """Replace the transitions within the stretches by those that the stored sums now give."""
-    days = days_covering(stretches, "context_since", "until")
-
-    def between(start: str) -> Column:
-        return F.col("period_start").between(F.col(start), F.col("until"))
-
+    period, since, through = F.col("period"), F.col("since"), F.col("through")
+    context_since = since - F.col("n")
+    days = days_covering(stretches, _start_of(context_since), _start_of(through))
     sums = (
         tables.sums.read(days)
         .join(stretches, "rule_id")
-        .where(between("context_since"))
+        .where(period.between(context_since, through))
         .repartition("rule_id")
-        .groupBy(*stretches.columns, period_of("period_start", F.col("period_s")).alias("period"))
+        .groupBy(*stretches.columns, period)
         .agg(F.sum("value").alias("value"))
     )
     current = (
         alarms.transitions(sums)
-        .withColumn("period_start", _start_of("period"))
-        .where(between("since"))
-        .withColumn("settles_at", shift(_start_of(F.col("period") + 1), allowed_delay_s))
+        .where(period.between(since, through))
+        .withColumn("period_start", _start_of(period))
+        .withColumn("settles_at", shift(_start_of(period + 1), allowed_delay_s))
     )
-    key = list(tables.transitions.key)
-    stored = tables.transitions.read(days)
-    before = stored.join(stretches, "rule_id").where(between("since")).select(*key)
-    # A row without a state only names a key that is to go, unless a current row has it too.
-    changes = current.select(stored.columns).unionByName(before, allowMissingColumns=True)
-    with materialized(changes) as changes:
-        tables.transitions.upsert(changes.where(F.isnotnull("state")), outdated=changes)
+    stored = tables.transitions.read(days).join(stretches, "rule_id")
+    outdated = stored.where(F.col("period_start").between(_start_of(since), _start_of(through)))
+    tables.transitions.upsert(current, outdated)
 
 
 def _start_of(period: Column | str) -> Column:

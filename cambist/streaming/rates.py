@@ -49,7 +49,7 @@ def stream_latest_rates(rates: DataFrame, path: str, every: str | None = None) -
     """Keep each pair's latest rate. A backfill never displaces it; a correction does."""
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        with materialized(quotes.newest_quotes(batch)) as arriving:
-            latest_rates_table(batch.sparkSession, path).merge(arriving, quotes.newest_quotes)
+        table = latest_rates_table(batch.sparkSession, path)
+        table.merge(quotes.newest_quotes(batch), quotes.newest_quotes)
 
     return for_each_batch(rates, merge, path, every)

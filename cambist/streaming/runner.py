@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cambist.sources.scratch import materialize, materialized
+from cambist.sources.scratch import materialized
 from cambist.sources.tables import Table
 
 
@@ -36,16 +36,14 @@ def merge_once(
     A stored row's ``batch_id`` is the last batch that is accounted for in it. When a batch is
     run again, it leaves out the keys that it has reached already.
     """
-    table.recover()
 
     def stamped(unstamped: DataFrame) -> DataFrame:
         return unstamped.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
-    if not table.partitions():
+    if table.is_new():
         table.append(stamped(rows))
         return
     with materialized(stamped(rows)) as arriving:
         reached = table.read(table.partitions_of(arriving)).where(F.col("batch_id") >= batch_id)
-        if not reached.isEmpty():
-            arriving = materialize(arriving.join(reached, list(table.key), "left_anti"))
-        table.merge(arriving, lambda both: stamped(add_up(both.drop("batch_id"))))
+        unseen = arriving.join(reached, list(table.key), "left_anti")
+        table.merge(unseen, lambda both: stamped(add_up(both.drop("batch_id"))))

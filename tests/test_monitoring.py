@@ -36,10 +36,12 @@ def one_rule(spark, sums: str, m: int | None, n: int, threshold: float, policy:
     ],
 )
 def test_states_and_alerts(spark, sums, rule, states, alert_minutes):
-    summed = alarms.rule_sums(*one_rule(spark, sums, *rule))
+    points, rules = one_rule(spark, sums, *rule)
+    summed = alarms.rule_sums(points, rules)
     found = rows_of(alarms.states(summed), "period_start", "state")
     assert "".join(state[0] for _, state in found) == states
-    assert rows_of(alarms.alerts(summed), "period_start") == [(at(60 * m),) for m in alert_minutes]
+    alerts = rows_of(alarms.alerts(summed, rules), "period_start")
+    assert alerts == [(at(60 * minute),) for minute in alert_minutes]
 
 
 def test_a_vast_look_back_costs_nothing(spark):

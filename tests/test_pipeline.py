@@ -116,7 +116,7 @@ def test_two_empty_runs_in_a_row_trip_the_standard_alarm(spark, config):
     )
     rules, tiles = presets.standard_rules(deployment), presets.standard_tiles(deployment)
     assert (rules.count(), tiles.count()) == (7, 8)
-    raised = alarms.alerts(alarms.rule_sums(points, rules))
+    raised = alarms.alerts(alarms.rule_sums(points, rules), rules)
     assert rows_of(raised, "rule_name", "period_start") == [("empty_results", at(60))]
     shown = dashboards.tile_values(points, tiles).dropna()
     assert rows_of(shown, "title", "period_start", "value") == [("Empty results", at(60), 1.0)]
