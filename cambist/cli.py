@@ -16,7 +16,8 @@ from cambist.session import build_session
 from cambist.sources.catalog import register_rates
 from cambist.sources.inputs import read_table, stream_table
 from cambist.sources.processed_zone import ProcessedZone, output_format
-from cambist.sources.raw_zone import raw_table, scan_raw_json
+from cambist.sources.raw_files import scan_raw_json
+from cambist.sources.raw_zone import raw_table
 from cambist.sources.results import ResultStore
 from cambist.sources.transports import http_transport, recorded_transport
 from cambist.streaming.alarms import stream_alarms
@@ -46,7 +47,8 @@ def _pipeline(spark: SparkSession, args: argparse.Namespace) -> int:
         request = (1, args.now, args.api_url, args.base, args.start, args.end, args.source)
         requests = spark.createDataFrame([request], schemas.FETCH_REQUESTS)
     if args.replay:
-        transport = recorded_transport(spark.read.schema(schemas.API_RESPONSES).parquet(args.replay))
+        responses = spark.read.schema(schemas.API_RESPONSES).parquet(args.replay)
+        transport = recorded_transport(responses)
     else:
         transport = http_transport()
     config = PipelineConfig.under(args.lake, account_id=args.account_id, strict=args.strict)
@@ -82,8 +84,9 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the alert, dashboard and rollup tables."""
-    names = ("metric_points", "alarm_rules", "dashboard_tiles", "audit_log")
-    points, rules, tiles, log = (read_table(spark, args.data, name) for name in names)
+    names = ("metric_points", "alarm_rules", "dashboard_tiles")
+    points, rules, tiles = (read_table(spark, args.data, name) for name in names)
+    log = args.audit_files or read_table(spark, args.data, "audit_log")
     monitor.write_alarm_alerts(points, rules, posixpath.join(args.out, "alarm_alerts"))
     monitor.write_unauthorized_alerts(log, posixpath.join(args.out, "unauthorized_alerts"))
     monitor.write_dashboard(points, tiles, posixpath.join(args.out, "dashboard"), args.now)
@@ -165,7 +168,9 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("--max-age-minutes", type=float, default=10)
 
-    command(_monitor, "--data", "--out")
+    watch = command(_monitor, "--data", "--out")
+    watch.add_argument("--audit-files", help="a folder of JSON lines to use as the audit log")
+
     command(_retain, "--data", "--out")
 
     stream = command(_stream, "--data", "--out")

@@ -16,7 +16,11 @@ _FOREIGN_INFINITY = r'\A(?:[^"I+]++|"(?:[^"\\]++|\\.)*+"|I(?!NF)|\+(?!I))*+[I+]'
 
 
 def with_json_value(
-    rows: DataFrame, text: ColumnOrName, name: str, as_type: str = "variant", allow_nan: bool = False
+    rows: DataFrame,
+    text: ColumnOrName,
+    name: str,
+    as_type: str = "variant",
+    allow_nan: bool = False,
 ) -> DataFrame:
     """Add column ``name``: ``text`` decoded, or null unless it is exactly one JSON value.
 

@@ -3,10 +3,12 @@
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cambist.operators import alarms, audit, dashboards, metrics, run_failures
+from cambist.sources.inputs import scan_audit_log
+from cambist.sources.metric_store import MetricStore
 from cambist.sources.scratch import materialize
 from cambist.sources.tables import Table, by_day, by_hash, by_month, store
 
@@ -17,9 +19,15 @@ def write_alarm_alerts(points: DataFrame, rules: DataFrame, path: str) -> Table:
     return store(alerts, path, by_month("period_start"))
 
 
-def write_unauthorized_alerts(log: DataFrame, path: str) -> Table:
-    """Store the alerts on repeated refused calls. ``scan_audit_log`` reads a log from files."""
-    return store(audit.unauthorized_alerts(log), path, by_month("period_start"))
+def write_unauthorized_alerts(log: DataFrame | str, path: str) -> Table:
+    """Store the alerts on repeated refused calls, from a log table or a folder of JSON files."""
+    return store(audit.unauthorized_alerts(_as_log(log)), path, by_month("period_start"))
+
+
+def publish_unauthorized_points(log: DataFrame | str, monitoring_path: str, delivery: str) -> bool:
+    """Send a point per refused call to the metric store, from a table or from JSON files."""
+    points = audit.log_to_metric(_as_log(log))
+    return MetricStore(points.sparkSession, monitoring_path).append(points, delivery)
 
 
 def write_dashboard(points: DataFrame, tiles: DataFrame, path: str, as_of: datetime) -> Table:
@@ -38,7 +46,10 @@ def write_duration_bands(points: DataFrame, path: str, until: datetime) -> Table
 
 
 def backtest_failure_model(events: DataFrame, model_path: str, until: datetime) -> DataFrame:
-    """Train on the runs decided before ``until``, store the model, and score the later ones."""
+    """Train on the runs decided before ``until``, store the model, and score the later ones.
+
+    A stored model is never overwritten: give each training a ``model_path`` of its own.
+    """
     runs = materialize(run_failures.run_features(events).where(F.isnotnull("failed")))
     trains = F.col("decided_at") < F.lit(until)
     model = run_failures.train(runs.where(trains))
@@ -50,3 +61,7 @@ def score_open_runs(events: DataFrame, model_path: str) -> DataFrame:
     """Score the runs that have not ended yet with a stored model."""
     open_runs = run_failures.run_features(events).where(F.isnull("failed"))
     return run_failures.score(open_runs, LogisticRegressionModel.load(model_path)).drop("failed")
+
+
+def _as_log(log: DataFrame | str) -> DataFrame:
+    return scan_audit_log(SparkSession.active(), log) if isinstance(log, str) else log

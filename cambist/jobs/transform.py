@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cambist.functions import naming
 from cambist.operators import documents
+from cambist.operators.generic.joins import splittable_join
 from cambist.sources.processed_zone import ProcessedZone
-from cambist.sources.raw_zone import scan_raw_json
+from cambist.sources.raw_files import scan_raw_json
 from cambist.sources.scratch import materialize, materialized
 
 
@@ -51,10 +52,9 @@ def load_changed(raw: DataFrame, zone: ProcessedZone) -> DataFrame:
         is_newer = F.isnull("loaded_at") | (F.col("landed_at") > F.col("loaded_at"))
         return rows.join(loads, "source_file", "left").where(is_newer).drop("loaded_at")
 
-    source_file = naming.file_name("raw_key")
-    changed = landed_since_load(raw.select(source_file.alias("source_file"), "landed_at"))
-    changed = changed.select("source_file").distinct()
-    checked = materialize(check(raw.join(changed, source_file == F.col("source_file"), "semi")))
+    named = raw.withColumn("source_file", naming.file_name("raw_key"))
+    changed = landed_since_load(named).select("source_file").distinct()
+    checked = materialize(check(splittable_join(named, changed, ["source_file"], "left_semi")))
     quarantine_invalid(checked, zone)
 
     winners = documents.winning_documents(checked, documents.shadowed_documents(checked))

@@ -75,7 +75,7 @@ def rebase(quotes: DataFrame, unit: str = "USD") -> DataFrame:
 
 
 def conversion_links(quotes: DataFrame, *scope: str) -> DataFrame:
-    """Each quote as two links from ``node`` to ``neighbour``; the one against it is ``inverted``."""
+    """Each quote as two links from ``node`` to ``neighbour``, of which one is ``inverted``."""
     ways = [
         {"node": "base_currency", "neighbour": "target_currency", "inverted": F.lit(False)},
         {"node": "target_currency", "neighbour": "base_currency", "inverted": F.lit(True)},
@@ -112,5 +112,4 @@ def currency_groups(rates: DataFrame) -> DataFrame:
     )
     members = connected_components(links, ["month"]).toDF("month", "currency", "group_code")
     sizes = members.groupBy("month", "group_code").agg(F.count("*").alias("group_size"))
-    sized = splittable_join(members, sizes, ["month", "group_code"])
-    return sized.select(*members.columns, "group_size")
+    return splittable_join(members, sizes, ["month", "group_code"])

@@ -61,13 +61,8 @@ def shortest_path_forest(
     start = roots.withColumns({"hops": F.lit(0), "via": no_via})
     levels = [materialize(start.select(*scope, "node", *label))]
     while not levels[-1].isEmpty():
-        offers = levels[-1].join(links, [*scope, "node"])
-        # Links go both ways, so a neighbour that holds as good a rank got it in these two levels.
-        held = reduce(DataFrame.unionByName, levels[-2:])
-        held = held.select(F.struct(*scope, "node", "rank").alias("held"))
-        is_beaten = [F.col(name) == F.col(f"held.{name}") for name in scope]
-        is_beaten += [F.col("neighbour") == F.col("held.node"), F.col("rank") >= F.col("held.rank")]
-        accepted = offers.join(held, is_beaten, "left_anti").select(
+        outgoing = levels[-1].join(links, [*scope, "node"])
+        offers = outgoing.select(
             *scope,
             F.col("neighbour").alias("node"),
             "rank",
@@ -75,6 +70,11 @@ def shortest_path_forest(
             F.col("node").alias("via"),
             *(value.alias(name) for name, value in extend.items()),
         )
+        # Links go both ways, so a neighbour that holds as good a rank got it in these two levels.
+        held = reduce(DataFrame.unionByName, levels[-2:])
+        held = held.select(*scope, "node", F.col("rank").alias("held_rank"))
+        is_beaten = F.col("rank") >= F.col("held_rank")
+        accepted = splittable_join(offers, held, [*scope, "node"], "left_anti", is_beaten)
         levels.append(materialize(best_labels(accepted)))
     return best_labels(reduce(DataFrame.unionByName, levels))
 

@@ -1,20 +1,23 @@
-"""Joining rows back to an aggregate of them."""
+"""Joins on a key that may be hot, next to an aggregation by that key."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def splittable_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *also: Column
 ) -> DataFrame:
-    """An equi-join in the form in which adaptive execution can split a hot key over many tasks.
+    """An inner or left equi-join in which adaptive execution can split a hot key over many tasks.
 
     Spark does that only if both sides come straight from a shuffle, and if nothing later relies
     on the join's partitioning. An aggregation by the same keys, before or after, rules it out.
     Joining on the keys' hash as well gives the join shuffles of its own, and changes no result.
-    A side that is small enough is still broadcast.
+    A side that is small enough is still broadcast. ``also`` are further conditions.
     """
-    hashed_left, hashed_right = (side.withColumn("_hash", F.hash(*keys)) for side in (left, right))
-    return hashed_left.join(hashed_right, ["_hash", *keys], how).drop("_hash")
+    others = [f"_right_{key}" for key in keys]
+    equal = [F.col(key) == F.col(other) for key, other in zip(keys, others)]
+    conditions = [F.hash(*keys) == F.hash(*others), *equal, *also]
+    renamed = right.withColumnsRenamed(dict(zip(keys, others)))
+    return left.join(renamed, conditions, how).drop(*others)

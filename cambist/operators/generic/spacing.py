@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cambist.functions.times import shift
 from cambist.functions.values import one_row_each
+from cambist.operators.generic.joins import splittable_join
 from cambist.operators.generic.ranges import count_in_ranges
 from cambist.operators.generic.sessions import with_session_start
 from cambist.sources.scratch import materialize
@@ -28,8 +29,9 @@ def spaced_instants(
     too_long = in_sessions.groupBy(*session).count().where(F.col("count") > max_in_memory)
     if too_long.isEmpty():
         return _walk(in_sessions, session, gap_s).drop("session_start")
-    walked = _walk(in_sessions.join(too_long, session, "left_anti"), session, gap_s)
-    jumped = _jump(in_sessions.join(too_long, session, "left_semi"), session, gap_s)
+    walked = _walk(splittable_join(in_sessions, too_long, session, "left_anti"), session, gap_s)
+    long_sessions = materialize(splittable_join(in_sessions, too_long, session, "left_semi"))
+    jumped = _jump(long_sessions, session, gap_s)
     return walked.unionByName(jumped).drop("session_start")
 
 

@@ -50,8 +50,7 @@ def anomaly_scores(log: DataFrame, min_score: float = 3.0) -> DataFrame:
     higher = F.sum("count").over(Window.partitionBy("account_id").orderBy(F.desc("score")))
     positions = scored.groupBy("account_id", "score").count()
     positions = positions.withColumn("position", higher - F.col("count") + 1)
-    ranked = splittable_join(scored, positions, ["account_id", "score"])
-    return ranked.select(*scored.columns, "position")
+    return splittable_join(scored, positions.drop("count"), ["account_id", "score"])
 
 
 def _surprises(shown: DataFrame) -> DataFrame:

@@ -24,8 +24,8 @@ def revision_history(rates: DataFrame, max_loads_in_window: int = 10_000) -> Dat
     busy = materialize(usable.groupBy(*_KEY).count().where(F.col("count") > max_loads_in_window))
     if busy.isEmpty():
         return _versions(loads, _KEY)
-    ordinary = _versions(loads.join(busy, _KEY, "left_anti"), _KEY)
-    return ordinary.unionByName(_versions_by_hour(loads.join(busy, _KEY, "left_semi")))
+    ordinary = _versions(splittable_join(loads, busy, _KEY, "left_anti"), _KEY)
+    return ordinary.unionByName(_versions_by_hour(splittable_join(loads, busy, _KEY, "left_semi")))
 
 
 def as_known_at(history: DataFrame, moment: datetime) -> DataFrame:

@@ -45,8 +45,9 @@ counts AS (
 SELECT account_id, to_timestamp(period * 300) AS period_start, calls,
        (sum(calls) OVER these)::BIGINT AS window_calls
 FROM counts
-WINDOW these AS (PARTITION BY account_id ORDER BY period RANGE 2 PRECEDING),
-       earlier AS (PARTITION BY account_id ORDER BY period RANGE BETWEEN 3 PRECEDING AND 1 PRECEDING)
+WINDOW by_period AS (PARTITION BY account_id ORDER BY period),
+       these AS (by_period RANGE 2 PRECEDING),
+       earlier AS (by_period RANGE BETWEEN 3 PRECEDING AND 1 PRECEDING)
 QUALIFY count(*) FILTER (calls > 1) OVER these >= 2
     AND count(*) FILTER (calls > 1) OVER earlier < 2"""
 

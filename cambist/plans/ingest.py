@@ -10,7 +10,8 @@ from cambist.operators import fetches
 from cambist.plans.shared_sql import documents_in
 from cambist.sources.catalog import unused_database_name
 from cambist.sources.inputs import read_table, spread
-from cambist.sources.raw_zone import raw_table, scan_raw_json, write_raw_files
+from cambist.sources.raw_files import scan_raw_json, write_raw_files
+from cambist.sources.raw_zone import raw_table
 from cambist.sources.scratch import work_folder
 from cambist.sources.transports import Transport, recorded_transport
 
@@ -85,7 +86,7 @@ def scan_raw_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the raw zone as a folder of files, and read each JSON file back as one document."""
     folder = work_folder(spark, "raw-files")
     write_raw_files(spread(read_table(spark, data_dir, "raw_documents")), folder)
-    return scan_raw_json(spark, folder).drop("landed_at")
+    return scan_raw_json(spark, folder, include_hidden=True).drop("landed_at")
 
 
 SCAN_RAW_FOLDER_SQL = """

@@ -181,7 +181,9 @@ def conversion_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CONVERSION_ROUTES_SQL = f"""
 WITH RECURSIVE {QUOTES},
-pairs AS (SELECT base_currency, target_currency, arg_max(rate, date) AS rate FROM quotes GROUP BY ALL),
+pairs AS (
+    SELECT base_currency, target_currency, arg_max(rate, date) AS rate FROM quotes GROUP BY ALL
+),
 links (here, there, inverted, factor) AS (
     SELECT base_currency, target_currency, false, rate FROM pairs
     UNION ALL

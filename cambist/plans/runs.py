@@ -21,7 +21,9 @@ succeeded AS (
 )"""
 _STARTS = """
 log AS (SELECT DISTINCT * EXCLUDE (received_at) FROM workflow_events),
-limits (step, limit_s) AS (VALUES ('ingest', 30), ('transform', 180), ('query', 90), ('validate', 30)),
+limits (step, limit_s) AS (
+    VALUES ('ingest', 30), ('transform', 180), ('query', 90), ('validate', 30)
+),
 starts AS (SELECT * FROM log JOIN limits USING (step) WHERE event_type = 'StepStarted')"""
 
 
@@ -156,8 +158,8 @@ def missed_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MISSED_DAILY_RUNS_SQL = """
 WITH expected AS (
-    SELECT account_id, unnest(generate_series(min(ts)::DATE, final_day, INTERVAL 1 DAY))::DATE AS day,
-           final_day
+    SELECT account_id, final_day,
+           unnest(generate_series(min(ts)::DATE, final_day, INTERVAL 1 DAY))::DATE AS day
     FROM (SELECT *, max(ts::DATE) OVER () AS final_day FROM workflow_events)
     GROUP BY account_id, final_day
 ),

@@ -3,6 +3,7 @@
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from cambist import schemas
 
@@ -16,6 +17,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     )
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader for which no file is too old. By default, one dated a week back is passed over."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int | None = MAX_BATCH_BYTES
 ) -> DataFrame:
@@ -25,7 +31,7 @@ def stream_table(
     """
     # A plain path must be a folder here, whereas a pattern may match a single file as well.
     pattern = posixpath.join(data_dir, f"{{{name}.parquet}}")
-    reader = spark.readStream.schema(schemas.TABLES[name])
+    reader = file_stream(spark).schema(schemas.TABLES[name])
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(pattern)
@@ -39,7 +45,7 @@ def scan_audit_log(
     A line that is not a record, or that lacks its account or time, belongs to no series and is
     passed over. The ``message`` of a record may be anything.
     """
-    reader = spark.readStream if streaming else spark.read
+    reader = file_stream(spark) if streaming else spark.read
     log = reader.schema(schemas.AUDIT_LOG).format(file_format).load(path)
     return log.dropna(subset=["account_id", "ts"])
 

@@ -1,21 +1,15 @@
-"""The raw zone: responses as they arrived, kept in a table or as a folder of JSON files."""
+"""The raw zone as a table: responses as they arrived, one row per key.
 
-import posixpath
-import uuid
-from collections.abc import Iterator
+A table holds any number of small documents in a few large files. For a raw zone that is a folder
+of JSON files, see ``raw_files``.
+"""
 
-import pyarrow as pa
-import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from cambist import schemas
-from cambist.functions.naming import DOCUMENT_SUFFIX
-from cambist.sources import files
 from cambist.sources.tables import Partitioning, Table, by_hash
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def by_month_in_name(name: str) -> Partitioning:
     """Partition by the first month that a file name mentions, and by hash if there is none.
@@ -28,63 +22,5 @@ def by_month_in_name(name: str) -> Partitioning:
 
 
 def raw_table(spark: SparkSession, path: str) -> Table:
-    """The raw zone as a table: one row per key, with the body and its metadata."""
+    """The table of bodies and their metadata at ``path``."""
     return Table(spark, path, schemas.RAW_DOCUMENTS, by_month_in_name("raw_key"), key=("raw_key",))
-
-
-def list_raw_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The key, size and time of every document in a folder, without opening any."""
-    return scan_raw_json(spark, folder).select("raw_key", "size_bytes", "landed_at")
-
-
-def scan_raw_json(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """Read each ``.json`` file under a folder, at any depth, as one document.
-
-    Gives ``raw_key`` (the path below the folder), ``body``, ``size_bytes`` and ``landed_at``.
-    As everywhere in Spark, empty files and names that begin with ``_`` or ``.`` are not data.
-    """
-    reader = spark.readStream if streaming else spark.read
-    found = reader.load(
-        folder,
-        format="binaryFile",
-        schema=_FILE_SCHEMA,
-        recursiveFileLookup="true",
-        pathGlobFilter=f"*{DOCUMENT_SUFFIX}",
-    )
-    prefix = files.qualified(spark, folder).rstrip("/") + "/"
-    return found.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("raw_key"),
-        F.col("content").cast("string").alias("body"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("landed_at"),
-    )
-
-
-def write_raw_files(documents: DataFrame, folder: str) -> None:
-    """Write each ``body`` as a UTF-8 file at its ``raw_key`` under a folder, from the executors.
-
-    A file appears whole or not at all, so a retried task does no harm. A key that would lead
-    out of the folder fails the job.
-    """
-    files.make_folder(documents.sparkSession, folder)
-    uri = files.as_uri(documents.sparkSession, folder)
-
-    # Defined here, so that Spark ships it by value and executors don't need this package.
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = pyarrow.fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            for document in batch.to_pylist():
-                target = posixpath.join(root, document["raw_key"])
-                parent = posixpath.dirname(target)
-                partial = posixpath.join(parent, f".{uuid.uuid4().hex}")
-                file_system.create_dir(parent)
-                with file_system.open_output_stream(partial, compression=None) as stream:
-                    stream.write(document["body"].encode())
-                file_system.move(partial, target)
-            yield batch.select(["raw_key"])
-
-    key = F.col("raw_key")
-    refusal = F.raise_error(F.concat(F.lit("Key leads out of the folder: "), key))
-    checked = F.when(key.rlike(r"\A/|(\A|/)\.\.(/|\z)"), refusal).otherwise(key)
-    rows = documents.select(checked.alias("raw_key"), "body")
-    rows.mapInArrow(write, "raw_key string").write.format("noop").mode("append").save()

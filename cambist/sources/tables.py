@@ -118,7 +118,7 @@ class _PartitionedFolder:
             paths = [self._folder_of(partition, folder) for partition in sorted(stored)]
         schema = StructType(list(self._struct)).add(self.partitioning.name, "string")
         options = {"basePath": folder, **_READ_OPTIONS[self.file_format]} if paths else {}
-        return self.spark.read.load(paths, self.file_format, schema, **options)
+        return self.spark.read.load(paths, self.file_format, schema, **options).select(schema.names)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Rows grouped for writing: small partitions share a task, large ones get many."""

@@ -63,7 +63,10 @@ def stream_alarms(
     allowed_delay_s: int = ALLOWED_DELAY_S,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep :class:`AlarmTables` current. Points received too long after their period are dropped."""
+    """Keep :class:`AlarmTables` current, from the points received in time after their period.
+
+    Sums are stored by ``rule_id``: a rule whose series or period changes needs a new one.
+    """
 
     def evaluate(batch: DataFrame, batch_id: int) -> None:
         tables = AlarmTables(batch.sparkSession, folder)

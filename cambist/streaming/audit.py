@@ -45,7 +45,7 @@ def stream_unauthorized_sums(
 
 
 class AuditTables:
-    """``calls`` has each readable record once, typed; ``quarantine`` has the others as they came."""
+    """``calls`` has each readable record once, typed; ``quarantine`` has the rest as it came."""
 
     def __init__(self, spark: SparkSession, folder: str):
         def table(name: str, schema: str) -> Table:

@@ -126,7 +126,8 @@ def _responses(rng: random.Random, requests: list[tuple]) -> list[tuple]:
 def _documents(rng: random.Random) -> list[tuple]:
     names = [f"s{number}.json" for number in range(24)] + ["a.JSON", "é #1.json.json", "b.json.tmp"]
     keys = [folder + name for name in names for folder in ("", "a/", "z/y/") if rng.random() < 0.6]
-    keys.append("exchange_rates_EUR_2024-09-03_to_2024-09-04.json")
+    keys += ["exchange_rates_EUR_2024-09-03_to_2024-09-04.json"]
+    keys += ["_a.json", ".json", "_old/x/a.json", "z/.b.json", "_k=v/c.json", "z/d_.json"]
     return [
         (
             key,
@@ -224,7 +225,7 @@ def _audit_log(rng: random.Random) -> list[tuple]:
             "errorCode": rng.choice(codes),
         }
         text = json.dumps({k: v for k, v in fields.items() if v is not None or rng.random() < 0.5})
-        spoiled = [None, text[:-1], f"[{text}]", f"{text} x", f'{{"inner": {text}}}', "AccessDenied"]
+        spoiled = [None, text[:-1], f"[{text}]", f"{text} x", f'{{"in": {text}}}', "AccessDenied"]
         message = rng.choice([text] * 30 + [text.replace("Access", "\\u0041ccess")] * 3 + spoiled)
         ts = _near(rng, NEW_YEAR - timedelta(days=rng.choice([0] * 9 + [89.75])), 150, 60)
         rows.append((record_id, rng.choice([1, 1, 2]), ts, message, _near(rng, ts, 150, 7)))

@@ -33,7 +33,7 @@ def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
-def document(rates: dict, base: str = "EUR") -> str:
+def document(rates: dict, base: str | None = "EUR") -> str:
     """The text of a rate document."""
     return json.dumps({"base": base, "rates": rates})
 

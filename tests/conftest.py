@@ -11,15 +11,20 @@ from tests import awkward_tables
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "8",
+        # Far from UTC, with daylight saving and a half-hour offset: no result may depend on it.
+        "spark.sql.session.timeZone": "Australia/Adelaide",
+        # The rest suits thousands of jobs with a handful of rows each.
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
         "spark.buffer.pageSize": "1m",
-        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
-        # Far from UTC, with daylight saving and a half-hour offset: no result may depend on it.
-        "spark.sql.session.timeZone": "Australia/Adelaide",
+        "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -80,7 +80,8 @@ def test_every_route_can_be_traded_for_its_gain(cycles, market):
     quoted = market[1]
 
     def best_rate(day: int, start: str, end: str) -> float:
-        return max(quoted.get((day, (start, end)), 0), 1 / quoted.get((day, (end, start)), math.inf))
+        inverse = 1 / quoted.get((day, (end, start)), math.inf)
+        return max(quoted.get((day, (start, end)), 0), inverse)
 
     for cycle in cycles:
         stops = cycle.route.split(" > ")

@@ -96,7 +96,7 @@ def test_damaged_documents_decode_as_in_python(spark):
         text = list(intact)
         for _ in range(rng.randint(1, 2)):
             position = rng.randrange(len(text) + 1)
-            text[position : position + rng.randint(0, 2)] = rng.choice(['', *'{}[]",: 012.eE-+\\n'])
+            text[position : position + rng.randint(0, 2)] = rng.choice(["", *'{}[]",: 012.eE-+\\n'])
         bodies[f"{number}.json"] = "".join(text)
     expected = {key: flattened_in_python(body) for key, body in bodies.items()}
 
@@ -117,16 +117,30 @@ def test_numbers_become_the_nearest_double(spark):
     members = ",".join(f'"{n}":{text}' for n, text in enumerate(spellings) if text != "nan")
     body = f'{{"rates": {{"d": {{{members}}}}}}}'
 
-    flattened = documents.flatten_rates(documents.parse_documents(raw_zone(spark, {"a.json": body})))
+    parsed = documents.parse_documents(raw_zone(spark, {"a.json": body}))
+    flattened = documents.flatten_rates(parsed)
 
     assert exactly(rows_of(flattened.drop("source_file"))) == exactly(flattened_in_python(body))
 
 
+def test_a_large_document_with_many_repeated_keys_is_read_whole(spark):
+    rng = random.Random(2)
+    codes = ["INF", "\\uff21", "\U0001f4b6", *(f"C{number}" for number in range(300))]
+
+    def members(keys: list[str], value) -> str:
+        return "{" + ",".join(f'"{key}":{value()}' for key in rng.choices(keys, k=300)) + "}"
+
+    body = '{"rates":' + members(codes, lambda: members(codes, rng.random)) + "}"
+    parsed = documents.parse_documents(raw_zone(spark, {"a.json": body}))
+    flattened = documents.flatten_rates(parsed).drop("source_file")
+    assert exactly(rows_of(flattened)) == exactly(flattened_in_python(body))
+
+
 def test_the_greatest_valid_key_wins_a_file_name(spark):
     one_rate = document({"d": {"USD": 1}})
     bodies = {"a.json": one_rate, "sub/a.json": "{}", "z/a.json": "{", "b.json.x.json": one_rate}
-    manifest = documents.transform_manifest(documents.parse_documents(raw_zone(spark, bodies)), "csv")
-    assert rows_of(manifest) == [
+    parsed = documents.parse_documents(raw_zone(spark, bodies))
+    assert rows_of(documents.transform_manifest(parsed, "csv")) == [
         ("a.json", "exchange_rates/a.csv", 1, "shadowed"),
         ("b.json.x.json", "exchange_rates/b.csv.x.csv", 1, "written"),
         ("sub/a.json", "exchange_rates/a.csv", 0, "written"),
@@ -155,7 +169,7 @@ def test_encoded_documents_hold_exactly_the_table(request, spark, tables):
 def test_flattening_undoes_encoding(spark):
     texts = ["", "[x]", '"', "\\", "\x00\n", "null", "€\U0001f4b6"]
     numbers = [None, math.nan, math.inf, -math.inf, 5e-324, 1e22, 0.1 + 0.2]
-    rows = [(text, text, rate, text, f"{n}.json") for n, (text, rate) in enumerate(zip(texts, numbers))]
+    rows = [(text, text, rate, text, f"{rate}.json") for text, rate in zip(texts, numbers)]
     rates = frame(spark, schemas.EXCHANGE_RATES, rows)
 
     encoded = documents.encode_documents(rates)
@@ -167,7 +181,8 @@ def test_flattening_undoes_encoding(spark):
 
 
 def test_urls_encode_the_base_and_keys_do_not(spark):
-    request = frame(spark, "api string, start string, end string, base string", [("h", "s", "e", "a €&*~")])
+    schema = "api string, start string, end string, base string"
+    request = frame(spark, schema, [("h", "s", "e", "a €&*~")])
     url = naming.request_url("api", "start", "end", "base")
     assert tuple(request.select(url, naming.raw_key("base", "start", "end")).first()) == (
         "h/s..e?base=a+%E2%82%AC%26%2A~",

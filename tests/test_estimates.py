@@ -1,13 +1,39 @@
 """The sketches stay within their error bounds of the exact answers."""
 
+import json
+import random
+
 import pytest
 
 from cambist.plans import audit, metrics
 from cambist.plans.shared_sql import DENIALS
+from tests.awkward_tables import add_file
+from tests.builders import at
 from tests.compare import connect
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="module")
+def crowded_dir(spark, tmp_path_factory) -> str:
+    """Made-up calls and durations with more distinct values than a sketch can hold exactly."""
+    rng, folder = random.Random(1), tmp_path_factory.mktemp("crowded")
+    shares = {"just heavy": 0.0105, "just light": 0.0045, "hot": 0.3, None: 0.685}
+    for _ in range(4):
+        calls, points = [], []
+        for address in rng.choices(list(shares), list(shares.values()), k=25_000):
+            message = {
+                "errorCode": "AccessDenied",
+                "sourceIPAddress": address or str(rng.random()),
+                "userIdentity": {"principalId": str(rng.randrange(30_000))},
+            }
+            account_id, duration = rng.randint(1, 2), rng.lognormvariate(5, 1)
+            calls.append((0, account_id, at(rng.choice([-1, 1])), json.dumps(message)))
+            points.append((account_id, at(0), "Jobs", "Duration", None, duration, "Milliseconds"))
+        add_file(folder, "audit_log", calls)
+        add_file(folder, "metric_points", points)
+    return str(folder)
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir", "crowded_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
@@ -25,7 +51,8 @@ def test_distinct_callers_are_within_five_percent(spark, data_dir):
         FROM (SELECT *, strftime(ts, '%Y-%m') AS month FROM calls)
         GROUP BY CUBE (account_id, month)""",
     )
-    estimates = {row[:2]: row[2:] for row in audit.approx_distinct_callers(spark, data_dir).collect()}
+    rows = audit.approx_distinct_callers(spark, data_dir).collect()
+    estimates = {row[:2]: row[2:] for row in rows}
     assert len(estimates) == len(truth)
     for row in truth:
         assert estimates[row[:2]] == pytest.approx(row[2:], rel=0.05)

@@ -52,8 +52,8 @@ def test_ranges_count_the_events_between_their_ends(spark, events):
         found = (len(inside), min(inside, default=None), max(inside, default=None))
         expected.append((key, start, end, *found))
 
-    schema = "key string, range_start timestamp, range_end timestamp"
-    counted = count_in_ranges(frame(spark, schema, list(ranges)), frame(spark, EVENTS, events), ["key"])
+    wanted = frame(spark, "key string, range_start timestamp, range_end timestamp", list(ranges))
+    counted = count_in_ranges(wanted, frame(spark, EVENTS, events), ["key"])
     assert_same_rows(rows_of(counted), expected)
 
 

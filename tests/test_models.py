@@ -2,10 +2,10 @@
 
 import json
 import os
+from collections import defaultdict
 from datetime import timedelta
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from cambist import schemas
@@ -109,11 +109,11 @@ def test_anomaly_scores_equal_a_replay_of_each_principals_days(spark, sample_dir
             SELECT DISTINCT record_id, account_id, principal, ts::DATE, action, address, hour(ts)
             FROM calls WHERE principal IS NOT NULL"""
         ).fetchall()
-    shown = {}
+    shown = defaultdict(lambda: defaultdict(set))
     for _, account_id, principal, day, *values in calls:
         for trait, value in enumerate(values):
             if value is not None:
-                shown.setdefault((account_id, principal, trait), {}).setdefault(day, set()).add(value)
+                shown[account_id, principal, trait][day].add(value)
 
     def bits(days: dict, today, value) -> float:
         earlier = [days[day] for day in sorted(days) if day < today]

@@ -7,7 +7,7 @@ import pytest
 from cambist import schemas
 from cambist.jobs import monitor, retention
 from cambist.operators import alarms, audit
-from cambist.sources.inputs import scan_audit_log
+from cambist.sources.metric_store import MetricStore
 from tests.builders import at, frame
 from tests.compare import rows_of
 
@@ -79,7 +79,7 @@ def test_only_a_top_level_string_with_the_right_code_is_a_denial(spark):
     assert {row.message for row in audit.filter_unauthorized(log).collect()} == set(refused)
 
 
-def test_alerts_from_a_log_of_json_files(spark, tmp_path):
+def test_alerts_and_points_from_a_log_of_json_files(spark, tmp_path):
     # Made-up records, and a line that is none.
     message = '{"errorCode": "AccessDenied"}'
     lines = [
@@ -88,10 +88,13 @@ def test_alerts_from_a_log_of_json_files(spark, tmp_path):
     ]
     (tmp_path / "log.json").write_text("\n".join([*lines, "log rotated"]))
 
-    log = scan_audit_log(spark, str(tmp_path / "log.json"))
+    log = str(tmp_path / "log.json")
     alerts = monitor.write_unauthorized_alerts(log, str(tmp_path / "alerts"))
 
     assert rows_of(alerts.read()) == [(7, at(600), 3, 6)]
+    assert monitor.publish_unauthorized_points(log, str(tmp_path), "today")
+    totals = MetricStore(spark, str(tmp_path)).daily_totals()
+    assert rows_of(totals, "metric_name", "total") == [("UnauthorizedAPICallCount", 6.0)]
 
 
 def test_retention_keeps_the_boundary_and_a_rerun_removes_no_more(spark, tmp_path):

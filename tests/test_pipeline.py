@@ -22,14 +22,16 @@ from cambist.sources.transports import http_transport, recorded_transport
 from tests.builders import Stop, at, document, frame, stop
 from tests.compare import rows_of
 
+FEED = "https://feed.example"
+
 
 def requests_for(spark, *bases):
-    rows = [(n, at(n), "https://feed.example", base, "s", "e", "feed") for n, base in enumerate(bases)]
+    rows = [(n, at(n), FEED, base, "s", "e", "feed") for n, base in enumerate(bases)]
     return frame(spark, schemas.FETCH_REQUESTS, rows)
 
 
 def answering(spark, **bodies):
-    rows = [(f"https://feed.example/s..e?base={base}", 200, 1, body) for base, body in bodies.items()]
+    rows = [(f"{FEED}/s..e?base={base}", 200, 1, body) for base, body in bodies.items()]
     return recorded_transport(frame(spark, schemas.API_RESPONSES, rows))
 
 
@@ -39,7 +41,8 @@ def many_rates(count: int) -> str:
 
 @pytest.fixture
 def config(tmp_path) -> pipeline.PipelineConfig:
-    return pipeline.PipelineConfig.under(str(tmp_path / "it's a lake"), database=unused_database_name())
+    lake = str(tmp_path / "it's a lake")
+    return pipeline.PipelineConfig.under(lake, database=unused_database_name())
 
 
 def test_a_second_ingest_replaces_only_what_it_fetched(spark, tmp_path):
@@ -69,7 +72,8 @@ def test_http_fetches_each_url_once_on_the_executors(spark, tmp_path):
             return response
 
     requests = requests_for(spark, "EUR", "EUR", "SLOW", "DOWN", "HTML")
-    receipts = ingest(requests, http_transport(2, open_session=CannedSession), str(tmp_path / "raw"))
+    transport = http_transport(connections=2, open_session=CannedSession)
+    receipts = ingest(requests, transport, str(tmp_path / "raw"))
 
     assert rows_of(receipts, "request_id", "status", "is_landed") == [
         (0, "ok", False),
@@ -175,8 +179,9 @@ def validated(spark):
         (2, 1, "lake", "q", at(0), at(1), "SUCCEEDED", ["header", "row"]),
         (3, 1, "lake", "q", at(0), None, "RUNNING", None),
     ]
-    inputs = frame(spark, schemas.WORKFLOW_EVENTS, events), frame(spark, schemas.QUERY_EXECUTIONS, executions)
-    return lambda folder: rows_of(validate.validate_runs(*inputs, str(folder), "today"))
+    log = frame(spark, schemas.WORKFLOW_EVENTS, events)
+    history = frame(spark, schemas.QUERY_EXECUTIONS, executions)
+    return lambda folder: rows_of(validate.validate_runs(log, history, str(folder), "today"))
 
 
 def test_each_verdict_is_published_and_no_error_is(spark, validated, tmp_path):

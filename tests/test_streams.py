@@ -9,7 +9,7 @@ from cambist import schemas
 from cambist.plans import alarms, audit, curation, runs, transform
 from cambist.sources.inputs import read_table, stream_table
 from cambist.sources.processed_zone import ProcessedZone
-from cambist.sources.raw_zone import scan_raw_json
+from cambist.sources.raw_files import scan_raw_json
 from cambist.streaming import audit as audit_streams
 from cambist.streaming import metrics as metric_streams
 from cambist.streaming.alarms import AlarmTables, stream_alarms
@@ -17,45 +17,43 @@ from cambist.streaming.rates import latest_rates_table, stream_latest_rates, str
 from cambist.streaming.workflow import StepTables, stream_overdue_steps
 from tests.awkward_tables import add_file
 from tests.builders import at, document, frame
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, connect, rows_of
 
-RATE_COLUMNS = ["source_file", "base_currency", "target_currency", "rate", "date"]
-
-# Per stream: its tables, of which it follows the first; how to read its result; the SQL for that.
+# Per stream: its tables, of which it follows the first; the table it keeps; the SQL for that.
 STREAMS = {
     stream_rates: (
         ["raw_documents"],
-        lambda spark, out: ProcessedZone(spark, out).rates.read().select(RATE_COLUMNS),
+        lambda spark, out: ProcessedZone(spark, out).rates,
         transform.STREAM_RATES_LOAD_SQL,
     ),
     stream_latest_rates: (
         ["exchange_rates"],
-        lambda spark, out: latest_rates_table(spark, out).read(),
+        latest_rates_table,
         curation.STREAM_LATEST_RATES_SQL,
     ),
     audit_streams.stream_unauthorized_sums: (
         ["audit_log"],
-        lambda spark, out: audit_streams.unauthorized_sums_table(spark, out).read().drop("batch_id"),
+        audit_streams.unauthorized_sums_table,
         audit.STREAM_UNAUTHORIZED_SUMS_SQL,
     ),
     audit_streams.stream_audit_table: (
         ["audit_log"],
-        lambda spark, out: audit_streams.AuditTables(spark, out).calls.read(),
+        lambda spark, out: audit_streams.AuditTables(spark, out).calls,
         audit.STREAM_AUDIT_TABLE_SQL,
     ),
     stream_alarms: (
         ["metric_points", "alarm_rules"],
-        lambda spark, out: AlarmTables(spark, out).transitions.read().drop("settles_at"),
+        lambda spark, out: AlarmTables(spark, out).transitions,
         alarms.STREAM_ALARM_TRANSITIONS_SQL,
     ),
     metric_streams.stream_dashboard: (
         ["metric_points", "dashboard_tiles"],
-        lambda spark, out: metric_streams.dashboard_table(spark, out).read().drop("account_id", "batch_id"),
+        metric_streams.dashboard_table,
         alarms.STREAM_DASHBOARD_VALUES_SQL,
     ),
     stream_overdue_steps: (
         ["workflow_events"],
-        lambda spark, out: StepTables(spark, out).unmet.read(),
+        lambda spark, out: StepTables(spark, out).unmet,
         runs.STREAM_OVERDUE_STEPS_SQL,
     ),
 }
@@ -74,14 +72,16 @@ def piecewise_runs(request, spark, awkward_rows, awkward_dir, tmp_path_factory):
     """Each selected stream over three unordered deliveries, of which one is processed twice."""
 
     def run(start, folder: Path) -> None:
-        (followed, *others), read_result, sql = STREAMS[start]
+        (followed, *others), kept_table, sql = STREAMS[start]
         fixed, out = [read_table(spark, awkward_dir, name) for name in others], folder / "out"
         for piece in range(3):
             add_file(folder, followed, awkward_rows[followed][piece::3])
             start(stream_table(spark, str(folder), followed), *fixed, str(out)).awaitTermination()
             if piece == 1:
                 lose_last_commit(out)
-        assert_matches_sql(read_result(spark, str(out)), sql, awkward_dir)
+        with connect(awkward_dir) as connection:
+            columns = connection.sql(sql).columns
+        assert_matches_sql(kept_table(spark, str(out)).read().select(columns), sql, awkward_dir)
 
     selected = [
         item.callspec.params["start"]
@@ -107,7 +107,8 @@ def test_a_silent_series_recovers_and_further_errors_put_that_off(spark, tmp_pat
 
     def transitions_after(*points: tuple) -> list[tuple]:
         add_file(tmp_path, "metric_points", list(points))
-        stream_alarms(stream_table(spark, str(tmp_path), "metric_points"), rules, out).awaitTermination()
+        arrivals = stream_table(spark, str(tmp_path), "metric_points")
+        stream_alarms(arrivals, rules, out).awaitTermination()
         stored = AlarmTables(spark, out).transitions.read()
         return rows_of(stored, "period_start", "previous_state", "state")
 
@@ -167,6 +168,6 @@ def test_unreadable_messages_are_quarantined_once(spark, tmp_path):
     # Made-up records: a cut-off message, delivered twice, and a missing one.
     log = [(1, 1, at(0), "{", at(9)), (1, 1, at(0), "{", at(1)), (2, 1, at(0), None, at(1))]
     add_file(tmp_path, "audit_log", log)
-    out = str(tmp_path / "out")
-    audit_streams.stream_audit_table(stream_table(spark, str(tmp_path), "audit_log"), out).awaitTermination()
+    arrivals, out = stream_table(spark, str(tmp_path), "audit_log"), str(tmp_path / "out")
+    audit_streams.stream_audit_table(arrivals, out).awaitTermination()
     assert rows_of(audit_streams.AuditTables(spark, out).quarantine.read()) == log[1:]

@@ -61,7 +61,8 @@ def test_upsert_can_empty_a_partition(table, rows):
 
 
 def test_merge_combines_stored_and_new_rows(table, rows):
-    table.merge(rows(a1=10, c1=5), lambda both: both.groupBy("name").agg(F.sum("amount").alias("amount")))
+    total = F.sum("amount").alias("amount")
+    table.merge(rows(a1=10, c1=5), lambda both: both.groupBy("name").agg(total))
     assert content(table) == {"a1": 11, "a2": 2, "b1": 3, "c1": 5}
 
 

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from cambist import schemas
 from cambist.jobs.transform import InvalidDocuments, load_changed, transform_all
 from cambist.sources.processed_zone import ProcessedZone
-from cambist.sources.raw_zone import list_raw_files, scan_raw_json, write_raw_files
+from cambist.sources.raw_files import list_raw_files, scan_raw_json, write_raw_files
 from cambist.sources.tables import Table
 from tests.builders import Stop, at, document, frame, raw_zone
 from tests.compare import assert_same_rows, rows_of
@@ -40,7 +40,10 @@ def test_each_document_replaces_only_its_own_rows(spark, tmp_path, file_format):
 
 
 def test_parquet_files_are_snappy_and_have_one_schema(spark, zone):
-    bodies = {"2024-01.json": document({"d": {"IDR": 17000}}), "2024-02.json": document({"d": {"X": None}}, None)}
+    bodies = {
+        "2024-01.json": document({"d": {"IDR": 17000}}),
+        "2024-02.json": document({"d": {"USD": None}}, base=None),
+    }
     transform_all(raw_zone(spark, bodies), zone)
     first, second = map(pq.ParquetFile, Path(zone.rates.path).rglob("*.parquet"))
     assert first.schema_arrow == second.schema_arrow
@@ -49,7 +52,8 @@ def test_parquet_files_are_snappy_and_have_one_schema(spark, zone):
 
 
 def test_csv_keeps_every_text_and_number(spark, tmp_path):
-    texts = [",", '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r", " a ", "\t", "NULL", "#", "元", "\x00"]
+    texts = [",", '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r"]
+    texts += [" a ", "\t", "NULL", "#", "元", "\x00"]
     numbers = [None, math.nan, math.inf, 1e-5, 0.1 + 0.2, -1.0, 0.0] * 2
     rates = {text: {text: number} for text, number in zip(texts, numbers)}
     zone = ProcessedZone(spark, str(tmp_path), "csv")
@@ -105,7 +109,8 @@ def test_a_key_cannot_lead_out_of_the_folder(spark, tmp_path):
 
 
 def test_catching_up_resumes_after_a_stop_and_then_finds_nothing(spark, zone, monkeypatch):
-    stored = [("EUR", "USD", 1.0, "d", name, at(s)) for name, s in [("old.json", 0), ("same.json", 5)]]
+    loads = {"old.json": at(0), "same.json": at(5)}
+    stored = [("EUR", "USD", 1.0, "d", *load) for load in loads.items()]
     zone.adopt(frame(spark, schemas.EXCHANGE_RATES, stored))
     bodies = {"old.json": TWO_RATES, "same.json": TWO_RATES, "new.json": ONE_RATE, "no.json": "{}"}
     raw = raw_zone(spark, bodies, landed_s=5)
