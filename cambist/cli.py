@@ -1,25 +1,27 @@
 """The command line: one command per job. Spark's own settings come from ``spark-submit``."""
 
 import argparse
+import dataclasses
 import logging
 import posixpath
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cambist import schemas
 from cambist.jobs import monitor, retention, transform
+from cambist.jobs.ingest import ingest
 from cambist.jobs.pipeline import PipelineConfig, run_pipeline
 from cambist.plans import all_plans
 from cambist.session import build_session
 from cambist.sources.catalog import register_rates
 from cambist.sources.inputs import read_table, stream_table
-from cambist.sources.processed_zone import ProcessedZone, output_format
+from cambist.sources.processed_zone import FORMATS, ProcessedZone
 from cambist.sources.raw_files import scan_raw_json
 from cambist.sources.raw_zone import raw_table
 from cambist.sources.results import ResultStore
-from cambist.sources.transports import http_transport, recorded_transport
+from cambist.sources.transports import Transport, http_transport, recorded_transport
 from cambist.streaming.alarms import stream_alarms
 from cambist.streaming.audit import stream_audit_table, stream_unauthorized_sums
 from cambist.streaming.metrics import stream_dashboard, stream_period_sums
@@ -39,42 +41,31 @@ STREAMS = {
 }
 
 
-def _pipeline(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Fetch, land, flatten, query and validate; exit with 1 if the rate table is empty."""
-    if args.requests:
-        requests = spark.read.schema(schemas.FETCH_REQUESTS).parquet(args.requests)
-    else:
-        request = (1, args.now, args.api_url, args.base, args.start, args.end, args.source)
-        requests = spark.createDataFrame([request], schemas.FETCH_REQUESTS)
-    if args.replay:
-        responses = spark.read.schema(schemas.API_RESPONSES).parquet(args.replay)
-        transport = recorded_transport(responses)
-    else:
-        transport = http_transport()
-    config = PipelineConfig.under(args.lake, account_id=args.account_id, strict=args.strict)
-    summary = run_pipeline(requests, transport, config, args.now).first()
-    print(summary.asDict())
-    return int(summary.is_empty)
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fetch ranges of rates and land them in the lake's raw zone."""
+    receipts = ingest(*_requests_and_transport(spark, args), _config(args).raw_path, args.now)
+    receipts.groupBy("status").count().show()
 
 
 def _transform(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the lake's raw zone, or a folder of JSON files, into the rate table."""
-    config = PipelineConfig.under(args.lake)
-    zone = ProcessedZone(spark, config.processed_path, args.format)
+    config = _config(args)
+    zone = ProcessedZone(spark, config.processed_path, config.file_format)
     if args.files:
-        raw = scan_raw_json(spark, args.files)
+        raw = scan_raw_json(spark, args.files, include_hidden=args.include_hidden)
     else:
         raw = raw_table(spark, config.raw_path).read()
     if args.changed_only:
         transform.load_changed(raw, zone).groupBy("action").count().show()
     else:
-        transform.transform_all(raw, zone, args.strict).groupBy("outcome").count().show()
+        transform.transform_all(raw, zone, config.strict).groupBy("outcome").count().show()
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run SQL on the lake's exchange_rates table, or serve a recent result of it."""
-    config = PipelineConfig.under(args.lake)
-    register_rates(spark, config.database, ProcessedZone(spark, config.processed_path).rates.path)
+    config = _config(args)
+    zone = ProcessedZone(spark, config.processed_path, config.file_format)
+    register_rates(spark, config.database, zone.rates.path, zone.file_format)
     results = ResultStore(spark, config.results_path)
     max_age = timedelta(minutes=args.max_age_minutes)
     execution = results.execute(args.statement, config.database, args.now, max_age)
@@ -82,6 +73,13 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     results.read(execution.id).show(truncate=False)
 
 
+def _pipeline(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Fetch, land, flatten, query and validate; exit with 1 if the rate table is empty."""
+    summary = run_pipeline(*_requests_and_transport(spark, args), _config(args), args.now).first()
+    print(summary.asDict())
+    return int(summary.is_empty)
+
+
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the alert, dashboard and rollup tables."""
     names = ("metric_points", "alarm_rules", "dashboard_tiles")
@@ -116,72 +114,99 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _config(args: argparse.Namespace) -> PipelineConfig:
+    """The lake's configuration, with those of its settings that the command was given."""
+    settings = {field.name for field in dataclasses.fields(PipelineConfig)}
+    given = {name: value for name, value in vars(args).items() if name in settings and value}
+    return PipelineConfig.under(args.lake, **given)
+
+
+def _requests_and_transport(
+    spark: SparkSession, args: argparse.Namespace
+) -> tuple[DataFrame, Transport]:
+    if args.requests:
+        requests = spark.read.schema(schemas.FETCH_REQUESTS).parquet(args.requests)
+    else:
+        request = (1, args.now, args.api_url, args.base, args.start, args.end, args.source)
+        requests = spark.createDataFrame([request], schemas.FETCH_REQUESTS)
+    if not args.replay:
+        return requests, http_transport()
+    responses = spark.read.schema(schemas.API_RESPONSES).parquet(args.replay)
+    return requests, recorded_transport(responses)
+
+
 def _instant(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cambist", description="Exchange rates on Spark.")
-    parser.add_argument(
-        "--now", type=_instant, default=datetime.now(UTC), help="the run's time (default: now)"
-    )
-    commands = parser.add_subparsers(required=True)
-    folders = {
-        "--lake": "the folder with the lake's zones",
-        "--data": "the folder with the input tables",
-        "--out": "the folder to write to",
-    }
-
-    def command(run: Callable, *folder_options: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(
-            run.__name__.lstrip("_"),
-            help=run.__doc__,
-            description=run.__doc__,
-            formatter_class=argparse.RawDescriptionHelpFormatter,
-        )
-        added.set_defaults(run=run)
-        for option in folder_options:
-            added.add_argument(option, required=True, help=folders[option])
-        return added
+def _add_lake_commands(command: Callable[[Callable], argparse.ArgumentParser]) -> None:
+    pipeline, fetch, load, sql = map(command, (_pipeline, _ingest, _transform, _sql))
+    for parser in (pipeline, fetch, load, sql):
+        parser.add_argument("--lake", required=True, help="the folder with the lake's zones")
+    for parser in (pipeline, load, sql):
+        parser.add_argument("--format", dest="file_format", type=str.lower, choices=FORMATS)
+    for parser in (pipeline, sql):
+        parser.add_argument("--database", help="the database that holds the rate table")
+    for parser in (pipeline, fetch):
+        wanted = parser.add_mutually_exclusive_group(required=True)
+        wanted.add_argument("--requests", help="a Parquet table of fetch requests")
+        wanted.add_argument("--api-url", help="a rate service, to be asked for one range")
+        parser.add_argument("--base", default="EUR")
+        parser.add_argument("--start", default="2024-01-01")
+        parser.add_argument("--end", default="2024-12-31")
+        parser.add_argument("--source", default="api", help="the label stored with the document")
+        parser.add_argument("--replay", help="a Parquet table of responses to use instead of HTTP")
+
+    labels = pipeline.add_argument_group("labels of the metric points")
+    labels.add_argument("--account-id", type=int)
+    for option in ("--pipeline", "--workgroup", "--query-namespace"):
+        labels.add_argument(option)
 
-    pipeline = command(_pipeline, "--lake")
-    wanted = pipeline.add_mutually_exclusive_group(required=True)
-    wanted.add_argument("--requests", help="a Parquet table of fetch requests")
-    wanted.add_argument("--api-url", help="a rate service, to be asked for one range")
-    pipeline.add_argument("--base", default="EUR")
-    pipeline.add_argument("--start", default="2024-01-01")
-    pipeline.add_argument("--end", default="2024-12-31")
-    pipeline.add_argument("--source", default="api", help="the label stored with the document")
-    pipeline.add_argument("--replay", help="a Parquet table of responses to use instead of HTTP")
-    pipeline.add_argument("--account-id", type=int, default=0)
-    pipeline.add_argument("--strict", action="store_true", help="fail on an invalid document")
-
-    load = command(_transform, "--lake")
-    load.add_argument("--files", help="a folder of JSON files")
-    load.add_argument("--format", type=output_format, default="parquet", help="parquet or csv")
     mode = load.add_mutually_exclusive_group()
-    mode.add_argument("--strict", action="store_true", help="fail on an invalid document")
+    for parser in (pipeline, mode):
+        parser.add_argument("--strict", action="store_true", help="fail on an invalid document")
     mode.add_argument("--changed-only", action="store_true", help="skip what is loaded already")
+    load.add_argument("--files", help="a folder of JSON files")
+    load.add_argument("--include-hidden", action="store_true", help="also names like _a.json")
 
-    sql = command(_sql, "--lake")
     sql.add_argument("statement")
     sql.add_argument("--max-age-minutes", type=float, default=10)
 
-    watch = command(_monitor, "--data", "--out")
-    watch.add_argument("--audit-files", help="a folder of JSON lines to use as the audit log")
 
-    command(_retain, "--data", "--out")
+def _add_table_commands(command: Callable[[Callable], argparse.ArgumentParser]) -> None:
+    watch, retain, stream, query = map(command, (_monitor, _retain, _stream, _query))
+    for parser in (watch, retain, stream, query):
+        parser.add_argument("--data", required=True, help="the folder with the input tables")
+        parser.add_argument("--out", required=parser is not query, help="the folder to write to")
 
-    stream = command(_stream, "--data", "--out")
+    watch.add_argument("--audit-files", help="a folder of JSON lines to use as the audit log")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help='keep running, with a batch every "1 minute", say')
 
     plans = all_plans()
-    query = command(_query, "--data")
     query.add_argument("name", choices=plans, metavar="name")
-    query.add_argument("--out", help="a new folder for the result, as Parquet")
     query.epilog = "\n".join(f"{name}\n    {plan.__doc__}" for name, plan in plans.items())
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="cambist", description="Exchange rates on Spark.")
+    parser.add_argument("--now", type=_instant, default=datetime.now(UTC), help="the run's time")
+    parser.add_argument("--log-level", type=str.upper, default="INFO")
+    commands = parser.add_subparsers(required=True)
+
+    def command(run: Callable) -> argparse.ArgumentParser:
+        added = commands.add_parser(
+            run.__name__.lstrip("_"),
+            help=run.__doc__,
+            description=run.__doc__,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        added.set_defaults(run=run)
+        return added
+
+    _add_lake_commands(command)
+    _add_table_commands(command)
     return parser
 
 
@@ -189,5 +214,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("cambist").setLevel(logging.INFO)
+    logging.getLogger("cambist").setLevel(args.log_level)
     return args.run(SparkSession.getActiveSession() or build_session(), args) or 0

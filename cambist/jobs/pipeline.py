@@ -23,16 +23,9 @@ from cambist.sources.raw_zone import raw_table
 from cambist.sources.results import ResultStore
 from cambist.sources.transports import Transport
 
+# The query whose result shows that the table can be read and is not empty.
 SAMPLE_QUERY = "SELECT * FROM exchange_rates LIMIT 100;"
 
-# The series that reports the failure of each stage, besides that of the run as a whole.
-_FAILURE_SERIES = {
-    "ingest": (presets.INGEST_ERRORS,),
-    "transform": (presets.FAILED_TASKS,),
-    "query": (presets.FAILED_QUERIES,),
-    "validate": (),
-}
-
 logger = logging.getLogger(__name__)
 
 
@@ -44,10 +37,12 @@ class PipelineConfig:
     processed_path: str
     results_path: str
     monitoring_path: str
+    file_format: str = "parquet"
     database: str = "cambist"
     account_id: int = 0
     pipeline: str = validation.DEFAULT_PIPELINE
     workgroup: str = validation.DEFAULT_WORKGROUP
+    query_namespace: str = presets.EMPTY_RESULTS.namespace
     sample_query: str = SAMPLE_QUERY
     strict: bool = False
 
@@ -57,6 +52,15 @@ class PipelineConfig:
         zones = ("raw", "processed", "queries", "monitoring")
         return cls(*(posixpath.join(lake, zone) for zone in zones), **settings)
 
+    def failure_series(self, stage: str) -> list[presets.Series]:
+        """The series that report a failure of one stage: its own, if any, and that of the run."""
+        own = {
+            "ingest": [presets.INGEST_ERRORS],
+            "transform": [presets.FAILED_TASKS],
+            "query": [presets.FAILED_QUERIES._replace(namespace=self.query_namespace)],
+        }
+        return [*own.get(stage, []), presets.FAILED_RUNS]
+
 
 def run_pipeline(
     requests: DataFrame, transport: Transport, config: PipelineConfig, now: datetime
@@ -69,7 +73,7 @@ def run_pipeline(
     """
     spark = requests.sparkSession
     raw = raw_table(spark, config.raw_path)
-    zone = ProcessedZone(spark, config.processed_path)
+    zone = ProcessedZone(spark, config.processed_path, config.file_format)
     results = ResultStore(spark, config.results_path)
 
     with _stage(spark, "ingest", config, now):
@@ -78,14 +82,17 @@ def run_pipeline(
         # A landed key is a name, not a path: a slash in it comes from the request.
         transform_all(raw.read(), zone, config.strict, source_of=F.col)
     with _stage(spark, "query", config, now):
-        table = register_rates(spark, config.database, zone.rates.path)
+        table = register_rates(spark, config.database, zone.rates.path, zone.file_format)
         execution = results.execute(config.sample_query, config.database, now, timedelta(0))
     with _stage(spark, "validate", config, now):
         verdict = validation.validate_non_empty(results.read(execution.id))
-        labelled = _labelled(verdict, config, now).withColumn(
-            "query_execution_id", F.lit(execution.id)
+        publish_verdicts(
+            _labelled(verdict, config, now).withColumn("query_execution_id", F.lit(execution.id)),
+            config.monitoring_path,
+            _run_name(config, now),
+            config.pipeline,
+            config.query_namespace,
         )
-        publish_verdicts(labelled, config.monitoring_path, _run_name(config, now), config.pipeline)
 
     return verdict.select(
         receipts.agg(F.count("*")).scalar().alias("requests"),
@@ -106,7 +113,7 @@ def _stage(spark: SparkSession, name: str, config: PipelineConfig, now: datetime
         logger.error("Run %s failed in its %s stage", _run_name(config, now), name)
         store = MetricStore(spark, config.monitoring_path)
         run = _labelled(spark.range(1), config, now).withColumn("received_at", F.col("ts"))
-        for series in (*_FAILURE_SERIES[name], presets.FAILED_RUNS):
+        for series in config.failure_series(name):
             delivery = f"{_run_name(config, now)}-{series.metric_name}"
             store.append(with_count_point(run, series, F.lit(1)), delivery)
         raise

@@ -13,6 +13,7 @@ from cambist.functions.times import DAY_S, shift, utc_day
 from cambist.sources.scratch import materialize
 from cambist.sources.tables import Table, by_day
 
+# How many days the rows of each table are kept.
 RETENTION_DAYS = {"query_executions": 1, "workflow_events": 30, "audit_log": 90}
 
 

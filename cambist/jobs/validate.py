@@ -5,6 +5,7 @@ import posixpath
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cambist import presets
 from cambist.operators import validation
 from cambist.sources.metric_store import MetricStore
 from cambist.sources.scratch import materialize
@@ -27,13 +28,14 @@ def publish_verdicts(
     monitoring_path: str,
     delivery: str,
     pipeline: str = validation.DEFAULT_PIPELINE,
+    namespace: str = presets.EMPTY_RESULTS.namespace,
 ) -> None:
     """Send each verdict to the metric store, and as JSON to ``validation_records`` beside it.
 
     Publishing again under the same ``delivery`` name repeats nothing.
     """
     spark = verdicts.sparkSession
-    points = validation.with_empty_result_metric(verdicts, pipeline)
+    points = validation.with_empty_result_metric(verdicts, pipeline, namespace)
     points = points.withColumn("received_at", F.col("ts"))
     MetricStore(spark, monitoring_path).append(points, delivery)
 

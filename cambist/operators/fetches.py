@@ -7,8 +7,10 @@ from cambist.functions import naming
 from cambist.functions.strict_json import with_json_value
 from cambist.functions.times import month_text, utc_day
 
+# How long a feed may take to answer, in seconds.
 TIMEOUT_S = 30
 
+# What is stored about the request with each document.
 _METADATA = ("start_date", "end_date", "base_currency", "source")
 
 

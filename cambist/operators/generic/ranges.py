@@ -7,77 +7,74 @@ from pyspark.sql import functions as F
 
 from cambist.functions.times import period_of
 from cambist.functions.values import one_row_each
+from cambist.operators.generic.joins import splittable_join
 
-_SLOT_S = 60
-
-# At one instant a range opens before the events and closes after them.
-_OPENS, _HAPPENS, _CLOSES = -1, 0, 1
+_SLOT_S = 10
 
 
 def count_in_ranges(ranges: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each range, sum up the events with its keys and a ``ts`` in it, both ends included.
 
-    ``ranges`` has distinct rows with ``range_start <= range_end``. The result adds ``events``,
-    ``first_event_at`` and ``last_event_at`` to them; the times are null if there is no event.
+    ``ranges`` has distinct rows with ``range_start <= range_end``, and is read twice. The result
+    adds ``events``, ``first_event_at`` and ``last_event_at``; the times are null without events.
 
     Events and range ends go on one timeline, where a count is the difference of two running
-    totals. The totals run within one-minute slots and over the slots' sums, so the work is linear
-    and a busy key is shared among many tasks. Both inputs are read twice.
+    totals. The work is therefore linear, however long the ranges are and however they overlap.
     """
-    ends = ranges.select(
-        *keys,
-        F.struct(*ranges.columns).alias("range"),
-        one_row_each(
-            [
-                {"ts": "range_start", "side": F.lit(_OPENS)},
-                {"ts": "range_end", "side": F.lit(_CLOSES)},
-            ]
-        ),
-    )
+    opening = {"ts": "range_start", "closes": F.lit(False)}
+    closing = {"ts": "range_end", "closes": F.lit(True)}
+    whole_range = F.struct(*ranges.columns).alias("range")
+    ends = ranges.select(*keys, whole_range, one_row_each([opening, closing]))
     instants = (
-        events.groupBy(*keys, "ts")
-        .agg(F.count("*").alias("events"))
-        .withColumns({"side": F.lit(_HAPPENS), "event_at": F.col("ts")})
-    )
-    timeline = ends.unionByName(instants, allowMissingColumns=True).withColumns(
-        {"slot": period_of("ts", _SLOT_S), "events": F.coalesce("events", F.lit(0))}
+        events.select(*keys, "ts", F.lit(1).alias("events"))
+        .unionByName(ends.select(*keys, "ts", F.lit(0).alias("events")))
+        .groupBy(*keys, "ts")
+        .agg(F.sum("events").alias("events"))
     )
 
-    slot = Window.partitionBy(*keys, "slot").rowsBetween(Window.unboundedPreceding, 0)
-    so_far, from_here = slot.orderBy("ts", "side"), slot.orderBy(F.desc("ts"), F.desc("side"))
-    located = timeline.join(_surroundings(timeline, keys), [*keys, "slot"]).select(
-        "range",
-        "side",
-        (F.col("events_before") + F.sum("events").over(so_far)).alias("total"),
-        F.coalesce(F.max("event_at").over(so_far), "last_before").alias("previous"),
-        F.coalesce(F.min("event_at").over(from_here), "first_after").alias("next"),
-    )
-    count = F.sum(F.col("side") * F.col("total"))
-    summed = (
-        located.where(F.col("side") != _HAPPENS)
+    total, total_before = F.col("total"), F.col("total") - F.col("events")
+    count = F.sum(F.when(F.col("closes"), total).otherwise(-total_before))
+    return (
+        splittable_join(ends, _running(instants, keys), [*keys, "ts"])
         .groupBy("range")
         .agg(
             count.alias("events"),
             F.when(count > 0, F.min("next")).alias("first_event_at"),
             F.when(count > 0, F.max("previous")).alias("last_event_at"),
         )
+        .select("range.*", "events", "first_event_at", "last_event_at")
     )
-    return summed.select("range.*", "events", "first_event_at", "last_event_at")
 
 
-def _surroundings(timeline: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What each slot needs to know about the slots before and after it."""
-    slots = timeline.groupBy(*keys, "slot").agg(
+def _running(instants: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the ``total`` of events so far, and the ``previous`` and ``next`` time with an event.
+
+    All three include the instant itself. They run within short slots and over the slots' sums,
+    so that a busy key is shared among many tasks.
+    """
+    marked = instants.withColumns(
+        {"slot": period_of("ts", _SLOT_S), "event_at": F.when(F.col("events") > 0, F.col("ts"))}
+    )
+    slots = marked.groupBy(*keys, "slot").agg(
         F.sum("events").alias("events"),
         F.min("event_at").alias("first"),
         F.max("event_at").alias("last"),
     )
-    others = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    earlier, later = others.orderBy("slot"), others.orderBy(F.desc("slot"))
-    return slots.select(
+    other_slots = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    earlier, later = other_slots.orderBy("slot"), other_slots.orderBy(F.desc("slot"))
+    surroundings = slots.select(
         *keys,
         "slot",
         F.coalesce(F.sum("events").over(earlier), F.lit(0)).alias("events_before"),
         F.max("last").over(earlier).alias("last_before"),
         F.min("first").over(later).alias("first_after"),
     )
+
+    own_slot = Window.partitionBy(*keys, "slot").rowsBetween(Window.unboundedPreceding, 0)
+    so_far, from_here = own_slot.orderBy("ts"), own_slot.orderBy(F.desc("ts"))
+    return marked.join(surroundings, [*keys, "slot"]).select(
+        *instants.columns,
+        (F.col("events_before") + F.sum("events").over(so_far)).alias("total"),
+        F.coalesce(F.max("event_at").over(so_far), "last_before").alias("previous"),
+        F.coalesce(F.min("event_at").over(from_here), "first_after").alias("next"),
+    )

@@ -72,7 +72,7 @@ def _surprises(shown: DataFrame) -> DataFrame:
     )
     like_days = F.col("days_with_value") + F.col("days_with_news")
     return (
-        values.join(days, [*_HABIT, "day"])
+        splittable_join(values, days, [*_HABIT, "day"])
         .where(like_days < F.col("active_days"))
         .select(*_HABIT, "value", "day", F.log2(F.col("active_days") / like_days).alias("bits"))
     )

@@ -55,10 +55,11 @@ def validate_runs(events: DataFrame, executions: DataFrame) -> DataFrame:
 def with_empty_result_metric(
     verdicts: DataFrame,
     pipeline: str = DEFAULT_PIPELINE,
-    series: presets.Series = presets.EMPTY_RESULTS,
+    namespace: str = presets.EMPTY_RESULTS.namespace,
 ) -> DataFrame:
     """Add the columns of a metric point to each verdict: 1 if it is empty, otherwise 0."""
     labelled = verdicts.withColumn("pipeline", F.lit(pipeline))
+    series = presets.EMPTY_RESULTS._replace(namespace=namespace)
     return with_count_point(labelled, series, F.col("is_empty"))
 
 

@@ -12,6 +12,7 @@ from cambist import presets
 from cambist.functions.dimensions import dimension_set
 from cambist.functions.times import MICROS_PER_SECOND, period_of
 from cambist.functions.values import ceil_div, floor_div, is_finite
+from cambist.operators.generic.joins import splittable_join
 from cambist.operators.metrics import METRIC
 from cambist.sources.scratch import materialize
 
@@ -95,10 +96,11 @@ def diagnose_watchers(rules: DataFrame, tiles: DataFrame, points: DataFrame) ->
         with_dimension_set(points).groupBy(*SERIES).agg(F.count("*").alias("matched_points"))
     )
     totals = sent.groupBy(*METRIC).agg(F.sum("matched_points").alias("candidates"))
+    supersets = _containing_points(watchers.select(*SERIES).distinct(), sent)
     counted = (
-        watchers.join(sent, list(SERIES), "left")
-        .join(_containing_points(watchers.select(*SERIES).distinct(), sent), list(SERIES), "left")
-        .join(totals, list(METRIC), "left")
+        watchers.transform(splittable_join, sent, SERIES, "left")
+        .transform(splittable_join, supersets, SERIES, "left")
+        .transform(splittable_join, totals, METRIC, "left")
         .fillna(0, ["matched_points", "containing", "candidates"])
     )
     # Every series contains the empty set.
@@ -134,7 +136,7 @@ def _containing_points(wanted: DataFrame, sent: DataFrame) -> DataFrame:
     holders = holders.withColumnRenamed("dimensions", "held")
     rarest = (
         wanted.withColumn("pair", F.explode("dimensions"))
-        .join(holders.groupBy(*pair_key).count(), pair_key)
+        .transform(splittable_join, holders.groupBy(*pair_key).count(), pair_key)
         .groupBy(*SERIES)
         .agg(F.min(F.struct("count", "pair"))["pair"].alias("pair"))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cambist.functions.times import MICROS_PER_SECOND, micros_between, period_of, shift, utc_day
 from cambist.functions.values import one_row_each, sum_if
+from cambist.operators.generic.joins import splittable_join
 from cambist.operators.generic.percentiles import exact_percentiles
 from cambist.operators.validation import succeeded_executions
 from cambist.sources.scratch import materialize
@@ -185,6 +186,6 @@ def with_timely_end(starts: DataFrame, ends: DataFrame) -> DataFrame:
     in_time = (F.col("same") >= F.col("started_at")) | (F.col("next") <= F.col("deadline"))
     return (
         starts.withColumn("slot", period_of("started_at", step_limit_s()))
-        .join(nearest, key, "left")
+        .transform(splittable_join, nearest, key, "left")
         .select(*starts.columns, in_time.eqNullSafe(True).alias("ended_in_time"))
     )

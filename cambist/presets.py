@@ -66,6 +66,7 @@ class Alarm(NamedTuple):
         }
 
 
+# The series that a deployment sends.
 INGEST_ERRORS = Series("Cloud/Function", "Errors", ("FunctionName",))
 FAILED_TASKS = Series("Cloud/Batch", "driver.aggregate.numFailedTasks", ("JobName",))
 FAILED_QUERIES = Series("Lake/Query", "QueryFailed", ("Pipeline", "WorkGroup"))
@@ -75,6 +76,7 @@ THROTTLED_RUNS = Series("Cloud/Workflow", "ExecutionThrottled", ("StateMachineAr
 REFUSED_CALLS = Series("Cloud/Audit", "UnauthorizedAPICallCount")
 SENT_ALERTS = Series("Cloud/Notify", "NumberOfNotificationsDelivered", ("TopicName",))
 
+# The standard alarms. Unless stated, one needs a failure in each of two successive minutes.
 UNAUTHORIZED_CALLS = Alarm(
     "unauthorized_calls", REFUSED_CALLS, period_s=300, n=3, m=2, threshold=1.0, treat_missing=None
 )
@@ -88,6 +90,7 @@ STANDARD_ALARMS = (
     UNAUTHORIZED_CALLS,
 )
 
+# The standard dashboard: the period of its tiles, and each tile's title and series.
 TILE_PERIOD_S = 60
 STANDARD_TILES = {
     "Ingest errors": INGEST_ERRORS,

@@ -9,24 +9,30 @@ from pyspark.sql import DataFrame, SparkSession
 from cambist import schemas
 from cambist.functions.naming import RATE_TABLE
 from cambist.sources import files
+from cambist.sources.tables import READ_OPTIONS
 
 _CURRENT_DATABASE_LOCK = threading.Lock()
 
 
-def register_rates(spark: SparkSession, database: str, path: str) -> DataFrame:
-    """Declare ``<database>.exchange_rates`` as an external table over a Parquet folder.
+def register_rates(
+    spark: SparkSession, database: str, path: str, file_format: str = "parquet"
+) -> DataFrame:
+    """Declare ``<database>.exchange_rates`` as an external table over a folder of rate files.
 
     It has just the four rate columns. Declaring it again points it at ``path`` and makes newly
-    written files visible.
+    written files visible; a table in another format needs a database of its own.
     """
     files.make_folder(spark, path)
     location = files.qualified(spark, path)
     home = posixpath.join(posixpath.dirname(location), f"{database}.db")
     table = f"{_identifier(database)}.{RATE_TABLE}"
+    options = {"recursiveFileLookup": "true", **READ_OPTIONS[file_format]}
+    listed = ", ".join(f"{name} = {_literal(value)}" for name, value in options.items())
+
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {_literal(home)}")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({schemas.RATES}) USING parquet "
-        f"OPTIONS (recursiveFileLookup = 'true') LOCATION {_literal(location)}"
+        f"CREATE TABLE IF NOT EXISTS {table} ({schemas.RATES}) USING {file_format} "
+        f"OPTIONS ({listed}) LOCATION {_literal(location)}"
     )
     spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(location)}")
     spark.catalog.refreshTable(table)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cambist.sources import files
 from cambist.sources.catalog import run_sql
 
+# How long a stored result may be served in place of running its query.
 MAX_RESULT_AGE = timedelta(minutes=10)
 
 _TIME_FORMAT = "%Y%m%dT%H%M%S.%fZ"

@@ -21,7 +21,7 @@ from cambist.sources import files
 from cambist.sources.scratch import materialized
 
 _CSV_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
-_READ_OPTIONS = {"parquet": {}, "json": {}, "csv": {**_CSV_DIALECT, "multiLine": "true"}}
+READ_OPTIONS = {"parquet": {}, "json": {}, "csv": {**_CSV_DIALECT, "multiLine": "true"}}
 _WRITE_OPTIONS = {
     "parquet": {"compression": "snappy"},
     "json": {},
@@ -117,7 +117,7 @@ class _PartitionedFolder:
             stored = self._partitions_in(folder).intersection(partitions)
             paths = [self._folder_of(partition, folder) for partition in sorted(stored)]
         schema = StructType(list(self._struct)).add(self.partitioning.name, "string")
-        options = {"basePath": folder, **_READ_OPTIONS[self.file_format]} if paths else {}
+        options = {"basePath": folder, **READ_OPTIONS[self.file_format]} if paths else {}
         return self.spark.read.load(paths, self.file_format, schema, **options).select(schema.names)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:

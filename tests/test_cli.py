@@ -12,17 +12,25 @@ def data_dir(spark, data_root) -> str:
     return os.path.join(data_root, "sf0.001")
 
 
-def test_a_lake_is_filled_exported_and_queried(data_dir, tmp_path, capsys):
-    lake = ["--lake", str(tmp_path)]
+@pytest.fixture
+def replay(data_dir) -> list[str]:
     tables = {"--requests": "fetch_requests", "--replay": "api_responses"}
-    inputs = [f"{option}={data_dir}/{name}.parquet" for option, name in tables.items()]
-    assert main(["pipeline", *lake, *inputs]) == 0
-    assert main(["transform", *lake, "--format", "CSV"]) == 0
-    assert main(["sql", *lake, "SELECT count(*) > 0 AS filled FROM exchange_rates"]) == 0
-
-    assert list((tmp_path / "processed" / "csv").rglob("*.csv"))
-    printed = capsys.readouterr().out
-    assert "'status': 'SUCCEEDED'" in printed and "|true  |" in printed
+    return [f"{option}={data_dir}/{name}.parquet" for option, name in tables.items()]
+
+
+def test_the_steps_in_parquet_load_what_the_pipeline_loads_in_csv(replay, tmp_path, capsys):
+    whole = ["--lake", str(tmp_path / "whole"), "--format", "CSV", "--database", "in_csv"]
+    assert main(["pipeline", *whole, *replay]) == 0
+    assert "'status': 'SUCCEEDED'" in capsys.readouterr().out
+    steps = ["--lake", str(tmp_path / "steps")]
+    assert main(["ingest", *steps, *replay]) == 0
+    assert main(["transform", *steps, "--changed-only"]) == 0
+
+    def fingerprint(lake: list[str]) -> str:
+        main(["sql", *lake, "SELECT count(*), sum(hash(*)) FROM exchange_rates"])
+        return capsys.readouterr().out.strip().splitlines()[-2]
+
+    assert fingerprint(steps) == fingerprint(whole)
 
 
 @pytest.mark.parametrize(
