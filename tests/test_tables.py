@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from cambist.sources import scratch
+from cambist.sources import files, scratch
 from cambist.sources.tables import DeliveryLog, Partitioning, RowCountMismatch, Table
 from tests.builders import Stop, frame, stop
 from tests.compare import rows_of
@@ -107,6 +107,23 @@ def test_a_stop_in_the_middle_of_an_overwrite_loses_no_row(table, rows, monkeypa
     assert content(table) == {"a1": 11, "a2": 2, "b1": 3}
 
 
+@pytest.mark.parametrize("renames_before_stop", range(4))
+def test_a_change_that_is_stopped_at_any_step_can_be_run_again(
+    table, rows, monkeypatch, renames_before_stop
+):
+    table.append(rows(c1=4))
+    steps = iter([files.rename] * renames_before_stop)
+
+    def rewrite_empty_grow_and_add_a_partition():
+        table.upsert(rows(a1=10, c2=5, d1=6), outdated=rows(a1=0, b1=0, c2=0, d1=0))
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(files, "rename", lambda *args: next(steps, stop)(*args))
+        rewrite_empty_grow_and_add_a_partition()
+    rewrite_empty_grow_and_add_a_partition()
+    assert content(table) == {"a1": 10, "a2": 2, "c1": 4, "c2": 5, "d1": 6}
+
+
 def test_an_append_does_not_adopt_the_files_of_a_killed_job(table, rows):
     leftovers = Path(table.path, "_temporary", "0", "task_1_0001_m_000000", "initial=b")
     leftovers.mkdir(parents=True)
