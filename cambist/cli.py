@@ -24,7 +24,8 @@ from cambist.sources.results import ResultStore
 from cambist.sources.transports import Transport, http_transport, recorded_transport
 from cambist.streaming.alarms import stream_alarms
 from cambist.streaming.audit import stream_audit_table, stream_unauthorized_sums
-from cambist.streaming.metrics import stream_dashboard, stream_period_sums
+from cambist.streaming.closed_periods import stream_period_sums
+from cambist.streaming.dashboard import stream_dashboard
 from cambist.streaming.rates import stream_latest_rates, stream_rates
 from cambist.streaming.workflow import stream_overdue_steps
 

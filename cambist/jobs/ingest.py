@@ -17,7 +17,7 @@ def fetch_ranges(requests: DataFrame, transport: Transport) -> DataFrame:
     The responses are stored before anything reads them; otherwise each use would fetch again.
     """
     urls = fetches.with_urls(requests).select("url").distinct()
-    return materialize(fetches.judge_responses(transport(urls)))
+    return materialize(fetches.classify_responses(transport(urls)))
 
 
 def land_raw(documents: DataFrame, raw_path: str, now: datetime | None = None) -> None:

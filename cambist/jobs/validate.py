@@ -1,4 +1,4 @@
-"""Validate: judge query results, and publish a metric point and a log record per verdict."""
+"""Validate: check query results, and publish a metric point and a log record per verdict."""
 
 import posixpath
 

@@ -35,6 +35,11 @@ def rule_sums(points: DataFrame, rules: DataFrame, allowed_delay_s: int | None =
     return parts.groupBy(*RULE_COLUMNS, "period").agg(F.sum("value").alias("value"))
 
 
+def state_in_silence() -> Column:
+    """A rule's state when none of its last ``n`` periods has points."""
+    return F.when(F.isnull("treat_missing"), INSUFFICIENT_DATA).otherwise(OK)
+
+
 def timeline(sums: DataFrame, key: Sequence[str] = ("rule_id",)) -> DataFrame:
     """One row per rule and period in which its state can change.
 
@@ -64,7 +69,7 @@ def timeline(sums: DataFrame, key: Sequence[str] = ("rule_id",)) -> DataFrame:
     settled = counted.where(~period.eqNullSafe(F.col("until")))
 
     in_alarm = F.col("breaching") >= F.coalesce("m", "n")
-    state = F.when(in_alarm, ALARM).when(F.col("reporting") > 0, OK).otherwise(_state_in_silence())
+    state = F.when(in_alarm, ALARM).when(F.col("reporting") > 0, OK).otherwise(state_in_silence())
     return settled.withColumns(
         {
             "value": F.when(sign > 0, value),
@@ -107,7 +112,7 @@ def transitions(sums: DataFrame) -> DataFrame:
     whole begins. Before that period the state is ``INSUFFICIENT_DATA``.
     """
     previous = F.when(F.col("period") == F.col("first_period"), INSUFFICIENT_DATA).otherwise(
-        F.coalesce(F.lag("state").over(_by_period()), _state_in_silence())
+        F.coalesce(F.lag("state").over(_by_period()), state_in_silence())
     )
     changes = timeline(sums).withColumn("previous_state", previous)
     return changes.where(F.col("previous_state") != F.col("state"))
@@ -232,10 +237,6 @@ def _breaches() -> Column:
     return F.col("value") > F.col("threshold")
 
 
-def _state_in_silence() -> Column:
-    return F.when(F.isnull("treat_missing"), INSUFFICIENT_DATA).otherwise(OK)
-
-
 def _by_period(key: Sequence[str] = ("rule_id",)) -> WindowSpec:
     return Window.partitionBy(*key).orderBy("period")
 

@@ -1,4 +1,4 @@
-"""Fetch requests: judging the responses, and choosing the one that lands under each key."""
+"""Fetch requests: classifying the responses, and choosing the one that lands under each key."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ def with_urls(requests: DataFrame) -> DataFrame:
     )
 
 
-def judge_responses(responses: DataFrame, timeout_s: int = TIMEOUT_S) -> DataFrame:
+def classify_responses(responses: DataFrame, timeout_s: int = TIMEOUT_S) -> DataFrame:
     """Give each response a status: ``timeout``, ``http_error``, ``not_json`` or ``ok``.
 
     Any JSON value is good enough to land. Whether it holds rates is for the transform to say.
@@ -38,15 +38,15 @@ def judge_responses(responses: DataFrame, timeout_s: int = TIMEOUT_S) -> DataFra
     return parsed.select("url", status.alias("status"), "body")
 
 
-def with_status(requests: DataFrame, judged: DataFrame) -> DataFrame:
+def with_status(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Add its response's ``status`` to each request. One without a response has timed out."""
-    answered = requests.join(judged.select("url", "status"), "url", "left")
+    answered = requests.join(responses.select("url", "status"), "url", "left")
     return answered.fillna({"status": "timeout"})
 
 
-def request_outcomes(requests: DataFrame, judged: DataFrame) -> DataFrame:
+def request_outcomes(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Add ``status`` and ``is_landed``: of the successful requests for a key, the latest lands."""
-    answered = with_status(requests, judged)
+    answered = with_status(requests, responses)
     latest = (
         answered.where(F.col("status") == "ok")
         .groupBy("raw_key")
@@ -56,9 +56,9 @@ def request_outcomes(requests: DataFrame, judged: DataFrame) -> DataFrame:
     return answered.join(latest, "request_id", "left").fillna({"is_landed": False})
 
 
-def landed_documents(outcomes: DataFrame, judged: DataFrame) -> DataFrame:
+def landed_documents(outcomes: DataFrame, responses: DataFrame) -> DataFrame:
     """The rows for the raw zone: one body per key, with the metadata of its request."""
-    return outcomes.where("is_landed").join(judged, "url").select("raw_key", "body", *_METADATA)
+    return outcomes.where("is_landed").join(responses, "url").select("raw_key", "body", *_METADATA)
 
 
 def ingest_receipts(outcomes: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from cambist.operators import alarms, watchers
 from cambist.plans.shared_sql import DIMS, POINTS
 from cambist.sources.inputs import read_table, stream_table
 from cambist.sources.scratch import work_folder
+from cambist.streaming import closed_periods
 from cambist.streaming.alarms import AlarmTables, stream_alarms
-from cambist.streaming.metrics import dashboard_table, stream_dashboard
+from cambist.streaming.dashboard import dashboard_table, stream_dashboard
 
 _IN_TIME = "received_at <= to_timestamp((period + 1) * period_s + 600)"
 
@@ -107,6 +108,26 @@ WITH {_states_sql(condition=_IN_TIME)}
 SELECT rule_id, period_start, previous_state, state FROM states WHERE state <> previous_state"""
 
 
+def stream_alarm_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the five-minute rules' changes of state, each once its period has closed for good."""
+    sums_path, path = work_folder(spark, "period-sums"), work_folder(spark, "notifications")
+    points = stream_table(spark, data_dir, "metric_points", max_batch_bytes=None)
+    closed_periods.stream_period_sums(points, sums_path).awaitTermination()
+    sums = closed_periods.read_period_sums(spark, sums_path, streaming=True)
+    closed_periods.stream_notifications(sums, _rules(spark, data_dir), path).awaitTermination()
+    return spark.read.parquet(path)
+
+
+STREAM_ALARM_NOTIFICATIONS_SQL = f"""
+WITH {_states_sql()},
+closed AS (
+    SELECT floor(epoch(ts) / 300) AS period FROM points
+    QUALIFY to_timestamp(period * 300 + 900) <= max(ts) OVER ()
+)
+SELECT rule_id, period_start, previous_state, state FROM states
+WHERE state <> previous_state AND period_s = 300 AND period <= (SELECT max(period) FROM closed)"""
+
+
 def period_marks_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each rule's breaching, healthy and missing periods per day."""
     return alarms.daily_marks(_sums(spark, data_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cambist.functions.values import is_finite_positive, sum_if
 from cambist.jobs import curate
 from cambist.jobs.pipeline import SAMPLE_QUERY
-from cambist.operators import quality, quotes
+from cambist.operators import quality, quotes, revisions
 from cambist.plans.shared_sql import QUOTES
 from cambist.sources.catalog import register_rates, unused_database_name
 from cambist.sources.inputs import read_table, stream_table
@@ -115,6 +115,18 @@ SELECT base_currency, target_currency, date, (row_number() OVER w)::INT AS versi
 FROM changes WINDOW w AS (PARTITION BY base_currency, target_currency, date ORDER BY loaded_at)"""
 
 
+def rates_as_known_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quotes as they stood at the end of the third quarter of 2024, before later loads."""
+    history = revisions.revision_history(_rates(spark, data_dir))
+    return revisions.as_known_at(history, datetime(2024, 10, 1, tzinfo=UTC))
+
+
+RATES_AS_KNOWN_AT_SQL = f"""
+WITH {QUOTES}
+SELECT base_currency, target_currency, date, arg_max(rate, (loaded_at, rate)) AS rate
+FROM usable WHERE loaded_at <= TIMESTAMPTZ '2024-10-01 00:00:00+00' GROUP BY ALL"""
+
+
 def compact_rates_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite all rates as one table by month, and sum up each month as it is stored."""
     table = curate.compact_by_month(_rates(spark, data_dir), work_folder(spark, "by-month"))

@@ -5,13 +5,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cambist.functions.dimensions import dimension_text
 from cambist.jobs import monitor
 from cambist.operators import metrics
 from cambist.plans.shared_sql import POINTS
 from cambist.sources.inputs import read_table, stream_table
 from cambist.sources.metric_store import MetricStore
 from cambist.sources.scratch import work_folder
-from cambist.streaming import metrics as metric_streams
+from cambist.streaming import closed_periods
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +54,9 @@ def stream_period_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_folder(spark, "period-sums")
     # Stored files are in no order of time. In a single batch, none of them can come too late.
     points = stream_table(spark, data_dir, "metric_points", max_batch_bytes=None)
-    metric_streams.stream_period_sums(points, path).awaitTermination()
-    return spark.read.schema(metric_streams.PERIOD_SUMS).parquet(path)
+    closed_periods.stream_period_sums(points, path).awaitTermination()
+    sums = closed_periods.read_period_sums(spark, path).withColumnRenamed("dimensions", "dims")
+    return sums.withColumn("dims", dimension_text("dims"))
 
 
 STREAM_PERIOD_SUMS_SQL = f"""

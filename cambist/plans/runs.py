@@ -36,7 +36,7 @@ def _executions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_query_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the query of every run, and publish a metric point and a record per verdict."""
+    """Validate the query of every run, and publish a metric point and a record per verdict."""
     events, executions = _events(spark, data_dir), _executions(spark, data_dir)
     return validate.validate_runs(events, executions, work_folder(spark, "monitoring"), "all-runs")
 

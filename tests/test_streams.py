@@ -11,8 +11,9 @@ from cambist.sources.inputs import read_table, stream_table
 from cambist.sources.processed_zone import ProcessedZone
 from cambist.sources.raw_files import scan_raw_json
 from cambist.streaming import audit as audit_streams
-from cambist.streaming import metrics as metric_streams
+from cambist.streaming import closed_periods
 from cambist.streaming.alarms import AlarmTables, stream_alarms
+from cambist.streaming.dashboard import dashboard_table, stream_dashboard
 from cambist.streaming.rates import latest_rates_table, stream_latest_rates, stream_rates
 from cambist.streaming.workflow import StepTables, stream_overdue_steps
 from tests.awkward_tables import add_file
@@ -46,9 +47,9 @@ STREAMS = {
         lambda spark, out: AlarmTables(spark, out).transitions,
         alarms.STREAM_ALARM_TRANSITIONS_SQL,
     ),
-    metric_streams.stream_dashboard: (
+    stream_dashboard: (
         ["metric_points", "dashboard_tiles"],
-        metric_streams.dashboard_table,
+        dashboard_table,
         alarms.STREAM_DASHBOARD_VALUES_SQL,
     ),
     stream_overdue_steps: (
@@ -141,13 +142,26 @@ def test_an_overdue_step_is_withdrawn_when_its_end_turns_up(spark, tmp_path):
     assert tables.overdue(at(21)).count() == 0
 
 
-def test_the_watermark_closes_each_period_once(spark, tmp_path):
-    out = str(tmp_path / "out")
-    for times in ([0, 10], [20, 900], [30, 1800]):
-        add_file(tmp_path, "metric_points", [error_point(seconds) for seconds in times])
+def test_closed_periods_are_final_and_an_alarm_outlasts_restarts(spark, tmp_path):
+    rule = (1, 1, "errors", "Cloud/Function", "Errors", [], 300, 2, None, 0.0, None)
+    rules = frame(spark, schemas.ALARM_RULES, [rule])
+    sums_path, path = str(tmp_path / "sums"), str(tmp_path / "notifications")
+
+    def states_after(errors_at: list[int], clock_s: int) -> list[tuple]:
+        another_account = (2, *error_point(clock_s)[1:])
+        add_file(tmp_path, "metric_points", [*map(error_point, errors_at), another_account])
         points = stream_table(spark, str(tmp_path), "metric_points")
-        metric_streams.stream_period_sums(points, out).awaitTermination()
-    assert rows_of(spark.read.parquet(out), "period_start", "value") == [(at(0), 3), (at(900), 1)]
+        closed_periods.stream_period_sums(points, sums_path).awaitTermination()
+        sums = closed_periods.read_period_sums(spark, sums_path, streaming=True)
+        closed_periods.stream_notifications(sums, rules, path).awaitTermination()
+        return rows_of(spark.read.parquet(path), "period_start", "state")
+
+    history = [(at(0), "OK"), (at(300), "ALARM"), (at(600), "OK"), (at(900), "INSUFFICIENT_DATA")]
+    assert states_after([0, 10, 300], clock_s=900) == history[:1]
+    assert states_after([20, 310], clock_s=1200) == history[:2]
+    assert states_after([], clock_s=1800) == history
+    sums = closed_periods.read_period_sums(spark, sums_path).where("account_id = 1")
+    assert rows_of(sums, "period_start", "value") == [(at(0), 2.0), (at(300), 2.0)]
 
 
 def test_a_folder_of_documents_is_read_once_each(spark, tmp_path):
