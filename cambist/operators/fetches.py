@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cambist.functions import naming
 from cambist.functions.strict_json import with_json_value
 from cambist.functions.times import month_text, utc_day
+from cambist.operators.generic.joins import splittable_join
 
 # How long a feed may take to answer, in seconds.
 TIMEOUT_S = 30
@@ -40,7 +41,8 @@ def classify_responses(responses: DataFrame, timeout_s: int = TIMEOUT_S) -> Data
 
 def with_status(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Add its response's ``status`` to each request. One without a response has timed out."""
-    answered = requests.join(responses.select("url", "status"), "url", "left")
+    # A timer asks for the same URL over and over.
+    answered = splittable_join(requests, responses.select("url", "status"), ["url"], "left")
     return answered.fillna({"status": "timeout"})
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cambist.functions.dimensions import dimension_set, dimension_text
 from cambist.functions.times import DAY_S, HOUR_S, truncate
 from cambist.functions.values import is_finite, is_finite_positive, one_row_each, sum_if
+from cambist.operators.generic.joins import splittable_join
 from cambist.presets import Series
 
 METRIC = ("account_id", "namespace", "metric_name")
@@ -139,7 +140,8 @@ def learn_duration_bands(
 
 def outside_bands(points: DataFrame, bands: DataFrame, since: datetime) -> DataFrame:
     """The duration points from ``since`` on that lie outside the band of their series."""
-    scored = _durations(points.where(F.col("ts") >= F.lit(since))).join(bands, [*METRIC, "dims"])
+    later = _durations(points.where(F.col("ts") >= F.lit(since)))
+    scored = splittable_join(later, bands, [*METRIC, "dims"])
     return scored.where(~F.col("value").between(F.col("band_low"), F.col("band_high")))
 
 

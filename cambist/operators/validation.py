@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cambist import presets
+from cambist.operators.generic.joins import splittable_join
 from cambist.operators.metrics import with_count_point
 
 DEFAULT_PIPELINE = "rates-etl"
@@ -48,7 +49,8 @@ def validate_runs(events: DataFrame, executions: DataFrame) -> DataFrame:
         .when(F.isnull("state"), "unknown_id")
         .when(~_has_succeeded(), "not_succeeded")
     )
-    looked_up = requests.join(known, "query_execution_id", "left")
+    # All requests without an id share one join key.
+    looked_up = splittable_join(requests, known, ["query_execution_id"], "left")
     return with_verdict(looked_up.withColumn("error", error).drop("state"))
 
 

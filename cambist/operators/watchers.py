@@ -30,6 +30,13 @@ def select_series(points: DataFrame, watchers: DataFrame) -> DataFrame:
     return with_dimension_set(points).join(with_dimension_set(watchers), list(SERIES))
 
 
+def common_slot_s(watchers: DataFrame) -> int:
+    """The longest of a minute, ten seconds and a second that divides every watcher's period."""
+    period_s = F.col("period_s")
+    own_slot_s = F.when(period_s % 60 == 0, 60).when(period_s % 10 == 0, 10).otherwise(1)
+    return watchers.agg(F.min(own_slot_s)).first()[0] or 60
+
+
 def watched_values(
     points: DataFrame, watchers: DataFrame, allowed_delay_s: int | None = None
 ) -> DataFrame:
@@ -40,9 +47,7 @@ def watched_values(
     Before the join, points are summed over slots that divide every watcher's period. So a
     watcher has only a few rows per slot, however busy its series is.
     """
-    period_s = F.col("period_s")
-    own_slot = F.when(period_s % 60 == 0, 60).when(period_s % 10 == 0, 10).otherwise(1)
-    slot_s = F.lit(watchers.agg(F.min(own_slot)).first()[0] or 60)
+    period_s, slot_s = F.col("period_s"), common_slot_s(watchers)
     slot_start = period_of("ts", slot_s) * slot_s
     # The earliest period end for which a point still comes in time.
     needed_end = slot_start + slot_s

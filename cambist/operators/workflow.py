@@ -48,7 +48,8 @@ def run_outcomes(events: DataFrame, executions: DataFrame) -> DataFrame:
         .otherwise("unfinished")
     )
     results = succeeded_executions(executions).select("query_execution_id", "is_empty")
-    return runs.join(results, "query_execution_id", "left").select(
+    # All runs that never got as far as a query share one join key.
+    return splittable_join(runs, results, ["query_execution_id"], "left").select(
         "account_id",
         "run_id",
         "started_at",

@@ -109,23 +109,30 @@ SELECT rule_id, period_start, previous_state, state FROM states WHERE state <> p
 
 
 def stream_alarm_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the five-minute rules' changes of state, each once its period has closed for good."""
+    """Append every alarm's changes of state, each once its period has closed for good."""
     sums_path, path = work_folder(spark, "period-sums"), work_folder(spark, "notifications")
     points = stream_table(spark, data_dir, "metric_points", max_batch_bytes=None)
-    closed_periods.stream_period_sums(points, sums_path).awaitTermination()
+    rules = _rules(spark, data_dir)
+    slot_s = watchers.common_slot_s(rules)
+    closed_periods.stream_period_sums(points, sums_path, slot_s).awaitTermination()
     sums = closed_periods.read_period_sums(spark, sums_path, streaming=True)
-    closed_periods.stream_notifications(sums, _rules(spark, data_dir), path).awaitTermination()
+    closed_periods.stream_notifications(sums, rules, path, slot_s).awaitTermination()
     return spark.read.parquet(path)
 
 
 STREAM_ALARM_NOTIFICATIONS_SQL = f"""
 WITH {_states_sql()},
+slotted AS (
+    SELECT ts, (SELECT min(if(period_s % 60 = 0, 60, if(period_s % 10 = 0, 10, 1)))
+                FROM alarm_rules) AS slot_s
+    FROM points
+),
 closed AS (
-    SELECT floor(epoch(ts) / 300) AS period FROM points
-    QUALIFY to_timestamp(period * 300 + 900) <= max(ts) OVER ()
+    SELECT (floor(epoch(ts) / slot_s) + 1) * slot_s AS end_s FROM slotted
+    QUALIFY to_timestamp(end_s + 600) <= max(ts) OVER ()
 )
 SELECT rule_id, period_start, previous_state, state FROM states
-WHERE state <> previous_state AND period_s = 300 AND period <= (SELECT max(period) FROM closed)"""
+WHERE state <> previous_state AND (period + 1) * period_s <= (SELECT max(end_s) FROM closed)"""
 
 
 def period_marks_daily(spark: SparkSession, data_dir: str) -> DataFrame:

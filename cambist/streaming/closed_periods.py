@@ -6,8 +6,8 @@ ever rewrites a file. The price is that a point which is read after its period h
 dropped; ``streaming.alarms`` has no such dependence on order.
 """
 
-from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import takewhile
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cambist import schemas
-from cambist.functions.times import period_of, period_start
 from cambist.functions.values import is_finite
 from cambist.operators.alarms import ALARM, INSUFFICIENT_DATA, OK, state_in_silence
 from cambist.operators.watchers import ALLOWED_DELAY_S, SERIES, select_series, with_dimension_set
@@ -53,62 +52,67 @@ def read_period_sums(spark: SparkSession, path: str, streaming: bool = False) ->
 
 
 def stream_notifications(
-    sums: DataFrame, rules: DataFrame, path: str, period_s: int = 300, every: str | None = None
+    sums: DataFrame, rules: DataFrame, path: str, sums_period_s: int, every: str | None = None
 ) -> StreamingQuery:
-    """Append the changes of state of the rules with the period of ``sums``.
+    """Append each rule's changes of state. ``sums_period_s`` must divide the period of every rule.
 
-    A rule's state is its sums of the last ``n`` periods. It gets one row per period, however busy
-    its series is. A timeout wakes it when a sum is due to leave, so it recovers in silence.
+    A rule gets one row per closed sum, however busy its series is, and keeps its last ``n``
+    periods. A timeout wakes it when one of those is due to leave, so it recovers in silence.
     """
-
-    # Defined here, so that Spark ships it by value and executors don't need this package.
-    def advance(rule: tuple, batches: Iterator[pd.DataFrame], kept: GroupState):
-        rule_id, n, needed, silent_state = rule
-        arriving = {
-            int(period): bool(breaches)
-            for batch in batches
-            for period, breaches in zip(batch["period"], batch["breaches"])
-        }
-        state, periods, marks = kept.get if kept.exists else (INSUFFICIENT_DATA, [], [])
-        recent, breaching = deque(zip(periods, marks)), sum(marks)
-        last_closed = max([kept.getCurrentWatermarkMs() // (1000 * period_s), *arriving])
-
-        changes = []
-        moves = {*arriving, *(period + n for period in (*periods, *arriving))}
-        for period in sorted(move for move in moves if move <= last_closed):
-            if recent and recent[0][0] + n == period:
-                breaching -= recent.popleft()[1]
-            if period in arriving:
-                recent.append((period, arriving[period]))
-                breaching += arriving[period]
-            calm_state = OK if recent else silent_state
-            previous, state = state, ALARM if breaching >= needed else calm_state
-            if state != previous:
-                changes.append((rule_id, period, previous, state))
-
-        kept.update((state, [period for period, _ in recent], [mark for _, mark in recent]))
-        if recent:
-            kept.setTimeoutTimestamp(int(recent[0][0] + n) * period_s * 1000 - 1)
-        if changes:
-            yield pd.DataFrame(changes, columns=["rule_id", "period", "previous_state", "state"])
-
-    closed = sums.withWatermark("period_start", "0 seconds")
-    marked = select_series(closed, rules.where(F.col("period_s") == period_s)).select(
-        "rule_id",
-        "n",
-        F.coalesce("m", "n").alias("needed"),
-        state_in_silence().alias("silent_state"),
-        "period_start",
-        period_of("period_start", period_s).alias("period"),
-        (F.col("value") > F.col("threshold")).alias("breaches"),
+    if not rules.where(F.col("period_s") % sums_period_s != 0).isEmpty():
+        raise ValueError(f"The period of some rule is no multiple of {sums_period_s} seconds")
+
+    rule = ["rule_id", "period_s", "n", "needed", "threshold", "silent_state"]
+    watched = (
+        select_series(sums.withWatermark("period_start", "0 seconds"), rules)
+        .withColumns({"needed": F.coalesce("m", "n"), "silent_state": state_in_silence()})
+        .select(*rule, "period_start", F.unix_seconds("period_start").alias("start_s"), "value")
     )
-    changes = marked.groupBy("rule_id", "n", "needed", "silent_state").applyInPandasWithState(
-        advance,
-        outputStructType="rule_id bigint, period bigint, previous_state string, state string",
-        stateStructType="state string, periods array<bigint>, marks array<boolean>",
+    changes = watched.groupBy(*rule).applyInPandasWithState(
+        _advance_rule(sums_period_s),
+        outputStructType="rule_id bigint, start_s bigint, previous_state string, state string",
+        stateStructType="state string, done bigint, periods array<bigint>, sums array<double>",
         outputMode="append",
         timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
-    starts = period_start("period", period_s).alias("period_start")
+    starts = F.timestamp_seconds("start_s").alias("period_start")
     notifications = changes.select("rule_id", starts, "previous_state", "state")
     return start(notifications.writeStream.format("parquet").option("path", path), path, every)
+
+
+def _advance_rule(sums_period_s: int) -> Callable:
+    """The state function. As a closure it is shipped by value, so executors need no package."""
+
+    def advance(rule: tuple, batches: Iterator[pd.DataFrame], kept: GroupState):
+        rule_id, period_s, n, needed = map(int, rule[:4])
+        threshold, silent_state = rule[4:]
+        state, done, periods, values = kept.getOption or (INSUFFICIENT_DATA, -1, [], [])
+        sums, clock_s = dict(zip(periods, values)), kept.getCurrentWatermarkMs() // 1000
+        for batch in batches:
+            for start_s, value in zip(batch["start_s"], batch["value"]):
+                sums[start_s // period_s] = sums.get(start_s // period_s, 0.0) + value
+                clock_s = max(clock_s, start_s)
+        last_closed = (clock_s + sums_period_s) // period_s - 1
+
+        # Each sum enters the look-back at its own period and leaves it n periods later.
+        moves = sorted({*sums, *(period + n for period in sums)})
+        changes, reporting, breaching = [], 0, 0
+        for period in takewhile(lambda move: move <= last_closed, moves):
+            for sign, moved in ((1, period), (-1, period - n)):
+                if moved in sums:
+                    reporting += sign
+                    breaching += sign * (sums[moved] > threshold)
+            now = ALARM if breaching >= needed else OK if reporting else silent_state
+            if period > done and now != state:
+                changes.append((rule_id, period * period_s, state, now))
+                state = now
+
+        sums = {period: value for period, value in sums.items() if period + n > last_closed}
+        kept.update((state, last_closed, list(sums), list(sums.values())))
+        if sums:
+            next_move = min(move for move in moves if move > last_closed)
+            kept.setTimeoutTimestamp(((next_move + 1) * period_s - sums_period_s) * 1000 - 1)
+        if changes:
+            yield pd.DataFrame(changes, columns=["rule_id", "start_s", "previous_state", "state"])
+
+    return advance

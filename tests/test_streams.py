@@ -143,25 +143,26 @@ def test_an_overdue_step_is_withdrawn_when_its_end_turns_up(spark, tmp_path):
 
 
 def test_closed_periods_are_final_and_an_alarm_outlasts_restarts(spark, tmp_path):
-    rule = (1, 1, "errors", "Cloud/Function", "Errors", [], 300, 2, None, 0.0, None)
+    rule = (1, 1, "errors", "Cloud/Function", "Errors", [], 300, 2, None, 1.0, None)
     rules = frame(spark, schemas.ALARM_RULES, [rule])
     sums_path, path = str(tmp_path / "sums"), str(tmp_path / "notifications")
 
     def states_after(errors_at: list[int], clock_s: int) -> list[tuple]:
-        another_account = (2, *error_point(clock_s)[1:])
-        add_file(tmp_path, "metric_points", [*map(error_point, errors_at), another_account])
+        # Another account's points close the minutes up to the clock, the last with a sum in it.
+        others = [(2, *error_point(seconds)[1:]) for seconds in (clock_s - 1, clock_s + 600)]
+        add_file(tmp_path, "metric_points", [*map(error_point, errors_at), *others])
         points = stream_table(spark, str(tmp_path), "metric_points")
-        closed_periods.stream_period_sums(points, sums_path).awaitTermination()
+        closed_periods.stream_period_sums(points, sums_path, 60).awaitTermination()
         sums = closed_periods.read_period_sums(spark, sums_path, streaming=True)
-        closed_periods.stream_notifications(sums, rules, path).awaitTermination()
+        closed_periods.stream_notifications(sums, rules, path, 60).awaitTermination()
         return rows_of(spark.read.parquet(path), "period_start", "state")
 
     history = [(at(0), "OK"), (at(300), "ALARM"), (at(600), "OK"), (at(900), "INSUFFICIENT_DATA")]
-    assert states_after([0, 10, 300], clock_s=900) == history[:1]
-    assert states_after([20, 310], clock_s=1200) == history[:2]
-    assert states_after([], clock_s=1800) == history
+    assert states_after([0, 70, 300], clock_s=360) == history[:1]
+    assert states_after([20, 400], clock_s=600) == history[:2]
+    assert states_after([], clock_s=1200) == history
     sums = closed_periods.read_period_sums(spark, sums_path).where("account_id = 1")
-    assert rows_of(sums, "period_start", "value") == [(at(0), 2.0), (at(300), 2.0)]
+    assert rows_of(sums, "period_start", "value") == [(at(s), 1.0) for s in (0, 60, 300, 360)]
 
 
 def test_a_folder_of_documents_is_read_once_each(spark, tmp_path):
