@@ -1,7 +1,7 @@
 """Ranking the audit log's calls by how far they depart from their principal's habits.
 
-Habits are counted in days, not calls, and only in the days before a call. A burst from a new
-address therefore cannot make itself look usual, and later calls never change a score.
+Habits are counted in days, not calls, and never include the day of the call that is scored. A
+burst from a new address therefore cannot make itself look usual.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,38 +13,35 @@ from cambist.operators.audit import parse_messages
 from cambist.operators.generic.joins import splittable_join
 from cambist.sources.scratch import materialize
 
-TRAITS = ("action", "address", "hour")
+TRAITS = ("action", "address", "network", "hour")
 
 _CALL = ["record_id", "account_id", "principal", "ts", "action", "address"]
-_HABIT = ["account_id", "principal", "trait"]
+_ACCOUNT, _PRINCIPAL = ["account_id", "trait"], ["account_id", "principal", "trait"]
 
 
-def anomaly_scores(log: DataFrame, min_score: float = 3.0) -> DataFrame:
-    """The calls that score at least ``min_score``, with their ``position`` within the account.
+def anomaly_scores(log: DataFrame) -> DataFrame:
+    """Score each call, and give it a ``position`` within its account, the least usual first.
 
-    For each of a call's action, address and UTC hour, the chance of such a call is taken as::
-
-        (earlier days with this value + earlier days with any new value) / earlier active days
-
-    The second term spares principals for which change is normal. ``<trait>_bits`` is the
-    negative binary logarithm of that chance, at least 0, and ``score`` is the sum of the three:
-    3 means about one day in eight. Equal scores share a position. A principal's first day has
-    nothing to depart from, and calls without a principal have no habits.
+    A call shows four traits: its action, its address, that address's leading block, and its UTC
+    hour. ``<trait>_bits`` is the negative binary logarithm of the chance that its principal shows
+    such a value on a day, and ``score`` is their sum, so one more means half as likely. Equal
+    scores share a position. Calls without a principal have no habits and are not scored.
     """
     calls = materialize(parse_messages(log).dropna(subset=["principal"]).select(*_CALL).distinct())
-    shown = calls.withColumns(
-        {"day": utc_day("ts"), "hour": F.pmod(period_of("ts", HOUR_S), F.lit(24)).cast("string")}
-    ).select(*_CALL, "day", one_row_each({"trait": F.lit(name), "value": name} for name in TRAITS))
-    shown = shown.where(F.isnotnull("value"))
+    derived = {
+        "day": utc_day("ts"),
+        "network": F.regexp_extract("address", "^[^.:]*", 0),
+        "hour": F.pmod(period_of("ts", HOUR_S), F.lit(24)).cast("string"),
+    }
+    traits = one_row_each({"trait": F.lit(name), "value": name} for name in TRAITS)
+    shown = calls.withColumns(derived).select(*_CALL, "day", traits).where(F.isnotnull("value"))
 
     bits = (sum_if(F.col("trait") == name, "bits").alias(f"{name}_bits") for name in TRAITS)
-    total = sum(F.col(f"{name}_bits") for name in TRAITS)
     scored = materialize(
-        splittable_join(shown, _surprises(shown), [*_HABIT, "value", "day"])
+        splittable_join(shown, _surprises(shown), [*_PRINCIPAL, "value", "day"])
         .groupBy(*_CALL)
         .agg(*bits)
-        .withColumn("score", F.round(total, 3))
-        .where(F.col("score") >= min_score)
+        .withColumn("score", F.round(sum(F.col(f"{name}_bits") for name in TRAITS), 3))
     )
     # Scores have three decimals, so an account has few distinct ones however many calls it has.
     higher = F.sum("count").over(Window.partitionBy("account_id").orderBy(F.desc("score")))
@@ -54,25 +51,33 @@ def anomaly_scores(log: DataFrame, min_score: float = 3.0) -> DataFrame:
 
 
 def _surprises(shown: DataFrame) -> DataFrame:
-    """The positive ``bits`` of each value that a principal showed on a day."""
-    same_value = Window.partitionBy(*_HABIT, "value").orderBy("day")
-    values = shown.select(*_HABIT, "value", "day").distinct()
-    values = values.withColumn("days_with_value", F.row_number().over(same_value) - 1)
+    """The ``bits`` of each value that a principal showed on a day.
+
+    The chance is the share of the principal's other days with that value, smoothed towards the
+    same share in the whole account. As in Witten-Bell smoothing, the account weighs more the more
+    often the principal does something only once. So a newcomer is held to the account's habits.
+    """
+    value_days = F.count("*").over(Window.partitionBy(*_PRINCIPAL, "value"))
+    seen = shown.select(*_PRINCIPAL, "value", "day").distinct()
+    seen = materialize(seen.withColumn("other_value_days", value_days - 1))
 
-    earlier = Window.partitionBy(*_HABIT).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    all_days, has_one_off = Window.partitionBy(*_PRINCIPAL), F.col("has_one_off")
     days = (
-        values.groupBy(*_HABIT, "day")
-        .agg(F.bool_or(F.col("days_with_value") == 0).alias("has_new_value"))
-        .withColumns(
-            {
-                "active_days": F.count("*").over(earlier),
-                "days_with_news": F.count_if("has_new_value").over(earlier),
-            }
-        )
+        seen.groupBy(*_PRINCIPAL, "day")
+        .agg(F.bool_or(F.col("other_value_days") == 0).cast("int").alias("has_one_off"))
+        .withColumn("other_days", F.count("*").over(all_days) - 1)
+        .withColumn("weight", F.sum(has_one_off).over(all_days) - has_one_off + 1)
+    )
+    in_account = splittable_join(
+        seen.groupBy(*_ACCOUNT, "value").agg(F.count_distinct("day").alias("account_value_days")),
+        seen.groupBy(*_ACCOUNT).agg(F.count_distinct("day").alias("account_days")),
+        _ACCOUNT,
     )
-    like_days = F.col("days_with_value") + F.col("days_with_news")
+
+    weight, prior = F.col("weight"), F.col("account_value_days") / F.col("account_days")
+    rarity = (F.col("other_days") + weight) / (F.col("other_value_days") + weight * prior)
     return (
-        splittable_join(values, days, [*_HABIT, "day"])
-        .where(like_days < F.col("active_days"))
-        .select(*_HABIT, "value", "day", F.log2(F.col("active_days") / like_days).alias("bits"))
+        seen.transform(splittable_join, days, [*_PRINCIPAL, "day"])
+        .transform(splittable_join, in_account, [*_ACCOUNT, "value"])
+        .select(*_PRINCIPAL, "value", "day", F.log2(rarity).alias("bits"))
     )

@@ -1,11 +1,13 @@
 """The learned models, on held-out data and on planted cases."""
 
 import json
+import math
 import os
-from collections import defaultdict
-from datetime import timedelta
+from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cambist import schemas
@@ -20,16 +22,18 @@ from tests.compare import assert_same_rows, connect, rows_of
 DAY_S = 86_400
 
 
+def area_under_curve(labels: list[bool], scores: list[float]) -> float:
+    """The chance that a true case scores above a false one."""
+    true, false = (np.array(scores)[np.array(labels) == outcome] for outcome in (True, False))
+    return (np.sign(true[:, None] - false).mean() + 1) / 2
+
+
 def test_failures_are_predicted_better_than_by_chance_on_later_runs(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.1")
     predictions = rows_of(runs.predict_run_failures(spark, data_dir))
-    failed, passed = (
-        np.array([probability for _, label, probability in predictions if label == outcome])
-        for outcome in (True, False)
-    )
-    assert min(len(failed), len(passed)) >= 100
-    area_under_curve = (np.sign(failed[:, None] - passed).mean() + 1) / 2
-    assert area_under_curve >= 0.62
+    _, failed, probabilities = zip(*predictions)
+    assert min(failed.count(True), failed.count(False)) >= 100
+    assert area_under_curve(failed, probabilities) >= 0.62
     assert predictions == rows_of(runs.predict_run_failures(spark, data_dir))
 
 
@@ -78,55 +82,63 @@ def test_pairs_that_are_all_alike_share_one_profile(spark):
     assert rows_of(profiles) == [("EUR", "A", 0.0, 0.0, 0), ("EUR", "B", 0.0, 0.0, 0)]
 
 
-def test_a_takeover_ranks_first_and_a_traveller_is_left_alone(spark):
+def test_a_takeover_ranks_above_a_traveller_and_a_newcomer(spark):
     # Made-up principals and addresses.
-    calls = [("steady", day, 9, "Read", "192.0.2.1") for day in range(33)]
-    calls += [("traveller", day, 9, "Read", f"198.51.100.{day}") for day in range(33)]
-    calls += [("steady", 32, 9, "Write", "192.0.2.1"), ("newcomer", 32, 3, "Delete", "192.0.2.9")]
-    calls += [("steady", 32, 3, "Delete", "203.0.113.5")] * 50
-    log = [
-        (
-            record_id,
-            1,
-            at(day * DAY_S) + timedelta(hours=hour),
-            json.dumps(
-                {"userIdentity": {"principalId": who}, "eventName": what, "sourceIPAddress": where}
-            ),
-        )
-        for record_id, (who, day, hour, what, where) in enumerate(calls)
-    ]
+    calls = [("steady", day, 9, "Read", "192.0.2.1") for day in range(32)]
+    calls += [("traveller", day, 9, "Read", f"192.0.2.{100 + day}") for day in range(32)]
+    calls += [("newcomer", 31, 9, "Read", "192.0.2.1")]
+    calls += [("steady", 31, 3, "Delete", "203.0.113.5")] * 50
+
+    def record(record_id: int, who: str, day: int, hour: int, what: str, where: str) -> tuple:
+        fields = {"userIdentity": {"principalId": who}, "eventName": what, "sourceIPAddress": where}
+        return record_id, 1, at(day * DAY_S + hour * 3600), json.dumps(fields)
+
+    log = [record(record_id, *call) for record_id, call in enumerate(calls)]
     scores = habits.anomaly_scores(frame(spark, schemas.AUDIT_LOG, log + log[-5:]))
-    assert rows_of(scores, "position", "principal", "action", "score") == [
-        *[(1, "steady", "Delete", 15.0)] * 50,
-        (51, "steady", "Write", 5.0),
-    ]
+    assert Counter(rows_of(scores, "position", "principal", "action", "score")) == {
+        (1, "steady", "Delete", 40.0): 50,
+        (51, "traveller", "Read", 5.977): 32,
+        (83, "steady", "Read", 0.0): 32,
+        (83, "newcomer", "Read", 0.0): 1,
+    }
+
+
+@pytest.fixture(scope="module")
+def sample_scores(spark, sample_dir) -> list[tuple]:
+    return rows_of(audit.audit_anomaly_scores(spark, sample_dir), "record_id", "score", "address")
+
+
+def test_calls_from_outside_the_private_network_stand_out(sample_scores):
+    outside = [not address.startswith("10.") for _, _, address in sample_scores if address]
+    scores = [score for _, score, address in sample_scores if address]
+    assert area_under_curve(outside, scores) >= 0.9
 
 
-def test_anomaly_scores_equal_a_replay_of_each_principals_days(spark, sample_dir):
+def test_anomaly_scores_equal_a_count_of_each_principals_days(sample_scores, sample_dir):
     with connect(sample_dir) as connection:
         calls = connection.sql(
             f"""WITH {DENIALS}
-            SELECT DISTINCT record_id, account_id, principal, ts::DATE, action, address, hour(ts)
+            SELECT DISTINCT record_id, account_id, principal, ts::DATE,
+                   action, address, string_split(address, '.')[1], hour(ts)
             FROM calls WHERE principal IS NOT NULL"""
         ).fetchall()
     shown = defaultdict(lambda: defaultdict(set))
     for _, account_id, principal, day, *values in calls:
         for trait, value in enumerate(values):
             if value is not None:
-                shown[account_id, principal, trait][day].add(value)
-
-    def bits(days: dict, today, value) -> float:
-        earlier = [days[day] for day in sorted(days) if day < today]
-        news = sum(bool(seen.difference(*earlier[:index])) for index, seen in enumerate(earlier))
-        like = news + sum(value in seen for seen in earlier)
-        return max(0.0, np.log2(len(earlier) / like)) if earlier else 0.0
-
-    expected = []
-    for record_id, account_id, principal, day, *values in calls:
-        traits = [(trait, value) for trait, value in enumerate(values) if value is not None]
-        score = sum(bits(shown[account_id, principal, t], day, value) for t, value in traits)
-        if round(score, 3) >= 3:
-            expected.append((record_id, float(round(score, 3))))
-    assert expected
-    scores = audit.audit_anomaly_scores(spark, sample_dir)
-    assert_same_rows(rows_of(scores, "record_id", "score"), expected)
+                shown[account_id, principal, trait][value].add(day)
+                shown[account_id, trait][value].add(day)
+
+    @cache
+    def bits(account_id: int, principal: str, day, trait: int, value) -> float:
+        own, account = shown[account_id, principal, trait], shown[account_id, trait]
+        prior = len(account[value]) / len(set().union(*account.values()))
+        weight = 1 + len(set().union(*(days for days in own.values() if len(days) == 1)) - {day})
+        other_days = len(set().union(*own.values()) - {day})
+        return -math.log2((len(own[value] - {day}) + weight * prior) / (other_days + weight))
+
+    expected = {
+        call[0]: sum(bits(*call[1:4], *trait) for trait in enumerate(call[4:]) if None not in trait)
+        for call in calls
+    }
+    assert {row[0]: row[1] for row in sample_scores} == pytest.approx(expected, abs=0.00051)
