@@ -24,7 +24,7 @@ from cambist.sources.results import ResultStore
 from cambist.sources.transports import Transport, http_transport, recorded_transport
 from cambist.streaming.alarms import stream_alarms
 from cambist.streaming.audit import stream_audit_table, stream_unauthorized_sums
-from cambist.streaming.closed_periods import stream_period_sums
+from cambist.streaming.closed_periods import stream_notifications, stream_period_sums
 from cambist.streaming.dashboard import stream_dashboard
 from cambist.streaming.rates import stream_latest_rates, stream_rates
 from cambist.streaming.workflow import stream_overdue_steps
@@ -35,6 +35,7 @@ STREAMS = {
     "latest-rates": (stream_latest_rates, "exchange_rates"),
     "period-sums": (stream_period_sums, "metric_points"),
     "alarms": (stream_alarms, "metric_points", "alarm_rules"),
+    "notifications": (stream_notifications, "metric_points", "alarm_rules"),
     "dashboard": (stream_dashboard, "metric_points", "dashboard_tiles"),
     "unauthorized-sums": (stream_unauthorized_sums, "audit_log"),
     "audit-table": (stream_audit_table, "audit_log"),
@@ -103,7 +104,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     start, followed, *others = STREAMS[args.name]
     inputs = [read_table(spark, args.data, name) for name in others]
     arrivals = stream_table(spark, args.data, followed)
-    start(arrivals, *inputs, args.out, every=args.every).awaitTermination()
+    query = start(arrivals, *inputs, args.out, every=args.every)
+    if args.every:
+        spark.streams.awaitAnyTermination()
+    else:
+        query.awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -1,5 +1,8 @@
 """Transformations from DataFrames to DataFrames. None of them touches a caller's tables.
 
+Most only build a plan. Those that iterate, or need an intermediate result twice, compute it when
+they are called and keep it in the shared folder: see ``sources.scratch``.
+
 Any one key may hold a third of all rows. A window therefore runs only over rows that an
 aggregation has first cut down to one per date or time slot, or as a top-k that Spark applies
 before the shuffle. The only forced broadcasts are of tables with a few rows per calendar day.

@@ -9,7 +9,7 @@ from cambist.functions.times import period_of
 from cambist.functions.values import one_row_each
 from cambist.operators.generic.joins import splittable_join
 
-_SLOT_S = 10
+_SLOT_S = 300
 
 
 def count_in_ranges(ranges: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:

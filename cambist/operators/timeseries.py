@@ -5,20 +5,21 @@ from pyspark.sql import functions as F
 
 from cambist.functions.times import date_text, month_text
 from cambist.operators.quotes import PAIR, by_date, with_returns
+from cambist.sources.scratch import materialize
 
 
 def latest_rates(quotes: DataFrame) -> DataFrame:
     """Each pair's last quote, its change from the one before, and how far it lags the market."""
     newest_first = Window.partitionBy(*PAIR).orderBy(F.desc("date"))
     last_two = quotes.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") <= 2)
-    market_date = quotes.agg(F.max(F.to_date("date"))).scalar()
-    return (
+    latest = materialize(
         last_two.withColumn("previous_date", F.lead("date").over(newest_first))
         .withColumn("change_ratio", F.col("rate") / F.lead("rate").over(newest_first))
         .where(F.col("age") == 1)
-        .withColumn("days_behind", F.datediff(market_date, F.to_date("date")))
-        .select(*PAIR, "date", "rate", "previous_date", "change_ratio", "days_behind")
+        .select(*PAIR, "date", "rate", "previous_date", "change_ratio")
     )
+    market_date = latest.agg(F.max(F.to_date("date"))).scalar()
+    return latest.withColumn("days_behind", F.datediff(market_date, F.to_date("date")))
 
 
 def rolling_stats(quotes: DataFrame, length: int = 20) -> DataFrame:

@@ -110,14 +110,10 @@ SELECT rule_id, period_start, previous_state, state FROM states WHERE state <> p
 
 def stream_alarm_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every alarm's changes of state, each once its period has closed for good."""
-    sums_path, path = work_folder(spark, "period-sums"), work_folder(spark, "notifications")
+    folder = work_folder(spark, "notifications")
     points = stream_table(spark, data_dir, "metric_points", max_batch_bytes=None)
-    rules = _rules(spark, data_dir)
-    slot_s = watchers.common_slot_s(rules)
-    closed_periods.stream_period_sums(points, sums_path, slot_s).awaitTermination()
-    sums = closed_periods.read_period_sums(spark, sums_path, streaming=True)
-    closed_periods.stream_notifications(sums, rules, path, slot_s).awaitTermination()
-    return spark.read.parquet(path)
+    closed_periods.stream_notifications(points, _rules(spark, data_dir), folder).awaitTermination()
+    return closed_periods.read_notifications(spark, folder)
 
 
 STREAM_ALARM_NOTIFICATIONS_SQL = f"""

@@ -200,8 +200,9 @@ class Table(_PartitionedFolder):
 
     def replace(self, rows: DataFrame, expected_rows: int | None = None) -> None:
         """Make ``rows`` the whole content, unless the new copy misses ``expected_rows``."""
-        self.recover()
-        self._change(rows, self.partitions(), expected_rows)
+        filled = F.collect_set(self.partitioning.name)
+        stale = set() if self.is_new() else set(self.scan().agg(filled).first()[0])
+        self._change(rows, stale, expected_rows)
 
     def is_new(self) -> bool:
         """Whether nothing has been stored yet, also not by a change that was stopped."""

@@ -6,6 +6,7 @@ ever rewrites a file. The price is that a point which is read after its period h
 dropped; ``streaming.alarms`` has no such dependence on order.
 """
 
+import posixpath
 from collections.abc import Callable, Iterator
 from itertools import takewhile
 
@@ -18,7 +19,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from cambist import schemas
 from cambist.functions.values import is_finite
 from cambist.operators.alarms import ALARM, INSUFFICIENT_DATA, OK, state_in_silence
-from cambist.operators.watchers import ALLOWED_DELAY_S, SERIES, select_series, with_dimension_set
+from cambist.operators.watchers import (
+    ALLOWED_DELAY_S,
+    SERIES,
+    common_slot_s,
+    select_series,
+    with_dimension_set,
+)
 from cambist.sources.inputs import file_stream
 from cambist.streaming.runner import start
 
@@ -52,16 +59,25 @@ def read_period_sums(spark: SparkSession, path: str, streaming: bool = False) ->
 
 
 def stream_notifications(
-    sums: DataFrame, rules: DataFrame, path: str, sums_period_s: int, every: str | None = None
+    points: DataFrame,
+    rules: DataFrame,
+    folder: str,
+    allowed_delay_s: int = ALLOWED_DELAY_S,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Append each rule's changes of state. ``sums_period_s`` must divide the period of every rule.
+    """Run both streams, and return the second, which appends to ``<folder>/notifications``.
 
     A rule gets one row per closed sum, however busy its series is, and keeps its last ``n``
     periods. A timeout wakes it when one of those is due to leave, so it recovers in silence.
+    Between runs, the slot that divides the periods of all rules must stay the same.
     """
-    if not rules.where(F.col("period_s") % sums_period_s != 0).isEmpty():
-        raise ValueError(f"The period of some rule is no multiple of {sums_period_s} seconds")
+    sums_path, path = posixpath.join(folder, "sums"), posixpath.join(folder, "notifications")
+    slot_s = common_slot_s(rules)
+    summing = stream_period_sums(points, sums_path, slot_s, allowed_delay_s, every)
+    if not every:
+        summing.awaitTermination()
 
+    sums = read_period_sums(points.sparkSession, sums_path, streaming=True)
     rule = ["rule_id", "period_s", "n", "needed", "threshold", "silent_state"]
     watched = (
         select_series(sums.withWatermark("period_start", "0 seconds"), rules)
@@ -69,7 +85,7 @@ def stream_notifications(
         .select(*rule, "period_start", F.unix_seconds("period_start").alias("start_s"), "value")
     )
     changes = watched.groupBy(*rule).applyInPandasWithState(
-        _advance_rule(sums_period_s),
+        _advance_rule(slot_s),
         outputStructType="rule_id bigint, start_s bigint, previous_state string, state string",
         stateStructType="state string, done bigint, periods array<bigint>, sums array<double>",
         outputMode="append",
@@ -80,7 +96,13 @@ def stream_notifications(
     return start(notifications.writeStream.format("parquet").option("path", path), path, every)
 
 
-def _advance_rule(sums_period_s: int) -> Callable:
+def read_notifications(spark: SparkSession, folder: str) -> DataFrame:
+    """What :func:`stream_notifications` has written."""
+    schema = "rule_id bigint, period_start timestamp, previous_state string, state string"
+    return spark.read.schema(schema).parquet(posixpath.join(folder, "notifications"))
+
+
+def _advance_rule(slot_s: int) -> Callable:
     """The state function. As a closure it is shipped by value, so executors need no package."""
 
     def advance(rule: tuple, batches: Iterator[pd.DataFrame], kept: GroupState):
@@ -92,7 +114,7 @@ def _advance_rule(sums_period_s: int) -> Callable:
             for start_s, value in zip(batch["start_s"], batch["value"]):
                 sums[start_s // period_s] = sums.get(start_s // period_s, 0.0) + value
                 clock_s = max(clock_s, start_s)
-        last_closed = (clock_s + sums_period_s) // period_s - 1
+        last_closed = (clock_s + slot_s) // period_s - 1
 
         # Each sum enters the look-back at its own period and leaves it n periods later.
         moves = sorted({*sums, *(period + n for period in sums)})
@@ -111,7 +133,7 @@ def _advance_rule(sums_period_s: int) -> Callable:
         kept.update((state, last_closed, list(sums), list(sums.values())))
         if sums:
             next_move = min(move for move in moves if move > last_closed)
-            kept.setTimeoutTimestamp(((next_move + 1) * period_s - sums_period_s) * 1000 - 1)
+            kept.setTimeoutTimestamp(((next_move + 1) * period_s - slot_s) * 1000 - 1)
         if changes:
             yield pd.DataFrame(changes, columns=["rule_id", "start_s", "previous_state", "state"])
 

@@ -1,5 +1,6 @@
 """Streams give the batch result, in whatever pieces rows arrive and wherever a run is stopped."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -144,27 +145,43 @@ def test_an_overdue_step_is_withdrawn_when_its_end_turns_up(spark, tmp_path):
 
 def test_closed_periods_are_final_and_an_alarm_outlasts_restarts(spark, tmp_path):
     rule = (1, 1, "errors", "Cloud/Function", "Errors", [], 300, 2, None, 1.0, None)
-    rules = frame(spark, schemas.ALARM_RULES, [rule])
-    sums_path, path = str(tmp_path / "sums"), str(tmp_path / "notifications")
+    rules, out = frame(spark, schemas.ALARM_RULES, [rule]), str(tmp_path / "out")
 
     def states_after(errors_at: list[int], clock_s: int) -> list[tuple]:
         # Another account's points close the minutes up to the clock, the last with a sum in it.
         others = [(2, *error_point(seconds)[1:]) for seconds in (clock_s - 1, clock_s + 600)]
         add_file(tmp_path, "metric_points", [*map(error_point, errors_at), *others])
         points = stream_table(spark, str(tmp_path), "metric_points")
-        closed_periods.stream_period_sums(points, sums_path, 60).awaitTermination()
-        sums = closed_periods.read_period_sums(spark, sums_path, streaming=True)
-        closed_periods.stream_notifications(sums, rules, path, 60).awaitTermination()
-        return rows_of(spark.read.parquet(path), "period_start", "state")
+        closed_periods.stream_notifications(points, rules, out).awaitTermination()
+        return rows_of(closed_periods.read_notifications(spark, out), "period_start", "state")
 
     history = [(at(0), "OK"), (at(300), "ALARM"), (at(600), "OK"), (at(900), "INSUFFICIENT_DATA")]
     assert states_after([0, 70, 300], clock_s=360) == history[:1]
     assert states_after([20, 400], clock_s=600) == history[:2]
     assert states_after([], clock_s=1200) == history
-    sums = closed_periods.read_period_sums(spark, sums_path).where("account_id = 1")
+    sums = closed_periods.read_period_sums(spark, f"{out}/sums").where("account_id = 1")
     assert rows_of(sums, "period_start", "value") == [(at(s), 1.0) for s in (0, 60, 300, 360)]
 
 
+def test_a_running_stream_takes_a_file_however_old_its_date(spark, tmp_path):
+    def deliver(rate: float, date: str) -> None:
+        add_file(tmp_path / "upload", "exchange_rates", [("EUR", "USD", rate, date, "a", at(0))])
+        (uploaded,) = (tmp_path / "upload").rglob("part-*")
+        os.utime(uploaded, (0, 2e9 - rate * 1e8))
+        uploaded.rename(tmp_path / "exchange_rates.parquet" / f"{date}.parquet")
+
+    (tmp_path / "exchange_rates.parquet").mkdir()
+    arrivals, out = stream_table(spark, str(tmp_path), "exchange_rates"), str(tmp_path / "out")
+    query = stream_latest_rates(arrivals, out, every="100 milliseconds")
+    try:
+        for rate, date in [(1.0, "2024-01-02"), (2.0, "2024-01-03")]:
+            deliver(rate, date)
+            query.processAllAvailable()
+            assert rows_of(latest_rates_table(spark, out).read(), "rate") == [(rate,)]
+    finally:
+        query.stop()
+
+
 def test_a_folder_of_documents_is_read_once_each(spark, tmp_path):
     raw, out = tmp_path / "raw zone", str(tmp_path / "out")
     (raw / "sub").mkdir(parents=True)
