@@ -79,8 +79,9 @@ def run_pipeline(
     with _stage(spark, "ingest", config, now):
         receipts = ingest(requests, transport, config.raw_path, now)
     with _stage(spark, "transform", config, now):
+        pending = _not_loaded_yet(raw.read(), zone, now)
         # A landed key is a name, not a path: a slash in it comes from the request.
-        transform_all(raw.read(), zone, config.strict, source_of=F.col)
+        transform_all(pending, zone, config.strict, source_of=F.col)
     with _stage(spark, "query", config, now):
         table = register_rates(spark, config.database, zone.rates.path, zone.file_format)
         execution = results.execute(config.sample_query, config.database, now, timedelta(0))
@@ -103,6 +104,17 @@ def run_pipeline(
     )
 
 
+def _not_loaded_yet(raw: DataFrame, zone: ProcessedZone, now: datetime) -> DataFrame:
+    """What this run has landed, and what any run did that was stopped before it had loaded.
+
+    A filter on time reaches the scan, so a day's run does not read the whole raw zone.
+    """
+    loaded_at = zone.last_loaded_at()
+    if loaded_at is None:
+        return raw
+    return raw.where((F.col("landed_at") == F.lit(now)) | (F.col("landed_at") > F.lit(loaded_at)))
+
+
 @contextmanager
 def _stage(spark: SparkSession, name: str, config: PipelineConfig, now: datetime) -> Iterator[None]:
     """Report a stage that raises to the series that the standard alarms watch."""

@@ -53,7 +53,7 @@ def load_changed(raw: DataFrame, zone: ProcessedZone) -> DataFrame:
         return rows.join(loads, "source_file", "left").where(is_newer).drop("loaded_at")
 
     named = raw.withColumn("source_file", naming.file_name("raw_key"))
-    changed = landed_since_load(named).select("source_file").distinct()
+    changed = materialize(landed_since_load(named).select("source_file").distinct())
     checked = materialize(check(splittable_join(named, changed, ["source_file"], "left_semi")))
     quarantine_invalid(checked, zone)
 

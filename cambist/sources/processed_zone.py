@@ -1,6 +1,7 @@
 """The processed zone: the rate table, the record of its loads, and the rejected documents."""
 
 import posixpath
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,12 @@ class ProcessedZone:
             "raw_key",
         )
 
+    def last_loaded_at(self) -> datetime | None:
+        """The greatest ``loaded_at`` of any source, or None before the first load."""
+        if self.loads.is_new():
+            return None
+        return self.loads.read().agg(F.max("loaded_at")).toArrow()[0][0].as_py()
+
     def adopt(self, rates: DataFrame) -> None:
         """Take over rows that were loaded elsewhere as the zone's whole content."""
         self.rates.replace(rates)

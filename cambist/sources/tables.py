@@ -179,9 +179,8 @@ class Table(_PartitionedFolder):
         keys = (rows if outdated is None else outdated).select(*self.key)
         if stale := self._partitions_holding(keys):
             kept = self.read(stale).join(keys, list(self.key), "left_anti")
-            self._change(kept.unionByName(rows.select(kept.columns)), stale)
-        else:
-            self.append(rows)
+            rows = kept.unionByName(rows.select(kept.columns))
+        self._change(rows, stale)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Add rows with distinct keys; ``combine`` reduces stored and new rows to one per key."""

@@ -2,13 +2,17 @@
 
 import math
 import random
+from collections import defaultdict
 from itertools import permutations
 
 import pytest
 
 from cambist import schemas
 from cambist.operators.arbitrage import arbitrage_cycles
+from cambist.plans import market as market_plans
+from cambist.plans.shared_sql import QUOTES
 from tests.builders import frame
+from tests.compare import connect
 
 RING = [f"R{number}" for number in range(9)]
 PAIRS = [
@@ -88,3 +92,43 @@ def test_every_route_can_be_traded_for_its_gain(cycles, market):
         assert stops[0] == stops[-1] and len(set(stops)) == cycle.legs
         proceeds = math.prod(best_rate(day_of(cycle), *leg) for leg in zip(stops, stops[1:]))
         assert proceeds == pytest.approx(1 + cycle.gain)
+
+
+def simple_cycles(factors: dict[tuple[str, str], list[float]]) -> dict[tuple, list[float]]:
+    """Every route that returns to its start without repeats, and what it can make of one unit."""
+    found = {}
+
+    def extend(stops: tuple, amounts: list[float]) -> None:
+        for (start, end), rates in factors.items():
+            if start == stops[-1] and end not in stops[1:]:
+                onward = [amount * rate for amount in amounts for rate in rates]
+                if end == stops[0]:
+                    found[*stops, end] = onward
+                else:
+                    extend((*stops, end), onward)
+
+    for currency in {start for start, _ in factors}:
+        extend((currency,), [1.0])
+    return found
+
+
+def test_a_dirty_table_against_a_search_of_all_cycles(spark, awkward_dir):
+    factors = defaultdict(lambda: defaultdict(list))
+    with connect(awkward_dir) as connection:
+        for base, target, date, rate, *_ in connection.sql(f"WITH {QUOTES} FROM quotes").fetchall():
+            factors[date][base, target].append(rate)
+            factors[date][target, base].append(1 / rate)
+    all_cycles = {date: simple_cycles(links) for date, links in factors.items()}
+
+    reported = market_plans.arbitrage_cycles(spark, awkward_dir).collect()
+
+    for cycle in reported:
+        stops = tuple(cycle.route.split(" > "))
+        assert cycle.gain > 0.001 and {cycle.blamed_base, cycle.blamed_target} <= set(stops)
+        assert pytest.approx(1 + cycle.gain) in all_cycles[cycle.date][stops]
+    clearly_profitable = {
+        date
+        for date, routes in all_cycles.items()
+        if any(max(amounts) > 1.001 ** (len(stops) - 1) for stops, amounts in routes.items())
+    }
+    assert clearly_profitable and clearly_profitable <= {cycle.date for cycle in reported}

@@ -22,6 +22,11 @@ from tests.compare import assert_same_rows, connect, rows_of
 DAY_S = 86_400
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 def area_under_curve(labels: list[bool], scores: list[float]) -> float:
     """The chance that a true case scores above a false one."""
     true, false = (np.array(scores)[np.array(labels) == outcome] for outcome in (True, False))
@@ -37,6 +42,19 @@ def test_failures_are_predicted_better_than_by_chance_on_later_runs(spark, data_
     assert predictions == rows_of(runs.predict_run_failures(spark, data_dir))
 
 
+def test_every_later_run_of_a_dirty_log_gets_one_prediction(spark, awkward_dir):
+    with connect(awkward_dir) as connection:
+        expected = connection.sql(
+            """SELECT run_id, bool_or(event_type = 'RunFailed') FROM workflow_events GROUP BY run_id
+            HAVING bool_or(event_type IN ('RunFailed', 'RunSucceeded'))
+               AND min(ts) FILTER (event_type = 'StepSucceeded' AND step = 'ingest') >= '2024-12-12'
+            """
+        ).fetchall()
+    predictions = rows_of(runs.predict_run_failures(spark, awkward_dir))
+    assert_same_rows([row[:2] for row in predictions], expected)
+    assert predictions and all(0 <= row[2] <= 1 for row in predictions)
+
+
 def test_features_do_not_change_when_later_events_are_hidden(spark, sample_dir):
     events = read_table(spark, sample_dir, "workflow_events")
     columns = ("decided_at", "run_id", *run_failures.FEATURES)
@@ -55,9 +73,9 @@ def test_a_model_without_failures_to_learn_from_is_stored_and_scores_open_runs(s
     assert run_id == 19 and 0 <= probability < 0.1
 
 
-def test_risk_profiles_are_tight_and_settled(spark, sample_dir):
-    profiles = market.cluster_currency_pairs(spark, sample_dir)
-    with connect(sample_dir) as connection:
+def test_risk_profiles_are_tight_and_settled(spark, data_dir):
+    profiles = market.cluster_currency_pairs(spark, data_dir)
+    with connect(data_dir) as connection:
         expected = connection.sql(
             f"""WITH {QUOTES}
             SELECT base_currency, target_currency, avg(y), stddev_samp(y)
@@ -103,19 +121,14 @@ def test_a_takeover_ranks_above_a_traveller_and_a_newcomer(spark):
     }
 
 
-@pytest.fixture(scope="module")
-def sample_scores(spark, sample_dir) -> list[tuple]:
-    return rows_of(audit.audit_anomaly_scores(spark, sample_dir), "record_id", "score", "address")
-
-
-def test_calls_from_outside_the_private_network_stand_out(sample_scores):
-    outside = [not address.startswith("10.") for _, _, address in sample_scores if address]
-    scores = [score for _, score, address in sample_scores if address]
-    assert area_under_curve(outside, scores) >= 0.9
+def test_calls_from_outside_the_private_network_stand_out(spark, sample_dir):
+    scored = audit.audit_anomaly_scores(spark, sample_dir).dropna(subset=["address"]).collect()
+    outside = [not call.address.startswith("10.") for call in scored]
+    assert area_under_curve(outside, [call.score for call in scored]) >= 0.9
 
 
-def test_anomaly_scores_equal_a_count_of_each_principals_days(sample_scores, sample_dir):
-    with connect(sample_dir) as connection:
+def test_anomaly_scores_equal_a_count_of_each_principals_days(spark, data_dir):
+    with connect(data_dir) as connection:
         calls = connection.sql(
             f"""WITH {DENIALS}
             SELECT DISTINCT record_id, account_id, principal, ts::DATE,
@@ -141,4 +154,5 @@ def test_anomaly_scores_equal_a_count_of_each_principals_days(sample_scores, sam
         call[0]: sum(bits(*call[1:4], *trait) for trait in enumerate(call[4:]) if None not in trait)
         for call in calls
     }
-    assert {row[0]: row[1] for row in sample_scores} == pytest.approx(expected, abs=0.00051)
+    scores = rows_of(audit.audit_anomaly_scores(spark, data_dir), "record_id", "score")
+    assert dict(scores) == pytest.approx(expected, abs=0.00051)

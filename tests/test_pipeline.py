@@ -107,6 +107,20 @@ def test_a_stopped_run_reports_its_failure_and_can_be_started_again(spark, confi
     assert ProcessedZone(spark, config.processed_path).quarantine.read().count() == 1
 
 
+def test_a_run_loads_what_a_stopped_one_left_and_nothing_that_is_loaded(spark, config):
+    def run(base: str, seconds: int):
+        transport = answering(spark, **{base: many_rates(1)})
+        return pipeline.run_pipeline(requests_for(spark, base), transport, config, at(seconds))
+
+    rates = ProcessedZone(spark, config.processed_path).rates
+    run("EUR", 0)
+    first_files = set(rates.read().inputFiles())
+    ingest(requests_for(spark, "GBP"), answering(spark, GBP=many_rates(1)), config.raw_path, at(1))
+
+    assert run("USD", 2).first().table_rows == 3
+    assert first_files < set(rates.read().inputFiles())
+
+
 def test_two_empty_runs_in_a_row_trip_the_standard_alarm(spark, config):
     for seconds in (0, 60):
         summary = pipeline.run_pipeline(requests_for(spark), answering(spark), config, at(seconds))
@@ -164,9 +178,11 @@ def test_registering_again_points_the_table_at_the_new_folder(spark, tmp_path):
     assert list((tmp_path / "first").glob("*.parquet"))
 
 
-def test_the_sample_is_a_hundred_rows_of_the_table(spark, sample_dir):
-    sample = curation.sample_rates_query(spark, sample_dir)
-    table = read_table(spark, sample_dir, "exchange_rates").drop("source_file", "loaded_at")
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_the_sample_is_a_hundred_rows_of_the_table(request, spark, tables):
+    data_dir = request.getfixturevalue(tables)
+    sample = curation.sample_rates_query(spark, data_dir)
+    table = read_table(spark, data_dir, "exchange_rates").drop("source_file", "loaded_at")
     assert sample.dtypes == table.dtypes
     assert (sample.count(), sample.exceptAll(table).count()) == (100, 0)
 
