@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cambist.operators import alarms, audit, dashboards, metrics, run_failures
-from cambist.sources.inputs import scan_audit_log
+from cambist.sources.audit_files import scan_audit_log
 from cambist.sources.metric_store import MetricStore
 from cambist.sources.scratch import materialize
 from cambist.sources.tables import Table, by_day, by_hash, by_month, store

@@ -14,10 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cambist.functions.times import DAY_S, period_start
+from cambist.functions.times import DAY_S
 from cambist.functions.values import ceil_div, floor_div, one_row_each
 from cambist.operators.generic.sessions import with_session_start
-from cambist.operators.watchers import watched_values
+from cambist.operators.watchers import start_of, watched_values
 from cambist.sources.scratch import materialize
 
 ALARM, OK, INSUFFICIENT_DATA = "ALARM", "OK", "INSUFFICIENT_DATA"
@@ -82,7 +82,7 @@ def timeline(sums: DataFrame, key: Sequence[str] = ("rule_id",)) -> DataFrame:
 def alerts(sums: DataFrame, rules: DataFrame) -> DataFrame:
     """One row each time a rule enters alarm. Staying in it and recovering give none."""
     return _raisings(sums, rules).select(
-        "rule_id", _start_of("period"), "account_id", "rule_name", "value", "breaching"
+        "rule_id", start_of("period"), "account_id", "rule_name", "value", "breaching"
     )
 
 
@@ -101,7 +101,7 @@ def states(sums: DataFrame) -> DataFrame:
         .otherwise("not_breaching")
     )
     return periods.select(
-        "rule_id", _start_of(period + F.col("offset")), "value", mark.alias("mark"), "state"
+        "rule_id", start_of(period + F.col("offset")), "value", mark.alias("mark"), "state"
     )
 
 
@@ -174,8 +174,8 @@ def episodes(sums: DataFrame) -> DataFrame:
     calm_periods = F.col("period") - F.lag("until").over(_by_period())
     return stretches.select(
         "rule_id",
-        _start_of("period").alias("started_at"),
-        _start_of("until").alias("ended_at"),
+        start_of("period").alias("started_at"),
+        start_of("until").alias("ended_at"),
         (F.col("until") - F.col("period")).alias("periods"),
         "peak_value",
         (calm_periods * F.col("period_s")).alias("calm_before_s"),
@@ -187,7 +187,7 @@ def incidents(sums: DataFrame, rules: DataFrame, gap_s: int = 900) -> DataFrame:
 
     An alert fires at the end of the period that raises it.
     """
-    fired_at = _start_of(F.col("period") + 1).alias("fired_at")
+    fired_at = start_of(F.col("period") + 1).alias("fired_at")
     fired = materialize(_raisings(sums, rules).select("account_id", "rule_id", fired_at))
     return (
         with_session_start(fired, ["account_id"], "fired_at", gap_s)
@@ -239,7 +239,3 @@ def _breaches() -> Column:
 
 def _by_period(key: Sequence[str] = ("rule_id",)) -> WindowSpec:
     return Window.partitionBy(*key).orderBy("period")
-
-
-def _start_of(period: Column | str) -> Column:
-    return period_start(period, F.col("period_s")).alias("period_start")

@@ -5,8 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cambist.functions.times import period_start
-from cambist.operators.watchers import watched_values
+from cambist.operators.watchers import start_of, watched_values
 
 
 def tile_values(
@@ -22,8 +21,7 @@ def tile_values(
     if as_of is not None:
         points = points.where(F.col("ts") < F.lit(as_of))
     parts = watched_values(points, tiles, allowed_delay_s)
-    parts = parts.withColumn("period_start", period_start("period", F.col("period_s")))
-    latest = latest_sums(parts.select("tile_id", "period_start", "value"))
+    latest = latest_sums(parts.select("tile_id", start_of("period"), "value"))
     return tiles.select("tile_id", "account_id", "title").join(latest, "tile_id", "left")
 
 

@@ -29,20 +29,14 @@ def usable_rates(rates: DataFrame) -> DataFrame:
     return rates.where(is_usable())
 
 
-def greatest_per(rows: DataFrame, keys: tuple[str, ...], *order: str) -> DataFrame:
-    """Per key, the ``order`` columns of the row that is greatest by them."""
-    greatest = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("greatest"))
-    return greatest.select(*keys, "greatest.*")
-
-
 def current_quotes(rates: DataFrame, *tie_breakers: str) -> DataFrame:
     """Per pair and date, the usable rate that was loaded last, and among those the greatest."""
-    return greatest_per(usable_rates(rates), (*PAIR, "date"), "loaded_at", "rate", *tie_breakers)
+    return _greatest_per(usable_rates(rates), (*PAIR, "date"), "loaded_at", "rate", *tie_breakers)
 
 
 def newest_quotes(rates: DataFrame) -> DataFrame:
     """Per pair, the quote of its greatest date."""
-    return greatest_per(usable_rates(rates), PAIR, "date", "loaded_at", "rate")
+    return _greatest_per(usable_rates(rates), PAIR, "date", "loaded_at", "rate")
 
 
 def by_date() -> WindowSpec:
@@ -74,3 +68,9 @@ def source_contributions(rates: DataFrame) -> DataFrame:
         current_rows.alias("current_rows"),
         (current_rows == 0).alias("is_redundant"),
     )
+
+
+def _greatest_per(rows: DataFrame, keys: tuple[str, ...], *order: str) -> DataFrame:
+    """Per key, the ``order`` columns of the row that is greatest by them."""
+    greatest = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("greatest"))
+    return greatest.select(*keys, "greatest.*")

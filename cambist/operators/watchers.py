@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from cambist import presets
 from cambist.functions.dimensions import dimension_set
-from cambist.functions.times import MICROS_PER_SECOND, period_of
-from cambist.functions.values import ceil_div, floor_div, is_finite
+from cambist.functions.times import MICROS_PER_SECOND, period_of, period_start
+from cambist.functions.values import ColumnOrName, ceil_div, floor_div, is_finite
 from cambist.operators.generic.joins import splittable_join
 from cambist.operators.metrics import METRIC
 from cambist.sources.scratch import materialize
@@ -25,6 +25,11 @@ def with_dimension_set(rows: DataFrame) -> DataFrame:
     return rows.withColumn("dimensions", dimension_set("dimensions"))
 
 
+def start_of(period: ColumnOrName) -> Column:
+    """The instant at which one of a watcher's numbered periods begins."""
+    return period_start(period, F.col("period_s")).alias("period_start")
+
+
 def select_series(points: DataFrame, watchers: DataFrame) -> DataFrame:
     """Each point once for every watcher of its series."""
     return with_dimension_set(points).join(with_dimension_set(watchers), list(SERIES))

@@ -37,19 +37,6 @@ def stream_table(
     return reader.parquet(pattern)
 
 
-def scan_audit_log(
-    spark: SparkSession, path: str, file_format: str = "json", streaming: bool = False
-) -> DataFrame:
-    """Read an audit log from JSON-lines files or a Parquet table.
-
-    A line that is not a record, or that lacks its account or time, belongs to no series and is
-    passed over. The ``message`` of a record may be anything.
-    """
-    reader = file_stream(spark) if streaming else spark.read
-    log = reader.schema(schemas.AUDIT_LOG).format(file_format).load(path)
-    return log.dropna(subset=["account_id", "ts"])
-
-
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan out to all cores if it has too few splits to keep half of them busy.
 

@@ -20,6 +20,9 @@ from cambist.session import setting
 from cambist.sources import files
 from cambist.sources.scratch import materialized
 
+# In text formats, Spark would otherwise keep only the milliseconds.
+EXACT_TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 _CSV_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
 READ_OPTIONS = {"parquet": {}, "json": {}, "csv": {**_CSV_DIALECT, "multiLine": "true"}}
 _WRITE_OPTIONS = {
@@ -29,7 +32,7 @@ _WRITE_OPTIONS = {
         **_CSV_DIALECT,
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+        "timestampFormat": EXACT_TIMESTAMPS,
     },
 }
 

@@ -6,10 +6,13 @@ elapsed_ms, body``, with no row for a URL that was not answered.
 
 import time
 from collections.abc import Callable, Iterator
+from http.client import HTTPException
+from urllib.error import HTTPError
+from urllib.request import urlopen
 
 import pandas as pd
-import requests
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cambist import schemas
 
@@ -22,30 +25,34 @@ def recorded_transport(responses: DataFrame) -> Transport:
 
 
 def http_transport(
-    connections: int = 16,
-    timeout_s: float = 30,
-    open_session: Callable[[], requests.Session] = requests.Session,
+    connections: int = 16, timeout_s: float = 30, open_url: Callable = urlopen
 ) -> Transport:
     """GET each URL from the executors, at most ``connections`` at a time, without retries.
 
-    ``open_session`` is the place to add headers, credentials or a proxy.
+    ``open_url`` is the place to add headers, credentials or a proxy. URLs come from data, so one
+    with any other scheme than HTTP or HTTPS goes unanswered.
     """
 
-    # Defined here, so that Spark ships it by value and executors don't need this package.
+    # Defined here, so that Spark ships them by value and executors don't need this package.
+    def get(url: str) -> tuple[int, str | None]:
+        try:
+            with open_url(url, timeout=timeout_s) as response:
+                return response.status, response.read().decode("utf-8-sig", errors="replace")
+        except HTTPError as error:
+            return error.code, None
+
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        with open_session() as session:
-            for url in (url for batch in batches for url in batch["url"]):
-                started = time.monotonic()
-                try:
-                    response = session.get(url, timeout=timeout_s)
-                except requests.RequestException:
-                    continue
-                elapsed_ms = int((time.monotonic() - started) * 1000)
-                yield pd.DataFrame(
-                    [(url, response.status_code, elapsed_ms, response.text)],
-                    columns=["url", "http_status", "elapsed_ms", "body"],
-                )
-
-    return lambda urls: urls.repartition(connections, "url").mapInPandas(
-        fetch, schemas.API_RESPONSES
-    )
+        for url in (url for batch in batches for url in batch["url"]):
+            started = time.monotonic()
+            try:
+                status, body = get(url)
+            except (OSError, HTTPException, ValueError):
+                continue
+            row = (url, status, int((time.monotonic() - started) * 1000), body)
+            yield pd.DataFrame([row], columns=["url", "http_status", "elapsed_ms", "body"])
+
+    def transport(urls: DataFrame) -> DataFrame:
+        allowed = urls.where(F.col("url").rlike("(?i)^https?://"))
+        return allowed.repartition(connections, "url").mapInPandas(fetch, schemas.API_RESPONSES)
+
+    return transport

@@ -8,13 +8,13 @@ can affect, with the same code as the batch jobs.
 import posixpath
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cambist.functions.times import period_start, shift
+from cambist.functions.times import shift
 from cambist.operators import alarms
-from cambist.operators.watchers import ALLOWED_DELAY_S
+from cambist.operators.watchers import ALLOWED_DELAY_S, start_of
 from cambist.sources.scratch import materialized
 from cambist.sources.tables import DeliveryLog, Table, by_day, by_hash, days_covering
 from cambist.streaming.runner import for_each_batch
@@ -73,7 +73,7 @@ def stream_alarms(
         tables.first_periods.recover()
         tables.transitions.recover()
         with materialized(alarms.rule_sums(batch, rules, allowed_delay_s)) as sums:
-            tables.sums.append(sums.withColumn("period_start", _start_of("period")), batch_id)
+            tables.sums.append(sums.withColumn("period_start", start_of("period")), batch_id)
             with materialized(_stretches(sums, tables.first_periods.read())) as stretches:
                 _re_evaluate(stretches, tables, allowed_delay_s)
                 # Last, so that a batch that is run again finds the same stretches.
@@ -105,7 +105,7 @@ def _re_evaluate(stretches: DataFrame, tables: AlarmTables, allowed_delay_s: int
     """Replace the transitions within the stretches by those that the stored sums now give."""
     period, since, through = F.col("period"), F.col("since"), F.col("through")
     context_since = since - F.col("n")
-    days = days_covering(stretches, _start_of(context_since), _start_of(through))
+    days = days_covering(stretches, start_of(context_since), start_of(through))
     sums = (
         tables.sums.read(days)
         .join(stretches, "rule_id")
@@ -117,13 +117,9 @@ def _re_evaluate(stretches: DataFrame, tables: AlarmTables, allowed_delay_s: int
     current = (
         alarms.transitions(sums)
         .where(period.between(since, through))
-        .withColumn("period_start", _start_of(period))
-        .withColumn("settles_at", shift(_start_of(period + 1), allowed_delay_s))
+        .withColumn("period_start", start_of(period))
+        .withColumn("settles_at", shift(start_of(period + 1), allowed_delay_s))
     )
     stored = tables.transitions.read(days).join(stretches, "rule_id")
-    outdated = stored.where(F.col("period_start").between(_start_of(since), _start_of(through)))
+    outdated = stored.where(F.col("period_start").between(start_of(since), start_of(through)))
     tables.transitions.upsert(current, outdated)
-
-
-def _start_of(period: Column | str) -> Column:
-    return period_start(period, F.col("period_s"))

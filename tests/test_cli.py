@@ -1,10 +1,13 @@
 """The commands, from their arguments to what they leave behind."""
 
 import os
+import re
+from pathlib import Path
 
 import pytest
 
 from cambist.cli import main
+from cambist.plans import all_plans
 
 
 @pytest.fixture
@@ -52,3 +55,9 @@ def test_an_unknown_format_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         main(["transform", "--lake", "nowhere", "--format", "orc"])
     assert "orc" in capsys.readouterr().err
+
+
+def test_the_readme_describes_every_query_as_its_help_does():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text()
+    listed = dict(re.findall(r"^\| `(\w+)` \| (.*) \|$", readme.partition("## Ready")[2], re.M))
+    assert listed == {name: plan.__doc__ for name, plan in all_plans().items()}

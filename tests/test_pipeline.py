@@ -2,10 +2,12 @@
 
 import json
 from datetime import timedelta
+from io import BytesIO
 from pathlib import Path
+from urllib.error import HTTPError
+from urllib.response import addinfourl
 
 import pytest
-import requests as http
 
 from cambist import presets, schemas
 from cambist.jobs import pipeline, validate
@@ -59,20 +61,20 @@ def test_a_second_ingest_replaces_only_what_it_fetched(spark, tmp_path):
 def test_http_fetches_each_url_once_on_the_executors(spark, tmp_path):
     calls = tmp_path / "calls.txt"
 
-    class CannedSession(http.Session):
-        def send(self, request, **options):
-            base = request.url.rpartition("=")[2]
-            with calls.open("a") as log:
-                log.write(f"{base}:{options['timeout']}\n")
-            if base == "SLOW":
-                raise http.Timeout
-            response = http.Response()
-            response.status_code = 503 if base == "DOWN" else 200
-            response._content = b"<html>" if base == "HTML" else '{"base": "€"}'.encode()
-            return response
-
-    requests = requests_for(spark, "EUR", "EUR", "SLOW", "DOWN", "HTML")
-    transport = http_transport(connections=2, open_session=CannedSession)
+    def open_canned(url: str, timeout: float):
+        base = url.rpartition("=")[2]
+        with calls.open("a") as log:
+            log.write(f"{base}:{timeout}\n")
+        if base == "SLOW":
+            raise TimeoutError
+        if base == "DOWN":
+            raise HTTPError(url, 503, "Unavailable", {}, None)
+        body = "<html>" if base == "HTML" else '{"base": "€"}'
+        return addinfourl(BytesIO(body.encode()), {}, url, 200)
+
+    local_file = frame(spark, schemas.FETCH_REQUESTS, [(5, at(5), "file://", "X", "s", "e", "x")])
+    requests = requests_for(spark, "EUR", "EUR", "SLOW", "DOWN", "HTML").union(local_file)
+    transport = http_transport(connections=2, open_url=open_canned)
     receipts = ingest(requests, transport, str(tmp_path / "raw"))
 
     assert rows_of(receipts, "request_id", "status", "is_landed") == [
@@ -81,6 +83,7 @@ def test_http_fetches_each_url_once_on_the_executors(spark, tmp_path):
         (2, "timeout", False),
         (3, "http_error", False),
         (4, "not_json", False),
+        (5, "timeout", False),
     ]
     assert sorted(calls.read_text().split()) == ["DOWN:30", "EUR:30", "HTML:30", "SLOW:30"]
     assert raw_table(spark, str(tmp_path / "raw")).read().first().body == '{"base": "€"}'
