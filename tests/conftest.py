@@ -17,8 +17,10 @@ def spark():
         # The rest suits thousands of jobs with a handful of rows each.
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages -XX:+UseParallelGC "
+            "-XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
         ),
+        "spark.default.parallelism": "3",
         "spark.buffer.pageSize": "1m",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
