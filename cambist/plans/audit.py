@@ -1,13 +1,10 @@
 """Refused and unusual calls in the audit log."""
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cambist.jobs import monitor
 from cambist.operators import audit, habits, workflow
 from cambist.plans.shared_sql import DENIALS
-from cambist.sources import audit_files
 from cambist.sources.inputs import read_table, spread, stream_table
 from cambist.sources.scratch import work_folder
 from cambist.streaming import audit as audit_streams
@@ -20,16 +17,6 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "audit_log"))
 
 
-def scan_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the log as files of JSON lines, and read every record back from them."""
-    path = posixpath.join(work_folder(spark, "audit-files"), "log")
-    audit_files.export_audit_log(_log(spark, data_dir), path)
-    return audit_files.scan_audit_log(spark, path)
-
-
-SCAN_AUDIT_LOG_SQL = "SELECT * FROM audit_log"
-
-
 def unauthorized_call_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each refused call into a metric point."""
     points = audit.log_to_metric(_log(spark, data_dir))

@@ -7,6 +7,8 @@ import pytest
 from cambist import schemas
 from cambist.jobs import monitor, retention
 from cambist.operators import alarms, audit
+from cambist.sources.audit_files import export_audit_log, scan_audit_log
+from cambist.sources.inputs import read_table
 from cambist.sources.metric_store import MetricStore
 from tests.builders import at, frame
 from tests.compare import rows_of
@@ -97,6 +99,12 @@ def test_alerts_and_points_from_a_log_of_json_files(spark, tmp_path):
     assert rows_of(totals, "metric_name", "total") == [("UnauthorizedAPICallCount", 6.0)]
 
 
+def test_an_archived_log_reads_back_unchanged(spark, awkward_dir, tmp_path):
+    log, path = read_table(spark, awkward_dir, "audit_log"), str(tmp_path / "archive")
+    export_audit_log(log, path)
+    assert rows_of(scan_audit_log(spark, path)) == rows_of(log)
+
+
 def test_retention_keeps_the_boundary_and_a_rerun_removes_no_more(spark, tmp_path):
     times = [-9 * DAY_S, -2 * DAY_S + 59.999999, -2 * DAY_S + 60, -DAY_S, 5 * DAY_S]
     log = [(number, 1, at(seconds), None, at(0)) for number, seconds in enumerate(times)]

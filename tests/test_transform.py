@@ -102,6 +102,17 @@ def test_a_folder_of_files_is_a_raw_zone(spark, zone, tmp_path):
     assert row_counts(zone) == {"a.json": 2}
 
 
+def test_hidden_names_are_read_on_request_and_no_file_twice(spark, tmp_path):
+    visible = ["a.json", "_k=v/c.json", "z/d_.json"]
+    hidden = ["_a.json", ".json", "_old/x/a.json", "z/.b.json"]
+    bodies = {key: f'"{key}"' for key in visible + hidden}
+    write_raw_files(raw_zone(spark, bodies | {"_empty.json": "", "_a.txt": "1"}), str(tmp_path))
+
+    assert {key for (key,) in rows_of(scan_raw_json(spark, str(tmp_path)), "raw_key")} == {*visible}
+    everything = scan_raw_json(spark, str(tmp_path), include_hidden=True)
+    assert_same_rows(rows_of(everything, "raw_key", "body"), list(bodies.items()))
+
+
 def test_a_key_cannot_lead_out_of_the_folder(spark, tmp_path):
     with pytest.raises(PySparkException, match="leads out"):
         write_raw_files(raw_zone(spark, {"a/../../b.json": "{}"}), str(tmp_path / "raw"))
