@@ -22,8 +22,9 @@ from cambist.sources.inputs import file_stream
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _ENTRIES = "raw_key string, is_file boolean, size_bytes bigint, modified_ns bigint"
 
-# The keys that Spark's readers pass over: a segment begins with ".", or with "_" and has no "=".
-_HIDDEN_KEY = r"(\A|/)(\.|_[^/=]*(/|\z))"
+# The keys that Spark's readers pass over, where a segment begins with ".", or with "_" and has no
+# "=", and those that Hadoop cannot open because the file's name has a colon.
+_HIDDEN_KEY = r"(\A|/)(\.|_[^/=]*(/|\z))|:[^/]*\z"
 
 
 def scan_raw_json(
@@ -33,7 +34,7 @@ def scan_raw_json(
 
     Gives ``raw_key`` (the path below the folder), ``body``, ``size_bytes`` and ``landed_at``.
     Names that begin with ``_`` or ``.`` usually mark work in progress. A batch scan reads them
-    too with ``include_hidden``, at the price of a second listing.
+    too, and names with a colon, with ``include_hidden``, at the price of a second listing.
     """
     found = (file_stream(spark) if streaming else spark.read).load(
         folder,
@@ -42,6 +43,8 @@ def scan_raw_json(
         recursiveFileLookup="true",
         pathGlobFilter=f"*{DOCUMENT_SUFFIX}",
     )
+    if include_hidden:
+        found = found.where(~F.col("_metadata.file_name").contains(":"))
     prefix = files.qualified(spark, folder).rstrip("/") + "/"
     documents = found.where(F.col("length") > 0).select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("raw_key"),

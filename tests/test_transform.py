@@ -103,7 +103,7 @@ def test_a_folder_of_files_is_a_raw_zone(spark, zone, tmp_path):
 
 
 def test_hidden_names_are_read_on_request_and_no_file_twice(spark, tmp_path):
-    visible = ["a.json", "_k=v/c.json", "z/d_.json"]
+    visible = ["a.json", "_k=v/c.json", "z/d_.json", "16:00/e.json", "z/16:00.json"]
     hidden = ["_a.json", ".json", "_old/x/a.json", "z/.b.json"]
     bodies = {key: f'"{key}"' for key in visible + hidden}
     write_raw_files(raw_zone(spark, bodies | {"_empty.json": "", "_a.txt": "1"}), str(tmp_path))
