@@ -7,6 +7,10 @@ FETCH_REQUESTS = (
     "start_date string, end_date string, source string"
 )
 API_RESPONSES = "url string, http_status int, elapsed_ms int, body string"
+FETCH_RECEIPTS = (
+    "request_id bigint, requested_at timestamp, source string, url string, raw_key string, "
+    "status string, http_status int, error_text string"
+)
 RAW_DOCUMENTS = (
     "raw_key string, body string, start_date string, end_date string, base_currency string, "
     "source string, landed_at timestamp"

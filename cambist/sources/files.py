@@ -2,11 +2,14 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_CALLS_AT_ONCE = 16
+
 
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system for a path, and its form of that path."""
@@ -22,10 +25,14 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder, or none if the folder is missing."""
+    return sorted(each_child_name(spark, folder))
+
+
+def each_child_name(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The same names in any order, for a caller that may not need them all."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    if file_system.exists(location):
+        yield from (status.getPath().getName() for status in file_system.listStatus(location))
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -58,8 +65,16 @@ def move_contents(spark: SparkSession, source: str, target: str) -> None:
     if not exists(spark, target):
         rename(spark, source, target)
         return
-    for name in child_names(spark, source):
-        rename(spark, posixpath.join(source, name), posixpath.join(target, name))
+    side_by_side(
+        lambda name: rename(spark, posixpath.join(source, name), posixpath.join(target, name)),
+        child_names(spark, source),
+    )
+
+
+def side_by_side(call: Callable[[str], None], names: Iterable[str]) -> None:
+    """Make a call for each name, several at a time: on a remote store each one mostly waits."""
+    with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+        list(pool.map(call, names))
 
 
 def new_folder(spark: SparkSession, parent: str, label: str) -> str:

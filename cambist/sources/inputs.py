@@ -23,18 +23,17 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int | None = MAX_BATCH_BYTES
+    spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """Read the same table as a stream. Files added to its folder are new arrivals.
 
     A backlog is worked off in batches of limited size, so that a stop costs only the last one.
+    No result depends on that size.
     """
     # A plain path must be a folder here, whereas a pattern may match a single file as well.
     pattern = posixpath.join(data_dir, f"{{{name}.parquet}}")
     reader = file_stream(spark).schema(schemas.TABLES[name])
-    if max_batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(pattern)
+    return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
 
 
 def spread(scan: DataFrame) -> DataFrame:

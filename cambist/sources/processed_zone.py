@@ -1,14 +1,14 @@
 """The processed zone: the rate table, the record of its loads, and the rejected documents."""
 
 import posixpath
-from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cambist import schemas
-from cambist.functions.naming import RATE_TABLE
-from cambist.sources.raw_zone import by_month_in_name
+from cambist.functions import naming
+from cambist.sources import files
+from cambist.sources.raw_zone import table_by_name
 from cambist.sources.tables import Table
 
 FORMATS = ("parquet", "csv")
@@ -28,16 +28,30 @@ class ProcessedZone:
     * ``loads``: per source file, the document that its rows come from. It is written after the
       rows, so a source that it names is complete.
     * ``quarantine``: the documents that are invalid as they stand, with the reason.
+
+    A source is named by the last segment of its document's key or, with ``whole_keys``, by all of
+    it, which suits keys that are made from requests and have no folders. The first load settles
+    that for good, and the number of ``buckets`` too, so every later job replaces the same rows.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        file_format: str = "parquet",
+        buckets: int | None = None,
+        whole_keys: bool = False,
+    ):
         self.file_format = output_format(file_format)
+        self.path = posixpath.join(folder, self.file_format)
 
         def table(name: str, schema: str, key: str, stored_as: str = "parquet") -> Table:
-            path = posixpath.join(folder, self.file_format, name)
-            return Table(spark, path, schema, by_month_in_name(key), stored_as, (key,))
+            path = posixpath.join(self.path, name)
+            return table_by_name(spark, path, schema, (key,), buckets, stored_as)
 
-        self.rates = table(RATE_TABLE, schemas.EXCHANGE_RATES, "source_file", self.file_format)
+        self.rates = table(
+            naming.RATE_TABLE, schemas.EXCHANGE_RATES, "source_file", self.file_format
+        )
         self.loads = table(
             "loads",
             "source_file string, raw_key string, loaded_at timestamp, rows bigint",
@@ -48,12 +62,22 @@ class ProcessedZone:
             "raw_key string, landed_at timestamp, reason string, body string",
             "raw_key",
         )
+        self._wants_whole_keys = whole_keys
+        self._whole_keys_mark = posixpath.join(self.path, "_whole_keys")
+
+    def source_of(self, key: str) -> Column:
+        """The name under which this zone loads the document whose key is in a column."""
+        return F.col(key) if self._has_whole_keys() else naming.file_name(key)
+
+    def settle_naming(self) -> None:
+        """Store how sources are named, before the first of them is written."""
+        if self._has_whole_keys():
+            files.make_folder(self.rates.spark, self._whole_keys_mark)
 
-    def last_loaded_at(self) -> datetime | None:
-        """The greatest ``loaded_at`` of any source, or None before the first load."""
-        if self.loads.is_new():
-            return None
-        return self.loads.read().agg(F.max("loaded_at")).toArrow()[0][0].as_py()
+    def _has_whole_keys(self) -> bool:
+        if files.exists(self.rates.spark, self._whole_keys_mark):
+            return True
+        return self._wants_whole_keys and self.rates.is_new() and self.loads.is_new()
 
     def adopt(self, rates: DataFrame) -> None:
         """Take over rows that were loaded elsewhere as the zone's whole content."""

@@ -1,26 +1,44 @@
-"""The raw zone as a table: responses as they arrived, one row per key.
+"""The raw zone as a table: responses as they arrived, one row per key, and the receipts of fetches.
 
 A table holds any number of small documents in a few large files. For a raw zone that is a folder
 of JSON files, see ``raw_files``.
 """
 
+import posixpath
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from cambist import schemas
-from cambist.sources.tables import Partitioning, Table, by_hash
+from cambist.sources.tables import Partitioning, Table, bucket_count, by_hash, by_month
 
 
-def by_month_in_name(name: str) -> Partitioning:
-    """Partition by the first month that a file name mentions, and by hash if there is none.
+def table_by_name(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    key: tuple[str, ...],
+    buckets: int | None = None,
+    file_format: str = "parquet",
+) -> Table:
+    """A table partitioned by the first month in a file's name, ``key[0]``, and by its hash.
 
-    A name always leads to the same partition, and a day's documents fall into very few.
+    A name always leads to the same partition, so replacing one file's rows rewrites one bucket of
+    one month. For ``buckets``, see :func:`bucket_count`.
     """
-    month = F.regexp_substr(name, F.lit("[0-9]{4}-(?:0[1-9]|1[0-2])"))
-    undated = F.concat(F.lit("undated-"), by_hash(name, buckets=64).value)
-    return Partitioning("source_month", F.coalesce(month, undated))
+    month = F.regexp_substr(key[0], F.lit("[0-9]{4}-(?:0[1-9]|1[0-2])"))
+    bucket = by_hash(key[0], buckets=bucket_count(spark, path, buckets)).value
+    both = F.concat_ws(".", F.coalesce(month, F.lit("undated")), bucket)
+    return Table(spark, path, schema, Partitioning("source_bucket", both), file_format, key)
 
 
-def raw_table(spark: SparkSession, path: str) -> Table:
+def raw_table(spark: SparkSession, path: str, buckets: int | None = None) -> Table:
     """The table of bodies and their metadata at ``path``."""
-    return Table(spark, path, schemas.RAW_DOCUMENTS, by_month_in_name("raw_key"), key=("raw_key",))
+    return table_by_name(spark, path, schemas.RAW_DOCUMENTS, ("raw_key",), buckets)
+
+
+def receipt_table(spark: SparkSession, raw_path: str) -> Table:
+    """How every request for a raw zone ended. Readers of the zone's documents don't see it."""
+    path = posixpath.join(raw_path, "_ingest", "receipts")
+    key = ("request_id", "requested_at")
+    return Table(spark, path, schemas.FETCH_RECEIPTS, by_month("requested_at"), key=key)

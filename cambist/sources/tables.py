@@ -5,8 +5,10 @@ Every write can be run again after a stop. One job at a time may write to a tabl
 
 import posixpath
 import random
+import re
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import cached_property
 from typing import NamedTuple
 
@@ -14,9 +16,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cambist.functions.times import date_text, month_text, utc_day
-from cambist.functions.values import ColumnOrName
-from cambist.session import setting
+from cambist.functions.times import DAY_S, date_text, month_text, utc_day
+from cambist.functions.values import ColumnOrName, floor_div
 from cambist.sources import files
 from cambist.sources.scratch import materialized
 
@@ -25,7 +26,7 @@ EXACT_TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 _CSV_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
 READ_OPTIONS = {"parquet": {}, "json": {}, "csv": {**_CSV_DIALECT, "multiLine": "true"}}
-_WRITE_OPTIONS = {
+WRITE_OPTIONS = {
     "parquet": {"compression": "snappy"},
     "json": {},
     "csv": {
@@ -55,11 +56,44 @@ def by_day(ts: ColumnOrName) -> Partitioning:
     return Partitioning("day", date_text(utc_day(ts)))
 
 
-def days_covering(rows: DataFrame, start: ColumnOrName, end: ColumnOrName) -> set[str]:
-    """The :func:`by_day` partitions that some row's span from ``start`` to ``end`` reaches."""
-    spans = rows.select(utc_day(start).alias("first"), utc_day(end).alias("last")).distinct()
-    days = spans.select(F.explode(F.sequence("first", "last")).alias("day"))
-    return set(days.agg(F.collect_set(date_text("day"))).first()[0])
+def days_until(table: "Table", moment: datetime) -> set[str]:
+    """The stored :func:`by_day` partitions up to that of a moment, chosen by their names."""
+    table.recover()
+    return {day for day in table.partitions() if day <= moment.astimezone(UTC).date().isoformat()}
+
+
+class DayParts(NamedTuple):
+    """Each UTC day cut into equal buckets of time, so that a stream rewrites only the latest."""
+
+    buckets: int
+
+    @classmethod
+    def of_table(cls, spark: SparkSession, path: str, wanted: int | None = None) -> "DayParts":
+        """As many as :func:`bucket_count` says; unless more are wanted, hours at the finest."""
+        return cls.of_tables(spark, [path], wanted)
+
+    @classmethod
+    def of_tables(cls, spark: SparkSession, paths: list[str], wanted: int | None) -> "DayParts":
+        """The same for tables that share their layout, of which any may have been written first."""
+        stored = next(filter(None, (_stored_buckets(spark, path, wanted) for path in paths)), None)
+        return cls(stored or wanted or min(_default_buckets(spark), 24))
+
+    def by(self, ts: ColumnOrName) -> Partitioning:
+        """One partition per bucket."""
+        return Partitioning("day_part", self._name(self._number(ts)))
+
+    def covering(self, rows: DataFrame, start: ColumnOrName, end: ColumnOrName) -> set[str]:
+        """The partitions that some row's span from ``start`` to ``end`` reaches."""
+        spans = rows.select(self._number(start), self._number(end)).toDF("first", "last").distinct()
+        numbers = spans.select(F.explode(F.sequence("first", "last")).alias("number"))
+        return set(numbers.agg(F.collect_set(self._name(F.col("number")))).first()[0])
+
+    def _number(self, ts: ColumnOrName) -> Column:
+        return floor_div(F.unix_seconds(ts) * self.buckets, DAY_S)
+
+    def _name(self, number: Column) -> Column:
+        day = F.date_from_unix_date(floor_div(number, self.buckets).cast("int"))
+        return F.concat(date_text(day), F.lit("."), _bucket_name(number, self.buckets))
 
 
 def by_month(ts: ColumnOrName) -> Partitioning:
@@ -67,9 +101,36 @@ def by_month(ts: ColumnOrName) -> Partitioning:
     return Partitioning("month", month_text(utc_day(ts)))
 
 
-def by_hash(*columns: str, buckets: int = 8) -> Partitioning:
+def by_hash(*columns: str, buckets: int) -> Partitioning:
     """A fixed number of partitions, for tables without a time of their own."""
-    return Partitioning("bucket", F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("string"))
+    return Partitioning("bucket", _bucket_name(F.xxhash64(*columns), buckets))
+
+
+def bucket_count(spark: SparkSession, path: str, wanted: int | None = None) -> int:
+    """How many buckets the table at ``path`` has. The more, the less one changed key rewrites.
+
+    The count is part of every partition's name, so a stored table keeps its own and refuses any
+    other. A new one gets those ``wanted``, or else one for every four cores of the cluster.
+    """
+    return _stored_buckets(spark, path, wanted) or wanted or _default_buckets(spark)
+
+
+def _stored_buckets(spark: SparkSession, path: str, wanted: int | None) -> int | None:
+    name = next((name for name in files.each_child_name(spark, path) if "=" in name), None)
+    if name is None:
+        return None
+    named = re.search(r"\dof(\d+)\Z", name)
+    if not named or wanted not in (None, int(named[1])):
+        raise ValueError(f"{path} is laid out in other buckets: it has {name}")
+    return int(named[1])
+
+
+def _default_buckets(spark: SparkSession) -> int:
+    return max(2, spark.sparkContext.defaultParallelism // 4)
+
+
+def _bucket_name(number: Column, buckets: int) -> Column:
+    return F.concat(F.pmod(number, F.lit(buckets)).cast("string"), F.lit(f"of{buckets}"))
 
 
 class RowCountMismatch(RuntimeError):
@@ -129,7 +190,7 @@ class _PartitionedFolder:
         return rows.select(*self._struct.names, value.alias(name)).hint("rebalance", name)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.file_format).options(**_WRITE_OPTIONS[self.file_format])
+        return rows.write.format(self.file_format).options(**WRITE_OPTIONS[self.file_format])
 
     def _save(self, rows: DataFrame, folder: str, mode: str, *subfolders: str) -> None:
         """Append to, or overwrite, just the partitions that ``rows`` has."""
@@ -137,9 +198,7 @@ class _PartitionedFolder:
         writer.option("partitionOverwriteMode", "dynamic")
         # Under the default id, the commit would adopt the files that a killed job left behind.
         writer.option("mapreduce.job.application.attempt.id", random.SystemRandom().getrandbits(31))
-        # Opening files takes time even for few rows, so don't leave them all to one task.
-        with setting(self.spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
-            writer.save(folder)
+        writer.save(folder)
 
 
 @dataclass(frozen=True)
@@ -185,6 +244,17 @@ class Table(_PartitionedFolder):
             rows = kept.unionByName(rows.select(kept.columns))
         self._change(rows, stale)
 
+    def exchange(self, stored: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of some ``stored`` ones. Those in both cause no write."""
+        if self.is_new():
+            self._change(rows, set())
+            return
+        names = self._struct.names
+        old, new = (r.select(*names, F.lit(r is rows).alias("_is_new")) for r in (stored, rows))
+        versions = old.unionByName(new).groupBy(names).agg(F.collect_set("_is_new").alias("_in"))
+        with materialized(versions.where(F.size("_in") == 1)) as changes:
+            self.upsert(changes.where(F.col("_in")[0]), outdated=changes)
+
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Add rows with distinct keys; ``combine`` reduces stored and new rows to one per key."""
         if self.is_new():
@@ -194,10 +264,10 @@ class Table(_PartitionedFolder):
             stale = self._partitions_holding(arriving)
             self._change(combine(self.read(stale).unionByName(arriving)), stale)
 
-    def delete(self, condition: Column) -> None:
-        """Remove the rows that meet a condition."""
+    def delete(self, condition: Column, partitions: Collection[str] | None = None) -> None:
+        """Remove the rows that meet a condition from some partitions, or from all."""
         self.recover()
-        if stale := self.partitions_of(self.read().where(condition)):
+        if stale := self.partitions_of(self.read(partitions).where(condition)):
             self._change(self.read(stale).where(~condition.eqNullSafe(True)), stale)
 
     def replace(self, rows: DataFrame, expected_rows: int | None = None) -> None:
@@ -206,6 +276,23 @@ class Table(_PartitionedFolder):
         stale = set() if self.is_new() else set(self.scan().agg(filled).first()[0])
         self._change(rows, stale, expected_rows)
 
+    def mirror(self, rows: DataFrame) -> None:
+        """Like :meth:`replace`, but write only the partitions whose count or checksum differs."""
+        if self.is_new():
+            self._change(rows, set())
+            return
+        # Each hash is seeded with the column's name, as a null would leave no trace otherwise.
+        fields = (F.xxhash64(F.lit(name), name) for name in self._struct.names)
+        checksum, sign = F.xxhash64(*fields).cast("decimal(20)"), F.col("_sign")
+        wanted = rows.select(self._struct.names).withColumn("_sign", F.lit(1))
+        balances = (
+            wanted.unionByName(self.read().withColumn("_sign", F.lit(-1)))
+            .groupBy(self.partitioning.value.alias("partition"))
+            .agg(((F.sum(sign) != 0) | (F.sum(sign * checksum) != 0)).alias("differs"))
+        )
+        if stale := set(balances.where("differs").agg(F.collect_set("partition")).first()[0]):
+            self._change(rows.where(self.partitioning.value.isin(stale)), stale & self.partitions())
+
     def is_new(self) -> bool:
         """Whether nothing has been stored yet, also not by a change that was stopped."""
         self.recover()
@@ -246,8 +333,8 @@ class Table(_PartitionedFolder):
         if stale & written:
             self._save(self._scan(staged, stale), self.path, "overwrite")
         # That overwrites only the partitions for which it is given a row.
-        for emptied in stale - written:
-            self._writer(self.read(())).save(self._folder_of(emptied, self.path), mode="overwrite")
+        emptied = (self._folder_of(partition, self.path) for partition in stale - written)
+        files.side_by_side(lambda f: self._writer(self.read(())).save(f, mode="overwrite"), emptied)
         for grown in written - stale:
             source, target = (self._folder_of(grown, parent) for parent in (staged, self.path))
             files.move_contents(self.spark, source, target)

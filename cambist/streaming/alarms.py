@@ -16,7 +16,7 @@ from cambist.functions.times import shift
 from cambist.operators import alarms
 from cambist.operators.watchers import ALLOWED_DELAY_S, start_of
 from cambist.sources.scratch import materialized
-from cambist.sources.tables import DeliveryLog, Table, by_day, by_hash, days_covering
+from cambist.sources.tables import DayParts, DeliveryLog, Table, bucket_count, by_hash
 from cambist.streaming.runner import for_each_batch
 
 
@@ -28,29 +28,45 @@ class AlarmTables:
     come. From its ``settles_at`` on, no point that is received can change a row any more.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+        sums_path, firsts_path = (posixpath.join(folder, n) for n in ("sums", "first_periods"))
+        self.parts = DayParts.of_table(spark, sums_path, buckets)
         self.transitions = Table(
             spark,
             posixpath.join(folder, "transitions"),
             "rule_id bigint, period_start timestamp, previous_state string, state string, "
             "settles_at timestamp",
-            by_day("period_start"),
+            self.parts.by("period_start"),
             key=("rule_id", "period_start"),
         )
         self.sums = DeliveryLog(
             spark,
-            posixpath.join(folder, "sums"),
+            sums_path,
             "rule_id bigint, period bigint, value double",
-            by_day("period_start"),
+            self.parts.by("period_start"),
         )
         self.first_periods = Table(
             spark,
-            posixpath.join(folder, "first_periods"),
+            firsts_path,
             "rule_id bigint, first_period bigint",
-            by_hash("rule_id"),
+            by_hash("rule_id", buckets=bucket_count(spark, firsts_path, buckets)),
             key=("rule_id",),
         )
 
+    def take_in(
+        self, points: DataFrame, batch_id: int, rules: DataFrame, allowed_delay_s: int
+    ) -> set[str]:
+        """Account for a batch, once however often it is run; return the partitions it concerns."""
+        self.first_periods.recover()
+        self.transitions.recover()
+        with materialized(alarms.rule_sums(points, rules, allowed_delay_s)) as sums:
+            self.sums.append(sums.withColumn("period_start", start_of("period")), batch_id)
+            with materialized(_stretches(sums, self.first_periods.read())) as stretches:
+                partitions = _re_evaluate(stretches, self, allowed_delay_s)
+                # Last, so that a batch that is run again finds the same stretches.
+                self.first_periods.upsert(stretches.where("starts_earlier"))
+        return partitions
+
     def settled(self, now: datetime) -> DataFrame:
         """The changes that are final once all points received until ``now`` have been read."""
         return self.transitions.read().where(F.col("settles_at") < F.lit(now))
@@ -62,6 +78,7 @@ def stream_alarms(
     folder: str,
     allowed_delay_s: int = ALLOWED_DELAY_S,
     every: str | None = None,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Keep :class:`AlarmTables` current, from the points received in time after their period.
 
@@ -69,15 +86,8 @@ def stream_alarms(
     """
 
     def evaluate(batch: DataFrame, batch_id: int) -> None:
-        tables = AlarmTables(batch.sparkSession, folder)
-        tables.first_periods.recover()
-        tables.transitions.recover()
-        with materialized(alarms.rule_sums(batch, rules, allowed_delay_s)) as sums:
-            tables.sums.append(sums.withColumn("period_start", start_of("period")), batch_id)
-            with materialized(_stretches(sums, tables.first_periods.read())) as stretches:
-                _re_evaluate(stretches, tables, allowed_delay_s)
-                # Last, so that a batch that is run again finds the same stretches.
-                tables.first_periods.upsert(stretches.where("starts_earlier"))
+        tables = AlarmTables(batch.sparkSession, folder, buckets)
+        tables.take_in(batch, batch_id, rules, allowed_delay_s)
 
     return for_each_batch(points, evaluate, folder, every)
 
@@ -101,13 +111,13 @@ def _stretches(sums: DataFrame, first_periods: DataFrame) -> DataFrame:
     )
 
 
-def _re_evaluate(stretches: DataFrame, tables: AlarmTables, allowed_delay_s: int) -> None:
+def _re_evaluate(stretches: DataFrame, tables: AlarmTables, allowed_delay_s: int) -> set[str]:
     """Replace the transitions within the stretches by those that the stored sums now give."""
     period, since, through = F.col("period"), F.col("since"), F.col("through")
     context_since = since - F.col("n")
-    days = days_covering(stretches, start_of(context_since), start_of(through))
+    partitions = tables.parts.covering(stretches, start_of(context_since), start_of(through))
     sums = (
-        tables.sums.read(days)
+        tables.sums.read(partitions)
         .join(stretches, "rule_id")
         .where(period.between(context_since, through))
         .repartition("rule_id")
@@ -120,6 +130,7 @@ def _re_evaluate(stretches: DataFrame, tables: AlarmTables, allowed_delay_s: int
         .withColumn("period_start", start_of(period))
         .withColumn("settles_at", shift(start_of(period + 1), allowed_delay_s))
     )
-    stored = tables.transitions.read(days).join(stretches, "rule_id")
+    stored = tables.transitions.read(partitions).join(stretches, "rule_id")
     outdated = stored.where(F.col("period_start").between(start_of(since), start_of(through)))
-    tables.transitions.upsert(current, outdated)
+    tables.transitions.exchange(outdated, current)
+    return partitions

@@ -12,14 +12,15 @@ from cambist.operators import audit
 from cambist.operators.watchers import ALLOWED_DELAY_S
 from cambist.sources.inputs import spread
 from cambist.sources.scratch import materialized
-from cambist.sources.tables import Table, by_day
+from cambist.sources.tables import DayParts, Table
 from cambist.streaming.runner import for_each_batch, merge_once
 
 
-def unauthorized_sums_table(spark: SparkSession, path: str) -> Table:
+def unauthorized_sums_table(spark: SparkSession, path: str, buckets: int | None = None) -> Table:
     """The table that :func:`stream_unauthorized_sums` keeps: one row per account and period."""
     schema = "account_id bigint, period_start timestamp, calls bigint, batch_id bigint"
-    return Table(spark, path, schema, by_day("period_start"), key=("account_id", "period_start"))
+    partitioning = DayParts.of_table(spark, path, buckets).by("period_start")
+    return Table(spark, path, schema, partitioning, key=("account_id", "period_start"))
 
 
 def stream_unauthorized_sums(
@@ -28,6 +29,7 @@ def stream_unauthorized_sums(
     period_s: int = presets.UNAUTHORIZED_CALLS.period_s,
     allowed_delay_s: int = ALLOWED_DELAY_S,
     every: str | None = None,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Count refused calls per account and period, but for those received too long after its end."""
     calls = audit.log_to_metric(log).withColumn("period_start", truncate("ts", period_s))
@@ -38,7 +40,7 @@ def stream_unauthorized_sums(
         return rows.groupBy("account_id", "period_start").agg(F.sum("calls").alias("calls"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table = unauthorized_sums_table(batch.sparkSession, path)
+        table = unauthorized_sums_table(batch.sparkSession, path, buckets)
         merge_once(table, add_up(batch), batch_id, add_up)
 
     return for_each_batch(calls, merge, path, every)
@@ -47,25 +49,28 @@ def stream_unauthorized_sums(
 class AuditTables:
     """``calls`` has each readable record once, typed; ``quarantine`` has the rest as it came."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
         def table(name: str, schema: str) -> Table:
             path = posixpath.join(folder, name)
-            return Table(spark, path, schema, by_day("ts"), key=("record_id", "ts"))
+            partitioning = DayParts.of_table(spark, path, buckets).by("ts")
+            return Table(spark, path, schema, partitioning, key=("record_id", "ts"))
 
         fields = ", ".join(f"{name} string" for name in audit.MESSAGE_FIELDS)
         self.calls = table("calls", f"record_id bigint, account_id bigint, ts timestamp, {fields}")
         self.quarantine = table("quarantine", schemas.AUDIT_LOG)
 
 
-def stream_audit_table(log: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def stream_audit_table(
+    log: DataFrame, folder: str, every: str | None = None, buckets: int | None = None
+) -> StreamingQuery:
     """Parse the log into :class:`AuditTables`, however late or often a record is delivered.
 
-    The copies of a record share its ``ts``, so a batch is checked against its own days only.
+    The copies of a record share its ``ts``, so a batch is checked against its own buckets only.
     """
     is_readable = F.col("is_readable")
 
     def insert(batch: DataFrame, _batch_id: int) -> None:
-        tables = AuditTables(batch.sparkSession, folder)
+        tables = AuditTables(batch.sparkSession, folder, buckets)
         parsed = audit.parse_messages(spread(batch))
         parsed = parsed.withColumn("message", F.when(~is_readable, F.col("message")))
         record = parsed.drop("received_at").columns

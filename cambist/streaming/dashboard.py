@@ -1,21 +1,23 @@
 """Dashboard values over a stream of metric points."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cambist.operators import dashboards
 from cambist.operators.watchers import ALLOWED_DELAY_S
-from cambist.sources.tables import Table, by_hash
+from cambist.sources.tables import Table, bucket_count, by_hash
 from cambist.streaming.runner import for_each_batch, merge_once
 
 
-def dashboard_table(spark: SparkSession, path: str) -> Table:
+def dashboard_table(spark: SparkSession, path: str, buckets: int | None = None) -> Table:
     """The table that :func:`stream_dashboard` keeps: one row per tile."""
     schema = (
         "tile_id bigint, account_id bigint, title string, period_start timestamp, value double, "
         "batch_id bigint"
     )
-    return Table(spark, path, schema, by_hash("tile_id"), key=("tile_id",))
+    partitioning = by_hash("tile_id", buckets=bucket_count(spark, path, buckets))
+    return Table(spark, path, schema, partitioning, key=("tile_id",))
 
 
 def stream_dashboard(
@@ -24,12 +26,20 @@ def stream_dashboard(
     path: str,
     allowed_delay_s: int = ALLOWED_DELAY_S,
     every: str | None = None,
+    buckets: int | None = None,
 ) -> StreamingQuery:
-    """Keep every tile at the sum of its latest period. An older period never moves it back."""
+    """Keep every tile at the sum of its latest period. An older period never moves it back.
+
+    A batch rewrites only the buckets of the tiles for which it has points.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        values = dashboards.tile_values(batch, tiles, allowed_delay_s=allowed_delay_s)
-        table = dashboard_table(batch.sparkSession, path)
+        table = dashboard_table(batch.sparkSession, path, buckets)
+        values = dashboards.tile_values_in_time(batch, tiles, allowed_delay_s)
+        if not table.is_new():
+            stored = table.read().select("tile_id", F.lit(True).alias("is_stored"))
+            is_news = F.isnotnull("period_start") | F.isnull("is_stored")
+            values = values.join(stored, "tile_id", "left").where(is_news).drop("is_stored")
         merge_once(table, values, batch_id, dashboards.latest_sums)
 
     return for_each_batch(points, merge, path, every)

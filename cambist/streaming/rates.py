@@ -9,11 +9,13 @@ from cambist.operators import documents, quotes
 from cambist.sources.inputs import spread
 from cambist.sources.processed_zone import ProcessedZone
 from cambist.sources.scratch import materialized
-from cambist.sources.tables import Table, by_hash
+from cambist.sources.tables import Table, bucket_count, by_hash
 from cambist.streaming.runner import for_each_batch
 
 
-def stream_rates(raw: DataFrame, processed_path: str, every: str | None = None) -> StreamingQuery:
+def stream_rates(
+    raw: DataFrame, processed_path: str, every: str | None = None, buckets: int | None = None
+) -> StreamingQuery:
     """Load documents into a processed zone as they land, each of them once.
 
     A document takes over its source file unless the record of loads names a greater key for it,
@@ -22,12 +24,12 @@ def stream_rates(raw: DataFrame, processed_path: str, every: str | None = None)
     """
 
     def load(batch: DataFrame, _batch_id: int) -> None:
-        zone = ProcessedZone(batch.sparkSession, processed_path)
+        zone = ProcessedZone(batch.sparkSession, processed_path, buckets=buckets)
         zone.loads.recover()
         loaded = F.struct("raw_key", F.col("loaded_at").alias("landed_at")).alias("loaded")
-        loads = zone.loads.read().select("source_file", loaded)
         takes_over = F.isnull("loaded") | (F.struct("raw_key", "landed_at") >= F.col("loaded"))
-        with materialized(transform.check(spread(batch))) as checked:
+        with materialized(transform.check(spread(batch), zone.source_of)) as checked:
+            loads = zone.loads.read(zone.loads.partitions_of(checked)).select("source_file", loaded)
             transform.quarantine_invalid(checked, zone)
             winners = documents.winning_documents(checked, documents.shadowed_documents(checked))
             with materialized(winners.join(loads, "source_file", "left").where(takes_over)) as due:
@@ -36,20 +38,23 @@ def stream_rates(raw: DataFrame, processed_path: str, every: str | None = None)
     return for_each_batch(raw, load, processed_path, every)
 
 
-def latest_rates_table(spark: SparkSession, path: str) -> Table:
+def latest_rates_table(spark: SparkSession, path: str, buckets: int | None = None) -> Table:
     """The lookup table that :func:`stream_latest_rates` keeps: one row per pair."""
     schema = (
         "base_currency string, target_currency string, date string, rate double, "
         "loaded_at timestamp"
     )
-    return Table(spark, path, schema, by_hash(*quotes.PAIR), key=quotes.PAIR)
+    partitioning = by_hash(*quotes.PAIR, buckets=bucket_count(spark, path, buckets))
+    return Table(spark, path, schema, partitioning, key=quotes.PAIR)
 
 
-def stream_latest_rates(rates: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
+def stream_latest_rates(
+    rates: DataFrame, path: str, every: str | None = None, buckets: int | None = None
+) -> StreamingQuery:
     """Keep each pair's latest rate. A backfill never displaces it; a correction does."""
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        table = latest_rates_table(batch.sparkSession, path)
+        table = latest_rates_table(batch.sparkSession, path, buckets)
         table.merge(quotes.newest_quotes(batch), quotes.newest_quotes)
 
     return for_each_batch(rates, merge, path, every)

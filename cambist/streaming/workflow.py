@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cambist.functions.times import shift
 from cambist.operators import workflow
 from cambist.sources.scratch import materialized
-from cambist.sources.tables import DeliveryLog, Table, by_day, days_covering
+from cambist.sources.tables import DayParts, DeliveryLog, Table
 from cambist.streaming.runner import for_each_batch
 
 
@@ -22,20 +22,19 @@ class StepTables:
     arrives, however late. ``ends`` keeps the ends, for starts that arrive after them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+        unmet_path, ends_path = (posixpath.join(folder, n) for n in ("overdue_steps", "step_ends"))
+        self.parts = DayParts.of_tables(spark, [unmet_path, ends_path], buckets)
         self.unmet = Table(
             spark,
-            posixpath.join(folder, "overdue_steps"),
+            unmet_path,
             "run_id bigint, seq int, account_id bigint, step string, started_at timestamp, "
             "deadline timestamp",
-            by_day("started_at"),
+            self.parts.by("started_at"),
             key=("run_id", "seq", "started_at"),
         )
         self.ends = DeliveryLog(
-            spark,
-            posixpath.join(folder, "step_ends"),
-            "run_id bigint, step string, ts timestamp",
-            by_day("ts"),
+            spark, ends_path, "run_id bigint, step string, ts timestamp", self.parts.by("ts")
         )
 
     def overdue(self, now: datetime) -> DataFrame:
@@ -44,19 +43,20 @@ class StepTables:
 
 
 def stream_overdue_steps(
-    events: DataFrame, folder: str, every: str | None = None
+    events: DataFrame, folder: str, every: str | None = None, buckets: int | None = None
 ) -> StreamingQuery:
     """Keep :class:`StepTables` current, in whatever order and however often events arrive."""
     longest_limit_s = max(workflow.STEP_LIMITS_S.values())
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        tables = StepTables(batch.sparkSession, folder)
+        tables = StepTables(batch.sparkSession, folder, buckets)
         tables.unmet.recover()
         tables.ends.append(workflow.step_ends(batch), batch_id)
 
         # An event can only concern others that are within one time limit of it.
-        days = days_covering(batch, shift("ts", -longest_limit_s), shift("ts", longest_limit_s))
-        stored = tables.unmet.read(days)
+        reach = shift("ts", -longest_limit_s), shift("ts", longest_limit_s)
+        partitions = tables.parts.covering(batch, *reach)
+        stored = tables.unmet.read(partitions)
         starts = (
             workflow.step_starts(batch)
             .withColumn("is_stored", F.lit(False))
@@ -64,7 +64,7 @@ def stream_overdue_steps(
             .groupBy(stored.columns)
             .agg(F.bool_or("is_stored").alias("is_stored"))
         )
-        judged = workflow.with_timely_end(starts, tables.ends.read(days))
+        judged = workflow.with_timely_end(starts, tables.ends.read(partitions))
         # A stored start that is now met has to go, and a new one that is not has to come.
         with materialized(judged.where(F.col("is_stored") == F.col("ended_in_time"))) as changes:
             tables.unmet.upsert(changes.where(~F.col("is_stored")), outdated=changes)
