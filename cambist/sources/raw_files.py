@@ -1,16 +1,19 @@
 """A raw zone as a folder of JSON files.
 
-Spark cannot write a file under a name of our choosing, nor read one whose name it takes for
-hidden. For those two things, tasks reach the folder through PyArrow. The functions that they run
+Spark cannot write a file under a name of our choosing, and its readers pass over empty files and
+over names that they take for hidden or unfinished. So tasks reach the folder through PyArrow, which
+knows local and mounted folders, HDFS and the common object stores. The functions that tasks run
 are nested, so that Spark ships them by value and executors don't need this package.
 """
 
+import os
 import posixpath
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import pandas as pd
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,46 +21,83 @@ from cambist.functions.naming import DOCUMENT_SUFFIX, is_document
 from cambist.functions.values import floor_div
 from cambist.sources import files
 from cambist.sources.inputs import file_stream
+from cambist.sources.scratch import materialize
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_ENTRIES = "raw_key string, is_file boolean, size_bytes bigint, modified_ns bigint"
+_ENTRIES = "raw_key string, is_folder boolean, size_bytes bigint, modified_ns bigint"
 
-# The keys that Spark's readers pass over, where a segment begins with ".", or with "_" and has no
-# "=", and those that Hadoop cannot open because the file's name has a colon.
-_HIDDEN_KEY = r"(\A|/)(\.|_[^/=]*(/|\z))|:[^/]*\z"
+# What one task reads, what opening a file counts for, and what a task hands to Spark at a time.
+_TASK_BYTES, _OPENING_BYTES, _PAGE_BYTES = 128 * 2**20, 2**17, 8 * 2**20
 
 
-def scan_raw_json(
-    spark: SparkSession, folder: str, streaming: bool = False, include_hidden: bool = False
-) -> DataFrame:
-    """Read each non-empty ``.json`` file under a folder, at any depth, as one document.
+def list_raw_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file under a folder whose name ends in ``.json``, at any depth, without opening any.
+
+    Gives ``raw_key`` (the path below the folder), ``size_bytes`` and ``landed_at``. No name is
+    special, and empty files are listed too. The folders of one depth are listed in parallel, and
+    the listing is stored, so all that follows sees the same files.
+    """
+
+    def entries(file_system: FileSystem, root: str, key: str) -> Iterator[tuple]:
+        if isinstance(file_system, LocalFileSystem):
+            found = (file_system.get_file_info(entry.path) for entry in os.scandir(root + key))
+        else:
+            found = file_system.get_file_info(FileSelector(root + key))
+        for info in found:
+            is_folder = info.type == FileType.Directory
+            if is_folder or info.is_file:
+                yield info.path.removeprefix(root), is_folder, info.size or 0, info.mtime_ns or 0
+
+    cores, is_folder = spark.sparkContext.defaultParallelism, F.col("is_folder")
+    folders, depths = spark.range(1, numPartitions=1).select(F.lit("").alias("raw_key")), []
+    while not depths or not folders.isEmpty():
+        listed = _in_tasks(entries, folders.repartition(cores, "raw_key"), folder, _ENTRIES)
+        depths.append(materialize(listed.where(is_folder | is_document("raw_key"))))
+        folders = depths[-1].where(is_folder).select("raw_key")
+    landed_at = F.timestamp_micros(floor_div("modified_ns", 1000)).alias("landed_at")
+    documents = reduce(DataFrame.union, depths).where(~is_folder)
+    return documents.select("raw_key", "size_bytes", landed_at)
+
+
+def scan_raw_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Read each of :func:`list_raw_files` as one document: its columns, and the ``body``."""
+
+    def read(file_system: FileSystem, root: str, key: str, landed_us: int) -> Iterator[tuple]:
+        with file_system.open_input_stream(root + key, compression=None) as stream:
+            yield key, landed_us, stream.read()
+
+    listed = list_raw_files(spark, folder)
+    work = listed.agg(F.sum(F.col("size_bytes") + _OPENING_BYTES)).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, work // _TASK_BYTES)
+    dealt = listed.select("raw_key", F.unix_micros("landed_at")).repartition(tasks, "raw_key")
+    return _in_tasks(read, dealt, folder, "key string, landed_us bigint, content binary").select(
+        F.col("key").alias("raw_key"),
+        F.col("content").cast("string").alias("body"),
+        F.length("content").cast("bigint").alias("size_bytes"),
+        F.timestamp_micros("landed_us").alias("landed_at"),
+    )
+
+
+def stream_raw_json(spark: SparkSession, folder: str) -> DataFrame:
+    """The same columns as a stream of new files, by Spark's own file source.
 
-    Gives ``raw_key`` (the path below the folder), ``body``, ``size_bytes`` and ``landed_at``.
-    Names that begin with ``_`` or ``.`` usually mark work in progress. A batch scan reads them
-    too, and names with a colon, with ``include_hidden``, at the price of a second listing.
+    That passes over empty files and names that mark an upload in progress, such as ``_a.json``. To
+    follow a folder that has such documents, run ``load_changed`` on :func:`scan_raw_json` instead.
     """
-    found = (file_stream(spark) if streaming else spark.read).load(
+    found = file_stream(spark).load(
         folder,
         format="binaryFile",
         schema=_BINARY_FILES,
         recursiveFileLookup="true",
         pathGlobFilter=f"*{DOCUMENT_SUFFIX}",
     )
-    if include_hidden:
-        found = found.where(~F.col("_metadata.file_name").contains(":"))
     prefix = files.qualified(spark, folder).rstrip("/") + "/"
-    documents = found.where(F.col("length") > 0).select(
+    return found.select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("raw_key"),
         F.col("content").cast("string").alias("body"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("landed_at"),
     )
-    return documents.unionByName(_scan_hidden(spark, folder)) if include_hidden else documents
-
-
-def list_raw_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The key, size and time of every document in a folder, without opening any."""
-    return scan_raw_json(spark, folder).drop("body")
 
 
 def write_raw_files(documents: DataFrame, folder: str) -> None:
@@ -84,44 +124,23 @@ def write_raw_files(documents: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def _scan_hidden(spark: SparkSession, folder: str) -> DataFrame:
-    def list_entries(file_system: FileSystem, root: str, key: str, *entry) -> list[tuple]:
-        """The top folder is listed by itself, so that its subfolders can be listed in parallel."""
-        is_file = entry[0]
-        if is_file:
-            return [(key, *entry)]
-        found = file_system.get_file_info(FileSelector(root + key, recursive=key != ""))
-        return [(f.path.removeprefix(root), f.is_file, f.size or 0, f.mtime_ns or 0) for f in found]
-
-    def read(file_system: FileSystem, root: str, key: str, *entry) -> list[tuple]:
-        with file_system.open_input_stream(root + key, compression=None) as stream:
-            return [(key, *entry, stream.read())]
-
-    cores = spark.sparkContext.defaultParallelism
-    is_wanted = is_document("raw_key") & F.col("raw_key").rlike(_HIDDEN_KEY)
-    top = spark.range(1, numPartitions=1).select(F.lit("").alias("key"), F.lit(False).alias("file"))
-    children = _in_tasks(list_entries, top, folder, _ENTRIES).where(is_wanted | ~F.col("is_file"))
-    entries = _in_tasks(list_entries, children.repartition(cores), folder, _ENTRIES)
-    hidden = entries.where(is_wanted & F.col("is_file") & (F.col("size_bytes") > 0))
-    return _in_tasks(read, hidden.repartition(cores), folder, f"{_ENTRIES}, content binary").select(
-        "raw_key",
-        F.col("content").cast("string").alias("body"),
-        "size_bytes",
-        F.timestamp_millis(floor_div("modified_ns", 1_000_000)).alias("landed_at"),
-    )
-
-
 def _in_tasks(
-    visit: Callable[..., list[tuple]], rows: DataFrame, folder: str, schema: str
+    visit: Callable[..., Iterable[tuple]], rows: DataFrame, folder: str, schema: str
 ) -> DataFrame:
     """The rows that ``visit(file system, root, *row)`` gives for each row; root ends in a slash."""
     uri = files.as_uri(rows.sparkSession, folder).replace("s3a://", "s3://", 1)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         file_system, path = FileSystem.from_uri(uri)
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                if results := visit(file_system, path.rstrip("/") + "/", *row):
-                    yield pd.DataFrame(results)
+        page, page_bytes = [], 0
+        for row in (row for batch in batches for row in batch.itertuples(index=False)):
+            for result in visit(file_system, path.rstrip("/") + "/", *row):
+                page.append(result)
+                page_bytes += sum(len(part) for part in result if isinstance(part, str | bytes))
+                if page_bytes > _PAGE_BYTES:
+                    yield pd.DataFrame(page)
+                    page, page_bytes = [], 0
+        if page:
+            yield pd.DataFrame(page)
 
     return rows.mapInPandas(run, schema)
