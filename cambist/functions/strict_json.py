@@ -14,6 +14,12 @@ _LAST_KEY_WINS = "spark.sql.variant.allowDuplicateKeys"
 # Spark reads INF and +Infinity wherever it reads NaN. This finds them outside string literals.
 _FOREIGN_INFINITY = r'\A(?:[^"I+]++|"(?:[^"\\]++|\\.)*+"|I(?!NF)|\+(?!I))*+[I+]'
 
+# What Spark's JSON parser refuses even in valid text: nesting this deep, and a number or key this
+# long. A text past the last limit may hold too long a string, or be too much for one VARIANT.
+_DEPTH_LIMIT = _NUMBER_LIMIT = 1_000
+_KEY_LIMIT, _TEXT_LIMIT = 50_000, 20_000_000
+_STRING = r'"(?:[^"\\]++|\\.)*+"?'
+
 
 def with_json_value(
     rows: DataFrame,
@@ -53,6 +59,29 @@ def with_json_value(
     return rows.withColumn(name, F.explode(F.transform(F.array(sealed), unseal)))
 
 
+def exceeds_parser_limits(text: ColumnOrName) -> Column:
+    """Whether a text that :func:`with_json_value` refused may be valid JSON all the same.
+
+    Callers set such a text aside under a reason of its own, instead of calling it malformed.
+    """
+    text = column(text)
+    strings = F.regexp_extract_all(text, F.lit(rf"{_STRING}(?:\s*+:)?"), 0)
+    has_long_key = F.exists(strings, lambda s: s.endswith(":") & (F.length(s) > _KEY_LIMIT))
+    outline = F.regexp_replace(text, _STRING, " ")
+    brackets = F.regexp_extract_all(outline, F.lit(r"[\[\]{}]"), 0)
+
+    def descend(depth: Column, bracket: Column) -> Column:
+        step = F.when(depth >= _DEPTH_LIMIT, 0).when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return depth + step
+
+    return (F.length(text) >= _NUMBER_LIMIT) & (
+        (F.octet_length(text) > _TEXT_LIMIT)
+        | has_long_key
+        | outline.rlike(f"(?<![0-9.eE+-])[0-9.eE+-]{{{_NUMBER_LIMIT}}}")
+        | (F.aggregate(brackets, F.lit(0), descend) >= _DEPTH_LIMIT)
+    )
+
+
 def json_string(value: ColumnOrName) -> Column:
     """The text of a VARIANT, or null unless it is a JSON string."""
     return F.when(F.schema_of_variant(value) == "STRING", column(value).cast("string"))

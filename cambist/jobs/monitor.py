@@ -1,16 +1,30 @@
 """The monitoring tables. Each job replaces what it wrote before, so a rerun repeats no row."""
 
+import logging
+import posixpath
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cambist import schemas
 from cambist.operators import alarms, audit, dashboards, metrics, run_failures
-from cambist.sources.audit_files import scan_audit_log
+from cambist.sources.audit_files import scan_audit_lines
 from cambist.sources.metric_store import MetricStore
 from cambist.sources.scratch import materialize
-from cambist.sources.tables import Table, by_day, by_hash, by_month, store
+from cambist.sources.tables import (
+    DeliveryLog,
+    Partitioning,
+    Table,
+    bucket_count,
+    by_day,
+    by_hash,
+    by_month,
+    store,
+)
+
+logger = logging.getLogger(__name__)
 
 
 def write_alarm_alerts(points: DataFrame, rules: DataFrame, path: str) -> Table:
@@ -19,20 +33,46 @@ def write_alarm_alerts(points: DataFrame, rules: DataFrame, path: str) -> Table:
     return store(alerts, path, by_month("period_start"))
 
 
+def unreadable_log(spark: SparkSession, folder: str) -> DeliveryLog:
+    """The rows and lines of the audit log that :func:`refused_calls` has set aside, by reason."""
+    path = posixpath.join(folder, "_set_aside", "audit_log")
+    schema = f"{schemas.AUDIT_LOG}, reason string"
+    return DeliveryLog(spark, path, schema, Partitioning("kind", F.col("reason")))
+
+
+def refused_calls(log: DataFrame | str, folder: str, delivery: str) -> DataFrame:
+    """The refused calls of a log table, or of a folder of JSON lines.
+
+    Whatever cannot be read could hide one, so it is kept in the :func:`unreadable_log` of
+    ``folder``, and counted in a warning.
+    """
+    log = scan_audit_lines(SparkSession.active(), log) if isinstance(log, str) else log
+    rows = materialize(audit.refused_or_unreadable(log))
+    unreadable = rows.where(F.isnotnull("reason"))
+    if count := unreadable.count():
+        aside = unreadable_log(log.sparkSession, folder)
+        aside.append(unreadable, delivery)
+        logger.warning("%d row(s) of the audit log cannot be read; see %s", count, aside.path)
+    return rows.where(F.isnull("reason")).drop("reason")
+
+
 def write_unauthorized_alerts(log: DataFrame | str, path: str) -> Table:
     """Store the alerts on repeated refused calls, from a log table or a folder of JSON files."""
-    return store(audit.unauthorized_alerts(_as_log(log)), path, by_month("period_start"))
+    alerts = audit.unauthorized_alerts(refused_calls(log, path, "whole-log"))
+    return store(alerts, path, by_month("period_start"))
 
 
 def publish_unauthorized_points(log: DataFrame | str, monitoring_path: str, delivery: str) -> bool:
     """Send a point per refused call to the metric store, from a table or from JSON files."""
-    points = audit.log_to_metric(_as_log(log))
+    points = audit.log_to_metric(refused_calls(log, monitoring_path, delivery))
     return MetricStore(points.sparkSession, monitoring_path).append(points, delivery)
 
 
-def write_dashboard(points: DataFrame, tiles: DataFrame, path: str, as_of: datetime) -> Table:
-    """Store the value of every tile as of a given time."""
-    return store(dashboards.tile_values(points, tiles, as_of), path, by_hash("tile_id"))
+def write_dashboard(
+    points: DataFrame, tiles: DataFrame, path: str, as_of: datetime | None = None
+) -> Table:
+    """Store the value of every tile, as of a given time or else from all points."""
+    return _store_by_hash(dashboards.tile_values(points, tiles, as_of), path, "tile_id")
 
 
 def write_rollups(points: DataFrame, path: str) -> Table:
@@ -42,7 +82,7 @@ def write_rollups(points: DataFrame, path: str) -> Table:
 
 def write_duration_bands(points: DataFrame, path: str, until: datetime) -> Table:
     """Learn and store each duration series' normal range, for ``metrics.outside_bands``."""
-    return store(metrics.learn_duration_bands(points, until), path, by_hash(*metrics.METRIC))
+    return _store_by_hash(metrics.learn_duration_bands(points, until), path, *metrics.METRIC)
 
 
 def backtest_failure_model(events: DataFrame, model_path: str, until: datetime) -> DataFrame:
@@ -63,5 +103,5 @@ def score_open_runs(events: DataFrame, model_path: str) -> DataFrame:
     return run_failures.score(open_runs, LogisticRegressionModel.load(model_path)).drop("failed")
 
 
-def _as_log(log: DataFrame | str) -> DataFrame:
-    return scan_audit_log(SparkSession.active(), log) if isinstance(log, str) else log
+def _store_by_hash(rows: DataFrame, path: str, *key: str) -> Table:
+    return store(rows, path, by_hash(*key, buckets=bucket_count(rows.sparkSession, path)))

@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cambist import presets
-from cambist.functions.strict_json import json_string, with_json_value
+from cambist.functions.strict_json import exceeds_parser_limits, json_string, with_json_value
 from cambist.functions.times import month_text, period_of, period_start, shift, utc_day
 from cambist.operators import alarms
 from cambist.operators.generic.joins import splittable_join
 from cambist.operators.generic.ranges import count_in_ranges
 from cambist.operators.generic.sessions import with_session_start
 from cambist.operators.metrics import with_count_point
+from cambist.sources.audit_files import is_record
 from cambist.sources.scratch import materialize
 
 # The error codes of a refused call: any that begins with the first, and exactly the second.
@@ -61,6 +62,23 @@ def filter_unauthorized(log: DataFrame) -> DataFrame:
     return parse_messages(candidates).where(is_denial())
 
 
+def refused_or_unreadable(log: DataFrame) -> DataFrame:
+    """The refused calls, and the rows that might be some but cannot be read, with the ``reason``.
+
+    That is ``not_a_record`` for a row without an account or time, ``no_message``,
+    ``over_parser_limit`` or ``not_a_json_object``. It is null for a refused call.
+    """
+    reason = (
+        F.when(~is_record(), "not_a_record")
+        .when(F.col("is_readable"), F.lit(None))
+        .when(F.isnull("message"), "no_message")
+        .when(exceeds_parser_limits("message"), "over_parser_limit")
+        .otherwise("not_a_json_object")
+    )
+    sorted_out = parse_messages(log).withColumn("reason", reason)
+    return sorted_out.where(F.isnotnull("reason") | is_denial()).select(*log.columns, "reason")
+
+
 def log_to_metric(log: DataFrame) -> DataFrame:
     """Each refused call as a metric point of value 1. Quiet times give no point, not a zero."""
     return with_count_point(filter_unauthorized(log), presets.REFUSED_CALLS, F.lit(1))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cambist.functions import naming
 from cambist.functions.strict_json import (
+    exceeds_parser_limits,
     is_json_number_or_null,
     is_json_object,
     json_string,
@@ -44,7 +45,8 @@ def parse_documents(
         return F.exists(F.map_values(day), lambda rate: ~is_json_number_or_null(rate))
 
     reason = (
-        F.when(F.isnull("_json"), "not_json")
+        F.when(F.isnull("_json") & exceeds_parser_limits("body"), "over_parser_limit")
+        .when(F.isnull("_json"), "not_json")
         .when(~is_json_object("_json"), "root_not_object")
         .when(rates.isNotNull() & F.isnull("_days"), "rates_not_object")
         .when(F.exists(days, lambda day: day.isNull()), "day_not_object")

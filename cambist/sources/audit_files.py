@@ -1,21 +1,31 @@
 """An audit log as files of JSON lines, the form in which logs are delivered and archived."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cambist import schemas
 from cambist.sources.inputs import file_stream
 from cambist.sources.tables import EXACT_TIMESTAMPS
 
 
-def scan_audit_log(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """Read the records under a path, at any depth.
+def scan_audit_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """Every line under a path, at any depth, that is not blank, as a row of the log.
 
-    A line that is not a record, or that lacks its account or time, belongs to no series and is
-    passed over. The ``message`` of a record may be anything.
+    A line that is not a record, or that lacks its account or time, comes as its own ``message``
+    with nothing else, so that jobs can set it aside and count it.
     """
-    reader = file_stream(spark) if streaming else spark.read
-    log = reader.json(path, schemas.AUDIT_LOG, recursiveFileLookup=True)
-    return log.dropna(subset=["account_id", "ts"])
+    lines = (file_stream(spark) if streaming else spark.read).text(path, recursiveFileLookup=True)
+    # A generator, so that each line is parsed once however many of its fields are read.
+    record = F.inline(F.array(F.from_json("value", schemas.AUDIT_LOG)))
+    log = lines.where(F.col("value").rlike(r"\S")).select("value", record)
+    stray = {name: F.when(is_record(), F.col(name)) for name in ("account_id", "ts")}
+    message = F.when(is_record(), F.col("message")).otherwise(F.col("value"))
+    return log.withColumns({**stray, "message": message}).drop("value")
+
+
+def is_record() -> Column:
+    """Whether a row of the log has the account and time that put it in a series."""
+    return F.isnotnull("account_id") & F.isnotnull("ts")
 
 
 def export_audit_log(log: DataFrame, path: str) -> None:
