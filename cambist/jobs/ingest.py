@@ -1,4 +1,4 @@
-"""Ingest: fetch ranges of rates and land the responses in the raw zone."""
+"""Ingest: fetch ranges of rates, land the responses in the raw zone, and keep a receipt of each."""
 
 from datetime import datetime
 
@@ -6,34 +6,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cambist.operators import fetches
-from cambist.sources.raw_zone import raw_table
-from cambist.sources.scratch import materialize
+from cambist.sources.raw_zone import raw_table, receipt_table
+from cambist.sources.scratch import materialize, materialized
 from cambist.sources.transports import Transport
 
 
 def fetch_ranges(requests: DataFrame, transport: Transport) -> DataFrame:
-    """Fetch each distinct URL of the requests once and return ``url, status, body``.
+    """The classified response to each distinct URL of the requests.
 
-    The responses are stored before anything reads them; otherwise each use would fetch again.
+    Store the result before reading it twice; otherwise each use would fetch again.
     """
     urls = fetches.with_urls(requests).select("url").distinct()
-    return materialize(fetches.classify_responses(transport(urls)))
+    return fetches.classify_responses(transport(urls))
 
 
-def land_raw(documents: DataFrame, raw_path: str, now: datetime | None = None) -> None:
+def land_raw(
+    documents: DataFrame, raw_path: str, now: datetime | None = None, buckets: int | None = None
+) -> None:
     """Put documents in the raw zone. Each replaces the one of its key; all others stay."""
-    landed_at = F.lit(now) if now else F.current_timestamp()
-    raw_table(documents.sparkSession, raw_path).upsert(documents.withColumn("landed_at", landed_at))
+    landed = documents.withColumn("landed_at", F.lit(now) if now else F.current_timestamp())
+    raw_table(documents.sparkSession, raw_path, buckets).upsert(landed)
 
 
 def ingest(
-    requests: DataFrame, transport: Transport, raw_path: str, now: datetime | None = None
+    requests: DataFrame,
+    transport: Transport,
+    raw_path: str,
+    now: datetime | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Fetch and land all requests and return a receipt for each.
+    """Fetch and land all requests, store their receipts, and return a short form of those.
 
-    A failed request neither stops the others nor replaces a document.
+    A failed request neither stops the others nor replaces a document. A request that is run again
+    replaces its receipt.
     """
-    responses = fetch_ranges(requests, transport)
-    outcomes = materialize(fetches.request_outcomes(fetches.with_urls(requests), responses))
-    land_raw(fetches.landed_documents(outcomes, responses), raw_path, now)
+    with materialized(fetch_ranges(requests, transport)) as responses:
+        outcomes = materialize(fetches.request_outcomes(fetches.with_urls(requests), responses))
+        land_raw(fetches.landed_documents(outcomes, responses), raw_path, now, buckets)
+    receipt_table(requests.sparkSession, raw_path).upsert(outcomes)
     return fetches.ingest_receipts(outcomes)

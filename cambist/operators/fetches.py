@@ -1,10 +1,13 @@
 """Fetch requests: classifying the responses, and choosing the one that lands under each key."""
 
-from pyspark.sql import DataFrame
+import json
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cambist.functions import naming
-from cambist.functions.strict_json import with_json_value
+from cambist.functions.strict_json import exceeds_parser_limits, with_json_value
 from cambist.functions.times import month_text, utc_day
 from cambist.operators.generic.joins import splittable_join
 
@@ -25,25 +28,48 @@ def with_urls(requests: DataFrame) -> DataFrame:
 
 
 def classify_responses(responses: DataFrame, timeout_s: int = TIMEOUT_S) -> DataFrame:
-    """Give each response a status: ``timeout``, ``http_error``, ``not_json`` or ``ok``.
+    """Each ``url`` with its ``status``, ``http_status``, ``error_text`` and ``body``.
 
-    Any JSON value is good enough to land. Whether it holds rates is for the transform to say.
+    The status is ``timeout``, ``no_response``, ``http_error``, ``over_parser_limit``, ``not_json``
+    or ``ok``. Any JSON value is good enough to land. Whether it holds rates is for the transform.
     """
-    status = (
-        F.when(F.col("elapsed_ms") > timeout_s * 1000, "timeout")
-        .when(F.col("http_status").between(400, 599), "http_error")
-        .when(F.isnull("json"), "not_json")
-        .otherwise("ok")
+    optional = {"error_text": F.lit(None).cast("string"), "timed_out": F.lit(False)}
+    absent = {name: value for name, value in optional.items() if name not in responses.columns}
+    parsed = with_json_value(responses.withColumns(absent), "body", "json", allow_nan=True)
+
+    code, status = F.col("http_status"), F.col("status")
+    judged = parsed.withColumn(
+        "status",
+        F.when(F.col("timed_out") | (F.col("elapsed_ms") > timeout_s * 1000), "timeout")
+        .when(code.isNull(), "no_response")
+        .when(code.between(400, 599), "http_error")
+        .when(F.isnotnull("json"), "ok")
+        .when(exceeds_parser_limits("body"), "over_parser_limit")
+        .otherwise("not_json"),
+    )
+    described = (
+        F.when(status == "timeout", F.format_string("Answered after %d ms", "elapsed_ms"))
+        .when(status == "http_error", F.format_string("HTTP Error %d", code))
+        .when(status == "over_parser_limit", "The body is beyond the JSON parser's limits")
+    )
+    return judged.select(
+        "url",
+        status,
+        F.when(status != "timeout", code).alias("http_status"),
+        F.coalesce("error_text", described).alias("error_text"),
+        "body",
     )
-    parsed = with_json_value(responses, "body", "json", allow_nan=True)
-    return parsed.select("url", status.alias("status"), "body")
 
 
 def with_status(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """Add its response's ``status`` to each request. One without a response has timed out."""
+    """Add its response's ``status``, ``http_status`` and ``error_text`` to each request."""
+    unreadable = F.col("status") == "not_json"
+    explained = responses.where(unreadable).withColumn("error_text", _decoder_complaint("body"))
+    ends = responses.where(~unreadable).unionByName(explained).drop("body")
     # A timer asks for the same URL over and over.
-    answered = splittable_join(requests, responses.select("url", "status"), ["url"], "left")
-    return answered.fillna({"status": "timeout"})
+    answered = splittable_join(requests, ends, ["url"], "left").fillna({"status": "no_response"})
+    silence = F.when(F.col("status") == "no_response", "The URL was not answered")
+    return answered.withColumn("error_text", F.coalesce("error_text", silence))
 
 
 def request_outcomes(requests: DataFrame, responses: DataFrame) -> DataFrame:
@@ -63,9 +89,24 @@ def landed_documents(outcomes: DataFrame, responses: DataFrame) -> DataFrame:
     return outcomes.where("is_landed").join(responses, "url").select("raw_key", "body", *_METADATA)
 
 
+def fetched_versions(answered: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each successful response with its key and metadata, under the last request that got it.
+
+    That request's ``request_id`` is kept, and its time is the ``landed_at``.
+    """
+    request = F.struct(F.col("requested_at").alias("landed_at"), "request_id", *_METADATA)
+    return (
+        answered.where(F.col("status") == "ok")
+        .groupBy("url", "raw_key")
+        .agg(F.max(request).alias("last"))
+        .join(responses, "url")
+        .select("raw_key", "body", "last.*")
+    )
+
+
 def ingest_receipts(outcomes: DataFrame) -> DataFrame:
-    """One receipt per request. Only a successful one has a key."""
-    return outcomes.select(
+    """A short receipt per request. Only a success has a key, and no answer counts as a timeout."""
+    return outcomes.replace("no_response", "timeout", "status").select(
         "request_id",
         "status",
         F.when(F.col("status") == "ok", F.col("raw_key")).alias("key"),
@@ -76,15 +117,44 @@ def ingest_receipts(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def feed_health(outcomes: DataFrame) -> DataFrame:
+def failed_requests(receipts: DataFrame) -> DataFrame:
+    """The stored receipts of the requests that failed, with the ``reason`` and the error's text."""
+    return receipts.where(F.col("status") != "ok").select(
+        "request_id",
+        "source",
+        "requested_at",
+        F.col("status").alias("reason"),
+        "http_status",
+        "error_text",
+    )
+
+
+def feed_health(receipts: DataFrame) -> DataFrame:
     """Per feed and month: how its requests ended, and when it last answered properly."""
     status = F.col("status")
-    months = outcomes.groupBy("source", month_text(utc_day("requested_at")).alias("month"))
+    months = receipts.groupBy("source", month_text(utc_day("requested_at")).alias("month"))
     return months.agg(
         F.count("*").alias("requests"),
-        F.count_if(status == "timeout").alias("timeouts"),
+        F.count_if(status.isin("timeout", "no_response")).alias("timeouts"),
         F.count_if(status == "http_error").alias("http_errors"),
         F.count_if(status == "not_json").alias("not_json"),
         F.avg((status == "ok").cast("int")).alias("success_rate"),
         F.max(F.when(status == "ok", F.col("requested_at"))).alias("last_success_at"),
     )
+
+
+def _decoder_complaint(body: str) -> Column:
+    """Why a body is not JSON, in the words of Python's decoder, since Spark's tells no reason."""
+
+    def complaint(text: str) -> str:
+        try:
+            json.loads(text)
+        except (ValueError, RecursionError) as error:
+            return str(error)
+        return "The body is not exactly one JSON value"
+
+    @F.pandas_udf("string")
+    def complaints(texts: pd.Series) -> pd.Series:
+        return texts.fillna("").map(complaint)
+
+    return complaints(F.make_valid_utf8(body))

@@ -1,7 +1,8 @@
 """Transports: how URLs become responses.
 
 A transport takes a DataFrame of distinct ``url`` values and returns ``url, http_status,
-elapsed_ms, body``, with no row for a URL that was not answered.
+elapsed_ms, body``. A URL that was not answered has no row, or one without a status. A transport
+may add what went wrong as ``error_text``, and say that it gave up waiting with ``timed_out``.
 """
 
 import time
@@ -14,10 +15,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cambist import schemas
-
 Transport = Callable[[DataFrame], DataFrame]
 
+_ATTEMPTS = (
+    "url string, elapsed_ms int, http_status int, body string, error_text string, timed_out boolean"
+)
+
 
 def recorded_transport(responses: DataFrame) -> Transport:
     """Answer from a table with one recorded response per URL, for replays and tests."""
@@ -34,25 +37,25 @@ def http_transport(
     """
 
     # Defined here, so that Spark ships them by value and executors don't need this package.
-    def get(url: str) -> tuple[int, str | None]:
+    def get(url: str) -> tuple:
         try:
             with open_url(url, timeout=timeout_s) as response:
-                return response.status, response.read().decode("utf-8-sig", errors="replace")
+                body = response.read().decode("utf-8-sig", errors="replace")
+                return response.status, body, None, False
         except HTTPError as error:
-            return error.code, None
+            return error.code, None, str(error), False
+        except (OSError, HTTPException, ValueError) as error:
+            timed_out = isinstance(getattr(error, "reason", error), TimeoutError)
+            return None, None, f"{type(error).__name__}: {error}", timed_out
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for url in (url for batch in batches for url in batch["url"]):
             started = time.monotonic()
-            try:
-                status, body = get(url)
-            except (OSError, HTTPException, ValueError):
-                continue
-            row = (url, status, int((time.monotonic() - started) * 1000), body)
-            yield pd.DataFrame([row], columns=["url", "http_status", "elapsed_ms", "body"])
+            outcome = get(url)
+            yield pd.DataFrame([(url, int((time.monotonic() - started) * 1000), *outcome)])
 
     def transport(urls: DataFrame) -> DataFrame:
         allowed = urls.where(F.col("url").rlike("(?i)^https?://"))
-        return allowed.repartition(connections, "url").mapInPandas(fetch, schemas.API_RESPONSES)
+        return allowed.repartition(connections, "url").mapInPandas(fetch, _ATTEMPTS)
 
     return transport
