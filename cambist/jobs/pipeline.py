@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cambist import presets
 from cambist.jobs.ingest import ingest
-from cambist.jobs.transform import transform_all
+from cambist.jobs.transform import transform_all, unsettled_documents
 from cambist.jobs.validate import publish_verdicts
 from cambist.operators import validation
 from cambist.operators.metrics import with_count_point
@@ -21,6 +21,7 @@ from cambist.sources.metric_store import MetricStore
 from cambist.sources.processed_zone import ProcessedZone
 from cambist.sources.raw_zone import raw_table
 from cambist.sources.results import ResultStore
+from cambist.sources.tables import Table
 from cambist.sources.transports import Transport
 
 # The query whose result shows that the table can be read and is not empty.
@@ -45,6 +46,7 @@ class PipelineConfig:
     query_namespace: str = presets.EMPTY_RESULTS.namespace
     sample_query: str = SAMPLE_QUERY
     strict: bool = False
+    buckets: int | None = None
 
     @classmethod
     def under(cls, lake: str, **settings) -> "PipelineConfig":
@@ -52,6 +54,19 @@ class PipelineConfig:
         zones = ("raw", "processed", "queries", "monitoring")
         return cls(*(posixpath.join(lake, zone) for zone in zones), **settings)
 
+    def raw_zone(self, spark: SparkSession) -> Table:
+        """The table of landed documents."""
+        return raw_table(spark, self.raw_path, self.buckets)
+
+    def processed_zone(self, spark: SparkSession, whole_keys: bool = True) -> ProcessedZone:
+        """The rate table's zone. A landed key is no path: a slash in it comes from the request."""
+        return ProcessedZone(spark, self.processed_path, self.file_format, self.buckets, whole_keys)
+
+    def labelled(self, rows: DataFrame) -> DataFrame:
+        """Add the ``pipeline`` and ``workgroup`` from which a series takes its dimensions."""
+        labels = {"pipeline": F.lit(self.pipeline), "workgroup": F.lit(self.workgroup)}
+        return rows.withColumns(labels)
+
     def failure_series(self, stage: str) -> list[presets.Series]:
         """The series that report a failure of one stage: its own, if any, and that of the run."""
         own = {
@@ -72,16 +87,13 @@ def run_pipeline(
     is a ``FAILED`` verdict for the caller to act on. A stage that raises ends the run.
     """
     spark = requests.sparkSession
-    raw = raw_table(spark, config.raw_path)
-    zone = ProcessedZone(spark, config.processed_path, config.file_format)
+    raw, zone = config.raw_zone(spark), config.processed_zone(spark)
     results = ResultStore(spark, config.results_path)
 
     with _stage(spark, "ingest", config, now):
-        receipts = ingest(requests, transport, config.raw_path, now)
+        receipts = ingest(requests, transport, config.raw_path, now, config.buckets)
     with _stage(spark, "transform", config, now):
-        pending = _not_loaded_yet(raw.read(), zone, now)
-        # A landed key is a name, not a path: a slash in it comes from the request.
-        transform_all(pending, zone, config.strict, source_of=F.col)
+        transform_all(unsettled_documents(raw, zone, now), zone, config.strict)
     with _stage(spark, "query", config, now):
         table = register_rates(spark, config.database, zone.rates.path, zone.file_format)
         execution = results.execute(config.sample_query, config.database, now, timedelta(0))
@@ -104,17 +116,6 @@ def run_pipeline(
     )
 
 
-def _not_loaded_yet(raw: DataFrame, zone: ProcessedZone, now: datetime) -> DataFrame:
-    """What this run has landed, and what any run did that was stopped before it had loaded.
-
-    A filter on time reaches the scan, so a day's run does not read the whole raw zone.
-    """
-    loaded_at = zone.last_loaded_at()
-    if loaded_at is None:
-        return raw
-    return raw.where((F.col("landed_at") == F.lit(now)) | (F.col("landed_at") > F.lit(loaded_at)))
-
-
 @contextmanager
 def _stage(spark: SparkSession, name: str, config: PipelineConfig, now: datetime) -> Iterator[None]:
     """Report a stage that raises to the series that the standard alarms watch."""
@@ -132,14 +133,8 @@ def _stage(spark: SparkSession, name: str, config: PipelineConfig, now: datetime
 
 
 def _labelled(rows: DataFrame, config: PipelineConfig, now: datetime) -> DataFrame:
-    return rows.withColumns(
-        {
-            "account_id": F.lit(config.account_id).cast("bigint"),
-            "pipeline": F.lit(config.pipeline),
-            "workgroup": F.lit(config.workgroup),
-            "ts": F.lit(now),
-        }
-    )
+    account_id = F.lit(config.account_id).cast("bigint")
+    return config.labelled(rows).withColumns({"account_id": account_id, "ts": F.lit(now)})
 
 
 def _run_name(config: PipelineConfig, now: datetime) -> str:

@@ -1,28 +1,25 @@
 """Transform: flatten raw documents into the rate table, source file by source file."""
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cambist.functions import naming
+from cambist.functions.naming import file_name, is_document
 from cambist.operators import documents
 from cambist.operators.generic.joins import splittable_join
 from cambist.sources.processed_zone import ProcessedZone
 from cambist.sources.raw_files import scan_raw_json
 from cambist.sources.scratch import materialize, materialized
+from cambist.sources.tables import Table
 
 
 class InvalidDocuments(ValueError):
     """A strict transform met documents that it cannot load."""
 
 
-def transform_all(
-    raw: DataFrame | str,
-    zone: ProcessedZone,
-    strict: bool = False,
-    source_of: Callable[[str], Column] = naming.file_name,
-) -> DataFrame:
+def transform_all(raw: DataFrame | str, zone: ProcessedZone, strict: bool = False) -> DataFrame:
     """Load a whole raw zone, given as a table or as a folder of files, and return the manifest.
 
     Each valid document replaces the rows of its source file, and an empty one clears them. Other
@@ -30,7 +27,7 @@ def transform_all(
     """
     if isinstance(raw, str):
         raw = scan_raw_json(zone.rates.spark, raw)
-    checked = materialize(check(raw, source_of))
+    checked = materialize(check(raw, zone.source_of))
     if strict:
         _refuse_invalid(checked)
     quarantine_invalid(checked, zone)
@@ -52,9 +49,10 @@ def load_changed(raw: DataFrame, zone: ProcessedZone) -> DataFrame:
         is_newer = F.isnull("loaded_at") | (F.col("landed_at") > F.col("loaded_at"))
         return rows.join(loads, "source_file", "left").where(is_newer).drop("loaded_at")
 
-    named = raw.withColumn("source_file", naming.file_name("raw_key"))
+    named = raw.withColumn("source_file", zone.source_of("raw_key"))
     changed = materialize(landed_since_load(named).select("source_file").distinct())
-    checked = materialize(check(splittable_join(named, changed, ["source_file"], "left_semi")))
+    rivals = splittable_join(named, changed, ["source_file"], "left_semi")
+    checked = materialize(check(rivals, zone.source_of))
     quarantine_invalid(checked, zone)
 
     winners = documents.winning_documents(checked, documents.shadowed_documents(checked))
@@ -69,7 +67,28 @@ def load_changed(raw: DataFrame, zone: ProcessedZone) -> DataFrame:
     return due.select("source_file", "raw_key", action.alias("action"), "rows_before", rows_after)
 
 
-def check(raw: DataFrame, source_of: Callable[[str], Column] = naming.file_name) -> DataFrame:
+def unsettled_documents(raw: Table, zone: ProcessedZone, just_landed: datetime) -> DataFrame:
+    """The documents of every source with a version that is neither loaded nor in quarantine.
+
+    Times are compared for equality only, so a backdated document is found like any other. One
+    that landed at ``just_landed`` always counts, as it may be a second answer under the same time.
+    Only keys and times are read to decide, and bodies only in the partitions concerned.
+    """
+    zone.loads.recover()
+    zone.quarantine.recover()
+    version = ["raw_key", "landed_at"]
+    loaded = zone.loads.read().select("raw_key", F.col("loaded_at").alias("landed_at"))
+    settled = loaded.union(zone.quarantine.read().select(version))
+    settled = settled.where(F.col("landed_at") != F.lit(just_landed))
+
+    keys = raw.read().where(is_document("raw_key")).select(version)
+    keys = keys.withColumn("source_file", zone.source_of("raw_key"))
+    sources = keys.join(settled, version, "left_anti").select("source_file").distinct()
+    due = materialize(splittable_join(keys, sources, ["source_file"], "left_semi"))
+    return raw.read(raw.partitions_of(due)).join(due, "raw_key", "left_semi")
+
+
+def check(raw: DataFrame, source_of: Callable[[str], Column] = file_name) -> DataFrame:
     """Parse documents for loading. Only the invalid ones keep their text, for the quarantine."""
     parsed = documents.parse_documents(raw.select("raw_key", "body", "landed_at"), source_of)
     return parsed.withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
@@ -86,6 +105,7 @@ def replace_by_source(winners: DataFrame, zone: ProcessedZone) -> None:
     ``loaded_at`` is the time at which that version of the document landed. A rerun thus writes
     the same rows, and a document that is rewritten during a load is still due afterwards.
     """
+    zone.settle_naming()
     winners = winners.withColumnRenamed("landed_at", "loaded_at")
     zone.rates.upsert(documents.flatten_rates(winners, "loaded_at"), outdated=winners)
     zone.loads.upsert(winners.withColumnRenamed("entries", "rows"))

@@ -92,7 +92,7 @@ def test_an_empty_raw_zone_succeeds(spark, zone, tmp_path):
 def test_a_folder_of_files_is_a_raw_zone(spark, zone, tmp_path):
     folder = str(tmp_path / "raw 100% é")
     kept = {"a.json": ONE_RATE, "k=v/deep/a.json": TWO_RATES, "by hand/b+c%20 (é).json": "x\r\ny\n"}
-    passed_over = {"empty.json": "", "c.JSON": ONE_RATE, "c.json.gz": ONE_RATE}
+    passed_over = {"c.JSON": ONE_RATE, "c.json.gz": ONE_RATE}
     write_raw_files(raw_zone(spark, kept | passed_over), folder)
 
     assert dict(rows_of(scan_raw_json(spark, folder), "raw_key", "body")) == kept
@@ -102,15 +102,55 @@ def test_a_folder_of_files_is_a_raw_zone(spark, zone, tmp_path):
     assert row_counts(zone) == {"a.json": 2}
 
 
-def test_hidden_names_are_read_on_request_and_no_file_twice(spark, tmp_path):
-    visible = ["a.json", "_k=v/c.json", "z/d_.json", "16:00/e.json", "z/16:00.json"]
-    hidden = ["_a.json", ".json", "_old/x/a.json", "z/.b.json"]
-    bodies = {key: f'"{key}"' for key in visible + hidden}
-    write_raw_files(raw_zone(spark, bodies | {"_empty.json": "", "_a.txt": "1"}), str(tmp_path))
+def test_every_file_is_read_once_whatever_its_name(spark, zone, tmp_path):
+    keys = ["a.json", "_k=v/c.json", "z/d_.json", "16:00/e.json", "z/16:00.json", "i.json/j.json"]
+    keys += ["_a.json", ".json", ".a.json", "_old/x/f.json", "z/.b.json"]
+    keys += ["_metadata/g.json", "x._COPYING_/h.json"]
+    folder = str(tmp_path / "raw")
+    write_raw_files(raw_zone(spark, dict.fromkeys([*keys, "_a.txt"], ONE_RATE)), folder)
 
-    assert {key for (key,) in rows_of(scan_raw_json(spark, str(tmp_path)), "raw_key")} == {*visible}
-    everything = scan_raw_json(spark, str(tmp_path), include_hidden=True)
-    assert_same_rows(rows_of(everything, "raw_key", "body"), list(bodies.items()))
+    for found in (list_raw_files(spark, folder), scan_raw_json(spark, folder)):
+        assert_same_rows(rows_of(found, "raw_key"), [(key,) for key in keys])
+    transform_all(folder, zone, strict=True)
+    assert row_counts(zone) == {key.rpartition("/")[2]: 1 for key in keys}
+
+
+def test_an_empty_file_fails_a_strict_transform(spark, zone, tmp_path):
+    write_raw_files(raw_zone(spark, {"a.json": ONE_RATE, "b.json": ""}), str(tmp_path / "raw"))
+    with pytest.raises(InvalidDocuments, match="b.json: not_json"):
+        transform_all(str(tmp_path / "raw"), zone, strict=True)
+
+
+def test_replacing_one_source_leaves_the_other_buckets_of_its_month(spark, tmp_path):
+    names = [f"{number}_2024-01.json" for number in range(60)]
+    first = ProcessedZone(spark, str(tmp_path), buckets=6)
+    transform_all(raw_zone(spark, dict.fromkeys(names, TWO_RATES)), first)
+    before = set(first.rates.read().inputFiles())
+
+    reopened = ProcessedZone(spark, str(tmp_path))
+    transform_all(raw_zone(spark, {names[0]: ONE_RATE}), reopened)
+
+    assert (len(before), len(before - set(reopened.rates.read().inputFiles()))) == (6, 1)
+    assert sum(row_counts(reopened).values()) == 119
+    with pytest.raises(ValueError, match="other buckets"):
+        ProcessedZone(spark, str(tmp_path), buckets=7)
+
+
+def test_valid_text_that_the_parser_refuses_has_a_reason_of_its_own(spark, zone):
+    def with_ignored(value: str) -> str:
+        return f'{{"ignored": {value}, "rates": {{"d": {{"USD": 1}}}}}}'
+
+    bodies = {f"depth {n}.json": with_ignored("[" * n + "]" * n) for n in range(996, 1002)}
+    bodies |= {f"number {n}.json": with_ignored("1" * n) for n in (1000, 1001)}
+    bodies |= {f"key {n}.json": with_ignored(f'{{"{"k" * n}": 1}}') for n in (50_000, 50_001)}
+    bodies |= {"string.json": with_ignored(f'"{"s" * 20_000_001}"')}
+    bodies |= {"cut off.json": with_ignored(f'"{"[1" * 2000}"')[:-1]}
+    transform_all(raw_zone(spark, bodies), zone)
+
+    reasons = dict(rows_of(zone.quarantine.read(), "raw_key", "reason"))
+    assert reasons.pop("cut off.json") == "not_json"
+    assert set(reasons.values()) == {"over_parser_limit"}
+    assert {"depth 1001.json", "number 1001.json", "key 50001.json", "string.json"} <= set(reasons)
 
 
 def test_a_key_cannot_lead_out_of_the_folder(spark, tmp_path):
