@@ -50,19 +50,20 @@ FROM (SELECT *, unnest([60, 300]) AS period_s FROM points) GROUP BY ALL"""
 
 
 def stream_period_sums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the final five-minute sums of every series, as a watermark closes their periods."""
-    path = work_folder(spark, "period-sums")
-    # Stored files are in no order of time. In a single batch, none of them can come too late.
-    points = stream_table(spark, data_dir, "metric_points", max_batch_bytes=None)
-    closed_periods.stream_period_sums(points, path).awaitTermination()
-    sums = closed_periods.read_period_sums(spark, path).withColumnRenamed("dimensions", "dims")
-    return sums.withColumn("dims", dimension_text("dims"))
+    """Stream the final five-minute sums of every series, waiting ten minutes for late points."""
+    folder = work_folder(spark, "period-sums")
+    points = stream_table(spark, data_dir, "metric_points")
+    closed_periods.append_period_sums(points, folder, datetime.now(UTC))
+    sums = closed_periods.period_sums_table(spark, folder).read()
+    return sums.withColumnRenamed("dimensions", "dims").withColumn("dims", dimension_text("dims"))
 
 
 STREAM_PERIOD_SUMS_SQL = f"""
-SELECT * EXCLUDE (period_s) FROM ({PERIOD_SUMS_SQL})
-WHERE period_s = 300 AND period_start + INTERVAL 15 MINUTES
-    <= (SELECT max(ts) FROM metric_points WHERE isfinite(value))"""
+WITH {POINTS}
+SELECT account_id, namespace, metric_name, dims,
+       to_timestamp(floor(epoch(ts) / 300) * 300) AS period_start,
+       sum(value) AS value, count(*) AS points
+FROM points WHERE period_start + INTERVAL 15 MINUTES BETWEEN received_at AND now() GROUP BY ALL"""
 
 
 def metric_rollups(spark: SparkSession, data_dir: str) -> DataFrame:

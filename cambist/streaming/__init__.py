@@ -1,8 +1,11 @@
 """Streams that keep tables current. Each resumes from its checkpoint after a stop.
 
 A watermark drops rows by the order in which they happen to be read, so a replay or a backfill
-would give other results than the live run. Only the streams in ``closed_periods`` use one. The
-others measure lateness by each row's own ``received_at``, and keep their state in the tables that
-they write: each micro-batch is reduced first, and then merged into just the partitions that it
-concerns. Their results depend neither on the order of the rows nor on where batches are cut.
+would give other results than the live run. These streams use none. They measure lateness by each
+row's own ``received_at``, and keep their state in the tables that they write: each micro-batch is
+reduced first, and then merged into just the buckets that it concerns. Their results depend neither
+on the order of the rows nor on where batches are cut.
+
+``buckets`` is the number of hash buckets of a new table, or of the parts of each of its days; see
+``sources.tables.bucket_count``.
 """

@@ -1,140 +1,132 @@
-"""Two chained streams whose rows are final once written, for readers that cannot take one back.
+"""Sums and notifications that are final once written, for readers that cannot take a row back.
 
-The first sums each series and appends a period when a watermark closes it. The second follows
-those sums and appends each alarm's changes of state, ready to be sent as notifications. Neither
-ever rewrites a file. The price is that a point which is read after its period has closed is
-dropped; ``streaming.alarms`` has no such dependence on order.
+A run streams in the points that have arrived since the last one, and then appends what has settled
+by ``as_of``: the time until which every received point is in the input. A point counts if its own
+``received_at`` is within the allowed delay of its period's end, so a period has settled once
+``as_of`` is past that. No point is a clock for any other, which is why neither the order of files,
+nor the size of batches, nor a wrongly dated point changes a result, and why a run without any new
+point still closes periods and lets alarms recover.
+
+Should a point turn up that was received before an earlier ``as_of``, the rows that it adds are
+still appended, but no row that was written is changed.
 """
 
 import posixpath
-from collections.abc import Callable, Iterator
-from itertools import takewhile
+from collections.abc import Callable
+from datetime import datetime
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cambist import schemas
+from cambist.functions.times import shift, truncate
 from cambist.functions.values import is_finite
-from cambist.operators.alarms import ALARM, INSUFFICIENT_DATA, OK, state_in_silence
-from cambist.operators.watchers import (
-    ALLOWED_DELAY_S,
-    SERIES,
-    common_slot_s,
-    select_series,
-    with_dimension_set,
-)
-from cambist.sources.inputs import file_stream
-from cambist.streaming.runner import start
+from cambist.operators.watchers import ALLOWED_DELAY_S, SERIES, with_dimension_set
+from cambist.sources.scratch import materialized
+from cambist.sources.tables import DayParts, DeliveryLog, Table, by_hash
+from cambist.streaming.alarms import AlarmTables
+from cambist.streaming.runner import for_each_batch
 
 _PERIOD_SUMS = (
     f"account_id bigint, namespace string, metric_name string, dimensions {schemas.DIMENSIONS}, "
     "period_start timestamp, value double, points bigint"
 )
+_NOTIFICATIONS = "rule_id bigint, period_start timestamp, previous_state string, state string"
+
+
+def period_sums_table(spark: SparkSession, folder: str, buckets: int | None = None) -> Table:
+    """The table to which :func:`append_period_sums` appends."""
+    return _final_table(spark, posixpath.join(folder, "period_sums"), _PERIOD_SUMS, SERIES, buckets)
+
+
+def notifications_table(spark: SparkSession, folder: str, buckets: int | None = None) -> Table:
+    """The table to which :func:`append_notifications` appends."""
+    path = posixpath.join(folder, "notifications")
+    return _final_table(spark, path, _NOTIFICATIONS, ("rule_id",), buckets)
 
 
-def stream_period_sums(
+def append_period_sums(
     points: DataFrame,
-    path: str,
+    folder: str,
+    as_of: datetime,
     period_s: int = 300,
     allowed_delay_s: int = ALLOWED_DELAY_S,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Append each series' sums. A period closes at a ``ts`` that is the delay past its end."""
-    sums = (
-        with_dimension_set(points.where(is_finite("value")))
-        .withWatermark("ts", f"{allowed_delay_s} seconds")
-        .groupBy(*SERIES, F.window("ts", f"{period_s} seconds"))
-        .agg(F.sum("value").alias("value"), F.count("*").alias("points"))
-        .select(*SERIES, F.col("window.start").alias("period_start"), "value", "points")
+    buckets: int | None = None,
+) -> None:
+    """Take in a stream of points, and append each series' sum for every period that has settled."""
+    spark = points.sparkSession
+    final = period_sums_table(spark, folder, buckets)
+    parts = DeliveryLog(spark, posixpath.join(folder, "parts"), _PERIOD_SUMS, final.partitioning)
+    backlog = _Backlog(folder, final)
+    settles_at = shift("period_start", period_s + allowed_delay_s)
+
+    def added_up(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("value", "points"))
+        return rows.groupBy(*final.key).agg(*sums).withColumn("settles_at", settles_at)
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        with materialized(added_up(batch)) as sums:
+            parts.append(sums, batch_id)
+            backlog.note(sums)
+
+    counted = (
+        with_dimension_set(points)
+        .withColumns({"period_start": truncate("ts", period_s), "points": F.lit(1)})
+        .where(is_finite("value") & (F.col("received_at") <= settles_at))
     )
-    return start(sums.writeStream.format("parquet").option("path", path), path, every)
-
-
-def read_period_sums(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """What :func:`stream_period_sums` has written, as a table or as a stream."""
-    return (file_stream(spark) if streaming else spark.read).schema(_PERIOD_SUMS).parquet(path)
+    for_each_batch(counted, take_in, folder, every=None).awaitTermination()
+    backlog.publish(lambda partitions: added_up(parts.read(partitions)), as_of)
 
 
-def stream_notifications(
+def append_notifications(
     points: DataFrame,
     rules: DataFrame,
     folder: str,
+    as_of: datetime,
     allowed_delay_s: int = ALLOWED_DELAY_S,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Run both streams, and return the second, which appends to ``<folder>/notifications``.
-
-    A rule gets one row per closed sum, however busy its series is, and keeps its last ``n``
-    periods. A timeout wakes it when one of those is due to leave, so it recovers in silence.
-    Between runs, the slot that divides the periods of all rules must stay the same.
-    """
-    sums_path, path = posixpath.join(folder, "sums"), posixpath.join(folder, "notifications")
-    slot_s = common_slot_s(rules)
-    summing = stream_period_sums(points, sums_path, slot_s, allowed_delay_s, every)
-    if not every:
-        summing.awaitTermination()
-
-    sums = read_period_sums(points.sparkSession, sums_path, streaming=True)
-    rule = ["rule_id", "period_s", "n", "needed", "threshold", "silent_state"]
-    watched = (
-        select_series(sums.withWatermark("period_start", "0 seconds"), rules)
-        .withColumns({"needed": F.coalesce("m", "n"), "silent_state": state_in_silence()})
-        .select(*rule, "period_start", F.unix_seconds("period_start").alias("start_s"), "value")
-    )
-    changes = watched.groupBy(*rule).applyInPandasWithState(
-        _advance_rule(slot_s),
-        outputStructType="rule_id bigint, start_s bigint, previous_state string, state string",
-        stateStructType="state string, done bigint, periods array<bigint>, sums array<double>",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-    starts = F.timestamp_seconds("start_s").alias("period_start")
-    notifications = changes.select("rule_id", starts, "previous_state", "state")
-    return start(notifications.writeStream.format("parquet").option("path", path), path, every)
-
-
-def read_notifications(spark: SparkSession, folder: str) -> DataFrame:
-    """What :func:`stream_notifications` has written."""
-    schema = "rule_id bigint, period_start timestamp, previous_state string, state string"
-    return spark.read.schema(schema).parquet(posixpath.join(folder, "notifications"))
-
-
-def _advance_rule(slot_s: int) -> Callable:
-    """The state function. As a closure it is shipped by value, so executors need no package."""
-
-    def advance(rule: tuple, batches: Iterator[pd.DataFrame], kept: GroupState):
-        rule_id, period_s, n, needed = map(int, rule[:4])
-        threshold, silent_state = rule[4:]
-        state, done, periods, values = kept.getOption or (INSUFFICIENT_DATA, -1, [], [])
-        sums, clock_s = dict(zip(periods, values)), kept.getCurrentWatermarkMs() // 1000
-        for batch in batches:
-            for start_s, value in zip(batch["start_s"], batch["value"]):
-                sums[start_s // period_s] = sums.get(start_s // period_s, 0.0) + value
-                clock_s = max(clock_s, start_s)
-        last_closed = (clock_s + slot_s) // period_s - 1
-
-        # Each sum enters the look-back at its own period and leaves it n periods later.
-        moves = sorted({*sums, *(period + n for period in sums)})
-        changes, reporting, breaching = [], 0, 0
-        for period in takewhile(lambda move: move <= last_closed, moves):
-            for sign, moved in ((1, period), (-1, period - n)):
-                if moved in sums:
-                    reporting += sign
-                    breaching += sign * (sums[moved] > threshold)
-            now = ALARM if breaching >= needed else OK if reporting else silent_state
-            if period > done and now != state:
-                changes.append((rule_id, period * period_s, state, now))
-                state = now
-
-        sums = {period: value for period, value in sums.items() if period + n > last_closed}
-        kept.update((state, last_closed, list(sums), list(sums.values())))
-        if sums:
-            next_move = min(move for move in moves if move > last_closed)
-            kept.setTimeoutTimestamp(((next_move + 1) * period_s - slot_s) * 1000 - 1)
-        if changes:
-            yield pd.DataFrame(changes, columns=["rule_id", "start_s", "previous_state", "state"])
-
-    return advance
+    buckets: int | None = None,
+) -> None:
+    """Take in a stream of points, and append each alarm's settled changes of state, each once."""
+    spark = points.sparkSession
+    alarms = AlarmTables(spark, folder, buckets)
+    backlog = _Backlog(folder, notifications_table(spark, folder, alarms.parts.buckets))
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        changed = alarms.take_in(batch, batch_id, rules, allowed_delay_s)
+        backlog.note(alarms.transitions.read(changed))
+
+    for_each_batch(points, take_in, folder, every=None).awaitTermination()
+    backlog.publish(alarms.transitions.read, as_of)
+
+
+class _Backlog:
+    """The partitions with rows that are not published yet, so that a run looks at no others."""
+
+    def __init__(self, folder: str, final: Table):
+        self._final = final
+        self._waiting = Table(
+            final.spark,
+            posixpath.join(folder, "backlog"),
+            "partition string, settles_at timestamp",
+            by_hash("partition", buckets=1),
+        )
+
+    def note(self, rows: DataFrame) -> None:
+        """Remember where these rows lie, and when the last of them settles."""
+        by_partition = rows.groupBy(self._final.partitioning.value.alias("partition"))
+        self._waiting.append(by_partition.agg(F.max("settles_at").alias("settles_at")))
+
+    def publish(self, rows_in: Callable[[set[str]], DataFrame], as_of: datetime) -> None:
+        """Append the settled rows that are new, and then forget the partitions that are done."""
+        self._waiting.recover()
+        has_settled = F.col("settles_at") < F.lit(as_of)
+        if partitions := set(self._waiting.read().agg(F.collect_set("partition")).first()[0]):
+            self._final.insert_missing(rows_in(partitions).where(has_settled))
+            self._waiting.delete(has_settled)
+
+
+def _final_table(
+    spark: SparkSession, path: str, schema: str, owner: tuple[str, ...], buckets: int | None
+) -> Table:
+    partitioning = DayParts.of_table(spark, path, buckets).by("period_start")
+    return Table(spark, path, schema, partitioning, key=(*owner, "period_start"))
