@@ -4,19 +4,20 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cambist.jobs.ingest import fetch_ranges, ingest
+from cambist.jobs.ingest import ingest
 from cambist.jobs.pipeline import PipelineConfig, run_pipeline
 from cambist.operators import fetches
 from cambist.plans.shared_sql import documents_in
 from cambist.sources.catalog import unused_database_name
-from cambist.sources.inputs import read_table
-from cambist.sources.raw_zone import raw_table
+from cambist.sources.inputs import read_table, stream_table
+from cambist.sources.raw_zone import raw_table, receipt_table
 from cambist.sources.scratch import work_folder
 from cambist.sources.transports import Transport, recorded_transport
+from cambist.streaming.requests import RequestTables, stream_requests
 
 _OUTCOMES = """
 outcomes AS (
-    SELECT r.*, body,
+    SELECT r.*, url, http_status, body,
            format('exchange_rates_{}_{}_to_{}.json', base_currency, start_date, end_date)
                AS raw_key,
            CASE WHEN url IS NULL OR elapsed_ms > 30000 THEN 'timeout'
@@ -39,6 +40,12 @@ def _requests_and_transport(spark: SparkSession, data_dir: str) -> tuple[DataFra
     return read_table(spark, data_dir, "fetch_requests"), recorded_transport(responses)
 
 
+def _ingested(spark: SparkSession, data_dir: str) -> str:
+    raw_path = work_folder(spark, "raw")
+    ingest(*_requests_and_transport(spark, data_dir), raw_path)
+    return raw_path
+
+
 def ingest_rate_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch and land every requested range, and return a receipt per request."""
     return ingest(*_requests_and_transport(spark, data_dir), work_folder(spark, "raw"))
@@ -53,9 +60,7 @@ FROM outcomes"""
 
 def land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw zone after an ingest: one document per key, with its metadata."""
-    raw_path = work_folder(spark, "raw")
-    ingest(*_requests_and_transport(spark, data_dir), raw_path)
-    return raw_table(spark, raw_path).read().drop("landed_at")
+    return raw_table(spark, _ingested(spark, data_dir)).read().drop("landed_at")
 
 
 LAND_RAW_SQL = f"""
@@ -65,9 +70,7 @@ SELECT raw_key, body, start_date, end_date, base_currency, source FROM landed"""
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How reliably each feed answered its requests, month by month."""
-    requests, transport = _requests_and_transport(spark, data_dir)
-    responses = fetch_ranges(requests, transport)
-    return fetches.feed_health(fetches.with_status(fetches.with_urls(requests), responses))
+    return fetches.feed_health(receipt_table(spark, _ingested(spark, data_dir)).read())
 
 
 FEED_HEALTH_SQL = f"""
@@ -81,6 +84,43 @@ SELECT source, strftime(requested_at, '%Y-%m') AS month, count(*) AS requests,
 FROM outcomes GROUP BY ALL"""
 
 
+def failed_fetch_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell from the receipts that an ingest stored why each failed request failed."""
+    return fetches.failed_requests(receipt_table(spark, _ingested(spark, data_dir)).read())
+
+
+# All of that result but the wording of the errors.
+FAILURE_REASONS_SQL = f"""
+WITH {_OUTCOMES}
+SELECT request_id, source, requested_at, if(url IS NULL, 'no_response', status) AS reason,
+       CASE WHEN status <> 'timeout' THEN http_status END AS http_status
+FROM outcomes WHERE status <> 'ok'"""
+
+
+def stream_fetch_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch requests as a stream, keeping each key's rows at its newest valid document."""
+    config = PipelineConfig.under(work_folder(spark, "lake"))
+    _, transport = _requests_and_transport(spark, data_dir)
+    requests = stream_table(spark, data_dir, "fetch_requests")
+    stream_requests(requests, transport, config).awaitTermination()
+    return RequestTables(spark, config).rates_by_request()
+
+
+STREAM_FETCH_AND_LOAD_SQL = f"""
+WITH {_OUTCOMES},
+answers AS (SELECT DISTINCT url || '.json' AS raw_key, body FROM outcomes WHERE status = 'ok'),
+{documents_in("answers")},
+newest AS (
+    SELECT o.raw_key, request_id, base, d.raw_key AS answer
+    FROM outcomes o JOIN documents d ON d.raw_key = url || '.json' WHERE reason IS NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY o.raw_key ORDER BY requested_at DESC, request_id DESC
+    ) = 1
+)
+SELECT n.raw_key, request_id, base AS base_currency, target_currency, rate, date
+FROM newest n JOIN entries e ON e.raw_key = answer"""
+
+
 def etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily pipeline on empty zones: fetch, land, flatten, register, query, validate."""
     config = PipelineConfig.under(work_folder(spark, "lake"), database=unused_database_name())

@@ -7,15 +7,19 @@ from pathlib import Path
 import pytest
 
 from cambist import schemas
-from cambist.plans import alarms, audit, curation, runs, transform
+from cambist.functions.dimensions import dimension_text
+from cambist.jobs.pipeline import PipelineConfig
+from cambist.plans import alarms, audit, curation, ingest, metrics, runs, transform
 from cambist.sources.inputs import read_table, stream_table
 from cambist.sources.processed_zone import ProcessedZone
-from cambist.sources.raw_files import scan_raw_json
+from cambist.sources.raw_files import stream_raw_json
+from cambist.sources.transports import recorded_transport
 from cambist.streaming import audit as audit_streams
 from cambist.streaming import closed_periods
 from cambist.streaming.alarms import AlarmTables, stream_alarms
 from cambist.streaming.dashboard import dashboard_table, stream_dashboard
 from cambist.streaming.rates import latest_rates_table, stream_latest_rates, stream_rates
+from cambist.streaming.requests import RequestTables, stream_requests
 from cambist.streaming.workflow import StepTables, stream_overdue_steps
 from tests.awkward_tables import add_file
 from tests.builders import at, document, frame
@@ -143,24 +147,131 @@ def test_an_overdue_step_is_withdrawn_when_its_end_turns_up(spark, tmp_path):
     assert tables.overdue(at(21)).count() == 0
 
 
-def test_closed_periods_are_final_and_an_alarm_outlasts_restarts(spark, tmp_path):
+def test_notifications_are_final_and_an_alarm_recovers_without_any_point(spark, tmp_path):
     rule = (1, 1, "errors", "Cloud/Function", "Errors", [], 300, 2, None, 1.0, None)
-    rules, out = frame(spark, schemas.ALARM_RULES, [rule]), str(tmp_path / "out")
+    rules, out = frame(spark, schemas.ALARM_RULES, [rule]), tmp_path / "out"
 
-    def states_after(errors_at: list[int], clock_s: int) -> list[tuple]:
-        # Another account's points close the minutes up to the clock, the last with a sum in it.
-        others = [(2, *error_point(seconds)[1:]) for seconds in (clock_s - 1, clock_s + 600)]
-        add_file(tmp_path, "metric_points", [*map(error_point, errors_at), *others])
-        points = stream_table(spark, str(tmp_path), "metric_points")
-        closed_periods.stream_notifications(points, rules, out).awaitTermination()
-        return rows_of(closed_periods.read_notifications(spark, out), "period_start", "state")
+    def states_after(as_of_s: int, *points: tuple) -> list[tuple]:
+        if points:
+            add_file(tmp_path, "metric_points", list(points))
+        arrivals = stream_table(spark, str(tmp_path), "metric_points")
+        closed_periods.append_notifications(arrivals, rules, str(out), at(as_of_s))
+        sent = closed_periods.notifications_table(spark, str(out)).read()
+        return rows_of(sent, "period_start", "state")
 
     history = [(at(0), "OK"), (at(300), "ALARM"), (at(600), "OK"), (at(900), "INSUFFICIENT_DATA")]
-    assert states_after([0, 70, 300], clock_s=360) == history[:1]
-    assert states_after([20, 400], clock_s=600) == history[:2]
-    assert states_after([], clock_s=1200) == history
-    sums = closed_periods.read_period_sums(spark, f"{out}/sums").where("account_id = 1")
-    assert rows_of(sums, "period_start", "value") == [(at(s), 1.0) for s in (0, 60, 300, 360)]
+    from_the_future = (2, *error_point(1e7, delay_s=-1e7)[1:])
+    assert states_after(901, *map(error_point, (0, 70, 300)), from_the_future) == history[:1]
+    lose_last_commit(out)
+    assert states_after(1200, error_point(400, delay_s=800)) == history[:1]
+    assert states_after(1201) == history[:2]
+    assert states_after(1801) == states_after(1801) == history
+
+
+def test_a_period_is_appended_once_when_it_has_settled(spark, tmp_path):
+    out = str(tmp_path / "out")
+
+    def sums_after(as_of_s: int, *points: tuple) -> list[tuple]:
+        add_file(tmp_path, "metric_points", list(points))
+        arrivals = stream_table(spark, str(tmp_path), "metric_points")
+        closed_periods.append_period_sums(arrivals, out, at(as_of_s))
+        return rows_of(closed_periods.period_sums_table(spark, out).read(), "period_start", "value")
+
+    assert sums_after(900, error_point(0), error_point(300)) == []
+    assert sums_after(901, error_point(1, delay_s=899), error_point(2, delay_s=899)) == [(at(0), 2)]
+    backfilled = error_point(-9e4)
+    assert sums_after(1201, backfilled) == [(at(-9e4), 1), (at(0), 2), (at(300), 1)]
+
+
+def test_final_rows_do_not_depend_on_batch_size_or_file_order(
+    spark, awkward_rows, awkward_dir, tmp_path
+):
+    newest_first = sorted(awkward_rows["metric_points"], key=lambda row: row[1], reverse=True)
+    third = len(newest_first) // 3 + 1
+    for first in range(0, len(newest_first), third):
+        add_file(tmp_path, "metric_points", newest_first[first : first + third])
+    file_by_file = stream_table(spark, str(tmp_path), "metric_points", max_batch_bytes=1)
+    rules, long_after = read_table(spark, awkward_dir, "alarm_rules"), at(3e7)
+
+    closed_periods.append_period_sums(file_by_file, f"{tmp_path}/sums", long_after)
+    sums = closed_periods.period_sums_table(spark, f"{tmp_path}/sums").read()
+    sums = sums.withColumnRenamed("dimensions", "dims").withColumn("dims", dimension_text("dims"))
+    assert_matches_sql(sums, metrics.STREAM_PERIOD_SUMS_SQL, awkward_dir)
+
+    closed_periods.append_notifications(file_by_file, rules, f"{tmp_path}/sent", long_after)
+    sent = closed_periods.notifications_table(spark, f"{tmp_path}/sent").read()
+    assert_matches_sql(sent, alarms.STREAM_ALARM_NOTIFICATIONS_SQL, awkward_dir)
+
+
+def rewritten_partitions(table, change) -> set[str]:
+    """The partitions that lose a file through a change."""
+    before = set(table.read().inputFiles())
+    change()
+    return {name.split("=")[-1].split("/")[0] for name in before - set(table.read().inputFiles())}
+
+
+def test_one_point_rewrites_one_hour_of_transitions_and_only_if_it_changes_any(spark, tmp_path):
+    rule = (1, 1, "errors", "Cloud/Function", "Errors", [], 60, 1, None, 0.0, "notBreaching")
+    rules, out = frame(spark, schemas.ALARM_RULES, [rule]), str(tmp_path / "out")
+
+    def deliver(*seconds: int) -> None:
+        add_file(tmp_path, "metric_points", list(map(error_point, seconds)))
+        arrivals = stream_table(spark, str(tmp_path), "metric_points")
+        stream_alarms(arrivals, rules, out, buckets=24).awaitTermination()
+
+    deliver(600, 4200, 7800)
+    transitions = AlarmTables(spark, out).transitions
+    assert rewritten_partitions(transitions, lambda: deliver(4260)) == {"2024-06-01.1of24"}
+    assert rewritten_partitions(transitions, lambda: deliver(4261)) == set()
+
+
+def test_one_point_rewrites_one_bucket_of_tiles(spark, tmp_path):
+    rows = [(account, account, None, "Cloud/Function", "Errors", [], 60) for account in range(40)]
+    tiles, out = frame(spark, schemas.DASHBOARD_TILES, rows), str(tmp_path / "out")
+
+    def deliver() -> None:
+        add_file(tmp_path, "metric_points", [error_point(0)])
+        arrivals = stream_table(spark, str(tmp_path), "metric_points")
+        stream_dashboard(arrivals, tiles, out, buckets=5).awaitTermination()
+
+    deliver()
+    table = dashboard_table(spark, out)
+    assert (len(table.partitions()), len(rewritten_partitions(table, deliver))) == (5, 1)
+    assert rows_of(table.read().where("value > 0"), "tile_id", "value") == [(1, 2.0)]
+
+
+def test_requests_in_any_pieces_load_the_same_rows(spark, awkward_rows, awkward_dir, tmp_path):
+    config = PipelineConfig.under(str(tmp_path / "lake"))
+    transport = recorded_transport(read_table(spark, awkward_dir, "api_responses"))
+    for piece in range(3):
+        add_file(tmp_path, "fetch_requests", awkward_rows["fetch_requests"][piece::3])
+        arrivals = stream_table(spark, str(tmp_path), "fetch_requests")
+        stream_requests(arrivals, transport, config).awaitTermination()
+        if piece == 1:
+            lose_last_commit(Path(RequestTables(spark, config).folder))
+    tables = RequestTables(spark, config)
+    assert_matches_sql(tables.rates_by_request(), ingest.STREAM_FETCH_AND_LOAD_SQL, awkward_dir)
+    assert_matches_sql(tables.raw.read().drop("landed_at"), ingest.LAND_RAW_SQL, awkward_dir)
+
+
+def test_only_a_newer_valid_version_replaces_rows_even_by_none(spark, tmp_path):
+    config = PipelineConfig.under(str(tmp_path / "lake"))
+    bodies = {"rates": document({"d": {"USD": 1}}), "invalid": "[]", "empty": "{}"}
+    answers = [(f"{feed}/s..e?base=A%2FB", 200, 1, body) for feed, body in bodies.items()]
+    transport = recorded_transport(frame(spark, schemas.API_RESPONSES, answers))
+
+    def loaded_after(**times: int) -> list[tuple]:
+        requests = [(s, at(s), feed, "A/B", "s", "e", feed) for feed, s in times.items()]
+        add_file(tmp_path, "fetch_requests", requests)
+        arrivals = stream_table(spark, str(tmp_path), "fetch_requests")
+        stream_requests(arrivals, transport, config).awaitTermination()
+        return rows_of(RequestTables(spark, config).rates_by_request(), "request_id", "rate")
+
+    assert loaded_after(rates=2, invalid=5) == loaded_after(empty=1, unanswered=6) == [(2, 1.0)]
+    assert loaded_after(empty=3) == []
+    tables = RequestTables(spark, config)
+    assert rows_of(tables.raw.read(), "body", "source") == [("[]", "invalid")]
+    assert rows_of(tables.invalid.read(), "request_id", "reason") == [(5, "root_not_object")]
 
 
 def test_a_running_stream_takes_a_file_however_old_its_date(spark, tmp_path):
@@ -188,7 +299,7 @@ def test_a_folder_of_documents_is_read_once_each(spark, tmp_path):
     # The second body is cut off on purpose.
     for key, body in [("a é.json", document({"d": {"USD": 1}})), ("sub/b.json", "{")]:
         (raw / key).write_text(body)
-        query = stream_rates(scan_raw_json(spark, str(raw), streaming=True), out)
+        query = stream_rates(stream_raw_json(spark, str(raw)), out)
         query.awaitTermination()
         assert sum(progress.numInputRows for progress in query.recentProgress) == 1
     zone = ProcessedZone(spark, out)
