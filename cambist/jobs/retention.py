@@ -2,7 +2,7 @@
 
 import posixpath
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cambist import schemas
 from cambist.functions.times import DAY_S, shift, utc_day
 from cambist.sources.scratch import materialize
-from cambist.sources.tables import Table, by_day
+from cambist.sources.tables import Table, by_day, days_until
 
 # How many days the rows of each table are kept.
 RETENTION_DAYS = {"query_executions": 1, "workflow_events": 30, "audit_log": 90}
@@ -30,7 +30,8 @@ def apply_retention(
 ) -> DataFrame:
     """Make each table's copy under ``folder`` hold just the rows that have not expired.
 
-    Returns, per table and day, the ``kept_rows`` found in that copy and the ``expired_rows``.
+    Only the days that differ are written: from one run to the next, the new ones and the one on
+    the boundary. Returns, per table and day, the copy's ``kept_rows`` and the ``expired_rows``.
     """
 
     def counted(name: str, rows: DataFrame, kept: bool) -> DataFrame:
@@ -45,7 +46,7 @@ def apply_retention(
     counts = [materialize(reduce(DataFrame.unionByName, expired))]
     for name, rows in tables.items():
         stored = retained_table(rows.sparkSession, folder, name)
-        stored.replace(rows.where(~_has_expired(name, as_of, days)))
+        stored.mirror(rows.where(~_has_expired(name, as_of, days)))
         counts.append(counted(name, stored.read(), kept=True))
 
     by_outcome = reduce(DataFrame.unionByName, counts).groupBy("table_name", "day")
@@ -56,9 +57,11 @@ def apply_retention(
 def expire_stored(
     spark: SparkSession, folder: str, as_of: datetime, days: Mapping[str, int] = RETENTION_DAYS
 ) -> None:
-    """Expire rows from the copies in place. Days without an expired row are not rewritten."""
+    """Expire rows from the copies in place. The days after the boundary are not even listed."""
     for name in days:
-        retained_table(spark, folder, name).delete(_has_expired(name, as_of, days))
+        stored = retained_table(spark, folder, name)
+        boundary = as_of.astimezone(UTC) - timedelta(days[name])
+        stored.delete(_has_expired(name, as_of, days), days_until(stored, boundary))
 
 
 def _time_of(name: str) -> Column:

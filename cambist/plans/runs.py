@@ -10,9 +10,12 @@ from cambist.functions.dimensions import dimension_text
 from cambist.jobs import monitor, retention, validate
 from cambist.operators import arrivals, reuse, validation, workflow
 from cambist.sources.inputs import read_table, stream_table
+from cambist.sources.results import ResultStore
 from cambist.sources.scratch import work_folder
 from cambist.streaming import workflow as workflow_streams
 
+_EXPIRY = datetime(2025, 1, 1, 6, tzinfo=UTC)
+
 _SUCCEEDED = """
 succeeded AS (
     SELECT * REPLACE (coalesce(workgroup, 'default') AS workgroup),
@@ -227,8 +230,7 @@ GROUP BY ALL"""
 def apply_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expire old query results and logs as of 1 January 2025, 06:00, and count both sides."""
     tables = {name: read_table(spark, data_dir, name) for name in retention.RETENTION_DAYS}
-    as_of = datetime(2025, 1, 1, 6, tzinfo=UTC)
-    return retention.apply_retention(tables, work_folder(spark, "retained"), as_of)
+    return retention.apply_retention(tables, work_folder(spark, "retained"), _EXPIRY)
 
 
 APPLY_RETENTION_SQL = """
@@ -241,3 +243,25 @@ SELECT table_name, ts::DATE AS day,
        count(*) FILTER (ts >= TIMESTAMPTZ '2025-01-01 06:00:00+00' - to_days(days)) AS kept_rows,
        count(*) - kept_rows AS expired_rows
 FROM timed GROUP BY table_name, day"""
+
+
+def expire_stored_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every query result, expire those over a day old, and serve the rest by their ids."""
+    succeeded = validation.succeeded_executions(_executions(spark, data_dir))
+    results = succeeded.withColumnRenamed("ts", "stored_at")
+    store = ResultStore(spark, work_folder(spark, "queries"))
+    store.record(results)
+    store.expire(_EXPIRY)
+    return store.recorded_lines(results.select("query_execution_id", "stored_at"))
+
+
+EXPIRE_STORED_RESULTS_SQL = """
+WITH stored AS (
+    SELECT query_execution_id, coalesce(finished_at, submitted_at) AS stored_at,
+           stored_at < TIMESTAMPTZ '2024-12-31 06:00:00+00' AS expired,
+           CASE WHEN NOT expired AND len(result_lines) > 0 THEN result_lines END AS lines
+    FROM query_executions WHERE state = 'SUCCEEDED'
+)
+SELECT * EXCLUDE (lines), generate_subscripts(lines, 1)::INT AS position, unnest(lines) AS line
+FROM stored
+UNION ALL SELECT * EXCLUDE (lines), 0, NULL FROM stored WHERE lines IS NULL"""

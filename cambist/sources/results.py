@@ -1,19 +1,26 @@
-"""Query results, stored under ``results/<execution id>`` and reused while they are fresh."""
+"""Query results under ``results/``: served by execution id, reused while fresh, and expired."""
 
 import hashlib
 import posixpath
+import re
 from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cambist.sources import files
 from cambist.sources.catalog import run_sql
+from cambist.sources.tables import Table, by_day, days_until
 
-# How long a stored result may be served in place of running its query.
+# How long a stored result may be served in place of running its query, and how long it is kept.
 MAX_RESULT_AGE = timedelta(minutes=10)
+RESULT_LIFETIME = timedelta(days=1)
 
 _TIME_FORMAT = "%Y%m%dT%H%M%S.%fZ"
+_QUERY_FOLDER = re.compile("[0-9a-f]{32}")
+# Made last in a query's folder, with the time after it, to say that the result there is whole.
+_STORED_AT = "_stored_at-"
 
 
 class Execution(NamedTuple):
@@ -24,45 +31,90 @@ class Execution(NamedTuple):
 
 
 class ResultStore:
-    """Runs SQL and keeps the results.
+    """Runs SQL and keeps the results, along with those of executions that ran elsewhere.
 
-    An execution id is a digest of the database and the query text, followed by the time. A
-    stored result never changes, so it can still be read while a newer one takes its place.
+    A query has one folder, named by a digest of the database and its text, which holds its latest
+    result. The execution id is that name and the time. Results from elsewhere come by the million,
+    as lines of text under a number, and share the table ``recorded``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.path = posixpath.join(folder, "results")
+        self.recorded = Table(
+            spark,
+            posixpath.join(self.path, "recorded"),
+            "query_execution_id bigint, stored_at timestamp, result_lines array<string>",
+            by_day("stored_at"),
+            key=("query_execution_id", "stored_at"),
+        )
 
     def execute(
         self, sql: str, database: str, now: datetime, max_age: timedelta = MAX_RESULT_AGE
     ) -> Execution:
-        """Serve the query's latest result if it is younger than ``max_age``, else store a new one.
+        """Serve the query's result if it is younger than ``max_age``, else replace it by a new one.
 
         With a ``max_age`` of zero the query always runs.
         """
         now = now.astimezone(UTC)
-        prefix = hashlib.sha256(f"{database}\0{sql}".encode()).hexdigest()[:32] + "-"
-        if latest := self._latest_complete(prefix):
-            stored_at = datetime.strptime(latest.removeprefix(prefix), _TIME_FORMAT)
-            if timedelta(0) <= now - stored_at.replace(tzinfo=UTC) < max_age:
-                return Execution(latest, reused=True)
-        execution_id = prefix + now.strftime(_TIME_FORMAT)
-        result = run_sql(self.spark, sql, database)
-        result.write.parquet(posixpath.join(self.path, execution_id), mode="overwrite")
-        return Execution(execution_id, reused=False)
+        query = hashlib.sha256(f"{database}\0{sql}".encode()).hexdigest()[:32]
+        stored_at = self._stored_at(query)
+        if stored_at and timedelta(0) <= now - stored_at < max_age:
+            return Execution(f"{query}-{stored_at:{_TIME_FORMAT}}", reused=True)
+
+        folder = posixpath.join(self.path, query)
+        _by_position(run_sql(self.spark, sql, database)).write.parquet(folder, mode="overwrite")
+        files.make_folder(self.spark, posixpath.join(folder, f"{_STORED_AT}{now:{_TIME_FORMAT}}"))
+        return Execution(f"{query}-{now:{_TIME_FORMAT}}", reused=False)
 
     def read(self, execution_id: str) -> DataFrame:
-        """The rows of an execution, which must have succeeded."""
+        """The rows of an execution that succeeded, and was neither replaced nor expired since."""
         if not execution_id:
             raise ValueError("An execution id is required")
-        if not self._is_complete(execution_id):
-            raise RuntimeError(f"Execution {execution_id} is unknown or did not succeed")
-        return self.spark.read.parquet(posixpath.join(self.path, execution_id))
+        query, _, time = execution_id.partition("-")
+        folder = posixpath.join(self.path, query)
+        if not files.exists(self.spark, posixpath.join(folder, _STORED_AT + time)):
+            raise RuntimeError(f"No result is stored for execution {execution_id}")
+        stored = self.spark.read.parquet(folder)
+        return stored.toDF(*(field.metadata["name"] for field in stored.schema))
+
+    def record(self, results: DataFrame) -> None:
+        """Keep rows of ``query_execution_id``, ``stored_at`` and ``result_lines``, each once."""
+        self.recorded.insert_missing(results)
 
-    def _latest_complete(self, prefix: str) -> str | None:
-        names = reversed(files.child_names(self.spark, self.path))
-        return next((n for n in names if n.startswith(prefix) and self._is_complete(n)), None)
+    def recorded_lines(self, wanted: DataFrame) -> DataFrame:
+        """Add to each ``query_execution_id`` its result: a ``line`` per ``position``, from 1.
 
-    def _is_complete(self, execution_id: str) -> bool:
-        return files.exists(self.spark, posixpath.join(self.path, execution_id, "_SUCCESS"))
+        A result that is gone is ``expired``. It, and one without lines, has position 0 only.
+        """
+        held = self.recorded.read().drop("stored_at").withColumn("expired", F.lit(False))
+        found = wanted.join(held, "query_execution_id", "left").fillna({"expired": True})
+        lines = F.posexplode_outer("result_lines").alias("position", "line")
+        from_one = F.coalesce(F.col("position") + 1, F.lit(0))
+        return found.select(*wanted.columns, "expired", lines).withColumn("position", from_one)
+
+    def expire(self, as_of: datetime, lifetime: timedelta = RESULT_LIFETIME) -> None:
+        """Take away the rows of every result that was stored more than ``lifetime`` earlier."""
+        oldest = as_of.astimezone(UTC) - lifetime
+        days = days_until(self.recorded, oldest)
+        self.recorded.delete(F.col("stored_at") < F.lit(oldest), days)
+
+        def expire_query(query: str) -> None:
+            if (stored_at := self._stored_at(query)) and stored_at < oldest:
+                self.spark.range(0).write.parquet(posixpath.join(self.path, query), "overwrite")
+
+        names = files.child_names(self.spark, self.path)
+        files.side_by_side(expire_query, filter(_QUERY_FOLDER.fullmatch, names))
+
+    def _stored_at(self, query: str) -> datetime | None:
+        for name in files.child_names(self.spark, posixpath.join(self.path, query)):
+            if name.startswith(_STORED_AT):
+                return datetime.strptime(name, _STORED_AT + _TIME_FORMAT).replace(tzinfo=UTC)
+        return None
+
+
+def _by_position(result: DataFrame) -> DataFrame:
+    """Parquet needs distinct column names and SQL does not, so the real ones go in the metadata."""
+    numbered = result.toDF(*(f"column_{number}" for number in range(len(result.columns))))
+    names = zip(numbered.columns, result.columns)
+    return numbered.select(*(F.col(c).alias(c, metadata={"name": name}) for c, name in names))

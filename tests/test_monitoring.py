@@ -7,7 +7,7 @@ import pytest
 from cambist import schemas
 from cambist.jobs import monitor, retention
 from cambist.operators import alarms, audit
-from cambist.sources.audit_files import export_audit_log, scan_audit_log
+from cambist.sources.audit_files import export_audit_log, scan_audit_lines
 from cambist.sources.inputs import read_table
 from cambist.sources.metric_store import MetricStore
 from tests.builders import at, frame
@@ -81,19 +81,28 @@ def test_only_a_top_level_string_with_the_right_code_is_a_denial(spark):
     assert {row.message for row in audit.filter_unauthorized(log).collect()} == set(refused)
 
 
-def test_alerts_and_points_from_a_log_of_json_files(spark, tmp_path):
-    # Made-up records, and a line that is none.
+def test_alerts_and_points_from_a_log_of_json_files(spark, tmp_path, caplog):
+    # Made-up records, one nested too deeply for the parser, and two lines that are no records.
     message = '{"errorCode": "AccessDenied"}'
     lines = [
         json.dumps({"record_id": n, "account_id": 7, "ts": at(s).isoformat(), "message": message})
         for n, s in enumerate([0, 1, 300, 600, 601, 602])
     ]
-    (tmp_path / "log.json").write_text("\n".join([*lines, "log rotated"]))
+    deep = f'{{"errorCode": "AccessDenied", "requestParameters": {"[" * 1000}{"]" * 1000}}}'
+    lines += [json.dumps({"account_id": 7, "ts": at(0).isoformat(), "message": deep})]
+    (tmp_path / "log.json").write_text("\n".join([*lines, "log rotated", "", '{"account_id": 7}']))
 
     log = str(tmp_path / "log.json")
     alerts = monitor.write_unauthorized_alerts(log, str(tmp_path / "alerts"))
 
     assert rows_of(alerts.read()) == [(7, at(600), 3, 6)]
+    aside = monitor.unreadable_log(spark, alerts.path).read()
+    assert dict(rows_of(aside, "message", "reason")) == {
+        deep: "over_parser_limit",
+        "log rotated": "not_a_record",
+        '{"account_id": 7}': "not_a_record",
+    }
+    assert "3 row(s) of the audit log cannot be read" in caplog.text
     assert monitor.publish_unauthorized_points(log, str(tmp_path), "today")
     totals = MetricStore(spark, str(tmp_path)).daily_totals()
     assert rows_of(totals, "metric_name", "total") == [("UnauthorizedAPICallCount", 6.0)]
@@ -102,7 +111,7 @@ def test_alerts_and_points_from_a_log_of_json_files(spark, tmp_path):
 def test_an_archived_log_reads_back_unchanged(spark, awkward_dir, tmp_path):
     log, path = read_table(spark, awkward_dir, "audit_log"), str(tmp_path / "archive")
     export_audit_log(log, path)
-    assert rows_of(scan_audit_log(spark, path)) == rows_of(log)
+    assert rows_of(scan_audit_lines(spark, path)) == rows_of(log)
 
 
 def test_retention_keeps_the_boundary_and_a_rerun_removes_no_more(spark, tmp_path):
@@ -120,3 +129,18 @@ def test_retention_keeps_the_boundary_and_a_rerun_removes_no_more(spark, tmp_pat
     assert rows_of(stored.read()) == log[2:]
     retention.expire_stored(spark, folder, at(61), days)
     assert rows_of(stored.read()) == log[3:]
+
+
+def test_a_second_retention_run_rewrites_only_the_boundary_day(spark, tmp_path):
+    log = [(n, 1, at(n * DAY_S / 2), None, at(0)) for n in range(8)]
+    folder, days = str(tmp_path), {"audit_log": 3}
+    stored = retention.retained_table(spark, folder, "audit_log")
+
+    def files_after(rows: list[tuple], as_of_s: int) -> set[str]:
+        tables = {"audit_log": frame(spark, schemas.AUDIT_LOG, rows)}
+        retention.apply_retention(tables, folder, at(as_of_s), days)
+        return set(stored.read().inputFiles())
+
+    (rewritten,) = files_after(log[:6], 3 * DAY_S) - files_after(log, 3 * DAY_S + 1)
+    assert "day=2024-06-01" in rewritten
+    assert rows_of(stored.read()) == log[1:]
