@@ -1,5 +1,6 @@
 """Validate: check query results, and publish a metric point and a log record per verdict."""
 
+import logging
 import posixpath
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from cambist.sources.metric_store import MetricStore
 from cambist.sources.scratch import materialize
 from cambist.sources.tables import DeliveryLog, by_month
 
+logger = logging.getLogger(__name__)
+
 
 def validate_runs(
     events: DataFrame, executions: DataFrame, monitoring_path: str, delivery: str
@@ -32,7 +35,8 @@ def publish_verdicts(
 ) -> None:
     """Send each verdict to the metric store, and as JSON to ``validation_records`` beside it.
 
-    Publishing again under the same ``delivery`` name repeats nothing.
+    Publishing again under the same ``delivery`` name repeats nothing. A failure to publish is
+    logged, and takes no verdict from the caller.
     """
     spark = verdicts.sparkSession
     points = validation.with_empty_result_metric(verdicts, pipeline, namespace)
@@ -42,4 +46,7 @@ def publish_verdicts(
     records = points.select("ts", validation.validation_record().alias("record"))
     path = posixpath.join(monitoring_path, "validation_records")
     log = DeliveryLog(spark, path, records.schema["record"].dataType, by_month("ts"), "json")
-    log.append(records.select("ts", "record.*"), delivery)
+    try:
+        log.append(records.select("ts", "record.*"), delivery)
+    except Exception:
+        logger.exception("Could not store the validation records of %s in %s", delivery, path)

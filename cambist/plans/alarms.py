@@ -5,10 +5,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cambist.functions.dimensions import dimension_text
-from cambist.jobs import monitor
+from cambist.jobs import monitor, watch
+from cambist.jobs.pipeline import PipelineConfig
 from cambist.operators import alarms, watchers
-from cambist.plans.shared_sql import DIMS, POINTS
-from cambist.sources.inputs import read_table, stream_table
+from cambist.plans.shared_sql import DENIALS, DIMS, POINTS
+from cambist.sources.inputs import read_table, spread, stream_table
 from cambist.sources.scratch import work_folder
 from cambist.streaming import closed_periods
 from cambist.streaming.alarms import AlarmTables, stream_alarms
@@ -111,24 +112,74 @@ SELECT rule_id, period_start, previous_state, state FROM states WHERE state <> p
 def stream_alarm_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every alarm's changes of state, each once its period has closed for good."""
     folder = work_folder(spark, "notifications")
-    points = stream_table(spark, data_dir, "metric_points", max_batch_bytes=None)
-    closed_periods.stream_notifications(points, _rules(spark, data_dir), folder).awaitTermination()
-    return closed_periods.read_notifications(spark, folder)
+    points = stream_table(spark, data_dir, "metric_points")
+    closed_periods.append_notifications(points, _rules(spark, data_dir), folder, datetime.now(UTC))
+    return closed_periods.notifications_table(spark, folder).read()
 
 
-STREAM_ALARM_NOTIFICATIONS_SQL = f"""
-WITH {_states_sql()},
-slotted AS (
-    SELECT ts, (SELECT min(if(period_s % 60 = 0, 60, if(period_s % 10 = 0, 10, 1)))
-                FROM alarm_rules) AS slot_s
-    FROM points
+STREAM_ALARM_NOTIFICATIONS_SQL = f"""{STREAM_ALARM_TRANSITIONS_SQL}
+    AND period_start + to_seconds(period_s + 600) < now()"""
+
+
+def monitor_own_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the lake's own logs into points, and apply the standard alarms and tiles to them."""
+    names = ("workflow_events", "query_executions", "audit_log")
+    events, executions, log = (read_table(spark, data_dir, name) for name in names)
+    config = PipelineConfig.under(work_folder(spark, "lake"))
+    return watch.watch_logs(events, executions, spread(log), config).summary()
+
+
+MONITOR_OWN_RUNS_SQL = f"""
+WITH {DENIALS},
+log AS (SELECT DISTINCT * EXCLUDE (received_at) FROM workflow_events),
+steps (step, metric_name) AS (VALUES
+    ('ingest', 'Errors'), ('transform', 'driver.aggregate.numFailedTasks'), ('query', 'QueryFailed')
 ),
-closed AS (
-    SELECT (floor(epoch(ts) / slot_s) + 1) * slot_s AS end_s FROM slotted
-    QUALIFY to_timestamp(end_s + 600) <= max(ts) OVER ()
+derived (account_id, ts, metric_name, value) AS (
+    SELECT account_id, ts, metric_name, (event_type <> 'StepSucceeded')::DOUBLE
+    FROM log JOIN steps USING (step)
+    WHERE event_type IN ('StepFailed', 'StepTimedOut', 'StepSucceeded')
+    UNION ALL SELECT account_id, ts, 'ExecutionsFailed', (event_type = 'RunFailed')::DOUBLE
+    FROM log WHERE event_type IN ('RunFailed', 'RunSucceeded')
+    UNION ALL SELECT account_id, ts, 'ExecutionThrottled', 1
+    FROM log WHERE starts_with(error_text, 'Throttled')
+    UNION ALL SELECT log.account_id, ts, 'EmptyQueryResults', if(len(result_lines) > 1, 0, 1)
+    FROM log JOIN query_executions USING (query_execution_id)
+    WHERE event_type = 'StepStarted' AND step = 'validate' AND state = 'SUCCEEDED'
+    UNION ALL SELECT account_id, ts, 'UnauthorizedAPICallCount', 1 FROM denials
+),
+breaches AS (
+    SELECT account_id, metric_name,
+           CASE metric_name WHEN 'ExecutionThrottled' THEN 1 WHEN 'UnauthorizedAPICallCount' THEN 3
+                ELSE 2 END AS n,
+           if(n = 2, 60, 300) AS period_s, floor(epoch(ts) / period_s)::BIGINT AS period
+    FROM derived GROUP BY ALL HAVING sum(value) > if(n = 3, 1, 0)
+),
+in_alarm AS (
+    SELECT account_id, metric_name, n, period_s, period
+    FROM (SELECT * EXCLUDE (period), period + unnest(range(n)) AS period FROM breaches)
+    GROUP BY ALL HAVING count(*) >= least(n, 2)
+),
+alerts AS (
+    SELECT account_id, metric_name, to_timestamp((period + 1) * period_s) AS ts FROM in_alarm
+    QUALIFY period - 1 IS DISTINCT FROM
+        lag(period) OVER (PARTITION BY account_id, metric_name ORDER BY period)
+),
+minutes AS (
+    SELECT account_id, metric_name, to_timestamp(floor(epoch(ts) / 60) * 60) AS minute,
+           sum(value) AS minute_sum
+    FROM (
+        FROM derived
+        UNION ALL SELECT account_id, ts, 'NumberOfNotificationsDelivered', 1 FROM alerts
+    )
+    GROUP BY ALL
 )
-SELECT rule_id, period_start, previous_state, state FROM states
-WHERE state <> previous_state AND (period + 1) * period_s <= (SELECT max(end_s) FROM closed)"""
+SELECT account_id, metric_name, sum(minute_sum) AS total, coalesce(raised, 0) AS alerts,
+       max(minute) AS period_start, arg_max(minute_sum, minute) AS value
+FROM minutes
+LEFT JOIN (SELECT account_id, metric_name, count(*) AS raised FROM alerts GROUP BY ALL)
+    USING (account_id, metric_name)
+GROUP BY ALL"""
 
 
 def period_marks_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,20 +9,22 @@ from urllib.response import addinfourl
 
 import pytest
 
-from cambist import presets, schemas
-from cambist.jobs import pipeline, validate
+from cambist import schemas
+from cambist.jobs import pipeline, validate, watch
 from cambist.jobs.ingest import ingest
-from cambist.operators import alarms, dashboards
+from cambist.jobs.transform import load_changed, transform_all
+from cambist.operators import fetches
 from cambist.plans import curation
+from cambist.plans.ingest import FAILURE_REASONS_SQL, failed_fetch_receipts
 from cambist.sources.catalog import register_rates, run_sql, unused_database_name
 from cambist.sources.inputs import read_table
 from cambist.sources.metric_store import MetricStore
 from cambist.sources.processed_zone import ProcessedZone
-from cambist.sources.raw_zone import raw_table
+from cambist.sources.raw_zone import raw_table, receipt_table
 from cambist.sources.results import ResultStore
 from cambist.sources.transports import http_transport, recorded_transport
 from tests.builders import Stop, at, document, frame, stop
-from tests.compare import rows_of
+from tests.compare import assert_matches_sql, rows_of
 
 FEED = "https://feed.example"
 
@@ -51,6 +53,8 @@ def test_a_second_ingest_replaces_only_what_it_fetched(spark, tmp_path):
     path = str(tmp_path)
     ingest(requests_for(spark, "A", "B", "C"), answering(spark, A="1", B="1", C="1"), path, at(0))
     ingest(requests_for(spark, "A", "B"), answering(spark, A="2", B="<html>"), path, at(9))
+    statuses = rows_of(receipt_table(spark, path).read(), "request_id", "status")
+    assert statuses == [(0, "ok"), (1, "not_json"), (2, "ok")]
     assert rows_of(raw_table(spark, path).read()) == [
         ("exchange_rates_A_s_to_e.json", "2", "s", "e", "A", "feed", at(9)),
         ("exchange_rates_B_s_to_e.json", "1", "s", "e", "B", "feed", at(0)),
@@ -66,7 +70,7 @@ def test_http_fetches_each_url_once_on_the_executors(spark, tmp_path):
         with calls.open("a") as log:
             log.write(f"{base}:{timeout}\n")
         if base == "SLOW":
-            raise TimeoutError
+            raise TimeoutError("timed out")
         if base == "DOWN":
             raise HTTPError(url, 503, "Unavailable", {}, None)
         body = "<html>" if base == "HTML" else '{"base": "€"}'
@@ -87,6 +91,23 @@ def test_http_fetches_each_url_once_on_the_executors(spark, tmp_path):
     ]
     assert sorted(calls.read_text().split()) == ["DOWN:30", "EUR:30", "HTML:30", "SLOW:30"]
     assert raw_table(spark, str(tmp_path / "raw")).read().first().body == '{"base": "€"}'
+    failed = fetches.failed_requests(receipt_table(spark, str(tmp_path / "raw")).read())
+    assert rows_of(failed, "request_id", "reason", "http_status", "error_text") == [
+        (2, "timeout", None, "TimeoutError: timed out"),
+        (3, "http_error", 503, "HTTP Error 503: Unavailable"),
+        (4, "not_json", 200, "Expecting value: line 1 column 1 (char 0)"),
+        (5, "no_response", None, "The URL was not answered"),
+    ]
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_every_failed_request_has_its_reason_and_an_error_text(request, spark, tables):
+    data_dir = request.getfixturevalue(tables)
+    failed = failed_fetch_receipts(spark, data_dir)
+    assert_matches_sql(failed.drop("error_text"), FAILURE_REASONS_SQL, data_dir)
+    for row in failed.collect():
+        assert row.error_text
+        assert row.reason != "http_error" or str(row.http_status) in row.error_text
 
 
 def test_a_stopped_run_reports_its_failure_and_can_be_started_again(spark, config, monkeypatch):
@@ -110,7 +131,8 @@ def test_a_stopped_run_reports_its_failure_and_can_be_started_again(spark, confi
     assert ProcessedZone(spark, config.processed_path).quarantine.read().count() == 1
 
 
-def test_a_run_loads_what_a_stopped_one_left_and_nothing_that_is_loaded(spark, config):
+@pytest.mark.parametrize("left_at", [at(1), at(-1)], ids=["later", "backdated"])
+def test_a_run_loads_what_a_stopped_one_left_and_nothing_that_is_loaded(spark, config, left_at):
     def run(base: str, seconds: int):
         transport = answering(spark, **{base: many_rates(1)})
         return pipeline.run_pipeline(requests_for(spark, base), transport, config, at(seconds))
@@ -118,29 +140,35 @@ def test_a_run_loads_what_a_stopped_one_left_and_nothing_that_is_loaded(spark, c
     rates = ProcessedZone(spark, config.processed_path).rates
     run("EUR", 0)
     first_files = set(rates.read().inputFiles())
-    ingest(requests_for(spark, "GBP"), answering(spark, GBP=many_rates(1)), config.raw_path, at(1))
+    answers = answering(spark, GBP=many_rates(1))
+    ingest(requests_for(spark, "GBP"), answers, config.raw_path, left_at)
 
     assert run("USD", 2).first().table_rows == 3
     assert first_files < set(rates.read().inputFiles())
 
 
+def test_a_transform_after_the_pipeline_changes_no_row(spark, config):
+    transport = answering(spark, **{"A%2FB": many_rates(1), "C%2FB": many_rates(2)})
+    pipeline.run_pipeline(requests_for(spark, "A/B", "C/B"), transport, config, at(0))
+    raw, zone = raw_table(spark, config.raw_path), ProcessedZone(spark, config.processed_path)
+    loaded = rows_of(zone.rates.read())
+
+    assert load_changed(raw.read(), zone).count() == 0
+    transform_all(raw.read(), zone)
+    assert len(loaded) == 3 and rows_of(zone.rates.read()) == loaded
+
+
 def test_two_empty_runs_in_a_row_trip_the_standard_alarm(spark, config):
     for seconds in (0, 60):
         summary = pipeline.run_pipeline(requests_for(spark), answering(spark), config, at(seconds))
         assert rows_of(summary) == [(0, 0, 0, 0, 0, True, "FAILED")]
 
-    points = MetricStore(spark, config.monitoring_path).points.read()
-    deployment = frame(
-        spark,
-        "account_id bigint, pipeline string, workgroup string",
-        [(config.account_id, config.pipeline, config.workgroup)],
-    )
-    rules, tiles = presets.standard_rules(deployment), presets.standard_tiles(deployment)
-    assert (rules.count(), tiles.count()) == (7, 8)
-    raised = alarms.alerts(alarms.rule_sums(points, rules), rules)
-    assert rows_of(raised, "rule_name", "period_start") == [("empty_results", at(60))]
-    shown = dashboards.tile_values(points, tiles).dropna()
-    assert rows_of(shown, "title", "period_start", "value") == [("Empty results", at(60), 1.0)]
+    watched = watch.watch_store(spark, config)
+    assert (watched.rules.count(), watched.tiles.count()) == (7, 8)
+    raised = rows_of(watched.alerts.read(), "rule_name", "period_start")
+    assert raised == [("empty_results", at(60))]
+    shown = rows_of(watched.dashboard.read().dropna(), "title", "period_start", "value")
+    assert shown == [("Alerts sent", at(120), 1.0), ("Empty results", at(60), 1.0)]
 
 
 def test_a_result_is_reused_for_just_under_ten_minutes(spark, tmp_path):
@@ -160,6 +188,40 @@ def test_a_result_is_reused_for_just_under_ten_minutes(spark, tmp_path):
     assert add_row_and_count(601) == (3, True)
     assert add_row_and_count(602, max_age=timedelta(0)) == (5, False)
     assert spark.catalog.currentDatabase() == "default"
+    assert len(list(Path(results.path).rglob("*.parquet"))) == 1
+
+
+def test_a_result_may_repeat_a_column_name_and_is_gone_once_replaced(spark, tmp_path):
+    results, sql = ResultStore(spark, str(tmp_path)), "SELECT 1 AS rate, 2 AS rate, 3 AS `a.b c`"
+    first = results.execute(sql, "default", at(0))
+    second = results.execute(sql, "default", at(600))
+    assert results.read(second.id).columns == ["rate", "rate", "a.b c"]
+    assert results.read(second.id).collect() == [(1, 2, 3)]
+    with pytest.raises(RuntimeError):
+        results.read(first.id)
+
+
+def test_results_expire_after_exactly_one_day(spark, tmp_path):
+    results, day_s = ResultStore(spark, str(tmp_path)), 86_400
+    old, young = (results.execute(f"SELECT {s}", "default", at(s)) for s in (9, 10))
+    rows = [(1, at(9), ["gone"]), (2, at(10), ["h", None, "h"]), (3, at(3 * day_s), [])]
+    recorded = frame(spark, results.recorded.schema, rows)
+    results.record(recorded)
+
+    results.expire(at(day_s + 10))
+    stored = set(tmp_path.rglob("*.parquet"))
+    results.expire(at(day_s + 10))
+
+    assert set(tmp_path.rglob("*.parquet")) == stored
+    assert rows_of(results.recorded_lines(recorded.select("query_execution_id"))) == [
+        (1, True, 0, None),
+        *[(2, False, position, line) for position, line in enumerate(rows[1][2], 1)],
+        (3, False, 0, None),
+    ]
+    assert results.read(young.id).collect() == [(10,)]
+    with pytest.raises(RuntimeError):
+        results.read(old.id)
+    assert not results.execute("SELECT 9", "default", at(day_s), timedelta(days=9)).reused
 
 
 def test_only_a_succeeded_execution_can_be_read(spark, tmp_path):
@@ -217,7 +279,8 @@ def test_each_verdict_is_published_and_no_error_is(spark, validated, tmp_path):
     ]
 
 
-def test_a_broken_metric_store_is_logged_and_changes_no_verdict(validated, tmp_path, caplog):
-    (tmp_path / "points").write_text("a file where the folder should be")
-    assert validated(tmp_path) == validated(tmp_path / "healthy")
+def test_a_broken_monitoring_folder_is_logged_and_changes_no_verdict(validated, tmp_path, caplog):
+    (tmp_path / "broken").write_text("a file where the folder should be")
+    assert validated(tmp_path / "broken") == validated(tmp_path / "healthy")
     assert "Could not store delivery today" in caplog.text
+    assert "Could not store the validation records of today" in caplog.text
