@@ -5,24 +5,33 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cambist.operators.watchers import start_of, watched_values
+from cambist.functions.times import truncate
+from cambist.functions.values import is_finite
+from cambist.operators.watchers import SERIES, select_series, start_of, watched_values
+from cambist.sources.scratch import materialize
 
 
-def tile_values(
-    points: DataFrame,
-    tiles: DataFrame,
-    as_of: datetime | None = None,
-    allowed_delay_s: int | None = None,
-) -> DataFrame:
+def tile_values(points: DataFrame, tiles: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """For each tile, the sum of its latest period with points before ``as_of``.
 
-    A tile without points stays, with a null period and value: silence is not a zero.
+    A tile without points stays, with a null period and value: silence is not a zero. A first pass
+    finds each series' latest time, so that only the periods around those are summed and shuffled.
     """
+    points = points.where(is_finite("value"))
     if as_of is not None:
         points = points.where(F.col("ts") < F.lit(as_of))
-    parts = watched_values(points, tiles, allowed_delay_s)
-    latest = latest_sums(parts.select("tile_id", start_of("period"), "value"))
-    return tiles.select("tile_id", "account_id", "title").join(latest, "tile_id", "left")
+    last_times = points.groupBy(*SERIES).agg(F.max("ts").alias("last_ts"))
+    filled = (
+        select_series(last_times, tiles)
+        .groupBy("tile_id", *SERIES, "period_s")
+        .agg(truncate(F.max("last_ts"), F.col("period_s")).alias("needed_from"))
+    )
+    return _shown(watched_values(points, materialize(filled)), tiles)
+
+
+def tile_values_in_time(points: DataFrame, tiles: DataFrame, allowed_delay_s: int) -> DataFrame:
+    """The same for a micro-batch, in one pass, without the points that were received too late."""
+    return _shown(watched_values(points, tiles, allowed_delay_s), tiles)
 
 
 def latest_sums(parts: DataFrame) -> DataFrame:
@@ -40,3 +49,8 @@ def latest_sums(parts: DataFrame) -> DataFrame:
             F.max_by("value", "period_start").alias("value"),
         )
     )
+
+
+def _shown(parts: DataFrame, tiles: DataFrame) -> DataFrame:
+    latest = latest_sums(parts.select("tile_id", start_of("period"), "value"))
+    return tiles.select("tile_id", "account_id", "title").join(latest, "tile_id", "left")

@@ -49,7 +49,8 @@ def shortest_path_forest(
     old value and the link's columns.
 
     Returns the scope, ``node``, ``rank``, ``hops``, ``via`` and those columns. Among equally
-    short paths, the one through the least ``via`` is taken. There is one pass per hop.
+    short paths, the one through the least ``via`` is taken. There is one pass per hop, and each
+    drops the links into the nodes that are settled, having been reached from the best root.
     """
     label = ["rank", "hops", "via", *extend]
 
@@ -60,6 +61,7 @@ def shortest_path_forest(
     no_via = F.lit(None).cast(roots.schema["node"].dataType)
     start = roots.withColumns({"hops": F.lit(0), "via": no_via})
     levels = [materialize(start.select(*scope, "node", *label))]
+    best_ranks = materialize(levels[0].groupBy(*scope).agg(F.min("rank").alias("rank")))
     while not levels[-1].isEmpty():
         outgoing = levels[-1].join(links, [*scope, "node"])
         offers = outgoing.select(
@@ -76,6 +78,13 @@ def shortest_path_forest(
         is_beaten = F.col("rank") >= F.col("held_rank")
         accepted = splittable_join(offers, held, [*scope, "node"], "left_anti", is_beaten)
         levels.append(materialize(best_labels(accepted)))
+
+        reached = levels[-1].unionByName(levels[-2])
+        settled = splittable_join(reached, best_ranks, [*scope, "rank"], "left_semi")
+        settled = settled.select(*scope, F.col("node").alias("neighbour"))
+        links = materialize(splittable_join(links, settled, [*scope, "neighbour"], "left_anti"))
+        if links.isEmpty():
+            break
     return best_labels(reduce(DataFrame.unionByName, levels))
 
 

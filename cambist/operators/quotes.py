@@ -5,6 +5,8 @@ on quotes instead. A pair has at most one quote per calendar day, however often
 which is what makes a window over a pair's quotes safe.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -34,6 +36,11 @@ def current_quotes(rates: DataFrame, *tie_breakers: str) -> DataFrame:
     return _greatest_per(usable_rates(rates), (*PAIR, "date"), "loaded_at", "rate", *tie_breakers)
 
 
+def quotes_known_at(rates: DataFrame, moment: datetime) -> DataFrame:
+    """The quotes as they stood at a past moment. Later loads are left out in the scan."""
+    return current_quotes(rates.where(F.col("loaded_at") <= F.lit(moment))).drop("loaded_at")
+
+
 def newest_quotes(rates: DataFrame) -> DataFrame:
     """Per pair, the quote of its greatest date."""
     return _greatest_per(usable_rates(rates), PAIR, "date", "loaded_at", "rate")

@@ -19,6 +19,9 @@ from cambist.sources.scratch import materialize
 SERIES = (*METRIC, "dimensions")
 ALLOWED_DELAY_S = 600
 
+# This bounds the broadcast table of watched series at a few tens of megabytes.
+_SERIES_BUCKETS = 2**20
+
 
 def with_dimension_set(rows: DataFrame) -> DataFrame:
     """Put ``dimensions`` in the form in which equal sets are equal."""
@@ -35,11 +38,9 @@ def select_series(points: DataFrame, watchers: DataFrame) -> DataFrame:
     return with_dimension_set(points).join(with_dimension_set(watchers), list(SERIES))
 
 
-def common_slot_s(watchers: DataFrame) -> int:
-    """The longest of a minute, ten seconds and a second that divides every watcher's period."""
-    period_s = F.col("period_s")
-    own_slot_s = F.when(period_s % 60 == 0, 60).when(period_s % 10 == 0, 10).otherwise(1)
-    return watchers.agg(F.min(own_slot_s)).first()[0] or 60
+def series_bucket() -> Column:
+    """One of a fixed number of buckets for a row's series, whose ``dimensions`` must be a set."""
+    return F.pmod(F.xxhash64(*SERIES), F.lit(_SERIES_BUCKETS)).alias("series_bucket")
 
 
 def watched_values(
@@ -48,11 +49,21 @@ def watched_values(
     """The watchers' columns with a ``period`` number and a ``value``: parts of that period's sum.
 
     With ``allowed_delay_s``, points received more than that after their period's end are left out.
+    If the watchers have a column ``needed_from``, periods before that instant may be left out too.
 
-    Before the join, points are summed over slots that divide every watcher's period. So a
-    watcher has only a few rows per slot, however busy its series is.
+    Points first meet a broadcast table of the watched series' hash buckets, so those that nobody
+    watches are hardly ever shuffled. It also gives each bucket the longest of a minute, ten seconds
+    and a second that divides its watchers' periods, and points are summed over such slots before
+    the join. So a watcher has only a few rows per slot, however busy its series is.
     """
-    period_s, slot_s = F.col("period_s"), common_slot_s(watchers)
+    period_s, slot_s = F.col("period_s"), F.col("slot_s")
+    own_slot_s = F.when(period_s % 60 == 0, 60).when(period_s % 10 == 0, 10).otherwise(1)
+    since = F.col("needed_from") if "needed_from" in watchers.columns else F.lit(None)
+    watched = (
+        with_dimension_set(watchers)
+        .groupBy(series_bucket())
+        .agg(F.min(own_slot_s).alias("slot_s"), F.min(since.cast("timestamp")).alias("since"))
+    )
     slot_start = period_of("ts", slot_s) * slot_s
     # The earliest period end for which a point still comes in time.
     needed_end = slot_start + slot_s
@@ -61,7 +72,10 @@ def watched_values(
         needed_end = F.greatest(needed_end, ceil_div(received_s - allowed_delay_s, slot_s) * slot_s)
 
     slots = (
-        points.where(is_finite("value"))
+        with_dimension_set(points.where(is_finite("value")))
+        .select("*", series_bucket())
+        .join(F.broadcast(watched), "series_bucket")
+        .where(F.isnull("since") | (F.col("ts") >= F.col("since")))
         .groupBy(*SERIES, slot_start.alias("slot_start"), needed_end.alias("needed_end"))
         .agg(F.sum("value").alias("value"))
     )

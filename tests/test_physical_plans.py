@@ -45,8 +45,6 @@ def test_quotes_are_filtered_and_pruned_in_the_scan_and_combined_before_the_shuf
         (market.max_drawdowns, 2),
         (market.forecast_pair_returns, 2),
         (curation.frozen_rate_runs, 2),
-        (alarms.alarm_states, 4),
-        (alarms.alarm_episodes, 4),
     ],
 )
 def test_windows_and_aggregations_share_their_shuffles(plan_of, query, shuffles):
@@ -55,6 +53,22 @@ def test_windows_and_aggregations_share_their_shuffles(plan_of, query, shuffles)
     assert "Broadcast" not in plan and "SinglePartition" not in plan
 
 
+@pytest.mark.parametrize("query", [alarms.alarm_states, alarms.alarm_episodes])
+def test_unwatched_series_are_dropped_before_the_first_shuffle(plan_of, query):
+    plan = plan_of(query)
+    above_the_points = plan[: plan.index("metric_points.parquet")]
+    assert above_the_points.rindex("BroadcastHashJoin") > above_the_points.rindex("Exchange")
+    # Three shuffles of sums and two of rules. Only the rules' hash buckets are broadcast.
+    assert (plan.count("Exchange hashpartitioning"), plan.count("BroadcastExchange")) == (5, 1)
+    assert "SinglePartition" not in plan
+
+
+def test_later_loads_are_left_out_in_the_scan(plan_of):
+    plan = plan_of(curation.rates_as_known_at)
+    assert re.search(r"PushedFilters: \[[^\]]*LessThanOrEqual\(loaded_at", plan)
+    assert plan.count("Exchange") == 1
+
+
 @pytest.mark.parametrize(
     "query", [market.top_daily_movers, audit.top_denied_principals, curation.stratified_rate_sample]
 )
