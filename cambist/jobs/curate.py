@@ -1,14 +1,16 @@
-"""Curated forms of the rate table: current rates, their history, and a copy by month."""
+"""Curated forms of the rate table: current rates, their history, a copy by month, an export."""
 
 import posixpath
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cambist import schemas
 from cambist.functions.times import calendar_date, month_text
-from cambist.operators import quotes, revisions
-from cambist.sources.tables import Partitioning, Table, store
+from cambist.operators import documents, quotes, revisions
+from cambist.sources import files
+from cambist.sources.tables import WRITE_OPTIONS, Partitioning, Table, store
 
 
 def by_rate_month() -> Partitioning:
@@ -51,3 +53,20 @@ def compact_by_month(rates: DataFrame, path: str) -> Table:
     An earlier copy is replaced only after the new one has been counted and found complete.
     """
     return store(rates, path, by_rate_month(), expected_rows=rates.count())
+
+
+def export_csv(rates: DataFrame, folder: str) -> str:
+    """Write all rows as CSV files with a header and just the four rate columns; return where.
+
+    They go to ``exchange_rates_csv`` in the folder, in place of an earlier export. All else in the
+    folder stays, and it must lie apart from the table, whose readers would stumble over CSV.
+    """
+    spark, path = rates.sparkSession, posixpath.join(folder, "exchange_rates_csv")
+    place = PurePosixPath(files.as_uri(spark, path))
+    for stored in {PurePosixPath(name).parent for name in rates.inputFiles()}:
+        table = stored.parent if "=" in stored.name else stored
+        is_table_folder = table != stored or table.suffix == ".parquet"
+        if table.is_relative_to(place) or (is_table_folder and place.is_relative_to(table)):
+            raise ValueError(f"The export at {path} would not lie apart from the rate table")
+    documents.conform_rates(rates).write.options(**WRITE_OPTIONS["csv"]).csv(path, "overwrite")
+    return path

@@ -13,19 +13,14 @@ from cambist.sources.scratch import materialize
 _KEY = [*PAIR, "date"]
 
 
-def revision_history(rates: DataFrame, max_loads_in_window: int = 10_000) -> DataFrame:
+def revision_history(rates: DataFrame) -> DataFrame:
     """Every version of each daily rate, with the time from which and until which it was valid.
 
-    A load that repeats the rate before it starts no version. A rate that was loaded more than
-    ``max_loads_in_window`` times is worked through hour by hour, in parallel, with the same result.
+    A load that repeats the rate before it starts no version. Loads are worked through hour by
+    hour, in parallel, so a rate may have been loaded any number of times.
     """
-    usable = usable_rates(rates)
-    loads = usable.groupBy(*_KEY, "loaded_at").agg(F.max("rate").alias("rate"))
-    busy = materialize(usable.groupBy(*_KEY).count().where(F.col("count") > max_loads_in_window))
-    if busy.isEmpty():
-        return _versions(loads, _KEY)
-    ordinary = _versions(splittable_join(loads, busy, _KEY, "left_anti"), _KEY)
-    return ordinary.unionByName(_versions_by_hour(splittable_join(loads, busy, _KEY, "left_semi")))
+    loads = usable_rates(rates).groupBy(*_KEY, "loaded_at").agg(F.max("rate").alias("rate"))
+    return _versions_by_hour(loads)
 
 
 def as_known_at(history: DataFrame, moment: datetime) -> DataFrame:
@@ -50,7 +45,7 @@ def _versions(loads: DataFrame, keys: list[str]) -> DataFrame:
 def _versions_by_hour(loads: DataFrame) -> DataFrame:
     """Find the versions within each hour, then mend the seams from one summary row per hour."""
     key = [*_KEY, "hour"]
-    local = _versions(loads.withColumn("hour", period_of("loaded_at", HOUR_S)), key)
+    local = materialize(_versions(loads.withColumn("hour", period_of("loaded_at", HOUR_S)), key))
     hours = local.groupBy(*key).agg(
         F.count("*").alias("found"),
         F.min_by("rate", "version").alias("first_rate"),

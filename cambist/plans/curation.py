@@ -6,15 +6,17 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cambist import schemas
 from cambist.functions.values import is_finite_positive, sum_if
 from cambist.jobs import curate
 from cambist.jobs.pipeline import SAMPLE_QUERY
-from cambist.operators import quality, quotes, revisions
+from cambist.operators import quality, quotes
 from cambist.plans.shared_sql import QUOTES
 from cambist.sources.catalog import register_rates, unused_database_name
 from cambist.sources.inputs import read_table, stream_table
 from cambist.sources.results import ResultStore
 from cambist.sources.scratch import work_folder
+from cambist.sources.tables import READ_OPTIONS
 from cambist.streaming import rates as rate_streams
 
 # Spark SQL. Days are summed up first, which spares the outer query a distinct count.
@@ -117,8 +119,7 @@ FROM changes WINDOW w AS (PARTITION BY base_currency, target_currency, date ORDE
 
 def rates_as_known_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes as they stood at the end of the third quarter of 2024, before later loads."""
-    history = revisions.revision_history(_rates(spark, data_dir))
-    return revisions.as_known_at(history, datetime(2024, 10, 1, tzinfo=UTC))
+    return quotes.quotes_known_at(_rates(spark, data_dir), datetime(2024, 10, 1, tzinfo=UTC))
 
 
 RATES_AS_KNOWN_AT_SQL = f"""
@@ -127,6 +128,18 @@ SELECT base_currency, target_currency, date, arg_max(rate, (loaded_at, rate)) AS
 FROM usable WHERE loaded_at <= TIMESTAMPTZ '2024-10-01 00:00:00+00' GROUP BY ALL"""
 
 
+def export_rates_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the whole rate table as plain four-column CSV, for readers outside the lake."""
+    path = curate.export_csv(_rates(spark, data_dir), work_folder(spark, "export"))
+    return spark.read.options(**READ_OPTIONS["csv"]).csv(path, schemas.RATES)
+
+
+EXPORT_RATES_CSV_SQL = """
+SELECT nullif(base_currency, '') AS base_currency, nullif(target_currency, '') AS target_currency,
+       rate, nullif(date, '') AS date
+FROM exchange_rates"""
+
+
 def compact_rates_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite all rates as one table by month, and sum up each month as it is stored."""
     table = curate.compact_by_month(_rates(spark, data_dir), work_folder(spark, "by-month"))

@@ -22,14 +22,11 @@ def register_rates(
     It has just the four rate columns. Declaring it again points it at ``path`` and makes newly
     written files visible; a table in another format needs a database of its own.
     """
-    files.make_folder(spark, path)
-    location = files.qualified(spark, path)
-    home = posixpath.join(posixpath.dirname(location), f"{database}.db")
+    location = _prepare(spark, database, path)
     table = f"{_identifier(database)}.{RATE_TABLE}"
     options = {"recursiveFileLookup": "true", **READ_OPTIONS[file_format]}
     listed = ", ".join(f"{name} = {_literal(value)}" for name, value in options.items())
 
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {_literal(home)}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({schemas.RATES}) USING {file_format} "
         f"OPTIONS ({listed}) LOCATION {_literal(location)}"
@@ -39,6 +36,27 @@ def register_rates(
     return spark.table(table)
 
 
+def register_rates_by_month(spark: SparkSession, database: str, path: str) -> DataFrame:
+    """Declare ``<database>.exchange_rates_by_month`` over a copy that ``compact_by_month`` wrote.
+
+    Its partitions are in the catalog, so a query that names a ``month`` lists and reads no other.
+    Declaring it again points it at ``path`` and adds the months that are new.
+    """
+    location = _prepare(spark, database, path)
+    table = f"{_identifier(database)}.{RATE_TABLE}_by_month"
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({schemas.EXCHANGE_RATES}, month string) "
+        f"USING parquet PARTITIONED BY (month) LOCATION {_literal(location)}"
+    )
+    spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(location)}")
+    for folder in spark.sql(f"SHOW PARTITIONS {table}").toArrow()[0].to_pylist():
+        month, place = folder.removeprefix("month="), posixpath.join(location, folder)
+        partition = f"PARTITION (month = {_literal(month)})"
+        spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION {_literal(place)}")
+    spark.catalog.recoverPartitions(table)
+    return spark.table(table)
+
+
 def run_sql(spark: SparkSession, sql: str, database: str) -> DataFrame:
     """Resolve a statement against a database. The session's own database stays as it was."""
     with _CURRENT_DATABASE_LOCK:
@@ -55,6 +73,15 @@ def unused_database_name() -> str:
     return f"cambist_{uuid.uuid4().hex}"
 
 
+def _prepare(spark: SparkSession, database: str, path: str) -> str:
+    """Make sure of a table's folder and of a database beside it, and return the folder's address."""
+    files.make_folder(spark, path)
+    location = files.qualified(spark, path)
+    home = posixpath.join(posixpath.dirname(location), f"{database}.db")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {_literal(home)}")
+    return location
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
