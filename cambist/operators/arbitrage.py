@@ -3,7 +3,8 @@
 The chains of a day are far too many to list, but they are all made up of a few. A spanning
 forest of the day's quotes gives each currency one price. Every quote outside the forest closes
 exactly one cycle with it, and any other cycle is a sum of those. So a day is free of arbitrage
-if, and only if, each of these basic cycles is, and there are fewer of them than quotes.
+if, and only if, each of these basic cycles is, and there are fewer of them than quotes. And no
+route can gain more than its basic cycles do together, however little each gains alone.
 """
 
 import math
@@ -19,14 +20,21 @@ from cambist.operators.quality import is_spike, with_local_median
 from cambist.operators.quotes import PAIR, by_date
 from cambist.sources.scratch import materialize
 
+# How far a quote with five significant digits can be off through rounding alone.
+ROUNDING = 5e-5
+
 _QUOTE = ["date", *PAIR]
 
 
-def arbitrage_cycles(quotes: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
-    """One row per basic cycle that gains more than ``tolerance``, with the quote to blame.
+def arbitrage_cycles(
+    quotes: DataFrame, tolerance: float = TOLERANCE, rounding: float = ROUNDING
+) -> DataFrame:
+    """One row per basic cycle of a chain that gains more than ``tolerance``, with a quote to blame.
 
-    A quote converts in both directions. Whenever some chain of k conversions gains more than
-    ``tolerance`` compounded k times, at least one of its basic cycles is reported.
+    A quote converts in both directions. A cycle that gains so much is a chain by itself. The
+    lesser cycles among connected currencies, run one after another, are one more chain, and
+    ``chain_gain`` is what the whole of a row's chain gains. So every date with a route above the
+    tolerance has a row. Only a cycle's gain of up to ``rounding`` per leg is not taken for real.
 
     ``route`` lists the currencies in the profitable direction, ``legs`` counts the conversions
     and ``gain`` is the profit per unit. ``suspects`` counts the cycle's quotes that no sound
@@ -40,7 +48,8 @@ def arbitrage_cycles(quotes: DataFrame, tolerance: float = TOLERANCE) -> DataFra
     """
     quotes = materialize(quotes.select(*_QUOTE, "rate"))
     forest = materialize(_priced_forest(quotes))
-    legs = _legs_of_profitable_cycles(_basic_cycles(quotes, forest), forest, tolerance)
+    basic = _with_chains(materialize(_basic_cycles(quotes, forest)), tolerance, rounding)
+    legs = _legs_of_profitable_cycles(basic, forest, tolerance)
     shared = legs.groupBy(*_QUOTE).agg(F.count("*").alias("profitable_cycles"))
 
     evidence, log_gain = F.col("evidence"), F.col("cycle.log_gain")
@@ -69,6 +78,7 @@ def arbitrage_cycles(quotes: DataFrame, tolerance: float = TOLERANCE) -> DataFra
         "cycle.route",
         "legs",
         F.expm1(F.abs(log_gain)).alias("gain"),
+        F.expm1("cycle.chain_log_gain").alias("chain_gain"),
         "suspects",
         F.col("blamed.base_currency").alias("blamed_base"),
         F.col("blamed.target_currency").alias("blamed_target"),
@@ -125,6 +135,7 @@ def _basic_cycles(quotes: DataFrame, forest: DataFrame) -> DataFrame:
     reaches_base = F.col("base.via").eqNullSafe(F.col(PAIR[1])) & F.col("base.inverted")
     return placed.where(~reaches_target & ~reaches_base).select(
         *_QUOTE,
+        F.element_at("base.path", 1).alias("root"),
         F.element_at(F.array_intersect("base.path", "target.path"), -1).alias("fork"),
         F.array_except("base.path", "target.path").alias("way_out"),
         F.reverse(F.array_except("target.path", "base.path")).alias("way_back"),
@@ -132,13 +143,23 @@ def _basic_cycles(quotes: DataFrame, forest: DataFrame) -> DataFrame:
     )
 
 
+def _with_chains(cycles: DataFrame, tolerance: float, rounding: float) -> DataFrame:
+    """Add ``chain_log_gain``: a lesser cycle's is that of all the lesser ones around its root."""
+    size, legs = F.abs("log_gain"), F.size("way_out") + F.size("way_back") + 1
+    is_lesser = (size > legs * rounding) & (size <= math.log1p(tolerance))
+    together = cycles.where(is_lesser).groupBy("date", "root").agg(F.sum(size).alias("together"))
+    chained = splittable_join(cycles, together, ["date", "root"], "left")
+    whole = F.when(is_lesser, F.col("together")).otherwise(size)
+    return chained.withColumn("chain_log_gain", whole)
+
+
 def _legs_of_profitable_cycles(cycles: DataFrame, forest: DataFrame, tolerance: float) -> DataFrame:
     """One row per profitable ``cycle`` and quote in it, with ``inverted`` and ``is_suspect``."""
     log_gain, node = F.col("log_gain"), F.col("node")
     stops = F.concat(F.array("fork"), "way_out", "way_back", F.array("fork"))
     route = F.concat_ws(" > ", F.when(log_gain > 0, stops).otherwise(F.reverse(stops)))
-    is_profitable = F.abs(log_gain) > math.log1p(tolerance)
-    cycle = F.when(is_profitable, F.struct(*PAIR, log_gain, route.alias("route")))
+    is_profitable = F.col("chain_log_gain") > math.log1p(tolerance)
+    cycle = F.when(is_profitable, F.struct(*PAIR, log_gain, "chain_log_gain", route.alias("route")))
 
     # A currency stands for the forest's quote that leads to it, and null for the closing quote.
     # Sound cycles get no name, so that all their visits to a currency shrink to a row or two.

@@ -94,6 +94,15 @@ def test_every_route_can_be_traded_for_its_gain(cycles, market):
         assert proceeds == pytest.approx(1 + cycle.gain)
 
 
+@pytest.mark.parametrize(("gain_per_leg", "found"), [(0.0009, 5), (0.00021, 5), (0.00019, 0)])
+def test_a_ring_around_a_hub_counts_with_all_its_legs(spark, gain_per_leg, found):
+    ring = RING[:5]
+    rows = [("HUB", code, 1.0, "2024-01-02") for code in ring]
+    rows += [(a, b, 1 + gain_per_leg, "2024-01-02") for a, b in zip(ring, ring[1:] + ring[:1])]
+    reported = arbitrage_cycles(frame(spark, schemas.RATES, rows)).collect()
+    assert [c.chain_gain for c in reported] == pytest.approx([(1 + gain_per_leg) ** 5 - 1] * found)
+
+
 def simple_cycles(factors: dict[tuple[str, str], list[float]]) -> dict[tuple, list[float]]:
     """Every route that returns to its start without repeats, and what it can make of one unit."""
     found = {}
@@ -124,11 +133,9 @@ def test_a_dirty_table_against_a_search_of_all_cycles(spark, awkward_dir):
 
     for cycle in reported:
         stops = tuple(cycle.route.split(" > "))
-        assert cycle.gain > 0.001 and {cycle.blamed_base, cycle.blamed_target} <= set(stops)
+        assert cycle.chain_gain > 0.001 and {cycle.blamed_base, cycle.blamed_target} <= set(stops)
         assert pytest.approx(1 + cycle.gain) in all_cycles[cycle.date][stops]
-    clearly_profitable = {
-        date
-        for date, routes in all_cycles.items()
-        if any(max(amounts) > 1.001 ** (len(stops) - 1) for stops, amounts in routes.items())
+    profitable = {
+        date for date, routes in all_cycles.items() if max(map(max, routes.values())) > 1.001
     }
-    assert clearly_profitable and clearly_profitable <= {cycle.date for cycle in reported}
+    assert profitable and profitable <= {cycle.date for cycle in reported}
