@@ -1,3 +1,3 @@
 """An exchange-rate lake and the monitoring around it, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

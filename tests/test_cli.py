@@ -36,12 +36,30 @@ def test_the_steps_in_parquet_load_what_the_pipeline_loads_in_csv(replay, tmp_pa
     assert fingerprint(steps) == fingerprint(whole)
 
 
+def test_a_followed_lake_can_be_queried_exported_and_watched(data_dir, replay, tmp_path, capsys):
+    def output(command: str, *options: str) -> str:
+        assert main([command, "--lake", str(tmp_path / "lake"), *options]) == 0
+        return capsys.readouterr().out
+
+    output("follow", "--data", data_dir, replay[1], "--buckets", "1")
+    assert "success_rate" in output("receipts")
+    output("compact")
+    by_month = ("--database", "followed", "SELECT min(month) FROM exchange_rates_by_month")
+    assert "2024-01" in output("sql", *by_month)
+    output("expire", "--hours", "0")
+    assert "reused=False" in output("sql", *by_month)
+    assert list(Path(output("export", "--out", str(tmp_path)).strip()).glob("*.csv"))
+    assert "ExecutionsFailed" in output("watch", "--data", data_dir)
+
+
 @pytest.mark.parametrize(
     ("command", "written"),
     [
         (["monitor"], "alarm_alerts"),
         (["retain"], "query_executions"),
         (["stream", "dashboard"], "."),
+        (["stream", "period-sums"], "period_sums"),
+        (["stream", "notifications", "--buckets", "1"], "notifications"),
         (["query", "latest_rates"], "."),
     ],
 )
