@@ -1,6 +1,6 @@
 """From raw documents to training tokens: filter, deduplicate, mix and encode.
 
-Every stage works on all that the stage before it kept, and is stored as Parquet in the shared folder
+Every stage works on all that the one before it kept, and is stored as Parquet in the shared folder
 before the next begins, so a lost executor costs a few tasks of one stage. All stages but the last
 return the columns that they were given, extra ones included, whatever their names.
 
@@ -59,7 +59,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` in a folder of tables, and return the last one's rows."""
+    """Apply all stages to the ``documents`` in a folder of tables; return the last one's rows."""
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
