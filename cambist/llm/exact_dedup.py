@@ -76,7 +76,7 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def repeated_fingerprints(fingerprints: DataFrame, bits: int = 64) -> DataFrame:
-    """Each ``fingerprint`` of ``bits`` evenly spread bits that occurs twice or more, and its ``count``.
+    """Each ``fingerprint`` of ``bits`` evenly spread bits that is repeated, and its ``count``.
 
     The number of ranges grows with the rows, so that a merged filter stays at a few megabytes.
     """
@@ -88,10 +88,8 @@ def repeated_fingerprints(fingerprints: DataFrame, bits: int = 64) -> DataFrame:
         seen = pa.chunked_array([batch["fingerprint"] for batch in batches], pa.int64())
         values, counts = np.unique(seen.to_numpy().view(np.uint64), return_counts=True)
         numbers, firsts = np.unique(values >> shift, return_index=True)
-        filters = [
-            CountingQuotientFilter.build(*entries, low_bits).to_bytes()
-            for entries in zip(np.split(values & low_mask, firsts)[1:], np.split(counts, firsts)[1:])
-        ]
+        by_range = zip(np.split(values & low_mask, firsts)[1:], np.split(counts, firsts)[1:])
+        filters = [CountingQuotientFilter.build(*part, low_bits).to_bytes() for part in by_range]
         yield pa.record_batch(
             {"range": numbers.view(np.int64), "filter": pa.array(filters, pa.binary())}
         )

@@ -29,10 +29,10 @@ _UNSEEN = _names("audio button canvas datalist object select svg template video"
 # Elements, roles, and words in a class or id, that mark what surrounds an article.
 _FURNITURE_TAGS = _names("aside dialog footer form header menu nav")
 _FURNITURE_WORDS = _names(
-    """ad ads advert advertisement advertising alert alertdialog banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog disclaimer footer
-    gdpr header login masthead menu modal nav navbar navigation newsletter notice pagination popup
-    promo related replies reply search share sidebar signup social sponsor sponsored subscribe
+    """ad ads advert advertisement advertising alert alertdialog banner breadcrumb breadcrumbs
+    comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer
+    footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pagination
+    popup promo related replies reply search share sidebar signup social sponsor sponsored subscribe
     teaser toolbar widget"""
 )
 # Those that mark the article itself, and how surely.

@@ -6,7 +6,7 @@ block that is still undecided the label of its nearest decided neighbours.
 
 Markup counts as evidence where a page has it. Menus, forms, adverts and comments that say what they
 are, are bad however they read. And if the page marks its article, the passes run within that, with
-more lenient limits and its edges as good neighbours, so that one of short lines or code is not lost.
+more lenient limits and its edges as good neighbours, so that short lines and code are not lost.
 """
 
 from collections import Counter

@@ -80,6 +80,7 @@ class LicenseScanner:
         self._vocabulary = coded.dictionary
         self._automaton = SuffixAutomaton([tokens[a:b] for a, b in zip(bounds, bounds[1:])])
         self._templates, self._min_match, self._max_gap = templates, min_match, max_gap
+        self._needed = [template.min_coverage for template in templates]
         self._shortest = min([min_match, *self._sizes])
 
     def scan(self, texts: pa.Array) -> pa.Array:
@@ -92,14 +93,17 @@ class LicenseScanner:
         counts = enumerate(np.diff(bounds).tolist())
         return pa.array([(n, *self._findings(matches[row])) for row, n in counts], _FINDINGS)
 
-    def _known_runs(self, tokens: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The runs of words that can hold a match: any word of no template resets the automaton."""
+    def _known_runs(self, tokens: np.ndarray, bounds: np.ndarray) -> list[list[int]]:
+        """Text, first word and end of each run that can hold a match.
+
+        A word that no template has leads back to the automaton's root, so the rest can be skipped.
+        """
         known = np.flatnonzero(tokens >= 0)
         rows = np.searchsorted(bounds, known, "right") - 1
         firsts = np.flatnonzero(np.diff(known + rows, prepend=-2) != 1)
         lengths = np.diff(firsts, append=len(known))
         firsts, lengths = firsts[lengths >= self._shortest], lengths[lengths >= self._shortest]
-        return zip(rows[firsts].tolist(), known[firsts].tolist(), (known[firsts] + lengths).tolist())
+        return np.column_stack([rows[firsts], known[firsts], known[firsts] + lengths]).tolist()
 
     def _matches(self, tokens: list[int], first_word: int) -> Iterable[_Chain]:
         """The matches that cannot be made longer at either end, each as a chain of one."""
@@ -117,7 +121,7 @@ class LicenseScanner:
         phrases, parts = [], defaultdict(list)
         for match in sorted(matches):
             is_whole = match.covered == self._sizes[match.template]
-            if self._templates[match.template].min_coverage >= 1:
+            if self._needed[match.template] >= 1:
                 phrases += [match] if is_whole else []
             elif is_whole or match.covered >= self._min_match:
                 parts[match.template].append(match)
@@ -135,7 +139,8 @@ class LicenseScanner:
             near = [chain for chain in near if match.first_word - chain.end_word <= self._max_gap]
             best = match
             for chain in near:
-                advance = min(match.end_word - chain.end_word, match.template_end - chain.template_end)
+                in_text = match.end_word - chain.end_word
+                advance = min(in_text, match.template_end - chain.template_end)
                 covered = chain.covered + min(advance, match.covered)
                 is_close = match.template_first - chain.template_end <= self._max_gap
                 if advance > 0 and is_close and covered > best.covered:
@@ -147,7 +152,7 @@ class LicenseScanner:
 
     def _closest(self, chains: list[_Chain]) -> list[_Chain]:
         """The chains that cover enough and don't overlap, by words covered less words missing."""
-        enough = [c for c in chains if self._coverage(c) >= self._templates[c.template].min_coverage]
+        enough = [c for c in chains if self._coverage(c) >= self._needed[c.template]]
         enough.sort(key=lambda c: (self._sizes[c.template] - 2 * c.covered, c.template))
         chosen, taken = [], set()
         for chain in enough:

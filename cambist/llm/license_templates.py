@@ -45,8 +45,8 @@ _BSD = """Redistribution and use in source and binary forms, with or without mod
     Redistributions in binary form must reproduce the above copyright notice, this list of
     conditions and the following disclaimer in the documentation and/or other materials provided
     with the distribution."""
-_BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors may
-    be used to endorse or promote products derived from this software without specific prior
+_BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors
+    may be used to endorse or promote products derived from this software without specific prior
     written permission."""
 _GNU = """is free software: you can redistribute it and/or modify it under the terms of the GNU {}
     Public License as published by the Free Software Foundation, either version {} of the License,
@@ -72,10 +72,10 @@ _NOTICES = {
     "isc": """Permission to use, copy, modify, and/or distribute this software for any purpose with
         or without fee is hereby granted, provided that the above copyright notice and this
         permission notice appear in all copies.""",
-    "unlicense": """This is free and unencumbered software released into the public domain. Anyone is
-        free to copy, modify, publish, use, compile, sell, or distribute this software, either in
-        source code form or as a compiled binary, for any purpose, commercial or non-commercial,
-        and by any means.""",
+    "unlicense": """This is free and unencumbered software released into the public domain. Anyone
+        is free to copy, modify, publish, use, compile, sell, or distribute this software, either in
+        source code form or as a compiled binary, for any purpose, commercial or non-commercial, and
+        by any means.""",
 }
 NOTICES = tuple(Template(label, text, 0.6) for label, text in _NOTICES.items())
 

@@ -12,13 +12,14 @@ choice is a hash of the seed, so reruns and retried tasks agree.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cambist.functions.values import ceil_div, floor_div
 from cambist.llm.text import BLANKS, WORD, one_row_per_key, or_empty, row_key, words
 from cambist.operators.generic.joins import splittable_join
 from cambist.sources.scratch import materialize
@@ -203,8 +204,8 @@ def _with_quotas(sources: DataFrame, settings: MixSettings) -> DataFrame:
     """Add each source's ``quota`` of slots, and the sum of the quotas before it."""
     length, size = settings.block_words, F.greatest("source_size", F.lit(1))
     wanted = F.round("target").cast("long")
-    n_blocks = _div(size + length - 1, length)
-    quota = _div(wanted, size) * n_blocks + _div(wanted % size + length - 1, length)
+    n_blocks = ceil_div(size, length)
+    quota = floor_div(wanted, size) * n_blocks + ceil_div(wanted % size, length)
     counted = sources.withColumns({"wanted": wanted, "n_blocks": n_blocks, "quota": quota})
     so_far = F.sum("quota").over(_all_sources().orderBy("source_no"))
     return counted.withColumn("quotas_before", so_far - F.col("quota"))
@@ -227,7 +228,8 @@ def _draw_shards(sources: DataFrame, n_slots: int, settings: MixSettings) -> Dat
     ticket = F.explode(F.sequence("first", F.least(F.col("first") + bundle - 1, "last")))
     place = permuted(F.col("ticket"), F.lit(max(n_slots, 1)), F.lit(settings.seed))
     places = tickets.withColumn("ticket", ticket).select("source_no", place.alias("place"))
-    shard, slot = _div(F.col("place"), settings.shard_blocks), F.col("place") % settings.shard_blocks
+    shard = floor_div(F.col("place"), settings.shard_blocks)
+    slot = F.col("place") % settings.shard_blocks
     return materialize(
         places.groupBy(shard.alias("shard"), "source_no").agg(
             F.count("*").alias("count"), F.sort_array(F.collect_list(slot)).alias("slots")
@@ -239,7 +241,7 @@ def _assign_blocks(
     counts: DataFrame, sources: DataFrame, n_slots: int, settings: MixSettings
 ) -> DataFrame:
     """Give each slot its ``epoch``, its ``block`` and the ``length`` to take of that."""
-    stretch = _div(F.col("shard"), math.isqrt(n_slots // settings.shard_blocks) + 1)
+    stretch = floor_div(F.col("shard"), math.isqrt(n_slots // settings.shard_blocks) + 1)
     slots = (
         _with_running_total(counts, "count", stretch, "shard", "drawn_before")
         .select("*", F.posexplode("slots").alias("number", "slot"))
@@ -247,12 +249,12 @@ def _assign_blocks(
     )
     draw = F.col("drawn_before") + F.col("number")
     slots = slots.withColumns(
-        {"epoch": _div(draw, F.col("n_blocks")), "turn": draw % F.col("n_blocks")}
+        {"epoch": floor_div(draw, F.col("n_blocks")), "turn": draw % F.col("n_blocks")}
     )
 
     # A source's short last block ends each epoch, so the words before any turn are known.
     length, size, turn = settings.block_words, F.col("source_size"), F.col("turn")
-    n_full, seed = _div(size, length), F.xxhash64(F.lit(settings.seed), "source_no", "epoch")
+    n_full, seed = floor_div(size, length), F.xxhash64(F.lit(settings.seed), "source_no", "epoch")
     block = F.when(turn < n_full, permuted(turn, n_full, seed)).otherwise(turn)
     left = F.least(size, F.col("wanted") - F.col("epoch") * size) - turn * length
     taken = F.least(F.lit(length), left).alias("length")
@@ -261,7 +263,8 @@ def _assign_blocks(
 
 def _join_blocks(slots: DataFrame, packed: DataFrame, length: int) -> DataFrame:
     start, end = F.col("start"), F.col("start") + F.col("size")
-    in_blocks = F.explode(F.sequence(_div(start, length), _div(end - 1, length))).alias("block")
+    touched = F.sequence(floor_div(start, length), floor_div(end - 1, length))
+    in_blocks = F.explode(touched).alias("block")
     parts = packed.where(F.col("size") > 0).select("source_no", "key", "start", "size", in_blocks)
 
     block_start = F.col("block") * length
@@ -299,14 +302,10 @@ def _cut(all_words: Column, parts: Column) -> Column:
     return F.transform(parts, lambda p: F.slice(all_words, p["first_word"] + 1, p["n_words"]))
 
 
-def _with_value(value: Column, use) -> Column:
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once even if ``use`` reads it inside a lambda."""
     return F.transform(F.array(value), use)[0]
 
 
-def _all_sources():
+def _all_sources() -> WindowSpec:
     return Window.partitionBy(F.lit(0))
-
-
-def _div(dividend: Column, divisor: Column | int) -> Column:
-    return F.call_function("div", dividend, F.lit(divisor))

@@ -1,7 +1,7 @@
 """Ready-made corpus reports over a folder of tables, each with its production settings.
 
 Every public query takes ``(spark, data_dir)``, reads the whole of ``documents`` or ``pages``, and
-returns one row for each of its rows. Bulky outputs are reported as SHA-256 digests, so that two runs
+returns one row for each of its rows. Bulky outputs are reported as SHA-256 digests, by which runs
 can be compared. Where DuckDB can state a result, or its fixed part, that SQL follows the query.
 """
 
@@ -226,7 +226,7 @@ FROM split LEFT JOIN (FROM found WHERE label IS NOT NULL) USING (doc_id) GROUP B
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether every page may be used: by its site's ``rule``, or else by an unwanted ``pattern``."""
+    """Whether every page may be used: by its site's ``rule``, else by an unwanted ``pattern``."""
     pages = read_corpus_table(spark, data_dir, "pages")
     judged = url_filter.judge_urls(pages, url_filter.listed_rules(spark, SITE_RULES))
     site, pattern = (F.when(F.col("rule_kind") == k, F.col("rule")) for k in ("site", "pattern"))

@@ -30,7 +30,7 @@ class SuffixAutomaton:
                 state = self._link[state]
 
     def matching_statistics(self, tokens: Iterable[int]) -> Iterator[tuple[int, int]]:
-        """For each token, the length of the longest known stretch that ends there, and its state."""
+        """For each token, the length and state of the longest known stretch that ends there."""
         state, length = _ROOT, 0
         for token in tokens:
             while state != _ROOT and token not in self._moves[state]:
@@ -65,7 +65,7 @@ class SuffixAutomaton:
         return added
 
     def _exact_successor(self, state: int, token: int) -> int:
-        """The state whose longest stretch is that of ``state`` and the token, split off if need be."""
+        """The state whose longest stretch is that of ``state`` plus the token; it may be new."""
         target = self._moves[state][token]
         if self._longest[target] == self._longest[state] + 1:
             return target

@@ -42,7 +42,7 @@ class TrainingSettings:
 
     ``max_rows_per_class`` bounds the sample and ``max_vocabulary`` the n-grams with a vector; the
     two bound what is gathered for training. An n-gram needs a G-statistic of ``min_evidence``.
-    Every bag is padded with ``padding`` zero vectors, so that one n-gram cannot decide a short text.
+    Every bag gets ``padding`` more zero vectors, so that one n-gram cannot decide a short text.
     """
 
     max_rows_per_class: int = 10_000
@@ -57,7 +57,7 @@ class TrainingSettings:
 
 
 class ToxicityModel(NamedTuple):
-    """The vector of each bucket of the sorted ``vocabulary``, and the softmax over their average."""
+    """A vector for each bucket of the sorted ``vocabulary``, and a softmax over their average."""
 
     hasher: SubwordHasher
     padding: int

@@ -62,7 +62,8 @@ def test_odd_rows(spark):
         *[(9, "twice", "a"), (9, "twice", "a"), (None, "twice", "a"), (None, "no id", "a")],
         *[(1, "an id that lost elsewhere", "a"), (2, None, "b")],
     ]
-    docs = with_clashing(sourced(spark, rows), "count fingerprint key row rank kept row_key suspect")
+    clashing = "count fingerprint key row rank kept row_key suspect"
+    docs = with_clashing(sourced(spark, rows), clashing)
     found = exact_dedup.find_copies(docs).select("doc_id", "keep_id", "group_size", "kept")
     assert Counter(map(tuple, found.collect())) == Counter(
         [(1, 2, 3, False), (2, 2, 3, True), (2, 2, 3, True), (6, 7, 2, False), (7, 7, 2, True)]

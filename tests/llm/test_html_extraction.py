@@ -62,7 +62,9 @@ def test_without_any_hints_short_blocks_follow_their_neighbours():
     assert main_text(page).split("\n\n") == ["Title", FIRST, "Between.", SECOND, "The end."]
 
 
-@pytest.mark.parametrize("tag, mark", [("article", ""), ("main", ""), ("div", 'id="post"'), ("div", "")])
+@pytest.mark.parametrize(
+    "tag, mark", [("article", ""), ("main", ""), ("div", 'id="post"'), ("div", "")]
+)
 def test_furniture_goes_however_well_it_reads(tag, mark):
     page = (
         f'<body class="sidebar"><header><h1>Site</h1></header><div id="cookieNotice">{OTHER}</div>'
@@ -74,8 +76,9 @@ def test_furniture_goes_however_well_it_reads(tag, mark):
 
 
 def test_a_marked_article_keeps_short_and_repeated_blocks_and_code():
-    page = f"<p>{OTHER}<article><header><h1>Hi</h1></header><p>Hi<pre>{'x = 1; ' * 20}</pre></article>"
-    assert main_text(page).split("\n\n") == ["Hi", "Hi", ("x = 1; " * 20).strip()]
+    code = " ".join(["x = 1;"] * 20)
+    page = f"<p>{OTHER}<article><header><h1>Hi</h1></header><p>Hi<pre>{code}</pre></article>"
+    assert main_text(page).split("\n\n") == ["Hi", "Hi", code]
 
 
 def test_within_an_article_short_blocks_among_link_lists_go():

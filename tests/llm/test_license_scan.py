@@ -71,7 +71,7 @@ def test_the_earlier_of_two_equally_close_notices_wins():
 def test_odd_rows(spark):
     long_text = f"{prose(random.Random(1), 300_000)} under the MIT license"
     opening = " ".join(NOTICES[0].text.split()[:20])
-    texts = [None, "", "...", "under the", "mit license", "cc by nc", "cc by nc", long_text, opening]
+    texts = [None, "", "...", "under the", "mit license", *["cc by nc"] * 2, long_text, opening]
     docs = with_clashing(documents(spark, texts), "n_words licenses label")
     found = license_scan.find_licenses(docs).orderBy("doc_id").collect()
     assert [row.n_words for row in found] == [0, 0, 0, 2, 2, 3, 3, 300_004, 20]

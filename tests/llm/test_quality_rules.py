@@ -46,8 +46,9 @@ def test_a_value_at_its_limit_passes(spark):
         distinct_words(60) + "\nagain" * 4: ["duplicate_lines"],
         distinct_words(50) + "x" * 500: ["long_words"],
     }
-    judged = quality_rules.judge_quality(sourced(spark, [(n, t, None) for n, t in enumerate(cases)]))
-    assert [row[1:] for row in rows_of(judged, "doc_id", "failed_rules", "base_failed", "kept")] == [
+    docs = sourced(spark, [(n, text, None) for n, text in enumerate(cases)])
+    judged = quality_rules.judge_quality(docs).orderBy("doc_id")
+    assert judged.select("failed_rules", "base_failed", "kept").collect() == [
         (failed, failed in (["too_short"], ["repetitive"]), not failed) for failed in cases.values()
     ]
 
@@ -56,7 +57,7 @@ def test_a_large_junk_host_is_rejected_and_a_small_one_gets_the_benefit_of_the_d
     hosts = {f"fine{n}": (36, 4) for n in range(20)} | {"junk": (20, 40), "small": (1, 2)}
     hosts[None] = (1, 30)
     clean = prose(random.Random(1), 80)
-    rows = [(0, t, host) for host, (good, bad) in hosts.items() for t in [clean] * good + [""] * bad]
+    rows = [(0, t, h) for h, (good, bad) in hosts.items() for t in [clean] * good + [""] * bad]
     docs = with_clashing(sourced(spark, rows), "host words lines windows kept n_words")
     judged = quality_rules.judge_quality(docs).collect()
 

@@ -54,9 +54,8 @@ def combined(parts: st.SearchStrategy) -> st.SearchStrategy:
     return st.builds(str.format, st.sampled_from(forms), parts, parts)
 
 
-PATTERNS = st.recursive(
-    st.sampled_from(["a", "b", "aB", "abb", "é", "[ab]", "[^a]", ".", r"\b"]), combined, max_leaves=5
-)
+ATOMS = st.sampled_from(["a", "b", "aB", "abb", "é", "[ab]", "[^a]", ".", r"\b"])
+PATTERNS = st.recursive(ATOMS, combined, max_leaves=5)
 RNG = random.Random(3)
 SHORT_TEXTS = ["".join(RNG.choices("aabbBé ", k=RNG.randrange(9))) for _ in range(600)]
 

@@ -1,4 +1,4 @@
-"""The toxicity model, on held-out rows. The insults here are nonsense words made up for the tests."""
+"""The toxicity model, on held-out rows. The insults are nonsense words made up for the tests."""
 
 import random
 
@@ -30,7 +30,9 @@ def grams(text: str) -> list[int]:
 @pytest.fixture(scope="module")
 def training(spark):
     rng = random.Random(1)
-    texts = [prose(rng, rng.randint(5, 150)) if n % 5 else insulting(rng, INSULTS) for n in range(300)]
+    texts = [
+        prose(rng, rng.randint(5, 150)) if n % 5 else insulting(rng, INSULTS) for n in range(300)
+    ]
     return documents(spark, texts), labels_of(spark, [(n, int(n % 5 == 0)) for n in range(300)])
 
 
