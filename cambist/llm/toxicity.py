@@ -140,8 +140,7 @@ def _draw_sample(
     chosen = texts.join(F.broadcast(clean.unionByName(toxic)), "id")
     # One text for each id keeps the bound also where ids repeat.
     examples = chosen.groupBy("id", "label").agg(F.min("text").alias("text")).drop("id")
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    return examples.repartition(cores, "text").distinct()
+    return examples.distinct().repartition(docs.sparkSession.sparkContext.defaultParallelism)
 
 
 def _count_grams(
