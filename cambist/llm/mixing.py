@@ -244,6 +244,7 @@ def _assign_blocks(
     stretch = floor_div(F.col("shard"), math.isqrt(n_slots // settings.shard_blocks) + 1)
     slots = (
         _with_running_total(counts, "count", stretch, "shard", "drawn_before")
+        .repartition(counts.sparkSession.sparkContext.defaultParallelism, "shard")
         .select("*", F.posexplode("slots").alias("number", "slot"))
         .join(F.broadcast(sources), "source_no")
     )
