@@ -12,11 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cambist.llm.quotient_filter import CountingQuotientFilter
-from cambist.llm.text import or_empty, row_key, rows_with_keys
+from cambist.llm.text import first_rows, keyed, or_empty
 from cambist.operators.generic.joins import splittable_join
 from cambist.sources.scratch import materialize
 
@@ -29,25 +29,21 @@ def find_copies(
 ) -> DataFrame:
     """Group equal texts, and name the row with the largest id of each group as the one to keep.
 
-    Returns for every input row ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``
-    and ``row_key``; other columns are not read. A null text equals the empty one. A null id is
+    Returns for every input row ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and
+    ``text_sha256``; other columns are not read. A null text equals the empty one. A null id is
     less than any other. Repeated rows each count towards the group's size, and all rows of a group
     that have its ``keep_id`` are ``kept``. ``fingerprint_bits``, from 8 to 64, changes no result:
     fewer bits make smaller filters and send more texts to the comparison.
     """
-    if not 8 <= fingerprint_bits <= 64:
-        raise ValueError("fingerprint_bits must be from 8 to 64")
-    text = or_empty(text_col)
     rows = docs.select(
-        row_key(id_col, text_col).alias("row_key"),
-        text.alias("text"),
-        F.shiftrightunsigned(F.xxhash64(text), 64 - fingerprint_bits).alias("fingerprint"),
+        F.col(id_col).alias("doc_id"),
+        or_empty(text_col).alias("text"),
+        _fingerprint(text_col, fingerprint_bits).alias("fingerprint"),
     )
-    repeated = materialize(repeated_fingerprints(rows.select("fingerprint"), fingerprint_bits))
+    repeated = materialize(repeated_fingerprints(rows, fingerprint_bits))
     routed = materialize(
         splittable_join(rows, repeated, ["fingerprint"], "left").select(
-            F.col("row_key.id").alias("doc_id"),
-            "row_key",
+            "doc_id",
             F.sha2("text", 256).alias("text_sha256"),
             F.when(F.col("count") > 1, F.col("text").cast("binary")).alias("suspect"),
         )
@@ -64,15 +60,25 @@ def find_copies(
     return (
         splittable_join(suspects, groups, ["suspect"])
         .unionByName(unique)
-        .select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256", "row_key")
+        .select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
     )
 
 
-def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Keep exactly one row, with all its columns, of each group that :func:`find_copies` finds."""
-    kept = find_copies(docs, id_col, text_col).where("kept")
-    one_each = kept.groupBy("keep_id", "text_sha256").agg(F.max("row_key").alias("key"))
-    return rows_with_keys(docs, row_key(id_col, text_col), one_each.select("key"))
+def drop_copies(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", fingerprint_bits: int = 64
+) -> DataFrame:
+    """Keep exactly one row, with all its columns, of each group that :func:`find_copies` finds.
+
+    While the repeated fingerprints are few enough to be broadcast, no unique text is shuffled.
+    """
+    rows = keyed(docs, _fingerprint(text_col, fingerprint_bits)).toDF("fingerprint", "row")
+    repeated = materialize(repeated_fingerprints(rows, fingerprint_bits).drop("count"))
+    unique, suspects = (
+        splittable_join(rows, repeated, ["fingerprint"], how) for how in ("left_anti", "left_semi")
+    )
+    row = F.col("row")
+    kept = first_rows(suspects, or_empty(row[text_col]).cast("binary"), row[id_col].desc())
+    return unique.unionByName(kept).select("row.*")
 
 
 def repeated_fingerprints(fingerprints: DataFrame, bits: int = 64) -> DataFrame:
@@ -102,3 +108,9 @@ def repeated_fingerprints(fingerprints: DataFrame, bits: int = 64) -> DataFrame:
 
     filters = fingerprints.select("fingerprint").mapInArrow(build, "range long, filter binary")
     return filters.groupBy("range").applyInArrow(merge, "fingerprint long, count long")
+
+
+def _fingerprint(text_col: str, bits: int) -> Column:
+    if not 8 <= bits <= 64:
+        raise ValueError("fingerprint_bits must be from 8 to 64")
+    return F.shiftrightunsigned(F.xxhash64(or_empty(text_col)), 64 - bits)

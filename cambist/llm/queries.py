@@ -172,7 +172,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the number of its identical copies, and the one of them that stays."""
-    return exact_dedup.find_copies(read_corpus_table(spark, data_dir, "documents")).drop("row_key")
+    return exact_dedup.find_copies(read_corpus_table(spark, data_dir, "documents"))
 
 
 EXACT_DUPLICATE_GROUPS_SQL = """

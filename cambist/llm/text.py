@@ -29,6 +29,20 @@ def row_key(id_col: str, *content: str) -> Column:
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(*content).alias("content"))
 
 
+def keyed(rows: DataFrame, key: Column) -> DataFrame:
+    """``key``, and all columns inside the struct ``row``, where no name can clash with ours."""
+    return rows.select(key.alias("key"), F.struct("*").alias("row"))
+
+
+def first_rows(rows: DataFrame, group: Column | str, *order: Column) -> DataFrame:
+    """The first of each group of :func:`keyed` rows. Among ties, reruns pick the same.
+
+    Each task cuts its own rows before the shuffle, so a group may be of any size.
+    """
+    ranking = Window.partitionBy(group).orderBy(*order, F.xxhash64(F.to_json("row")))
+    return rows.withColumn("rank", F.row_number().over(ranking)).where("rank = 1").drop("rank")
+
+
 def one_row_per_key(rows: DataFrame, key: Column) -> DataFrame:
     """Each distinct ``key``, with one of its rows as the struct ``row``; reruns pick the same.
 

@@ -42,10 +42,13 @@ def test_a_run_is_shifted_past_the_counter_of_the_run_before():
 @pytest.mark.parametrize("bits", [8, 64])
 def test_colliding_fingerprints_lose_no_document(spark, bits):
     texts = ["hot" if n % 3 == 0 else f"text {n % 700}" for n in range(1500)]
-    found = exact_dedup.find_copies(documents(spark, texts).repartition(7), fingerprint_bits=bits)
+    docs = documents(spark, texts).repartition(7)
+    found = exact_dedup.find_copies(docs, fingerprint_bits=bits)
     last, sizes = {text: n for n, text in enumerate(texts)}, Counter(texts)
     expected = [(n, last[text], sizes[text], n == last[text]) for n, text in enumerate(texts)]
     assert rows_of(found, "doc_id", "keep_id", "group_size", "kept") == expected
+    kept = exact_dedup.drop_copies(docs, fingerprint_bits=bits)
+    assert rows_of(kept) == sorted((n, text) for text, n in last.items())
 
 
 def test_only_repeated_fingerprints_are_routed_on(spark):
