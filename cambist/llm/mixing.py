@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cambist.functions.values import ceil_div, floor_div
-from cambist.llm.text import BLANKS, WORD, one_row_per_key, or_empty, row_key, words
+from cambist.llm.text import BLANKS, WORD, first_rows, keyed, or_empty, row_key, words
 from cambist.operators.generic.joins import splittable_join
 from cambist.sources.scratch import materialize
 
@@ -87,7 +87,7 @@ class Mix(NamedTuple):
         )
         text = F.col("row")[self.text_col]
         spaced = F.regexp_extract_all(text, F.lit(f"{WORD}[{BLANKS}]*"), 0)
-        joined = one_row_per_key(self.docs, self.key).join(parts, "key")
+        joined = first_rows(keyed(self.docs, self.key), "key").join(parts, "key")
         cut = _with_value(spaced, lambda all_words: F.flatten(_cut(all_words, F.col("parts"))))
         taken = F.when(F.col("is_whole"), text).otherwise(F.array_join(cut, ""))
         row = F.col("row").withField(f"`{self.text_col}`", taken)
@@ -105,7 +105,7 @@ class Mix(NamedTuple):
         all_words = words(F.col("row")[self.text_col])
         cut = _with_value(all_words, lambda value: _cut(value, F.col("parts"))).alias("words")
         pieces = (
-            one_row_per_key(self.docs, self.key)
+            first_rows(keyed(self.docs, self.key), "key")
             .join(parts, "key")
             .select("start", "key.id", F.inline(F.arrays_zip("parts", cut)))
         )

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cambist.llm.arrays import map_texts, ranges, slices
-from cambist.llm.text import row_key, rows_with_keys
+from cambist.llm.text import first_rows, keyed, row_key
 from cambist.operators.generic.graphs import connected_components
 from cambist.operators.generic.joins import splittable_join
 from cambist.sources.scratch import materialize
@@ -106,10 +106,19 @@ def drop_near_copies(
     shingle_words: int = 3,
     max_distance: int = 3,
 ) -> DataFrame:
-    """Keep exactly one row of each group, the one with the least id, with all its columns."""
+    """Keep exactly one row of each group, the one with the least id, with all its columns.
+
+    While the rows that go are few enough to be broadcast, no text is shuffled.
+    """
     groups = find_near_copies(docs, id_col, text_col, shingle_words, max_distance)
-    leaders = groups.select("keep_key").distinct()
-    return rows_with_keys(docs, row_key(id_col, text_col), leaders)
+    leads = (F.col("row_key") == F.col("keep_key")).alias("leads")
+    counted = groups.groupBy(F.col("row_key").alias("key"), leads).count()
+    surplus = materialize(counted.where(~F.col("leads") | (F.col("count") > 1)).drop("count"))
+
+    rows = keyed(docs, row_key(id_col, text_col))
+    repeated_leaders = splittable_join(rows, materialize(surplus.where("leads")), ["key"], "semi")
+    single_leaders = splittable_join(rows, surplus, ["key"], "left_anti")
+    return single_leaders.unionByName(first_rows(repeated_leaders, "key")).select("row.*")
 
 
 def spanning_links(
@@ -153,7 +162,8 @@ def spanning_links(
                     forest = forest[:, :0]
         yield pa.record_batch(list(forest), ["a", "b"])
 
-    return pairs.where(once).select("a", "b").mapInArrow(verify, "a long, b long")
+    # Stored, because a task that is run again may span the same groups with other links.
+    return materialize(pairs.where(once).select("a", "b").mapInArrow(verify, "a long, b long"))
 
 
 def _segments(count: int) -> Column:

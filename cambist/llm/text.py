@@ -41,18 +41,3 @@ def first_rows(rows: DataFrame, group: Column | str, *order: Column) -> DataFram
     """
     ranking = Window.partitionBy(group).orderBy(*order, F.xxhash64(F.to_json("row")))
     return rows.withColumn("rank", F.row_number().over(ranking)).where("rank = 1").drop("rank")
-
-
-def one_row_per_key(rows: DataFrame, key: Column) -> DataFrame:
-    """Each distinct ``key``, with one of its rows as the struct ``row``; reruns pick the same.
-
-    Repeats are cut before the shuffle, and a join on ``key`` that follows needs no second one.
-    """
-    keyed = rows.select(key.alias("key"), F.struct("*").alias("row"))
-    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.to_json("row"))))
-    return keyed.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
-
-
-def rows_with_keys(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """One row, with all its columns, for each value in the only column of ``wanted``."""
-    return one_row_per_key(rows, key).join(wanted.toDF("key"), "key", "left_semi").select("row.*")
