@@ -17,7 +17,7 @@ from cambist.llm.trigrams import TrigramIndex, query_for
 
 
 class SecretRule(NamedTuple):
-    """A kind of secret: the given ``group`` of each match, if it has ``min_length`` characters.
+    """A kind of secret: each match whose ``group``, the value, has ``min_length`` characters.
 
     Matches are leftmost and do not overlap; one that is too short still uses up its text. Classes
     such as ``\\w``, and ignoring case, apply to ASCII only.
@@ -60,16 +60,18 @@ FORMAT_RULES = (
 
 STANDARD_RULES = BASE_RULES + FORMAT_RULES
 
-_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+_PLACES = dict.fromkeys(("start", "end", "value_start", "value_end"), pa.int64())
+_SPANS = pa.list_(pa.struct({"kind": pa.string(), **_PLACES}))
 
 
 def find_secrets(
     docs: DataFrame, rules: Sequence[SecretRule] = STANDARD_RULES, text_col: str = "text"
 ) -> DataFrame:
-    """Add ``secrets``: the ``kind``, ``start`` and ``end`` of every secret in each whole text.
+    """Add ``secrets``: the ``kind``, ``start`` and ``end`` of every match in each whole text.
 
-    Places count code points from 0 and the end is exclusive. Spans are ordered by start, ties in
-    the order of the rules; those of different rules may overlap. A null or empty text has none.
+    ``value_start`` and ``value_end`` say where in that the secret itself lies, for redacting it.
+    Places count code points from 0 and ends are exclusive. Spans are ordered by start, ties in the
+    order of the rules; those of different rules may overlap. A null or empty text has none.
     Repeated rows are each scanned, and an existing ``secrets`` column is replaced.
     """
     expressions = [re.compile(rule.pattern, re.ASCII) for rule in rules]
@@ -84,7 +86,7 @@ def find_secrets(
                 for match in expression.finditer(strings[row]):
                     start, end = match.span(rule.group)
                     if end - start >= rule.min_length:
-                        found[row].append((rule.kind, start, end))
+                        found[row].append((rule.kind, *match.span(), start, end))
         return pa.array([sorted(spans, key=lambda span: span[1]) for spans in found], _SPANS)
 
     return docs.withColumn("secrets", map_texts(scan, text_col, _SPANS))

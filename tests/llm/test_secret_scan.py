@@ -24,7 +24,7 @@ def candidates(pattern: str, texts: list[str]) -> list[int]:
 
 def full_scan(text: str | None) -> list[tuple]:
     found = [
-        (match.start(rule.group), number, rule.kind, match.end(rule.group))
+        (match.start(), number, rule.kind, match.end())
         for number, rule in enumerate(secret_scan.STANDARD_RULES)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -34,7 +34,7 @@ def full_scan(text: str | None) -> list[tuple]:
 
 def scan(spark, texts: list[str | None]) -> list[list[tuple]]:
     docs = with_clashing(documents(spark, texts), "secrets kind")
-    return [list(map(tuple, s)) for s in in_order(secret_scan.find_secrets(docs), "secrets")]
+    return [[s[:3] for s in spans] for spans in in_order(secret_scan.find_secrets(docs), "secrets")]
 
 
 def test_a_query_admits_only_texts_with_the_trigrams_of_one_branch():
@@ -69,19 +69,25 @@ def test_a_query_never_rejects_a_matching_text(pattern):
 
 def test_hand_worked_spans(spark):
     cases = {
-        f'🙂 TOKEN = "{HEX}"': [("assign", 11, 43), ("hex", 11, 43)],
-        f"api_key:{ACCESS_KEY}": [("assign", 8, 28), ("access", 8, 28)],
-        "password=12345 passwd=123456": [("assign", 22, 28)],
+        f'🙂 TOKEN = "{HEX}"': [("assign", 2, 43), ("hex", 11, 43)],
+        f"api_key:{ACCESS_KEY}": [("assign", 0, 28), ("access", 8, 28)],
+        "password=12345 passwd=123456": [("assign", 15, 28)],
         "token=token: hidden-by-the-short-match": [],
         "to\u212aen=kelvin-sign": [],
         f"{ACCESS_KEY[:-1]} {HEX[:23]} {HEX[:24]}": [("hex", 44, 68)],
-        "db://user:made-up@host": [("url_password", 10, 17)],
+        "db://user:made-up@host": [("url_password", 2, 18)],
         "-----BEGIN PRIVATE KEY-----\nAAAA\n-----END PRIVATE KEY----- x": [("private_key", 0, 58)],
         "ghp_" + "X" * 36: [("github_token", 0, 40)],
     }
     assert scan(spark, list(cases)) == list(cases.values())
 
 
+def test_spans_that_start_together_follow_the_rules_and_name_their_values(spark):
+    rules = [secret_scan.SecretRule("z", "key=(.+);", group=1), secret_scan.SecretRule("a", "key")]
+    found = secret_scan.find_secrets(documents(spark, ["é key=made-up;"]), rules).first().secrets
+    assert found == [("z", 2, 14, 6, 13), ("a", 2, 5, 2, 5)]
+
+
 def test_odd_rows_equal_a_full_scan(spark):
     long_text = f"{prose(random.Random(1), 300_000)} {ACCESS_KEY}"
     texts = [None, "", "AK", "IA" + "T" * 16, ACCESS_KEY, ACCESS_KEY, long_text, "eyJ" * 200_000]
