@@ -136,7 +136,8 @@ def _find_furniture(blocks: list[Block], rules: BlockRules) -> set[int]:
 def _marked_article(blocks: list[Block]) -> list[Block]:
     """The blocks of the element that is marked most surely as the article, if there is one.
 
-    Teasers carry the same marks, so it must hold a headline or a third of the unlinked text.
+    Teasers carry the same marks, so it must hold a headline or a third of the unlinked text. One
+    without a headline gets the last that stands above it.
     """
     sizes, marks = Counter(), {}
     for text, link_density, element in blocks:
@@ -146,4 +147,8 @@ def _marked_article(blocks: list[Block]) -> list[Block]:
     third = sizes.total() / 3
     credible = [n for n in sizes if marks[n] and (n in headlined or sizes[n] >= third)]
     best = max(credible, key=lambda n: (marks[n], n in headlined, sizes[n]), default=None)
-    return [block for block in blocks if block.element.article_no == best]
+    own = [block for block in blocks if block.element.article_no == best]
+    if not own or best in headlined:
+        return own
+    above = [b for b in blocks if b.element.block_tag == "h1" and b.element.block_no < best]
+    return above[-1:] + own

@@ -87,6 +87,7 @@ def test_within_an_article_short_blocks_among_link_lists_go():
 
 
 def test_misleading_marks():
+    assert main_text(f'<h1>Title</h1><div class="content">{FIRST}</div>') == f"Title\n\n{FIRST}"
     assert main_text(f"<form><h1>Title</h1><p>{FIRST}</p></form>") == f"Title\n\n{FIRST}"
     assert main_text(f"<p>{FIRST}</p>{MENU}<article>A teaser</article>") == FIRST
 
