@@ -1,6 +1,6 @@
 """Handing a column to numpy in slices of bounded size, and working on rows of uneven length."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +66,16 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
 
 
+def merge_counts(tallies: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Add up tallies, each given as its ascending integer keys and their counts."""
+    keys, counts = map(np.concatenate, zip(*tallies))
+    # The stable sort finds the ascending stretches and merges them.
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    firsts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    return keys[firsts], np.add.reduceat(counts[order], firsts)
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts laid end to end, and their offsets."""
     binary = texts.cast(pa.large_binary())

@@ -44,6 +44,7 @@ def judge_quality(
 ) -> DataFrame:
     """Keep the documents that fail no rule and whose host is not rejected.
 
+    ``host_col`` names a document's publisher: its source, or ``url_filter.url_host`` of its URL.
     Returns for every input row the columns of :func:`measure`, and ``failed_rules``,
     ``base_failed`` (too short or too repetitive), ``host_failure_rate``, ``host_rejected`` and
     ``kept``. Other columns are not read. A null or empty text is too short. A document without a

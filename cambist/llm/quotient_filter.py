@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from cambist.llm.arrays import offsets_of, ranges
+from cambist.llm.arrays import merge_counts, offsets_of, ranges
 
 _HIGHEST_LOAD = 0.95
 
@@ -57,12 +57,7 @@ class CountingQuotientFilter(NamedTuple):
         cls, filters: Iterable["CountingQuotientFilter"], bits: int
     ) -> "CountingQuotientFilter":
         """One filter with the added counts of one or more filters of any sizes."""
-        fingerprints, counts = map(np.concatenate, zip(*(part.items() for part in filters)))
-        # The stable sort finds the ascending stretches and merges them.
-        order = np.argsort(fingerprints, kind="stable")
-        merged = fingerprints[order]
-        firsts = np.flatnonzero(np.diff(merged, prepend=~merged[:1]))
-        return cls.build(merged[firsts], np.add.reduceat(counts[order], firsts), bits)
+        return cls.build(*merge_counts(part.items() for part in filters), bits)
 
     def items(self) -> tuple[np.ndarray, np.ndarray]:
         """The fingerprints in ascending order, and their counts."""

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cambist.llm.arrays import SLICE_SIZE, map_texts, offsets_of, slices
+from cambist.llm.arrays import SLICE_SIZE, map_texts, merge_counts, offsets_of, slices
 from cambist.llm.subwords import SubwordHasher
 from cambist.llm.text import or_empty
 from cambist.sources.scratch import materialized
@@ -154,12 +154,12 @@ def _count_grams(
     is_wanted = np.full(hasher.n_buckets, vocabulary is None)
     if vocabulary is not None:
         is_wanted[vocabulary] = True
-    sizes, found = np.zeros(len(texts), np.int64), [np.empty(0, np.int64)]
+    sizes, (entries, counts) = np.zeros(len(texts), np.int64), np.empty((2, 0), np.int64)
     for rows, buckets in hasher.buckets(texts):
         sizes += np.diff(np.searchsorted(rows, np.arange(len(texts) + 1, dtype=np.int32)))
         wanted = np.flatnonzero(is_wanted.take(buckets))
-        found.append(rows[wanted].astype(np.int64) << 32 | buckets[wanted])
-    entries, counts = np.unique(np.concatenate(found), return_counts=True)
+        found = rows[wanted].astype(np.int64) << 32 | buckets[wanted]
+        entries, counts = merge_counts([(entries, counts), np.unique(found, return_counts=True)])
     buckets = entries & 0xFFFFFFFF
     grams = buckets if vocabulary is None else np.searchsorted(vocabulary, buckets)
     return entries >> 32, grams, counts, sizes
