@@ -8,11 +8,13 @@ A null text counts as empty, a null source is a source of its own, and rows with
 repeated one are judged by their texts. An empty table stays empty through every stage.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cambist.llm import exact_dedup, queries, simhash, toxicity
-from cambist.sources.scratch import materialize
+from cambist.sources.scratch import materialize, materialized
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +61,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` in a folder of tables; return the last one's rows."""
-    docs = queries.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the ``documents`` in a folder of tables; return the last one's rows.
+
+    A stage's files go once the next stage has stored its own, so two copies exist at most.
+    """
+    docs, previous = queries.read_corpus_table(spark, sf_dir, "documents"), ExitStack()
+    *earlier, (_, last) = STAGES
+    for _, stage in earlier:
+        with previous, ExitStack() as current:
+            docs = current.enter_context(materialized(stage(spark, docs, sf_dir)))
+            previous = current.pop_all()
+    with previous:
+        return materialize(last(spark, docs, sf_dir))
