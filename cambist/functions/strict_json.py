@@ -14,10 +14,11 @@ _LAST_KEY_WINS = "spark.sql.variant.allowDuplicateKeys"
 # Spark reads INF and +Infinity wherever it reads NaN. This finds them outside string literals.
 _FOREIGN_INFINITY = r'\A(?:[^"I+]++|"(?:[^"\\]++|\\.)*+"|I(?!NF)|\+(?!I))*+[I+]'
 
-# What Spark's JSON parser refuses even in valid text: nesting this deep, and a number or key this
-# long. A text past the last limit may hold too long a string, or be too much for one VARIANT.
-_DEPTH_LIMIT = _NUMBER_LIMIT = 1_000
-_KEY_LIMIT, _TEXT_LIMIT = 50_000, 20_000_000
+# What is refused even in valid text. The parser recurses, so deeper nesting could overflow its
+# stack; a number takes it quadratic time; and its limit on keys cannot be changed. A text past the
+# last limit is read, unless it is too much for one VARIANT.
+_DEPTH_LIMIT, _NUMBER_LIMIT, _KEY_LIMIT, _TEXT_LIMIT = 1_000, 50_000, 50_000, 20_000_000
+_LIMITS = {"maxNestingDepth": _DEPTH_LIMIT, "maxNumLen": _NUMBER_LIMIT, "maxStringLen": 2**31 - 1}
 _STRING = r'"(?:[^"\\]++|\\.)*+"?'
 
 
@@ -45,7 +46,7 @@ def with_json_value(
     sealed = F.from_json(
         F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")),
         "array<variant>",
-        {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_nan).lower()},
+        {"allowSingleQuotes": False, "allowNonNumericNumbers": allow_nan, **_LIMITS},
     )
     if allow_nan:
         suspect = text.contains("INF") | text.contains("+Infinity")
@@ -74,7 +75,7 @@ def exceeds_parser_limits(text: ColumnOrName) -> Column:
         step = F.when(depth >= _DEPTH_LIMIT, 0).when(bracket.isin("[", "{"), 1).otherwise(-1)
         return depth + step
 
-    return (F.length(text) >= _NUMBER_LIMIT) & (
+    return (F.length(text) >= _DEPTH_LIMIT) & (
         (F.octet_length(text) > _TEXT_LIMIT)
         | has_long_key
         | outline.rlike(f"(?<![0-9.eE+-])[0-9.eE+-]{{{_NUMBER_LIMIT}}}")

@@ -141,7 +141,7 @@ def test_valid_text_that_the_parser_refuses_has_a_reason_of_its_own(spark, zone)
         return f'{{"ignored": {value}, "rates": {{"d": {{"USD": 1}}}}}}'
 
     bodies = {f"depth {n}.json": with_ignored("[" * n + "]" * n) for n in range(996, 1002)}
-    bodies |= {f"number {n}.json": with_ignored("1" * n) for n in (1000, 1001)}
+    bodies |= {f"number {n}.json": with_ignored("1" * n) for n in (1100, 50_000, 50_001)}
     bodies |= {f"key {n}.json": with_ignored(f'{{"{"k" * n}": 1}}') for n in (50_000, 50_001)}
     bodies |= {"string.json": with_ignored(f'"{"s" * 20_000_001}"')}
     bodies |= {"cut off.json": with_ignored(f'"{"[1" * 2000}"')[:-1]}
@@ -150,7 +150,8 @@ def test_valid_text_that_the_parser_refuses_has_a_reason_of_its_own(spark, zone)
     reasons = dict(rows_of(zone.quarantine.read(), "raw_key", "reason"))
     assert reasons.pop("cut off.json") == "not_json"
     assert set(reasons.values()) == {"over_parser_limit"}
-    assert {"depth 1001.json", "number 1001.json", "key 50001.json", "string.json"} <= set(reasons)
+    assert {"depth 1001.json", "number 50001.json", "key 50001.json"} <= set(reasons)
+    assert {"depth 996.json", "number 1100.json", "string.json"} <= set(row_counts(zone))
 
 
 def test_a_key_cannot_lead_out_of_the_folder(spark, tmp_path):
