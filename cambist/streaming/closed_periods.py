@@ -8,9 +8,10 @@ nor the size of batches, nor a wrongly dated point changes a result, and why a r
 point still closes periods and lets alarms recover.
 
 Should a point turn up that was received before an earlier ``as_of``, the rows that it adds are
-still appended, but no row that was written is changed.
+still appended, but no row that was written is changed: a warning counts those that would differ.
 """
 
+import logging
 import posixpath
 from collections.abc import Callable
 from datetime import datetime
@@ -33,16 +34,19 @@ _PERIOD_SUMS = (
 )
 _NOTIFICATIONS = "rule_id bigint, period_start timestamp, previous_state string, state string"
 
+logger = logging.getLogger(__name__)
+
 
 def period_sums_table(spark: SparkSession, folder: str, buckets: int | None = None) -> Table:
     """The table to which :func:`append_period_sums` appends."""
-    return _final_table(spark, posixpath.join(folder, "period_sums"), _PERIOD_SUMS, SERIES, buckets)
+    paths = [posixpath.join(folder, name) for name in ("period_sums", "parts")]
+    return _final_table(spark, paths, _PERIOD_SUMS, SERIES, buckets)
 
 
 def notifications_table(spark: SparkSession, folder: str, buckets: int | None = None) -> Table:
     """The table to which :func:`append_notifications` appends."""
     path = posixpath.join(folder, "notifications")
-    return _final_table(spark, path, _NOTIFICATIONS, ("rule_id",), buckets)
+    return _final_table(spark, [path], _NOTIFICATIONS, ("rule_id",), buckets)
 
 
 def append_period_sums(
@@ -121,12 +125,22 @@ class _Backlog:
         self._waiting.recover()
         has_settled = F.col("settles_at") < F.lit(as_of)
         if partitions := set(self._waiting.read().agg(F.collect_set("partition")).first()[0]):
-            self._final.insert_missing(rows_in(partitions).where(has_settled))
+            with materialized(rows_in(partitions).where(has_settled)) as settled:
+                self._report_overtaken(settled, self._final.read(partitions))
+                self._final.insert_missing(settled)
             self._waiting.delete(has_settled)
 
+    def _report_overtaken(self, settled: DataFrame, published: DataFrame) -> None:
+        # A sum's last digits depend on the order of adding, but its count of points does not.
+        exact = [name for name, kind in published.dtypes if kind != "double"]
+        differing = settled.join(published, exact, "left_anti")
+        if count := differing.join(published, list(self._final.key), "left_semi").count():
+            logger.warning("Points came too late for %d row(s) of %s", count, self._final.path)
+
 
 def _final_table(
-    spark: SparkSession, path: str, schema: str, owner: tuple[str, ...], buckets: int | None
+    spark: SparkSession, paths: list[str], schema: str, owner: tuple[str, ...], buckets: int | None
 ) -> Table:
-    partitioning = DayParts.of_table(spark, path, buckets).by("period_start")
-    return Table(spark, path, schema, partitioning, key=(*owner, "period_start"))
+    """The table at the first path, laid out like any that is stored at the others."""
+    partitioning = DayParts.of_tables(spark, paths, buckets).by("period_start")
+    return Table(spark, paths[0], schema, partitioning, key=(*owner, "period_start"))

@@ -168,7 +168,7 @@ def test_notifications_are_final_and_an_alarm_recovers_without_any_point(spark,
     assert states_after(1801) == states_after(1801) == history
 
 
-def test_a_period_is_appended_once_when_it_has_settled(spark, tmp_path):
+def test_a_period_is_appended_once_when_it_has_settled(spark, tmp_path, caplog):
     out = str(tmp_path / "out")
 
     def sums_after(as_of_s: int, *points: tuple) -> list[tuple]:
@@ -179,8 +179,9 @@ def test_a_period_is_appended_once_when_it_has_settled(spark, tmp_path):
 
     assert sums_after(900, error_point(0), error_point(300)) == []
     assert sums_after(901, error_point(1, delay_s=899), error_point(2, delay_s=899)) == [(at(0), 2)]
-    backfilled = error_point(-9e4)
-    assert sums_after(1201, backfilled) == [(at(-9e4), 1), (at(0), 2), (at(300), 1)]
+    held_up = error_point(-9e4), error_point(3)
+    assert sums_after(1201, *held_up) == [(at(-9e4), 1), (at(0), 2), (at(300), 1)]
+    assert caplog.text.count("too late for 1 row(s)") == 1
 
 
 def test_final_rows_do_not_depend_on_batch_size_or_file_order(
