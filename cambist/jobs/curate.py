@@ -1,6 +1,7 @@
 """Curated forms of the rate table: current rates, their history, a copy by month, an export."""
 
 import posixpath
+import re
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,9 @@ from cambist.operators import documents, quotes, revisions
 from cambist.sources import files
 from cambist.sources.tables import WRITE_OPTIONS, Partitioning, Table, store
 
+# What follows a table's own path in that of one of its files: partition folders and a part's name.
+_BELOW_TABLE = re.compile(r"(/[^/]+=[^/]*)*/part-[^/]*\Z")
+
 
 def by_rate_month() -> Partitioning:
     """Partition rates by the month of their date, or as ``unknown`` if it is not a real one."""
@@ -63,10 +67,8 @@ def export_csv(rates: DataFrame, folder: str) -> str:
     """
     spark, path = rates.sparkSession, posixpath.join(folder, "exchange_rates_csv")
     place = PurePosixPath(files.as_uri(spark, path))
-    for stored in {PurePosixPath(name).parent for name in rates.inputFiles()}:
-        table = stored.parent if "=" in stored.name else stored
-        is_table_folder = table != stored or table.suffix == ".parquet"
-        if table.is_relative_to(place) or (is_table_folder and place.is_relative_to(table)):
+    for table in {PurePosixPath(_BELOW_TABLE.sub("", name)) for name in rates.inputFiles()}:
+        if table.is_relative_to(place) or place.is_relative_to(table):
             raise ValueError(f"The export at {path} would not lie apart from the rate table")
     documents.conform_rates(rates).write.options(**WRITE_OPTIONS["csv"]).csv(path, "overwrite")
     return path

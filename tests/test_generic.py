@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from cambist.operators.generic import graphs
 from cambist.operators.generic.graphs import connected_components, shortest_path_forest
 from cambist.operators.generic.joins import splittable_join
 from cambist.operators.generic.percentiles import exact_percentiles
@@ -125,6 +126,21 @@ def test_the_best_root_takes_its_component_over_the_least_of_the_shortest_paths(
     ]
 
 
+def test_each_hop_reads_only_the_links_into_nodes_that_are_not_settled(spark, monkeypatch):
+    edges = [(0, leaf) for leaf in range(1, 100)] + [(99, 100), (100, 101)]
+    links = frame(spark, "node int, neighbour int", edges + [edge[::-1] for edge in edges])
+    stored = []
+
+    def recording(rows, materialize=graphs.materialize):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(graphs, "materialize", recording)
+    forest = shortest_path_forest(links, frame(spark, "node int, rank int", [(0, 0)]), [], {})
+    assert forest.count() == 102
+    assert [table.count() for table in stored if "neighbour" in table.columns] == [3, 1, 0]
+
+
 def test_a_hot_key_is_split_where_a_plain_join_would_not_be(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     rows = spark.range(30_000, numPartitions=8).select(key.alias("key"), F.rand(1).alias("value"))
