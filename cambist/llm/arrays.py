@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from cambist.llm.text import or_empty
 
-SLICE_SIZE = 2**20
+SLICE_SIZE = 2**18
 
 
 def map_slices(
@@ -32,6 +32,8 @@ def map_slices(
             measure = pc.list_value_length if pa.types.is_nested(batch.type) else pc.binary_length
             for rows in slices(measure(batch).to_numpy(), slice_size):
                 yield compute(batch[rows])
+            del batch
+            release_memory()
 
     return in_slices(values)
 
@@ -46,6 +48,12 @@ def map_texts(
     return map_slices(compute, F.make_valid_utf8(or_empty(text)), result_type, slice_size)
 
 
+def release_memory() -> None:
+    """Hand freed memory back. A Python worker outlives its task, and counts against its executor."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into runs whose sizes add up to at most ``limit``; a larger row is on its own."""
     bounds, start = offsets_of(sizes), 0

@@ -27,7 +27,7 @@ _NO_MERGE = np.iinfo(np.int32).max
 # A row costs the square of its width, so a wider piece keeps its pairs in a heap instead.
 _WIDEST_ROW = 2048
 # Larger than usual, because the pieces that repeat within a slice are merged only once.
-_SLICE_BYTES = 2 * 2**20
+_SLICE_BYTES = 2**19
 
 
 class PairTable:
