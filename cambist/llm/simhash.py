@@ -84,12 +84,12 @@ def find_near_copies(
     distinct = materialize(signed.groupBy("fingerprint").agg(F.min(ids_first).alias("least")))
 
     components = connected_components(spanning_links(distinct, max_distance), scope=[])
-    grouped = distinct.join(components, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component")
+    linked = components.toDF("fingerprint", "component").join(distinct, "fingerprint")
+    leaders = linked.groupBy("component").agg(F.min("least").alias("leader"))
+    led = splittable_join(linked.drop("least"), leaders, ["component"])
+    labels = distinct.join(led, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("leader", "least")["row_key"].alias("keep_key")
     )
-    grouped = materialize(grouped)
-    leaders = grouped.groupBy("component").agg(F.min("least")["row_key"].alias("keep_key"))
-    labels = splittable_join(grouped.drop("least"), leaders, ["component"])
     return splittable_join(signed, labels, ["fingerprint"]).select(
         F.col("row_key.id").alias("doc_id"),
         "fingerprint",
@@ -137,7 +137,7 @@ def spanning_links(
             F.count("*").alias("n_members"), F.ceil(F.count("*") / block_size).alias("n_blocks")
         )
     )
-    blocks = materialize(
+    blocks = (
         splittable_join(segments, values, value)
         .groupBy("first_bit", "value", F.pmod(F.xxhash64("fingerprint"), "n_blocks").alias("block"))
         .agg(F.collect_list("fingerprint").alias("members"))
@@ -146,7 +146,9 @@ def spanning_links(
     def with_members(pairs: DataFrame, side: str) -> DataFrame:
         keys = ["first_bit", f"value_{side}", f"block_{side}"]
         each_block = F.explode(F.sequence(F.lit(0), F.col(f"n_blocks_{side}") - 1))
-        return pairs.withColumn(keys[2], each_block).join(blocks.toDF(*keys, side), keys)
+        # Never broadcast, so that the blocks of a crowded value are spread over tasks.
+        members = blocks.toDF(*keys, side).hint("merge")
+        return pairs.withColumn(keys[2], each_block).join(members, keys)
 
     shared = values.where(F.col("n_members") > 1).select("first_bit", *_as("a"), *_as("b"))
     pairs = with_members(with_members(_one_bit_apart(values).unionByName(shared), "a"), "b")
