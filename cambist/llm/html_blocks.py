@@ -35,7 +35,9 @@ _FURNITURE_WORDS = _names(
     popup promo related replies reply search share sidebar signup social sponsor sponsored subscribe
     teaser toolbar widget"""
 )
-# Those that mark the article itself, and how surely.
+# Some of those words are telling even where they are run together with others, as in "commentlist".
+_FURNITURE_PARTS = re.compile("advert|comment(?!ary)|cookie|footer|menu|sidebar")
+# What marks the article itself, and how surely.
 _ARTICLE_MARKS = {"article": 3, "articlebody": 3, "main": 2}
 _ARTICLE_WORDS = _names("article content entry main post story")
 
@@ -155,6 +157,7 @@ def _child(parent: Element, tag: str, written: str, number: int) -> Element:
     words = set()
     if labels and tag not in ("html", "body", "h1", "h2", "h3", "h4", "h5", "h6"):
         words = {word.lower() for word in _LABEL_WORD.findall(_MODIFIER.sub("", labels))}
+        words.update(_FURNITURE_PARTS.findall(" ".join(words)))
 
     signs = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
     # The header of an article holds its headline.

@@ -69,7 +69,7 @@ def test_furniture_goes_however_well_it_reads(tag, mark):
     page = (
         f'<body class="sidebar"><header><h1>Site</h1></header><div id="cookieNotice">{OTHER}</div>'
         f'<{tag} {mark}><h1>Title</h1><p>{FIRST}<div class="ad">{OTHER}</div><p>{SECOND}</p>{MENU}'
-        f'<section class="comments"><article><p>{OTHER}</p></article></section></{tag}>'
+        f'<section class="commentlist"><article><p>{OTHER}</p></article></section></{tag}>'
         f"<aside><p>{OTHER}</aside><form><p>{OTHER}</p></form><footer>{OTHER}"
     )
     assert main_text(page).split("\n\n") == ["Title", FIRST, SECOND]
