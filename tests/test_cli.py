@@ -3,11 +3,14 @@
 import os
 import re
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
+from cambist import cli
 from cambist.cli import main
 from cambist.plans import all_plans
+from tests.builders import Stop
 
 
 @pytest.fixture
@@ -69,6 +72,29 @@ def test_commands_write_their_tables(spark, data_dir, tmp_path, command, written
     assert spark.read.parquet(str(out / written)).count() > 0
 
 
+def test_a_closing_stream_runs_again_after_each_interval(data_dir, tmp_path, monkeypatch):
+    times, pauses = [], []
+
+    def run_twice(_points, _folder, as_of, buckets):
+        times.append(as_of)
+        if len(times) == 2:
+            raise Stop
+
+    monkeypatch.setitem(cli.CLOSING_STREAMS, "period-sums", (run_twice, "metric_points"))
+    monkeypatch.setattr(cli, "time", SimpleNamespace(sleep=pauses.append))
+    places = ["--data", data_dir, "--out", str(tmp_path)]
+    with pytest.raises(Stop):
+        main(["stream", "period-sums", *places, "--every", "2 minutes"])
+    assert pauses == [120] and times[0] < times[1]
+
+
+def test_retention_without_inputs_expires_the_stored_copies(spark, data_dir, tmp_path):
+    assert main(["--now", "2025-01-01", "retain", "--data", data_dir, "--out", str(tmp_path)]) == 0
+    assert main(["--now", "2025-01-04", "retain", "--out", str(tmp_path)]) == 0
+    assert spark.read.parquet(str(tmp_path / "query_executions")).count() == 0
+    assert spark.read.parquet(str(tmp_path / "audit_log")).count() > 0
+
+
 def test_an_unknown_format_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         main(["transform", "--lake", "nowhere", "--format", "orc"])
