@@ -49,7 +49,7 @@ def map_texts(
 
 
 def release_memory() -> None:
-    """Hand freed memory back. A Python worker outlives its task, and counts against its executor."""
+    """Hand freed memory back. A Python worker outlives its task, and its executor pays for it."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
 

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from cambist.functions.values import ceil_div, floor_div
 from cambist.llm.text import BLANKS, WORD, first_rows, keyed, or_empty, row_key, words
-from cambist.operators.generic.joins import splittable_join
 from cambist.sources.scratch import materialize
 
 # Targets are settled in one task, and broadcast, with one row for each source.
