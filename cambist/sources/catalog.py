@@ -74,7 +74,7 @@ def unused_database_name() -> str:
 
 
 def _prepare(spark: SparkSession, database: str, path: str) -> str:
-    """Make sure of a table's folder and of a database beside it, and return the folder's address."""
+    """Make sure of a table's folder and a database beside it; return the folder's address."""
     files.make_folder(spark, path)
     location = files.qualified(spark, path)
     home = posixpath.join(posixpath.dirname(location), f"{database}.db")
