@@ -5,7 +5,8 @@ range of fingerprints, and the filters of a range are merged in one task. A text
 is counted once is unique. Only the others are compared by their bytes, so that a collision of
 fingerprints costs some work and never a document.
 
-Copies are combined before every shuffle, however many there are.
+The counts also tell which groups are hot. Their texts go straight to the comparison, where each
+task combines its copies, so that they are shuffled once for each task and not once for each row.
 """
 
 from collections.abc import Iterator
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cambist.llm.hot_groups import join_groups, split_hot
 from cambist.llm.quotient_filter import CountingQuotientFilter
 from cambist.llm.text import first_rows, keyed, or_empty
 from cambist.operators.generic.joins import splittable_join
@@ -41,26 +43,28 @@ def find_copies(
         _fingerprint(text_col, fingerprint_bits).alias("fingerprint"),
     )
     repeated = materialize(repeated_fingerprints(rows, fingerprint_bits))
+    is_repeated = F.col("count").isNotNull()
     routed = materialize(
-        splittable_join(rows, repeated, ["fingerprint"], "left").select(
+        join_groups(rows, repeated, "fingerprint", "count").select(
             "doc_id",
+            "count",
             F.sha2("text", 256).alias("text_sha256"),
-            F.when(F.col("count") > 1, F.col("text").cast("binary")).alias("suspect"),
+            F.when(is_repeated, F.col("text").cast("binary")).alias("bytes"),
         )
     )
 
-    suspects = routed.where(F.col("suspect").isNotNull())
-    groups = suspects.groupBy("suspect").agg(
+    # Bytes form the groups. A group's verdict then finds its rows by digest, without their texts.
+    suspects = routed.where(is_repeated)
+    groups = suspects.groupBy("bytes", "text_sha256").agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
-    unique = routed.where(F.col("suspect").isNull()).withColumns(
+    verified = join_groups(suspects, materialize(groups.drop("bytes")), "text_sha256", "group_size")
+    unique = routed.where(~is_repeated).withColumns(
         {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")}
     )
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    return (
-        splittable_join(suspects, groups, ["suspect"])
-        .unionByName(unique)
-        .select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
+    return verified.unionByName(unique).select(
+        "doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256"
     )
 
 
@@ -72,11 +76,12 @@ def drop_copies(
     While the repeated fingerprints are few enough to be broadcast, no unique text is shuffled.
     """
     rows = keyed(docs, _fingerprint(text_col, fingerprint_bits)).toDF("fingerprint", "row")
-    repeated = materialize(repeated_fingerprints(rows, fingerprint_bits).drop("count"))
-    unique, suspects = (
-        splittable_join(rows, repeated, ["fingerprint"], how) for how in ("left_anti", "left_semi")
+    repeated = materialize(repeated_fingerprints(rows, fingerprint_bits))
+    hot, others = split_hot(rows, repeated, "fingerprint", "count")
+    unique, rare = (
+        splittable_join(others, repeated, ["fingerprint"], how) for how in ("anti", "semi")
     )
-    row = F.col("row")
+    suspects, row = hot.drop("count").unionByName(rare), F.col("row")
     kept = first_rows(suspects, or_empty(row[text_col]).cast("binary"), row[id_col].desc())
     return unique.unionByName(kept).select("row.*")
 
