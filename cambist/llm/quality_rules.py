@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cambist.llm.hot_groups import join_groups
 from cambist.llm.text import WORD, or_empty, words
-from cambist.operators.generic.joins import splittable_join
 from cambist.sources.scratch import materialize
 
 SYMBOL = "[#*$%&|<>]"
@@ -56,9 +56,10 @@ def judge_quality(
     judged = materialize(measure(docs, host_col, id_col, text_col)).withColumns(
         {"failed_rules": failed, "base_failed": rules["too_short"] | rules["repetitive"]}
     )
-    hosts = host_failure_rates(judged).select("host", "host_failure_rate")
+    hosts = host_failure_rates(judged).drop("n_failed")
+    with_hosts = join_groups(judged, hosts, "host", "n_docs").drop("n_docs")
     rejected = F.coalesce(F.col("host_failure_rate") > limits.max_host_failure_rate, F.lit(False))
-    return splittable_join(judged, hosts, ["host"], "left").withColumns(
+    return with_hosts.withColumns(
         {"host_rejected": rejected, "kept": (F.size("failed_rules") == 0) & ~rejected}
     )
 
