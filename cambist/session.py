@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A micro-batch, or one pass over a graph, generates more classes than the default keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A batch for Python lies outside the heap, in the JVM and again in the worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.ui.enabled": "false",
 }
 
