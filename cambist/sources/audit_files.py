@@ -12,7 +12,8 @@ def scan_audit_lines(spark: SparkSession, path: str, streaming: bool = False) ->
     """Every line under a path, at any depth, that is not blank, as a row of the log.
 
     A line that is not a record, or that lacks its account or time, comes as its own ``message``
-    with nothing else, so that jobs can set it aside and count it.
+    with nothing else, so that jobs can set it aside and count it. Names that begin with ``_`` or
+    ``.`` are a writer's markers, checksums and unfinished files, and are not part of the log.
     """
     lines = (file_stream(spark) if streaming else spark.read).text(path, recursiveFileLookup=True)
     # A generator, so that each line is parsed once however many of its fields are read.
