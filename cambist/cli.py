@@ -5,7 +5,7 @@ import dataclasses
 import logging
 import posixpath
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +22,9 @@ from cambist.sources import files
 from cambist.sources.catalog import register_rates, register_rates_by_month
 from cambist.sources.inputs import read_table, stream_table
 from cambist.sources.processed_zone import FORMATS
-from cambist.sources.raw_files import scan_raw_json
 from cambist.sources.raw_zone import receipt_table
 from cambist.sources.results import ResultStore
+from cambist.sources.scratch import short_lived_tables
 from cambist.sources.transports import Transport, http_transport, recorded_transport
 from cambist.streaming.alarms import stream_alarms
 from cambist.streaming.audit import stream_audit_table, stream_unauthorized_sums
@@ -75,11 +75,13 @@ def _transform(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the lake's raw zone, or a folder of JSON files, into the rate table."""
     config = _config(args)
     zone = config.processed_zone(spark, whole_keys=not args.files)
-    raw = scan_raw_json(spark, args.files) if args.files else config.raw_zone(spark).read()
-    if args.changed_only:
-        transform.load_changed(raw, zone).groupBy("action").count().show()
-    else:
-        transform.transform_all(raw, zone, config.strict).groupBy("outcome").count().show()
+    for _ in _run_times(spark, args):
+        raw = args.files or config.raw_zone(spark).read()
+        with short_lived_tables():
+            if args.changed_only or args.every:
+                transform.load_changed(raw, zone).groupBy("action").count().show()
+            else:
+                transform.transform_all(raw, zone, config.strict).groupBy("outcome").count().show()
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -158,11 +160,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.name in STREAMS:
         run(arrivals, *inputs, args.out, every=args.every, buckets=args.buckets).awaitTermination()
         return
-    run(arrivals, *inputs, args.out, args.now, buckets=args.buckets)
-    while args.every:
-        pause = F.timestamp_seconds(F.lit(0)) + F.lit(args.every).cast("interval")
-        time.sleep(spark.range(1).select(pause.cast("double")).first()[0])
-        run(arrivals, *inputs, args.out, datetime.now(UTC), buckets=args.buckets)
+    for now in _run_times(spark, args):
+        run(arrivals, *inputs, args.out, now, buckets=args.buckets)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -174,6 +173,15 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _run_times(spark: SparkSession, args: argparse.Namespace) -> Iterator[datetime]:
+    """The time of the first run and, with ``--every``, of another after each pause."""
+    yield args.now
+    while args.every:
+        pause = F.timestamp_seconds(F.lit(0)) + F.lit(args.every).cast("interval")
+        time.sleep(spark.range(1).select(pause.cast("double")).first()[0])
+        yield datetime.now(UTC)
+
+
 def _config(args: argparse.Namespace) -> PipelineConfig:
     """The lake's configuration, with those of its settings that the command was given."""
     settings = {field.name for field in dataclasses.fields(PipelineConfig)}
@@ -236,6 +244,7 @@ def _add_lake_commands(command: Callable[[Callable], argparse.ArgumentParser]) -
     for parser in (pipeline, mode):
         parser.add_argument("--strict", action="store_true", help="fail on an invalid document")
     mode.add_argument("--changed-only", action="store_true", help="skip what is loaded already")
+    mode.add_argument("--every", help='keep loading what has changed, every "1 minute", say')
     load.add_argument("--files", help="a folder of JSON files")
 
     sql.add_argument("statement")

@@ -10,7 +10,7 @@ from cambist.functions.naming import file_name, is_document
 from cambist.operators import documents
 from cambist.operators.generic.joins import splittable_join
 from cambist.sources.processed_zone import ProcessedZone
-from cambist.sources.raw_files import scan_raw_json
+from cambist.sources.raw_files import list_raw_files, read_raw_files, scan_raw_json
 from cambist.sources.scratch import materialize, materialized
 from cambist.sources.tables import Table
 
@@ -36,11 +36,12 @@ def transform_all(raw: DataFrame | str, zone: ProcessedZone, strict: bool = Fals
     return documents.transform_manifest(checked, zone.file_format)
 
 
-def load_changed(raw: DataFrame, zone: ProcessedZone) -> DataFrame:
+def load_changed(raw: DataFrame | str, zone: ProcessedZone) -> DataFrame:
     """Load only the sources that are new, or whose document landed after their last load.
 
     The record of loads says what is due, so neither the rate table is scanned for that nor an
-    unchanged source parsed. Returns what was done to each source.
+    unchanged source parsed. Of a folder, only the files of changed sources are opened. Returns
+    what was done to each source.
     """
     zone.loads.recover()
     loads = zone.loads.read().select("source_file", "loaded_at", F.col("rows").alias("rows_before"))
@@ -49,10 +50,13 @@ def load_changed(raw: DataFrame, zone: ProcessedZone) -> DataFrame:
         is_newer = F.isnull("loaded_at") | (F.col("landed_at") > F.col("loaded_at"))
         return rows.join(loads, "source_file", "left").where(is_newer).drop("loaded_at")
 
-    named = raw.withColumn("source_file", zone.source_of("raw_key"))
+    is_folder = isinstance(raw, str)
+    listed = list_raw_files(zone.rates.spark, raw) if is_folder else raw
+    named = listed.withColumn("source_file", zone.source_of("raw_key"))
     changed = materialize(landed_since_load(named).select("source_file").distinct())
     rivals = splittable_join(named, changed, ["source_file"], "left_semi")
-    checked = materialize(check(rivals, zone.source_of))
+    with_bodies = read_raw_files(rivals, raw) if is_folder else rivals
+    checked = materialize(check(with_bodies, zone.source_of))
     quarantine_invalid(checked, zone)
 
     winners = documents.winning_documents(checked, documents.shadowed_documents(checked))

@@ -61,14 +61,18 @@ def list_raw_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_raw_json(spark: SparkSession, folder: str) -> DataFrame:
     """Read each of :func:`list_raw_files` as one document: its columns, and the ``body``."""
+    return read_raw_files(list_raw_files(spark, folder), folder)
+
+
+def read_raw_files(listed: DataFrame, folder: str) -> DataFrame:
+    """The same for some rows of a folder's listing. No other file is opened."""
 
     def read(file_system: FileSystem, root: str, key: str, landed_us: int) -> Iterator[tuple]:
         with file_system.open_input_stream(root + key, compression=None) as stream:
             yield key, landed_us, stream.read()
 
-    listed = list_raw_files(spark, folder)
     work = listed.agg(F.sum(F.col("size_bytes") + _OPENING_BYTES)).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, work // _TASK_BYTES)
+    tasks = max(listed.sparkSession.sparkContext.defaultParallelism, work // _TASK_BYTES)
     dealt = listed.select("raw_key", F.unix_micros("landed_at")).repartition(tasks, "raw_key")
     return _in_tasks(read, dealt, folder, "key string, landed_us bigint, content binary").select(
         F.col("key").alias("raw_key"),
@@ -82,7 +86,7 @@ def stream_raw_json(spark: SparkSession, folder: str) -> DataFrame:
     """The same columns as a stream of new files, by Spark's own file source.
 
     That passes over empty files and names that mark an upload in progress, such as ``_a.json``. To
-    follow a folder that has such documents, run ``load_changed`` on :func:`scan_raw_json` instead.
+    follow a folder that has such documents, run ``load_changed`` on it at intervals instead.
     """
     found = file_stream(spark).load(
         folder,

@@ -7,7 +7,8 @@ optimizer its true size, so that Spark broadcasts it only when it really is smal
 import posixpath
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,8 @@ from cambist.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_open_block: ContextVar[ExitStack | None] = ContextVar("open_block", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without the setting."""
@@ -33,10 +36,26 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, once, and return them as a table that lasts for the application."""
+    """Compute ``rows`` now, once, and return them as a table that lasts for the application.
+
+    Inside :func:`short_lived_tables`, it lasts for that block.
+    """
+    if block := _open_block.get():
+        return block.enter_context(materialized(rows))
     return _write_and_read(rows, work_folder(rows.sparkSession, "table"))
 
 
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Remove the tables that this thread makes with :func:`materialize`, once the block succeeds.
+
+    For a step that stores its result elsewhere, in a job of many steps or one that never ends.
+    """
+    with ExitStack() as block:
+        block.callback(_open_block.reset, _open_block.set(block))
+        yield
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize` for one block, so that a long-running stream leaves nothing."""

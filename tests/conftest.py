@@ -1,10 +1,12 @@
 """The Spark session and the folders of input tables that the tests share."""
 
 import os
+from pathlib import Path
 
 import pytest
 
 from cambist.session import build_session
+from cambist.sources import scratch
 from tests import awkward_tables
 
 
@@ -31,6 +33,14 @@ def spark():
     return session
 
 
+@pytest.fixture
+def shared(monkeypatch, tmp_path_factory) -> Path:
+    """A shared folder of the test's own, to see which intermediate tables a job leaves."""
+    folder = tmp_path_factory.mktemp("shared")
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(folder))
+    return folder
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     if "TEST_DATA_DIR" not in os.environ:
