@@ -8,13 +8,18 @@ A null text counts as empty, a null source is a source of its own, and rows with
 repeated one are judged by their texts. An empty table stays empty through every stage.
 """
 
+import argparse
+import posixpath
+from collections.abc import Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cambist.llm import exact_dedup, queries, simhash, toxicity
-from cambist.sources.scratch import materialize, materialized
+from cambist.session import build_session
+from cambist.sources import files
+from cambist.sources.scratch import materialized, short_lived_tables, work_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,16 +65,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Apply all stages to the ``documents`` in a folder of tables; return the last one's rows.
 
-    A stage's files go once the next stage has stored its own, so two copies exist at most.
+    They are stored in the new folder ``out``, or else until the application ends. A stage's working
+    tables go when it has stored its rows, and those rows when the next stage has stored its own.
     """
+    out = out or posixpath.join(work_folder(spark, "tokens"), "rows")
+    if files.exists(spark, out):
+        raise FileExistsError(out)
     docs, previous = queries.read_corpus_table(spark, sf_dir, "documents"), ExitStack()
     *earlier, (_, last) = STAGES
     for _, stage in earlier:
-        with previous, ExitStack() as current:
+        with previous, short_lived_tables(), ExitStack() as current:
             docs = current.enter_context(materialized(stage(spark, docs, sf_dir)))
             previous = current.pop_all()
     with previous:
-        return materialize(last(spark, docs, sf_dir))
+        last(spark, docs, sf_dir).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn a folder's documents into training tokens."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder with documents and labels")
+    parser.add_argument("--out", required=True, help="a new folder for the tokens")
+    args = parser.parse_args(argv)
+    tokens = run(SparkSession.getActiveSession() or build_session(), args.data, args.out)
+    tokens.agg(F.count("*").alias("rows"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
