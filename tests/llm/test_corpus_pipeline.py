@@ -61,6 +61,16 @@ def test_a_run_encodes_every_row_of_the_mix(spark, corpus_dir, outputs):
     assert all(row.n_tokens == len(row.token_ids) > 0 for row in encoded)
 
 
+def test_the_command_leaves_only_the_tokens(spark, corpus_dir, outputs, tmp_path, shared):
+    out = str(tmp_path / "tokens")
+    corpus_pipeline.main(["--data", corpus_dir, "--out", out])
+    assert not list(shared.iterdir())
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, corpus_dir, out)
+    stored = spark.read.parquet(out).collect()
+    assert Counter(row[:4] for row in stored) == Counter(row[:4] for row in outputs[5])
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_no_documents(spark, corpus_dir, name, stage):
     nothing = spark.read.parquet(f"{corpus_dir}/documents.parquet").limit(0)
