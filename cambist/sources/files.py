@@ -87,11 +87,21 @@ def new_folder(spark: SparkSession, parent: str, label: str) -> str:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
-    """Lend a path that nothing else uses, and remove what the block put there if it succeeds."""
+def temporary_folder(
+    spark: SparkSession, parent: str, label: str, keep_on_failure: bool = True
+) -> Iterator[str]:
+    """Lend a path that nothing else uses, and remove what the block put there if it succeeds.
+
+    What a failed block leaves is kept for recovery, or else goes when the application ends.
+    """
     path = _unused_path(parent, label)
-    yield path
     file_system, location = _locate(spark, path)
+    try:
+        yield path
+    except Exception:
+        if not keep_on_failure:
+            file_system.deleteOnExit(location)
+        raise
     file_system.delete(location, True)
 
 

@@ -59,8 +59,8 @@ def short_lived_tables() -> Iterator[None]:
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize` for one block, so that a long-running stream leaves nothing."""
-    spark = rows.sparkSession
-    with files.temporary_folder(spark, shared_folder(spark), "cambist-table") as folder:
+    spark, parent = rows.sparkSession, shared_folder(rows.sparkSession)
+    with files.temporary_folder(spark, parent, "cambist-table", keep_on_failure=False) as folder:
         yield _write_and_read(rows, folder)
 
 
