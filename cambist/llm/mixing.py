@@ -8,7 +8,8 @@
 4. Slots and blocks are joined by source and block index.
 
 All of this works on sizes and places; texts move once, if and when the mix is written out. Every
-choice is a hash of the seed, so reruns and retried tasks agree.
+choice is a hash of the seed, so reruns and retried tasks agree. One source may hold most of the
+corpus, or every document may be a source of its own: no task sees all of either.
 """
 
 import math
@@ -16,16 +17,14 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cambist.functions.values import ceil_div, floor_div
+from cambist.functions.values import ceil_div, floor_div, sum_if
+from cambist.llm.hot_groups import join_groups
 from cambist.llm.text import BLANKS, WORD, first_rows, keyed, or_empty, row_key, words
 from cambist.sources.scratch import materialize
 
-# Targets are settled in one task, and broadcast, with one row for each source.
-MAX_SOURCES = 100_000
-
 _SHUFFLE_STEPS = 32
 
 
@@ -122,7 +121,7 @@ def named_weights(weights: Mapping[str | None, float]) -> Column:
 
 def repeating_weights(cycle: Sequence[float]) -> Column:
     """Deal these weights, over and over, to the sources in code-point order with null last."""
-    return F.lit(list(cycle))[F.col("source_no") % len(cycle)]
+    return F.lit(list(cycle))[(F.col("source_no") % len(cycle)).cast("int")]
 
 
 def mix_sources(
@@ -148,20 +147,18 @@ def mix_sources(
     sizes = materialize(
         docs.select(key.alias("key"), F.col(source_col).alias("source"), size.alias("size"))
     )
-    totals = materialize(
-        sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
-    )
-    if totals.count() > MAX_SOURCES:
-        raise ValueError(f"A mix can have at most {MAX_SOURCES} sources")
-    sources = materialize(_with_quotas(_with_targets(totals, weight, settings), settings))
+    # Unlike the source itself, this is never null, so it can be joined on, and null sorts last.
+    sizes = sizes.withColumn("name", F.struct(F.isnull("source").alias("is_null"), "source"))
+    targets = _with_targets(_numbered_sources(sizes), weight, settings)
+    sources = materialize(_with_quotas(targets, settings))
     n_rows, n_slots = (n or 0 for n in sources.agg(F.sum("rows"), F.sum("quota")).first())
 
-    described = sources.select(F.col("source").alias("name"), "source_no", "source_size", "target")
-    rows = sizes.join(F.broadcast(described), F.col("source").eqNullSafe(F.col("name")))
+    described = sources.select("name", "rows", "source_no", "source_size", "target")
+    rows = join_groups(sizes, described, "name", "rows").drop("name", "rows")
     stretch = F.pmod(F.xxhash64("key", F.lit(settings.seed)), F.lit(math.isqrt(n_rows) + 1))
-    packed = materialize(_with_running_total(rows.drop("name"), "size", stretch, "key", "start"))
+    packed = materialize(_with_running_total(rows, "size", stretch, "key", "start", "source_no"))
 
-    slots = _assign_blocks(_draw_shards(sources, n_slots, settings), sources, n_slots, settings)
+    slots = _assign_blocks(_draw_shards(sources, n_slots, settings), n_slots, settings)
     spans = _join_blocks(slots, packed, settings.block_words)
     return Mix(docs, key, text_col, packed, spans)
 
@@ -180,23 +177,47 @@ def permuted(index: Column, size: Column, seed: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_STEPS)), index.cast("long"), step)
 
 
-def _with_targets(totals: DataFrame, weight: Column, settings: MixSettings) -> DataFrame:
-    """Share the words out by weight, with no source above its cap.
+def _numbered_sources(sizes: DataFrame) -> DataFrame:
+    """Each source's totals, its ``source_no`` by name, and the ``range`` of names it lies in."""
+    totals = sizes.groupBy("name", "source").agg(
+        F.sum("size").alias("source_size"), F.count("*").alias("rows")
+    )
+    # Stored, because the bounds of the ranges come from a sample.
+    ranged = materialize(
+        totals.repartitionByRange("name").withColumn("range", F.spark_partition_id())
+    )
+    ones = ranged.withColumn("one", F.lit(1))
+    return _with_running_total(ones, "one", F.col("range"), "name", "source_no").drop("one")
 
-    Sources fill up in the order of cap per weight. Taking the first few as full leaves the others
-    some number of words per unit of weight, and the greatest such number is the true one.
-    """
-    numbered = totals.withColumn(
-        "source_no", F.row_number().over(_all_sources().orderBy(F.asc_nulls_last("source"))) - 1
-    ).withColumn("weight", F.greatest(F.nanvl(weight.cast("double"), F.lit(0.0)), F.lit(0.0)))
+
+def _with_targets(sources: DataFrame, weight: Column, settings: MixSettings) -> DataFrame:
+    """Share the words out by weight, with no source above its cap."""
+    usable = F.greatest(F.nanvl(weight.cast("double"), F.lit(0.0)), F.lit(0.0))
     cap = F.when(F.col("weight") > 0, settings.max_epochs * F.col("source_size")).otherwise(0)
-    filling = _all_sources().orderBy(F.try_divide(cap, "weight"), "source_no")
-    wanted = settings.total_share * F.sum("source_size").over(_all_sources())
-    left = wanted - (F.sum(cap).over(filling) - cap)
-    emptying = _all_sources().orderBy(F.try_divide(cap, "weight").desc(), F.desc("source_no"))
-    levels = numbered.withColumn("level", F.try_divide(left, F.sum("weight").over(emptying)))
-    share = F.col("weight") * F.max("level").over(_all_sources())
-    return levels.withColumn("target", F.least(cap.cast("double"), share)).drop("level")
+    capped = materialize(sources.withColumn("weight", usable).withColumn("cap", cap))
+    share = F.col("weight") * _words_per_weight(capped, settings.total_share)
+    return capped.withColumn("target", F.least(F.col("cap").cast("double"), share))
+
+
+def _words_per_weight(sources: DataFrame, total_share: float) -> float:
+    """The level at which the sources, each up to its ``cap``, hold that share of all words.
+
+    Each pass shares what the full sources leave among the others. That is Newton's method on a
+    concave function, so the level only rises, and settles exactly in a few passes.
+    """
+    heaviest, n_words = sources.agg(F.max("weight"), F.sum("source_size")).first()
+    if heaviest == math.inf:
+        raise ValueError("A source's weight must be finite")
+    # Decimals add up to the same in any order, so that reruns agree.
+    relative = F.try_divide("weight", F.lit(heaviest)).cast("decimal(27, 26)")
+    level = 0.0
+    while True:
+        is_full = F.col("cap") <= level * F.col("weight")
+        held, others = sources.agg(sum_if(is_full, "cap"), sum_if(~is_full, relative)).first()
+        raised = (total_share * n_words - held) / (float(others) * heaviest) if others else level
+        if raised <= level:
+            return level
+        level = raised
 
 
 def _with_quotas(sources: DataFrame, settings: MixSettings) -> DataFrame:
@@ -206,8 +227,7 @@ def _with_quotas(sources: DataFrame, settings: MixSettings) -> DataFrame:
     n_blocks = ceil_div(size, length)
     quota = floor_div(wanted, size) * n_blocks + ceil_div(wanted % size, length)
     counted = sources.withColumns({"wanted": wanted, "n_blocks": n_blocks, "quota": quota})
-    so_far = F.sum("quota").over(_all_sources().orderBy("source_no"))
-    return counted.withColumn("quotas_before", so_far - F.col("quota"))
+    return _with_running_total(counted, "quota", F.col("range"), "source_no", "quotas_before")
 
 
 def _draw_shards(sources: DataFrame, n_slots: int, settings: MixSettings) -> DataFrame:
@@ -216,36 +236,33 @@ def _draw_shards(sources: DataFrame, n_slots: int, settings: MixSettings) -> Dat
     Independent multinomial draws, given their totals, are a random order of all sources' tickets
     cut into shards. That order is computed ticket by ticket, in parallel.
     """
-    bundle = math.isqrt(n_slots) + 1
+    source, bundle = ["source_no", "source_size", "wanted", "n_blocks"], math.isqrt(n_slots) + 1
     last = F.col("quotas_before") + F.col("quota") - 1
     bundles = sources.where(F.col("quota") > 0).select(
-        "source_no",
+        *source,
         last.alias("last"),
         F.explode(F.sequence("quotas_before", last, F.lit(bundle))).alias("first"),
     )
     tickets = bundles.repartition(sources.sparkSession.sparkContext.defaultParallelism, "first")
     ticket = F.explode(F.sequence("first", F.least(F.col("first") + bundle - 1, "last")))
     place = permuted(F.col("ticket"), F.lit(max(n_slots, 1)), F.lit(settings.seed))
-    places = tickets.withColumn("ticket", ticket).select("source_no", place.alias("place"))
+    places = tickets.withColumn("ticket", ticket).select(*source, place.alias("place"))
     shard = floor_div(F.col("place"), settings.shard_blocks)
     slot = F.col("place") % settings.shard_blocks
     return materialize(
-        places.groupBy(shard.alias("shard"), "source_no").agg(
+        places.groupBy(shard.alias("shard"), *source).agg(
             F.count("*").alias("count"), F.sort_array(F.collect_list(slot)).alias("slots")
         )
     )
 
 
-def _assign_blocks(
-    counts: DataFrame, sources: DataFrame, n_slots: int, settings: MixSettings
-) -> DataFrame:
+def _assign_blocks(counts: DataFrame, n_slots: int, settings: MixSettings) -> DataFrame:
     """Give each slot its ``epoch``, its ``block`` and the ``length`` to take of that."""
     stretch = floor_div(F.col("shard"), math.isqrt(n_slots // settings.shard_blocks) + 1)
     slots = (
-        _with_running_total(counts, "count", stretch, "shard", "drawn_before")
+        _with_running_total(counts, "count", stretch, "shard", "drawn_before", "source_no")
         .repartition(counts.sparkSession.sparkContext.defaultParallelism, "shard")
         .select("*", F.posexplode("slots").alias("number", "slot"))
-        .join(F.broadcast(sources), "source_no")
     )
     draw = F.col("drawn_before") + F.col("number")
     slots = slots.withColumns(
@@ -278,22 +295,22 @@ def _join_blocks(slots: DataFrame, packed: DataFrame, length: int) -> DataFrame:
 
 
 def _with_running_total(
-    rows: DataFrame, value: str, stretch: Column, order: str, name: str
+    rows: DataFrame, value: str, stretch: Column, order: str, name: str, *group: str
 ) -> DataFrame:
-    """Add the sum of ``value`` over a source's earlier rows, ordered by stretch and then ``order``.
+    """Add the sum of ``value`` over a group's earlier rows, ordered by stretch and then ``order``.
 
     One window runs within each stretch and another over the stretches' sums, so that no task sees
-    much more than the square root of a source's rows.
+    a whole group.
     """
 
-    def before(amount: str, keys: list[str], by: str) -> Column:
+    def before(amount: str, keys: Sequence[str], by: str) -> Column:
         frame = Window.partitionBy(*keys).orderBy(by).rowsBetween(Window.unboundedPreceding, 0)
         return F.sum(amount).over(frame) - F.col(amount)
 
-    keys = ["source_no", "stretch"]
+    keys = [*group, "stretch"]
     rows = rows.withColumn("stretch", stretch)
     sums = rows.groupBy(*keys).agg(F.sum(value).alias("sum"))
-    bases = sums.select(*keys, before("sum", ["source_no"], "stretch").alias("base"))
+    bases = sums.select(*keys, before("sum", group, "stretch").alias("base"))
     total = F.col("base") + before(value, keys, order)
     return rows.join(bases, keys).withColumn(name, total).drop("stretch", "base")
 
@@ -305,7 +322,3 @@ def _cut(all_words: Column, parts: Column) -> Column:
 def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once even if ``use`` reads it inside a lambda."""
     return F.transform(F.array(value), use)[0]
-
-
-def _all_sources() -> WindowSpec:
-    return Window.partitionBy(F.lit(0))

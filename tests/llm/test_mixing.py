@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cambist.llm import mixing, queries
 from cambist.llm.mixing import MixSettings
+from cambist.session import setting
 from tests.compare import rows_of
 from tests.llm.corpus import plan_of, sourced, with_clashing, words_of
 
@@ -22,6 +23,18 @@ def targets(mix: mixing.Mix) -> dict:
     return dict(mix.usage().select("source", "target").collect())
 
 
+def plain_targets(sizes: list[int], weights: list[float], share: float) -> list[float]:
+    """Cap the sources that are over twice their size, and reshare, until none is."""
+    full = set()
+    while True:
+        left = share * sum(sizes) - sum(2 * sizes[n] for n in full)
+        level = left / sum(weight for n, weight in enumerate(weights) if n not in full)
+        over = {n for n, weight in enumerate(weights) if level * weight > 2 * sizes[n]}
+        if over <= full:
+            return [min(2 * size, level * weight) for size, weight in zip(sizes, weights)]
+        full |= over
+
+
 def test_permutations_are_bijections_that_differ_by_seed(spark):
     sizes = spark.range(1).select(F.explode(F.lit([1, 2, 3, 64, 1000])).alias("size"))
     indices = sizes.withColumn("index", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))
@@ -47,6 +60,31 @@ def test_the_excess_of_capped_sources_is_shared_by_weight(spark, share, expected
     assert targets(mix) == pytest.approx(expected)
 
 
+def test_every_document_may_be_a_source_of_its_own(spark):
+    count = 120_000
+    docs = spark.range(count).selectExpr(
+        "id AS doc_id", "repeat('w ', int(id % 23)) AS text", "string(nullif(id, 7)) AS source"
+    )
+    by_name = sorted(range(count), key=lambda n: (n == 7, str(n)))
+    expected = plain_targets([n % 23 for n in by_name], CYCLE * (count // 3), 1.5)
+    with (
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        usage = queries.standard_mix(docs).usage().toPandas().set_index("doc_id").loc[by_name]
+    assert (usage.target - expected).abs().max() < 1e-9
+    assert (usage.taken - usage.target).abs().max() <= 0.5
+
+
+def test_only_the_ratios_of_the_weights_matter(spark):
+    docs = sourced(spark, [(1, "w " * 30, "a"), (2, "w " * 30, "b")])
+    for unit in (1e-40, 1e40):
+        mix = mixing.mix_sources(docs, mixing.named_weights({"a": unit, "b": 2 * unit}))
+        assert targets(mix) == pytest.approx({"a": 20, "b": 40})
+    with pytest.raises(ValueError, match="finite"):
+        mixing.mix_sources(docs, F.lit(float("inf")))
+
+
 @pytest.fixture(scope="module")
 def small_mix(spark):
     rng = random.Random(1)
