@@ -52,7 +52,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Classes such as "has-sidebar" or "tag-cookies" don't say what the element itself is.
-_MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+_MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*|\bcomments[-_](?:open|closed)\b")
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # A decimal reference is cut to eight digits, which is still past the last code point.
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")

@@ -11,12 +11,13 @@ more lenient limits and its edges as good neighbours, so that short lines and co
 
 from collections import Counter
 from dataclasses import dataclass
+from itertools import dropwhile, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cambist.llm.arrays import map_texts
-from cambist.llm.html_blocks import Block, split_blocks
+from cambist.llm.html_blocks import Block, Element, split_blocks
 from cambist.llm.stop_words import STOP_WORDS
 
 GOOD, BAD, NEAR_GOOD, SHORT = "good", "bad", "near good", "short"
@@ -59,7 +60,10 @@ def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     blocks = split_blocks(page)
     furniture = _find_furniture(blocks, rules)
     article = _marked_article([b for b in blocks if b.element.furniture_no not in furniture])
-    blocks, in_article = article or blocks, bool(article)
+    if in_article := bool(article):
+        blocks = _without_furniture_titles(article, blocks, furniture)
+    else:
+        blocks = _without_inserts(blocks, furniture, rules)
     labels = [
         BAD if block.element.furniture_no in furniture else classify(block, rules, in_article)
         for block in blocks
@@ -126,13 +130,59 @@ def _are_siblings(one: Block, other: Block) -> bool:
 
 
 def _find_furniture(blocks: list[Block], rules: BlockRules) -> set[int]:
-    """The elements marked as furniture. One that holds a headline and good text wraps the page."""
+    """The elements marked as furniture, except those that merely wrap the page.
+
+    A wrapper holds a headline and good text, or the titled article of a page that has no other.
+    """
     headlined = {b.element.furniture_no for b in blocks if b.element.block_tag == "h1"} - {0}
     inside = (block for block in blocks if block.element.furniture_no in headlined)
     wrappers = {b.element.furniture_no for b in inside if classify(b, rules) == GOOD}
+    rest = (b for b in blocks if not b.element.furniture_no or b.element.furniture_no in wrappers)
+    if not any(b.element.article_mark or classify(b, rules) == GOOD for b in rest):
+        titles = (block.element for block in blocks if _is_wrapped_title(block.element))
+        wrappers.add(next(titles, Element()).furniture_no)
     return {block.element.furniture_no for block in blocks} - wrappers - {0}
 
 
+def _is_wrapped_title(element: Element) -> bool:
+    """Whether this heads an article that begins within furniture. A teaser's title is a link."""
+    is_wrapped = element.article_mark > 1 and element.article_no > element.furniture_no
+    return is_wrapped and element.block_tag in ("h1", "h2") and not element.in_link
+
+
+def _without_inserts(blocks: list[Block], furniture: set[int], rules: BlockRules) -> list[Block]:
+    """Take out the furniture that cuts a block off from the good text that continues it."""
+    kept, insert = [], []
+    for block in blocks:
+        if block.element.furniture_no in furniture:
+            insert.append(block)
+            continue
+        if not (insert and kept and _continues(kept[-1], block, rules)):
+            kept += insert
+        kept.append(block)
+        insert = []
+    return kept + insert
+
+
+def _continues(block: Block, later: Block, rules: BlockRules) -> bool:
+    a, b = block.element, later.element
+    return a.parent_no == b.parent_no and a.block_tag != "div" and classify(later, rules) == GOOD
+
+
+def _without_furniture_titles(
+    article: list[Block], page: list[Block], furniture: set[int]
+) -> list[Block]:
+    """Drop the last subheadings of an article if they head its furniture, such as comments."""
+    titles = {
+        title.block_no
+        for title, below in pairwise(block.element for block in page)
+        if title.block_tag in _HEADINGS[1:]
+        and below.furniture_no in furniture
+        and below.article_no == title.article_no
+    }
+    return list(dropwhile(lambda block: block.element.block_no in titles, article[::-1]))[::-1]
+
+
 def _marked_article(blocks: list[Block]) -> list[Block]:
     """The blocks of the element that is marked most surely as the article, if there is one.
 

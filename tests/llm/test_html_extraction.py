@@ -92,6 +92,37 @@ def test_misleading_marks():
     assert main_text(f"<p>{FIRST}</p>{MENU}<article>A teaser</article>") == FIRST
 
 
+@pytest.mark.parametrize(
+    "opening",
+    ["<form><article>", '<div class="sidebar-right"><article>', '<article class="comments-open">'],
+)
+@pytest.mark.parametrize("heading, body", [("h2", FIRST), ("h1", "A few words.")], ids=range(2))
+def test_the_only_article_is_found_inside_a_wrapper(opening, heading, body):
+    page = f"{MENU}{opening}<{heading}>Title</{heading}><p>{body}</article><aside>{OTHER}</aside>"
+    assert main_text(page) == f"Title\n\n{body}"
+
+
+def test_articles_within_furniture_do_not_stand_in_for_the_real_one():
+    teaser = f"<aside><article><h2>More</h2><p>{OTHER}</article></aside>"
+    assert main_text(f"{teaser}<div>{FIRST}</div>") == FIRST
+    assert main_text(f"{teaser}<article><h1>Title</h1></article>") == "Title"
+    assert main_text(teaser.replace("More", '<a href="/">More</a>')) == ""
+    assert main_text(f'<div id="comments"><article><h4>Reader</h4><p>{OTHER}') == ""
+
+
+def test_furniture_within_the_text_does_not_cut_short_blocks_off():
+    advert = '<div class="ad">Buy</div>'
+    parts = ["<h1>Title</h1>", f"<p>{FIRST}</p>", "<p>Between.</p>", f"<p>{SECOND}</p>"]
+    page = f"<h2>Site</h2><nav>Home</nav><div>{advert.join(parts)}</div>"
+    assert main_text(page).split("\n\n") == ["Title", FIRST, "Between.", SECOND]
+
+
+def test_the_heading_of_the_comments_goes_with_them():
+    start, comment = f"<article><h1>Title</h1><p>{FIRST}", f'<div class="comment">{OTHER}</div>'
+    assert main_text(f"{start}<h3>Comments</h3>{comment}") == f"Title\n\n{FIRST}"
+    assert main_text(f"{start}<h3>End</h3></article>{comment}") == f"Title\n\n{FIRST}\n\nEnd"
+
+
 def test_odd_rows(spark):
     cases = [
         *[(None, ""), ("", ""), (MENU, ""), (FIRST, FIRST), (FIRST, FIRST)],
