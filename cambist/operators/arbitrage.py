@@ -8,14 +8,19 @@ route can gain more than its basic cycles do together, however little each gains
 """
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cambist.operators.consistency import TOLERANCE
 from cambist.operators.conversions import conversion_links
-from cambist.operators.generic.graphs import shortest_path_forest
+from cambist.operators.generic.graphs import forest_in_task, shortest_path_forest
 from cambist.operators.generic.joins import splittable_join
+from cambist.operators.generic.shuffles import repartition_by_size
 from cambist.operators.quality import is_spike, with_local_median
 from cambist.operators.quotes import PAIR, by_date
 from cambist.sources.scratch import materialize
@@ -23,11 +28,19 @@ from cambist.sources.scratch import materialize
 # How far a quote with five significant digits can be off through rounding alone.
 ROUNDING = 5e-5
 
+# A task searches the forest of a date with up to so many quotes; joins search any larger one.
+TASK_QUOTES = 1_000_000
+
 _QUOTE = ["date", *PAIR]
+_PLACE = "struct<via: string, inverted: boolean, log_price: double, path: array<string>>"
+_BATCH_ROWS = 10_000
 
 
 def arbitrage_cycles(
-    quotes: DataFrame, tolerance: float = TOLERANCE, rounding: float = ROUNDING
+    quotes: DataFrame,
+    tolerance: float = TOLERANCE,
+    rounding: float = ROUNDING,
+    task_quotes: int = TASK_QUOTES,
 ) -> DataFrame:
     """One row per basic cycle of a chain that gains more than ``tolerance``, with a quote to blame.
 
@@ -45,10 +58,13 @@ def arbitrage_cycles(
     * ``cycles``: it is part of the most profitable cycles, or else moved most.
 
     ``fair_rate`` is the rate of the blamed quote at which the cycle would gain nothing.
+    No result depends on ``task_quotes``, the most quotes of a date that one task may hold.
     """
     quotes = materialize(quotes.select(*_QUOTE, "rate"))
-    forest = materialize(_priced_forest(quotes))
-    basic = _with_chains(materialize(_basic_cycles(quotes, forest)), tolerance, rounding)
+    sorted_out = materialize(_branches_and_cycles(_placed(quotes, task_quotes)))
+    forest = sorted_out.where(F.isnotnull("branch")).select("date", "branch.*")
+    closing = sorted_out.where(F.isnull("branch")).select("date", "closes.*")
+    basic = _with_chains(closing, tolerance, rounding)
     legs = _legs_of_profitable_cycles(basic, forest, tolerance)
     shared = legs.groupBy(*_QUOTE).agg(F.count("*").alias("profitable_cycles"))
 
@@ -65,7 +81,7 @@ def arbitrage_cycles(
         (F.col("rate") / F.exp(_signed(log_gain))).alias("fair_rate"),
     )
     cycles = (
-        splittable_join(legs, shared.join(_with_evidence(quotes), _QUOTE), _QUOTE)
+        splittable_join(legs, _with_evidence(shared, quotes), _QUOTE)
         .groupBy("date", "cycle")
         .agg(
             F.count("*").alias("legs"),
@@ -88,14 +104,88 @@ def arbitrage_cycles(
     )
 
 
-def _priced_forest(quotes: DataFrame) -> DataFrame:
+def _placed(quotes: DataFrame, task_quotes: int) -> DataFrame:
+    """Each quote's ``log_rate``, and the places of its ``base`` and ``target`` in the forest.
+
+    A search by joins shuffles the links once per hop, so it is kept for the dates that need it.
+    """
+    popularity = materialize(conversion_links(quotes).groupBy("node").count())
+    sizes = materialize(quotes.groupBy("date").count())
+    fits = F.col("count") <= task_quotes
+    small, large = sizes.where(fits), sizes.where(~fits)
+    placed = _placed_by_tasks(quotes.join(small, "date", "left_semi"), popularity)
+    if large.isEmpty():
+        return placed
+    return placed.unionByName(_placed_by_joins(quotes.join(large, "date", "left_semi"), popularity))
+
+
+def _placed_by_tasks(quotes: DataFrame, popularity: DataFrame) -> DataFrame:
+    logarithms = quotes.select(*_QUOTE, F.log("rate").alias("log_rate"))
+    places = dict.fromkeys(("base", "target"), F.lit(None).cast(_PLACE))
+    return (
+        logarithms.join(popularity.toDF("base_currency", "base_links"), "base_currency")
+        .join(popularity.toDF("target_currency", "target_links"), "target_currency")
+        .transform(repartition_by_size, "date")
+        .groupBy("date")
+        .applyInArrow(_place_one_date, logarithms.withColumns(places).schema)
+    )
+
+
+def _place_one_date(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give one date's quotes the places that :func:`_priced_forest` describes."""
+    quotes = pa.Table.from_batches(batches)
+    ends = pa.chunked_array([chunk for name in PAIR for chunk in quotes[name].chunks])
+    codes = ends.unique().sort()
+    # The links are the quotes as they stand, followed by all of them inverted.
+    node = pc.index_in(ends, codes).to_numpy()
+    step = np.concatenate([quotes["log_rate"], pc.negate(quotes["log_rate"])])
+    popularity = np.zeros(len(codes), np.int64)
+    popularity[node] = np.concatenate([quotes["base_links"], quotes["target_links"]])
+    rank = np.argsort(np.argsort(-popularity, kind="stable"))
+    hops, link = forest_in_task(node, np.roll(node, len(quotes)), rank)
+
+    via, log_price = node[link], np.zeros(len(codes))
+    offsets = np.concatenate([[0], np.cumsum(hops + 1)])
+    stops, ancestor = np.empty(offsets[-1], np.int32), np.arange(len(codes))
+    for level in range(hops.max() + 1):
+        below, far_enough = hops == level + 1, hops >= level
+        log_price[below] = log_price[via[below]] + step[link[below]]
+        stops[offsets[1:][far_enough] - 1 - level] = ancestor[far_enough]
+        ancestor = via[ancestor]
+    place = {
+        "via": codes.take(pa.array(via, mask=link < 0)),
+        "inverted": pa.array(link >= len(quotes)),
+        "log_price": pa.array(log_price, from_pandas=True),
+        "path": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), codes.take(stops)),
+    }
+    places = pa.StructArray.from_arrays(list(place.values()), list(place))
+
+    for start in range(0, len(quotes), _BATCH_ROWS):
+        some = quotes.select([*_QUOTE, "log_rate"]).slice(start, _BATCH_ROWS)
+        for name, numbers in zip(("base", "target"), np.split(node, 2)):
+            some = some.append_column(name, places.take(numbers[start : start + _BATCH_ROWS]))
+        yield from some.combine_chunks().to_batches()
+
+
+def _placed_by_joins(quotes: DataFrame, popularity: DataFrame) -> DataFrame:
+    forest = materialize(_priced_forest(quotes, popularity))
+
+    def ends(currency: str, name: str) -> DataFrame:
+        place = F.struct("via", "inverted", "log_price", "path")
+        return forest.select("date", F.col("node").alias(currency), place.alias(name))
+
+    placed = quotes.join(ends("base_currency", "base"), ["date", "base_currency"])
+    placed = placed.join(ends("target_currency", "target"), ["date", "target_currency"])
+    return placed.select(*_QUOTE, F.log("rate").alias("log_rate"), "base", "target")
+
+
+def _priced_forest(quotes: DataFrame, popularity: DataFrame) -> DataFrame:
     """Each date's currencies: their ``path`` from a root, and their ``log_price`` in that root.
 
     ``inverted`` says that a currency was reached from its ``via`` against the quote's direction.
     The root of a group is its most quoted currency, which keeps paths and cycles short.
     """
     links = conversion_links(quotes, "date")
-    popularity = materialize(links.groupBy("node").count())
     local_hubs = (
         links.join(popularity.toDF("neighbour", "rival"), "neighbour")
         .groupBy("date", "node")
@@ -118,28 +208,32 @@ def _priced_forest(quotes: DataFrame) -> DataFrame:
     return forest.drop("rank", "hops").withColumnRenamed("came_inverted", "inverted")
 
 
-def _basic_cycles(quotes: DataFrame, forest: DataFrame) -> DataFrame:
-    """The cycle that each quote outside the forest closes, and its ``log_gain``.
+def _branches_and_cycles(placed: DataFrame) -> DataFrame:
+    """Each quote as a ``branch`` of the forest, or else as the cycle that it ``closes``.
 
-    It leads from the ``fork`` of the two paths over ``way_out`` to the base, across the quote, and
-    over ``way_back`` from the target to the fork. Neither way includes the fork.
+    That leads from the ``fork`` of the two paths over ``way_out`` to the base, across the quote,
+    and over ``way_back`` from the target to the fork. Neither way includes the fork.
     """
 
-    def ends(currency: str, name: str) -> DataFrame:
-        place = F.struct("via", "inverted", "log_price", "path")
-        return forest.select("date", F.col("node").alias(currency), place.alias(name))
+    def branch(currency: str, end: str) -> Column:
+        return F.struct(F.col(currency).alias("node"), f"{end}.via", f"{end}.inverted")
 
-    placed = quotes.join(ends("base_currency", "base"), ["date", "base_currency"])
-    placed = placed.join(ends("target_currency", "target"), ["date", "target_currency"])
     reaches_target = F.col("target.via").eqNullSafe(F.col(PAIR[0])) & ~F.col("target.inverted")
     reaches_base = F.col("base.via").eqNullSafe(F.col(PAIR[1])) & F.col("base.inverted")
-    return placed.where(~reaches_target & ~reaches_base).select(
-        *_QUOTE,
+    cycle = F.struct(
+        *PAIR,
         F.element_at("base.path", 1).alias("root"),
         F.element_at(F.array_intersect("base.path", "target.path"), -1).alias("fork"),
         F.array_except("base.path", "target.path").alias("way_out"),
         F.reverse(F.array_except("target.path", "base.path")).alias("way_back"),
-        (F.col("base.log_price") + F.log("rate") - F.col("target.log_price")).alias("log_gain"),
+        (F.col("base.log_price") + F.col("log_rate") - F.col("target.log_price")).alias("log_gain"),
+    )
+    return placed.select(
+        "date",
+        F.when(reaches_target, branch(PAIR[1], "target"))
+        .when(reaches_base, branch(PAIR[0], "base"))
+        .alias("branch"),
+        F.when(~reaches_target & ~reaches_base, cycle).alias("closes"),
     )
 
 
@@ -148,9 +242,9 @@ def _with_chains(cycles: DataFrame, tolerance: float, rounding: float) -> DataFr
     size, legs = F.abs("log_gain"), F.size("way_out") + F.size("way_back") + 1
     is_lesser = (size > legs * rounding) & (size <= math.log1p(tolerance))
     together = cycles.where(is_lesser).groupBy("date", "root").agg(F.sum(size).alias("together"))
-    chained = splittable_join(cycles, together, ["date", "root"], "left")
-    whole = F.when(is_lesser, F.col("together")).otherwise(size)
-    return chained.withColumn("chain_log_gain", whole)
+    lesser = splittable_join(cycles.where(is_lesser), together, ["date", "root"])
+    others = cycles.where(~is_lesser.eqNullSafe(True)).withColumn("together", size)
+    return lesser.unionByName(others).withColumnRenamed("together", "chain_log_gain")
 
 
 def _legs_of_profitable_cycles(cycles: DataFrame, forest: DataFrame, tolerance: float) -> DataFrame:
@@ -185,13 +279,21 @@ def _legs_of_profitable_cycles(cycles: DataFrame, forest: DataFrame, tolerance:
     return materialize(named)
 
 
-def _with_evidence(quotes: DataFrame) -> DataFrame:
-    """What each quote's own history says against it."""
+def _with_evidence(shared: DataFrame, quotes: DataFrame) -> DataFrame:
+    """What its own history says against each quote that is part of ``profitable_cycles``."""
+    # Unlike a join, this needs no shuffle beside that of the windows.
+    marked = (
+        quotes.unionByName(shared, allowMissingColumns=True)
+        .transform(repartition_by_size, *PAIR)
+        .groupBy(*_QUOTE)
+        .agg(*(F.max(name).alias(name) for name in ("rate", "profitable_cycles")))
+    )
     is_frozen = F.col("rate") == F.lag("rate").over(by_date())
     evidence = F.when(is_spike(), "spike").when(is_frozen, "frozen").otherwise("cycles")
-    return with_local_median(quotes).select(
-        *_QUOTE, "rate", evidence.alias("evidence"), F.abs(F.log("ratio")).alias("movement")
+    judged = with_local_median(marked).select(
+        *marked.columns, evidence.alias("evidence"), F.abs(F.log("ratio")).alias("movement")
     )
+    return judged.where(F.isnotnull("profitable_cycles"))
 
 
 def _signed(logarithm: Column) -> Column:

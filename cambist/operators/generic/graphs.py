@@ -8,6 +8,7 @@ links are never gathered in one place, and every pass is written out to cut the
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,6 +89,31 @@ def shortest_path_forest(
     return best_labels(reduce(DataFrame.unionByName, levels))
 
 
+def forest_in_task(
+    node: np.ndarray, neighbour: np.ndarray, rank: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The search of :func:`shortest_path_forest`, for one scope whose links fit in a task.
+
+    Nodes are numbered from 0 in their own order, and each is a root with a distinct ``rank`` from
+    0. Returns each node's hops, and the position of the link that leads to it: -1 for a root, and
+    among parallel links the first.
+    """
+    count = len(rank)
+    # A label is a root's rank and the hops from it in one number, so that the least is the best.
+    label, improved = rank.astype(np.int64) * count, np.ones(count, bool)
+    while improved.any():
+        held, outgoing = label.copy(), improved[node]
+        np.minimum.at(label, neighbour[outgoing], held[node[outgoing]] + 1)
+        improved = label < held
+
+    shortest = np.flatnonzero(label[node] + 1 == label[neighbour])
+    shortest = shortest[np.argsort(node[shortest], kind="stable")]
+    reached, first = np.unique(neighbour[shortest], return_index=True)
+    link = np.full(count, -1)
+    link[reached] = shortest[first]
+    return label % count, link
+
+
 def _least_neighbours(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     return edges.groupBy(*scope, "high").agg(F.min("low").alias("least"))
 

@@ -139,3 +139,33 @@ def test_a_dirty_table_against_a_search_of_all_cycles(spark, awkward_dir):
         date for date, routes in all_cycles.items() if max(map(max, routes.values())) > 1.001
     }
     assert profitable and profitable <= {cycle.date for cycle in reported}
+
+
+def test_a_longer_chain_takes_no_more_passes_over_the_quotes(spark, shared):
+    def tables_written(legs: int) -> int:
+        before = len(list(shared.iterdir()))
+        rows = [(f"C{n}", f"C{(n + 1) % legs}", 1.1, "2024-01-02") for n in range(legs)]
+        (cycle,) = arbitrage_cycles(frame(spark, schemas.RATES, rows)).collect()
+        assert (cycle.legs, cycle.gain) == (legs, pytest.approx(1.1**legs - 1))
+        return len(list(shared.iterdir())) - before
+
+    assert tables_written(12) == tables_written(3)
+
+
+def test_dates_too_large_for_a_task_give_the_same_cycles(spark):
+    rng = random.Random(7)
+    codes = [*"ABCDEFGH", "a", "É", "Ａ", "\U0001d400", " A", ""]
+    pairs = [(base, target) for base in [*codes, None] for target in codes]
+    rows = [
+        (*pair, rng.choice([1.0, 1.0, 1.0004, 1.2]), f"2024-01-{day:02d}")
+        for day in range(1, 13)
+        for pair in rng.sample(pairs, 6 + 3 * day)
+    ]
+    quotes = frame(spark, schemas.RATES, rows)
+    by_tasks = sorted(arbitrage_cycles(quotes).collect())
+    assert len(by_tasks) > 50
+    mostly_by_joins = sorted(arbitrage_cycles(quotes, task_quotes=12).collect())
+    for found, wanted in zip(mostly_by_joins, by_tasks, strict=True):
+        # Only this sum's last digits depend on the order of adding.
+        chain_gain = pytest.approx(wanted.chain_gain, rel=1e-12, abs=0)
+        assert found.asDict() == wanted.asDict() | {"chain_gain": chain_gain}
