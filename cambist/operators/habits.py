@@ -15,17 +15,22 @@ from cambist.sources.scratch import materialize
 
 TRAITS = ("action", "address", "network", "hour")
 
+# The bits of a principal's day are put in one row if it shows no more values than this.
+PACKED_VALUES = 256
+
 _CALL = ["record_id", "account_id", "principal", "ts", "action", "address"]
 _ACCOUNT, _PRINCIPAL = ["account_id", "trait"], ["account_id", "principal", "trait"]
+_DAY = ["account_id", "principal", "day"]
 
 
-def anomaly_scores(log: DataFrame) -> DataFrame:
+def anomaly_scores(log: DataFrame, packed_values: int = PACKED_VALUES) -> DataFrame:
     """Score each call, and give it a ``position`` within its account, the least usual first.
 
     A call shows four traits: its action, its address, that address's leading block, and its UTC
     hour. ``<trait>_bits`` is the negative binary logarithm of the chance that its principal shows
     such a value on a day, and ``score`` is their sum, so one more means half as likely. Equal
     scores share a position. Calls without a principal have no habits and are not scored.
+    No result depends on ``packed_values``.
     """
     calls = materialize(parse_messages(log).dropna(subset=["principal"]).select(*_CALL).distinct())
     derived = {
@@ -33,34 +38,70 @@ def anomaly_scores(log: DataFrame) -> DataFrame:
         "network": F.regexp_extract("address", "^[^.:]*", 0),
         "hour": F.pmod(period_of("ts", HOUR_S), F.lit(24)).cast("string"),
     }
-    traits = one_row_each({"trait": F.lit(name), "value": name} for name in TRAITS)
-    shown = calls.withColumns(derived).select(*_CALL, "day", traits).where(F.isnotnull("value"))
+    calls = calls.withColumns(derived)
+    seen = materialize(_seen_values(calls))
+    surprises = _surprises(seen)
+    crowded = materialize(seen.groupBy(*_DAY).count().where(F.col("count") > packed_values))
 
-    bits = (sum_if(F.col("trait") == name, "bits").alias(f"{name}_bits") for name in TRAITS)
-    scored = materialize(
-        splittable_join(shown, _surprises(shown), [*_PRINCIPAL, "value", "day"])
-        .groupBy(*_CALL)
-        .agg(*bits)
-        .withColumn("score", F.round(sum(F.col(f"{name}_bits") for name in TRAITS), 3))
-    )
+    if crowded.isEmpty():
+        with_bits = _bits_by_day(calls, surprises)
+    else:
+        both = (calls, materialize(surprises))
+        few, many = ([rows.join(crowded, _DAY, how) for rows in both] for how in ("anti", "semi"))
+        with_bits = _bits_by_day(*few).unionByName(_bits_by_value(*many))
+    score = F.round(sum(F.col(f"{name}_bits") for name in TRAITS), 3)
+    scored = materialize(with_bits.withColumn("score", score))
     # Scores have three decimals, so an account has few distinct ones however many calls it has.
     higher = F.sum("count").over(Window.partitionBy("account_id").orderBy(F.desc("score")))
     positions = scored.groupBy("account_id", "score").count()
     positions = positions.withColumn("position", higher - F.col("count") + 1)
-    return splittable_join(scored, positions.drop("count"), ["account_id", "score"])
+    return _merge_join(scored, positions.drop("count"), ["account_id", "score"])
+
+
+def _shown(calls: DataFrame) -> DataFrame:
+    """One row per call and ``trait`` of which it has a ``value``."""
+    traits = one_row_each({"trait": F.lit(name), "value": name} for name in TRAITS)
+    return calls.select(*_CALL, "day", traits).where(F.isnotnull("value"))
+
+
+def _bits_by_day(calls: DataFrame, surprises: DataFrame) -> DataFrame:
+    """Look each call's bits up in one row for its principal's day, so that it is shuffled once."""
+    entry, trait = F.struct("value", "bits"), F.col("trait")
+    entries = {name: F.collect_list(F.when(trait == name, entry)) for name in TRAITS}
+    packed = surprises.groupBy(*_DAY).agg(
+        *(F.map_from_entries(entries[name]).alias(f"bits_by_{name}") for name in TRAITS)
+    )
+    found = {name: F.try_element_at(f"bits_by_{name}", name) for name in TRAITS}
+    bits = (F.coalesce(found[name], F.lit(0.0)).alias(f"{name}_bits") for name in TRAITS)
+    return _merge_join(calls, packed, _DAY).select(*_CALL, *bits)
 
 
-def _surprises(shown: DataFrame) -> DataFrame:
+def _bits_by_value(calls: DataFrame, surprises: DataFrame) -> DataFrame:
+    """The same for days with any number of values, by shuffling a call once per trait."""
+    bits = (sum_if(F.col("trait") == name, "bits").alias(f"{name}_bits") for name in TRAITS)
+    matched = splittable_join(_shown(calls), surprises, [*_PRINCIPAL, "value", "day"])
+    return matched.groupBy(*_CALL).agg(*bits)
+
+
+def _merge_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Join two sides that both grow with the log, and are far larger in memory than stored."""
+    return splittable_join(left, right.hint("merge"), keys)
+
+
+def _seen_values(calls: DataFrame) -> DataFrame:
+    """Each value that a principal showed on a day, and on how many other days it did so."""
+    value_days = F.count("*").over(Window.partitionBy(*_PRINCIPAL, "value"))
+    seen = _shown(calls).select(*_PRINCIPAL, "value", "day").distinct()
+    return seen.withColumn("other_value_days", value_days - 1)
+
+
+def _surprises(seen: DataFrame) -> DataFrame:
     """The ``bits`` of each value that a principal showed on a day.
 
     The chance is the share of the principal's other days with that value, smoothed towards the
     same share in the whole account. As in Witten-Bell smoothing, the account weighs more the more
     often the principal does something only once. So a newcomer is held to the account's habits.
     """
-    value_days = F.count("*").over(Window.partitionBy(*_PRINCIPAL, "value"))
-    seen = shown.select(*_PRINCIPAL, "value", "day").distinct()
-    seen = materialize(seen.withColumn("other_value_days", value_days - 1))
-
     all_days, has_one_off = Window.partitionBy(*_PRINCIPAL), F.col("has_one_off")
     days = (
         seen.groupBy(*_PRINCIPAL, "day")
@@ -77,7 +118,7 @@ def _surprises(shown: DataFrame) -> DataFrame:
     weight, prior = F.col("weight"), F.col("account_value_days") / F.col("account_days")
     rarity = (F.col("other_days") + weight) / (F.col("other_value_days") + weight * prior)
     return (
-        seen.transform(splittable_join, days, [*_PRINCIPAL, "day"])
-        .transform(splittable_join, in_account, [*_ACCOUNT, "value"])
+        seen.transform(_merge_join, days, [*_PRINCIPAL, "day"])
+        .transform(_merge_join, in_account, [*_ACCOUNT, "value"])
         .select(*_PRINCIPAL, "value", "day", F.log2(rarity).alias("bits"))
     )

@@ -156,3 +156,39 @@ def test_anomaly_scores_equal_a_count_of_each_principals_days(spark, data_dir):
     }
     scores = rows_of(audit.audit_anomaly_scores(spark, data_dir), "record_id", "score")
     assert dict(scores) == pytest.approx(expected, abs=0.00051)
+
+
+def varied_calls(spark):
+    def record(record_id: int) -> tuple:
+        # Made-up principals and addresses, of which some are missing.
+        who, day = record_id % 3, record_id % 7
+        address = f"{10 + record_id % 2}.0.2.{record_id % (1 + 20 * who)}"
+        fields = {
+            "userIdentity": {"principalId": f"user{who}"},
+            "eventName": ["Read", "Write", "Read", None][record_id % 4],
+            "sourceIPAddress": address if record_id % 11 else None,
+        }
+        return record_id, 1, at(day * DAY_S + record_id % 2 * 3600), json.dumps(fields)
+
+    return frame(spark, schemas.AUDIT_LOG, [record(number % 200) for number in range(210)])
+
+
+def test_calls_are_scored_without_a_row_for_each_trait(spark, monkeypatch):
+    plans, materialize = [], habits.materialize
+
+    def noting_the_plan(rows):
+        if "score" in rows.columns:
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    monkeypatch.setattr(habits, "materialize", noting_the_plan)
+    assert habits.anomaly_scores(varied_calls(spark)).count() == 200
+    (plan,) = plans
+    assert "Generate" not in plan and "hashpartitioning(record_id" not in plan
+
+
+def test_days_with_too_many_values_to_pack_get_the_same_scores(spark):
+    log = varied_calls(spark)
+    packed = Counter(habits.anomaly_scores(log).collect())
+    assert len(packed) == 200
+    assert Counter(habits.anomaly_scores(log, packed_values=10).collect()) == packed
