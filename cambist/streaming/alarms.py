@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cambist.functions.times import shift
 from cambist.operators import alarms
+from cambist.operators.generic.shuffles import repartition_by_size
 from cambist.operators.watchers import ALLOWED_DELAY_S, start_of
 from cambist.sources.scratch import materialized
 from cambist.sources.tables import DayParts, DeliveryLog, Table, bucket_count, by_hash
@@ -120,7 +121,8 @@ def _re_evaluate(stretches: DataFrame, tables: AlarmTables, allowed_delay_s: int
         tables.sums.read(partitions)
         .join(stretches, "rule_id")
         .where(period.between(context_since, through))
-        .repartition("rule_id")
+        # A stored sum is three numbers, to which all the columns of its stretch have been added.
+        .transform(repartition_by_size, "rule_id", widening=4)
         .groupBy(*stretches.columns, period)
         .agg(F.sum("value").alias("value"))
     )
