@@ -45,3 +45,9 @@ def test_notifications_of_a_large_batch(spark, sample_dir, session_partitions, e
     notifications = alarms.stream_alarm_notifications(spark, sample_dir)
     assert min(evaluating_tasks) > session_partitions
     assert_matches_sql(notifications, alarms.STREAM_ALARM_NOTIFICATIONS_SQL, sample_dir)
+
+
+def test_transitions_of_a_large_batch(spark, sample_dir, session_partitions, evaluating_tasks):
+    transitions = alarms.stream_alarm_transitions(spark, sample_dir)
+    assert min(evaluating_tasks) > session_partitions
+    assert_matches_sql(transitions, alarms.STREAM_ALARM_TRANSITIONS_SQL, sample_dir)
