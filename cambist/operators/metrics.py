@@ -4,15 +4,17 @@ A series is an account, a namespace, a metric name and a set of dimensions. Only
 finite value count, and repeated points count each time.
 """
 
+import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cambist.functions.dimensions import dimension_set, dimension_text
-from cambist.functions.times import DAY_S, HOUR_S, truncate
+from cambist.functions.times import DAY_S, HOUR_S, period_of, truncate
 from cambist.functions.values import is_finite, is_finite_positive, one_row_each, sum_if
 from cambist.operators.generic.joins import splittable_join
+from cambist.operators.generic.shuffles import repartition_by_size
 from cambist.presets import Series
 
 METRIC = ("account_id", "namespace", "metric_name")
@@ -27,14 +29,22 @@ def with_count_point(rows: DataFrame, series: Series, value: Column) -> DataFram
 
 
 def period_sums(points: DataFrame, periods_s: tuple[int, ...] = (60, 300)) -> DataFrame:
-    """Sum every series over tumbling periods of each length, in one shuffle."""
+    """Sum every series over tumbling periods of each length, in one shuffle.
+
+    Most periods hold a point or two, so summing before the shuffle would keep nearly a whole scan
+    split in memory. Instead, points are shuffled by series and by a span that all periods divide.
+    """
     periods = [{"period_s": F.lit(s), "period_start": truncate("ts", s)} for s in periods_s]
+    span = period_of("ts", math.lcm(*periods_s)).alias("span")
     return (
         points.where(is_finite("value"))
         .withColumn("dims", dimension_text("dimensions"))
-        .select(*METRIC, "dims", "value", one_row_each(periods))
-        .groupBy(*METRIC, "dims", "period_s", "period_start")
+        .select(*METRIC, "dims", "value", "ts", span)
+        .transform(repartition_by_size, *METRIC, "dims", "span")
+        .select(*METRIC, "dims", "span", "value", one_row_each(periods))
+        .groupBy(*METRIC, "dims", "span", "period_s", "period_start")
         .agg(F.sum("value").alias("value"), F.count("*").alias("points"))
+        .drop("span")
     )
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from cambist.operators import alarms as alarm_operators
 from cambist.operators.generic.shuffles import TASK_BYTES_SETTING, repartition_by_size
-from cambist.plans import alarms
+from cambist.plans import alarms, metrics
 from cambist.session import setting
 from cambist.sources.inputs import read_table
 from tests.compare import assert_matches_sql
@@ -51,3 +51,11 @@ def test_transitions_of_a_large_batch(spark, sample_dir, session_partitions, eva
     transitions = alarms.stream_alarm_transitions(spark, sample_dir)
     assert min(evaluating_tasks) > session_partitions
     assert_matches_sql(transitions, alarms.STREAM_ALARM_TRANSITIONS_SQL, sample_dir)
+
+
+def test_period_sums_hold_no_scan_split_in_memory(spark, sample_dir, session_partitions):
+    sums = metrics.period_sums(spark, sample_dir)
+    plan = sums._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.index("Exchange") :]
+    assert sums.rdd.getNumPartitions() > session_partitions
+    assert_matches_sql(sums, metrics.PERIOD_SUMS_SQL, sample_dir)
