@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cambist.functions.times import DAY_S
 from cambist.functions.values import ceil_div, floor_div, one_row_each
 from cambist.operators.generic.sessions import with_session_start
+from cambist.operators.generic.shuffles import repartition_by_size
 from cambist.operators.watchers import start_of, watched_values
 from cambist.sources.scratch import materialize
 
@@ -31,7 +32,7 @@ def rule_sums(points: DataFrame, rules: DataFrame, allowed_delay_s: int | None =
     This is the input of the other functions here. It comes partitioned by rule, which all their
     windows and aggregations share; a rule has at most one row per period.
     """
-    parts = watched_values(points, rules, allowed_delay_s).repartition("rule_id")
+    parts = repartition_by_size(watched_values(points, rules, allowed_delay_s), "rule_id")
     return parts.groupBy(*RULE_COLUMNS, "period").agg(F.sum("value").alias("value"))
 
 

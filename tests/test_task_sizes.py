@@ -59,3 +59,9 @@ def test_period_sums_hold_no_scan_split_in_memory(spark, sample_dir, session_par
     assert "Aggregate" not in plan[plan.index("Exchange") :]
     assert sums.rdd.getNumPartitions() > session_partitions
     assert_matches_sql(sums, metrics.PERIOD_SUMS_SQL, sample_dir)
+
+
+def test_alarm_states_of_many_points(spark, sample_dir, session_partitions):
+    states = alarms.alarm_states(spark, sample_dir)
+    assert states.rdd.getNumPartitions() > session_partitions
+    assert_matches_sql(states, alarms.ALARM_STATES_SQL, sample_dir)
