@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cambist.functions import naming
 from cambist.functions.times import calendar_date, date_text
 from cambist.functions.values import is_finite_positive, sum_if
+from cambist.operators.generic.shuffles import repartition_by_size
 from cambist.operators.quotes import PAIR, by_date, usable_rates
 
 NORMAL_RATIOS = (0.92, 1.08)
@@ -164,22 +165,26 @@ def rate_spikes(quotes: DataFrame, normal_ratios: tuple[float, float] = NORMAL_R
 
 
 def frozen_runs(quotes: DataFrame, min_quotes: int = 5) -> DataFrame:
-    """The runs of successive quotes with exactly the same rate: a stuck feed, or a peg."""
-    marked = quotes.withColumns(
+    """The runs of successive quotes with exactly the same rate: a stuck feed, or a peg.
+
+    A run is read off its last quote, so the quotes are sorted once and never grouped.
+    """
+    rate = F.col("rate")
+    marked = repartition_by_size(quotes.select(*PAIR, "date", "rate"), *PAIR).withColumns(
         {
-            "moved": F.col("rate") != F.lag("rate").over(by_date()),
-            "is_last": F.lead("date").over(by_date()).isNull(),
+            "position": F.row_number().over(by_date()).cast("bigint"),
+            "starts": ~rate.eqNullSafe(F.lag(rate).over(by_date())),
+            "ends": ~rate.eqNullSafe(F.lead(rate).over(by_date())),
+            "ongoing": F.lead("date").over(by_date()).isNull(),
         }
     )
-    runs = (
-        marked.withColumn("run", F.count_if("moved").over(by_date()))
-        .groupBy(*PAIR, "run", "rate")
-        .agg(
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-            F.count("*").alias("quotes"),
-            F.bool_or("is_last").alias("ongoing"),
-        )
+    so_far = by_date().rowsBetween(Window.unboundedPreceding, 0)
+    first_date, first_position = (
+        F.max(F.when(F.col("starts"), F.col(name))).over(so_far) for name in ("date", "position")
+    )
+    runs = marked.withColumns(
+        {"first_date": first_date, "quotes": F.col("position") - first_position + 1}
+    )
+    return runs.where(F.col("ends") & (F.col("quotes") >= min_quotes)).select(
+        *PAIR, "first_date", F.col("date").alias("last_date"), "rate", "quotes", "ongoing"
     )
-    long_runs = runs.where(F.col("quotes") >= min_quotes)
-    return long_runs.select(*PAIR, "first_date", "last_date", "rate", "quotes", "ongoing")

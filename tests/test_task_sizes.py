@@ -4,7 +4,7 @@ import pytest
 
 from cambist.operators import alarms as alarm_operators
 from cambist.operators.generic.shuffles import TASK_BYTES_SETTING, repartition_by_size
-from cambist.plans import alarms, metrics
+from cambist.plans import alarms, curation, metrics
 from cambist.session import setting
 from cambist.sources.inputs import read_table
 from tests.compare import assert_matches_sql
@@ -65,3 +65,11 @@ def test_alarm_states_of_many_points(spark, sample_dir, session_partitions):
     states = alarms.alarm_states(spark, sample_dir)
     assert states.rdd.getNumPartitions() > session_partitions
     assert_matches_sql(states, alarms.ALARM_STATES_SQL, sample_dir)
+
+
+def test_frozen_runs_sort_a_pairs_quotes_once(spark, sample_dir, session_partitions):
+    runs = curation.frozen_rate_runs(spark, sample_dir)
+    plan = runs._jdf.queryExecution().executedPlan().toString()
+    assert plan[: plan.index("Exchange")].count("Sort [") == 1
+    assert runs.rdd.getNumPartitions() > session_partitions
+    assert_matches_sql(runs, curation.FROZEN_RATE_RUNS_SQL, sample_dir)
