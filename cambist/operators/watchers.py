@@ -13,6 +13,7 @@ from cambist.functions.dimensions import dimension_set
 from cambist.functions.times import MICROS_PER_SECOND, period_of, period_start
 from cambist.functions.values import ColumnOrName, ceil_div, floor_div, is_finite
 from cambist.operators.generic.joins import splittable_join
+from cambist.operators.generic.shuffles import repartition_by_size
 from cambist.operators.metrics import METRIC
 from cambist.sources.scratch import materialize
 
@@ -55,6 +56,9 @@ def watched_values(
     watches are hardly ever shuffled. It also gives each bucket the longest of a minute, ten seconds
     and a second that divides its watchers' periods, and points are summed over such slots before
     the join. So a watcher has only a few rows per slot, however busy its series is.
+
+    A series that reports once a slot has as many sums as points, so summing before the shuffle
+    would keep a whole scan split in memory. Instead, points are shuffled by series and slot.
     """
     period_s, slot_s = F.col("period_s"), F.col("slot_s")
     own_slot_s = F.when(period_s % 60 == 0, 60).when(period_s % 10 == 0, 10).otherwise(1)
@@ -71,12 +75,15 @@ def watched_values(
         received_s = ceil_div(F.unix_micros("received_at"), MICROS_PER_SECOND)
         needed_end = F.greatest(needed_end, ceil_div(received_s - allowed_delay_s, slot_s) * slot_s)
 
+    slot = (*SERIES, "slot_start", "needed_end")
     slots = (
         with_dimension_set(points.where(is_finite("value")))
         .select("*", series_bucket())
         .join(F.broadcast(watched), "series_bucket")
         .where(F.isnull("since") | (F.col("ts") >= F.col("since")))
-        .groupBy(*SERIES, slot_start.alias("slot_start"), needed_end.alias("needed_end"))
+        .select(*SERIES, slot_start.alias("slot_start"), needed_end.alias("needed_end"), "value")
+        .transform(repartition_by_size, *slot)
+        .groupBy(*slot)
         .agg(F.sum("value").alias("value"))
     )
     return (

@@ -119,10 +119,10 @@ def _re_evaluate(stretches: DataFrame, tables: AlarmTables, allowed_delay_s: int
     partitions = tables.parts.covering(stretches, start_of(context_since), start_of(through))
     sums = (
         tables.sums.read(partitions)
+        # A stored sum is three numbers, to which the same tasks add all the columns of its stretch.
+        .transform(repartition_by_size, "rule_id", widening=4)
         .join(stretches, "rule_id")
         .where(period.between(context_since, through))
-        # A stored sum is three numbers, to which all the columns of its stretch have been added.
-        .transform(repartition_by_size, "rule_id", widening=4)
         .groupBy(*stretches.columns, period)
         .agg(F.sum("value").alias("value"))
     )

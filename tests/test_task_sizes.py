@@ -53,6 +53,44 @@ def test_transitions_of_a_large_batch(spark, sample_dir, session_partitions, eva
     assert_matches_sql(transitions, alarms.STREAM_ALARM_TRANSITIONS_SQL, sample_dir)
 
 
+def test_a_batchs_points_are_summed_in_tasks_that_follow_its_size(spark, awkward_dir, monkeypatch):
+    batches, watched_values = [], alarm_operators.watched_values
+
+    def observed(*arguments):
+        values = watched_values(*arguments)
+        plan = values._jdf.queryExecution().executedPlan().toString()
+        batches.append((plan[: plan.index("Scan ExistingRDD")], values.rdd.getNumPartitions()))
+        return values
+
+    monkeypatch.setattr(alarm_operators, "watched_values", observed)
+    with setting(spark, TASK_BYTES_SETTING, "2000"):
+        transitions = alarms.stream_alarm_transitions(spark, awkward_dir)
+    [(above_the_points, tasks)] = batches
+    assert "Aggregate" not in above_the_points[above_the_points.rindex("Exchange") :]
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert_matches_sql(transitions, alarms.STREAM_ALARM_TRANSITIONS_SQL, awkward_dir)
+
+
+def test_stored_sums_are_joined_in_the_tasks_that_evaluate_them(spark, awkward_dir, monkeypatch):
+    batches, evaluate = [], alarm_operators.transitions
+
+    def observed(sums):
+        plan = sums._jdf.queryExecution().executedPlan().toString()
+        batches.append((plan[: plan.index("SortMergeJoin")], sums.rdd.getNumPartitions()))
+        return evaluate(sums)
+
+    monkeypatch.setattr(alarm_operators, "transitions", observed)
+    with (
+        setting(spark, TASK_BYTES_SETTING, "2000"),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        transitions = alarms.stream_alarm_transitions(spark, awkward_dir)
+    [(above_the_join, tasks)] = batches
+    assert "Exchange" not in above_the_join
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert_matches_sql(transitions, alarms.STREAM_ALARM_TRANSITIONS_SQL, awkward_dir)
+
+
 def test_period_sums_hold_no_scan_split_in_memory(spark, sample_dir, session_partitions):
     sums = metrics.period_sums(spark, sample_dir)
     plan = sums._jdf.queryExecution().executedPlan().toString()
