rate_revision_history: find the versions in one shuffle

Symptom: Building the history of 22 MB of rates wrote and read 521 MB of shuffle data.
Evidence: All rows crossed seven exchanges; six served the hour-by-hour method, which only a rate with very many loads needs.
Fix: Shuffle and sort a pair's month once; a count beforehand sends only months with over 100,000 rows the hour-by-hour way.
Effect: at 1 GB of input CPU 1150 -> 431 s, shuffle 6.32 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 0.44 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 537 -> 369 MB; at 6 GB of input CPU 4780 -> 1842 s, shuffle 38.04 -> 5.30 GB, spill 5.08 -> 0.00 GB, read 8.93 -> 3.94 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 1309 -> 772 MB; with hot keys, at 1 GB of input CPU 938 -> 567 s, shuffle 6.07 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.48 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 537 -> 369 MB.

@@ -5,22 +5,39 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cambist.functions.times import HOUR_S, period_of
+from cambist.functions.times import HOUR_S, month_text, period_of
 from cambist.operators.generic.joins import splittable_join
+from cambist.operators.generic.shuffles import repartition_by_size
 from cambist.operators.quotes import PAIR, usable_rates
 from cambist.sources.scratch import materialize
 
 _KEY = [*PAIR, "date"]
+_PAIR_MONTH = [*PAIR, "month"]
 
+# Well below the rows of one task, so that no group of this size makes its task stand out.
+MAX_ROWS_TOGETHER = 100_000
 
-def revision_history(rates: DataFrame) -> DataFrame:
+
+def revision_history(rates: DataFrame, max_rows_together: int = MAX_ROWS_TOGETHER) -> DataFrame:
     """Every version of each daily rate, with the time from which and until which it was valid.
 
-    A load that repeats the rate before it starts no version. Loads are worked through hour by
-    hour, in parallel, so a rate may have been loaded any number of times.
+    A load that repeats the rate before it starts no version. A pair's rows of one month are
+    shuffled once, to one task. If they are more than ``max_rows_together``, they are worked through
+    hour by hour instead, in parallel, so a rate may have been loaded any number of times.
+    Versions without a target or a time of loading are left out.
     """
-    loads = usable_rates(rates).groupBy(*_KEY, "loaded_at").agg(F.max("rate").alias("rate"))
-    return _versions_by_hour(loads)
+    dated = rates.where(F.isnotnull("target_currency")).withColumn("month", month_text("date"))
+    sizes = dated.groupBy(*_PAIR_MONTH).count()
+    crowded = materialize(sizes.where(F.col("count") > max_rows_together).drop("count"))
+
+    usable = usable_rates(dated)
+    ordinary = _versions_by_month(usable.join(crowded, _PAIR_MONTH, "left_anti"))
+    crowded_loads = (
+        usable.join(crowded, _PAIR_MONTH, "left_semi")
+        .groupBy(*_KEY, "loaded_at")
+        .agg(F.max("rate").alias("rate"))
+    )
+    return ordinary.unionByName(_versions_by_hour(crowded_loads))
 
 
 def as_known_at(history: DataFrame, moment: datetime) -> DataFrame:
@@ -42,6 +59,16 @@ def _versions(loads: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def _versions_by_month(rates: DataFrame) -> DataFrame:
+    """Find the versions in one shuffle and one sort, which all the windows share."""
+    key = [*_PAIR_MONTH, "date"]
+    rows = repartition_by_size(rates.select("rate", "loaded_at", *key), *_PAIR_MONTH, widening=2)
+    same_load = Window.partitionBy(*key).orderBy("loaded_at").rangeBetween(0, 0)
+    # All rows of a load take its greatest rate, so all but one of them drop out as repeats.
+    loads = rows.withColumn("rate", F.max("rate").over(same_load))
+    return _versions(loads, key).where(F.isnotnull("valid_from")).drop("month")
+
+
 def _versions_by_hour(loads: DataFrame) -> DataFrame:
     """Find the versions within each hour, then mend the seams from one summary row per hour."""
     key = [*_KEY, "hour"]

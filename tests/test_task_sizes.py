@@ -3,6 +3,7 @@
 import pytest
 
 from cambist.operators import alarms as alarm_operators
+from cambist.operators import revisions
 from cambist.operators.generic.shuffles import TASK_BYTES_SETTING, repartition_by_size
 from cambist.plans import alarms, curation, metrics
 from cambist.session import setting
@@ -111,3 +112,13 @@ def test_frozen_runs_sort_a_pairs_quotes_once(spark, sample_dir, session_partiti
     assert plan[: plan.index("Exchange")].count("Sort [") == 1
     assert runs.rdd.getNumPartitions() > session_partitions
     assert_matches_sql(runs, curation.FROZEN_RATE_RUNS_SQL, sample_dir)
+
+
+def test_the_history_shuffles_and_sorts_ordinary_rates_once(spark, sample_dir, session_partitions):
+    history = revisions.revision_history(read_table(spark, sample_dir, "exchange_rates"))
+    with setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
+        plan = history._jdf.queryExecution().executedPlan().toString()
+    above_the_rates = plan[: plan.index("exchange_rates.parquet")]
+    assert (above_the_rates.count("Exchange"), above_the_rates.count("Sort [")) == (1, 1)
+    assert history.rdd.getNumPartitions() > session_partitions
+    assert_matches_sql(history, curation.RATE_REVISION_HISTORY_SQL, sample_dir)
