triangle_rate_mismatches: join the rates a month at a time

Symptom: Checking the triangles of 22 MB of rates wrote 453 MB and read 494 MB of shuffle data.
Evidence: Three joins and the final grouping each shuffled a row per route and day; the last two joins alone wrote 130 and 102 MB.
Fix: Join one row per pair and month, from one shuffle that all three legs share, and count routes in the tasks of the last join.
Effect: at 1 GB of input CPU 808 -> 618 s, shuffle 6.18 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.43 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 386 -> 364 MB; at 6 GB of input CPU 3812 -> 2360 s, shuffle 38.47 -> 14.94 GB, spill 0.00 -> 0.00 GB, read 5.88 -> 2.57 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 885 -> 883 MB; with hot keys, at 1 GB of input CPU 875 -> 684 s, shuffle 5.66 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.45 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 364 -> 302 MB.

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cambist.functions.times import month_text
 from cambist.operators.generic.joins import splittable_join
+from cambist.operators.generic.shuffles import repartition_by_size
 from cambist.operators.quotes import PAIR
 from cambist.sources.scratch import materialize
 
@@ -28,28 +30,64 @@ def inverse_mismatches(quotes: DataFrame, tolerance: float = TOLERANCE) -> DataF
 def triangle_mismatches(quotes: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """The quotes from A to C that disagree with the same day's quotes from A to B to C.
 
-    Triangles are found once, among the pairs, and only then matched with each date's rates.
+    Triangles are found once, among the pairs, and only then matched with the rates. Those go
+    through the joins a month to a row, as codes and dates on every rate would outweigh the rates.
     """
     foreign = quotes.where(F.col("base_currency") != F.col("target_currency"))
-    legs = materialize(foreign.select(*PAIR, "date", "rate"))
+    routes = _daily_routes(materialize(_rates_by_month(foreign)))
+    deviation = F.abs(F.col("cross_rate") / F.col("rate") - 1)
+    checked = routes.groupBy("a", "c", "month", "day", "rate").agg(
+        F.count("*").alias("routes"),
+        F.count_if(deviation > tolerance).alias("mismatches"),
+        F.max(deviation).alias("worst_deviation"),
+    )
+    return checked.where(F.col("mismatches") > 0).select(
+        F.col("a").alias("base_currency"),
+        F.col("c").alias("target_currency"),
+        F.format_string("%s-%02d", "month", "day").alias("date"),
+        "rate",
+        "routes",
+        "mismatches",
+        "worst_deviation",
+    )
+
+
+def _rates_by_month(quotes: DataFrame) -> DataFrame:
+    """One row per pair and month, with ``rates`` as a map by day: 31 entries at most."""
+    day = F.dayofmonth("date").cast("tinyint").alias("day")
+    days = quotes.select("rate", day, month_text("date").alias("month"), *PAIR)
+    rates = F.map_from_entries(F.sort_array(F.collect_list(F.struct("day", "rate"))))
+    by_pair = repartition_by_size(days, *PAIR, widening=2)
+    return by_pair.groupBy(*PAIR, "month").agg(rates.alias("rates"))
+
+
+def _daily_routes(legs: DataFrame) -> DataFrame:
+    """Each route's ``cross_rate`` by day, with the direct ``rate``: null if the day has none."""
+    pairs = materialize(legs.select(*PAIR).distinct())
+    triangles = materialize(_triangles(pairs))
+    # All three legs read this one shuffle. It sets the number of tasks of their joins, so a market
+    # with more routes to a pair gets more of them.
+    routes_per_pair = triangles.count() // max(pairs.count(), 1)
+    shuffled = repartition_by_size(legs, *PAIR, "month", widening=3 + routes_per_pair)
 
     def leg(start: str, end: str) -> DataFrame:
-        return legs.toDF(start, end, "date", f"rate_{start}{end}")
+        return shuffled.toDF(start, end, "month", f"rates_{start}{end}")
 
-    routes = (
-        _triangles(materialize(legs.select(*PAIR).distinct()))
-        .join(leg("a", "c"), ["a", "c"])
-        .join(leg("a", "b"), ["a", "b", "date"])
-        .join(leg("b", "c"), ["b", "c", "date"])
+    cross_rates = F.transform_values("rates_ab", lambda day, rate: rate * F.col("rates_bc")[day])
+    months = (
+        triangles.join(legs.drop("rates").toDF("a", "c", "month"), ["a", "c"])
+        .join(leg("a", "b"), ["a", "b", "month"])
+        .join(leg("b", "c"), ["b", "c", "month"])
+        .select("a", "c", "month", cross_rates.alias("cross_rates"))
+        .join(leg("a", "c"), ["a", "c", "month"])
     )
-    deviation = F.abs(F.col("rate_ab") * F.col("rate_bc") / F.col("rate_ac") - 1)
-    checked = routes.groupBy("a", "c", "date", "rate_ac").agg(
-        F.count("*").alias("routes"),
-        F.count_if(deviation > tolerance).alias("mismatches"),
-        F.max(deviation).alias("worst_deviation"),
+    # No map is empty. To test for that, a plain explode would compute the cross rates again.
+    return (
+        months.select("*", F.explode_outer("cross_rates").alias("day", "cross_rate"))
+        .where(F.isnotnull("cross_rate"))
+        .withColumn("rate", F.col("rates_ac")[F.col("day")])
+        .select("a", "c", "month", "day", "rate", "cross_rate")
     )
-    names = {"a": "base_currency", "c": "target_currency", "rate_ac": "rate"}
-    return checked.where(F.col("mismatches") > 0).withColumnsRenamed(names)
 
 
 def _triangles(pairs: DataFrame) -> DataFrame:

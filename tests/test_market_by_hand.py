@@ -123,6 +123,29 @@ def test_triangles_count_every_route_and_invert_no_quote(market):
     check(found, [("A", "C", day(1), 4.0, 2, 1, 0.5), ("E", "C", day(1), 99.0, 1, 1, 95 / 99)])
 
 
+def test_a_route_needs_all_three_quotes_on_one_day(market):
+    quoted = market(AB=[None, 2, 2, 2], BC=[3, None, 3, 3], AC=[4, 4, None, 4])
+    check(consistency.triangle_mismatches(quoted), [("A", "C", day(4), 4.0, 1, 1, 0.5)])
+
+
+def test_triangles_across_months_with_repeats_and_nulls(spark):
+    def triangle(a: str | None, b: str | None, c: str | None, when: str | None, rate) -> list:
+        return [(a, b, 2.0, when), (b, c, 3.0, when), (a, c, rate, when)]
+
+    def mismatches(rows: list[tuple]):
+        rates = frame(spark, schemas.EXCHANGE_RATES, rows)
+        return consistency.triangle_mismatches(quotes.current_quotes(rates))
+
+    direct = {"0001-01-01": 1.0, "2023-01-31": 2.0, "2024-01-31": 3.0, "2024-02-29": 4.0}
+    rows = [row for when, rate in direct.items() for row in triangle("A", "", "C", when, rate)]
+    rows += triangle("A", None, "C", day(2), 1.0) + triangle("A", "B", None, day(3), 1.0)
+    rows += triangle("A", "B", "C", None, 1.0) + triangle("A", "B", "C", "2024-02-30", 1.0)
+    rows += triangle("A", "B", "C", day(4), None)
+    expected = [("A", "C", when, rate, 1, 1, 6 / rate - 1) for when, rate in direct.items()]
+    check(mismatches(rows * 2), expected)
+    check(mismatches([]), [])
+
+
 def test_rebasing_prefers_a_direct_quote_and_then_the_least_base(market):
     quoted = market(UX=[7], AU=[2], AX=[6], AY=[8, 8], BU=[4], BY=[4], UU=[3])
     expected = [("A", 0.5, "A"), ("B", 0.25, "B"), ("X", 7.0, "U"), ("Y", 4.0, "A")]

@@ -63,6 +63,13 @@ def test_unwatched_series_are_dropped_before_the_first_shuffle(plan_of, query):
     assert "SinglePartition" not in plan
 
 
+def test_triangles_share_one_shuffle_of_the_rates_and_shuffle_no_single_days(spark, plan_of):
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        plan = plan_of(market.triangle_rate_mismatches)
+    assert not re.search(r"hashpartitioning\([^)]*\b(date|day)#", plan)
+    assert len(re.findall(r"ReusedExchange \[[^\]]*rates", plan)) == 2
+
+
 def test_later_loads_are_left_out_in_the_scan(plan_of):
     plan = plan_of(curation.rates_as_known_at)
     assert re.search(r"PushedFilters: \[[^\]]*LessThanOrEqual\(loaded_at", plan)

@@ -1,13 +1,17 @@
 """A larger input gets more tasks, not larger ones, in the steps that hold their rows in memory."""
 
+from itertools import permutations
+
 import pytest
 
+from cambist import schemas
 from cambist.operators import alarms as alarm_operators
-from cambist.operators import revisions
+from cambist.operators import consistency, revisions
 from cambist.operators.generic.shuffles import TASK_BYTES_SETTING, repartition_by_size
 from cambist.plans import alarms, curation, metrics
 from cambist.session import setting
 from cambist.sources.inputs import read_table
+from tests.builders import frame
 from tests.compare import assert_matches_sql
 
 
@@ -122,3 +126,17 @@ def test_the_history_shuffles_and_sorts_ordinary_rates_once(spark, sample_dir, s
     assert (above_the_rates.count("Exchange"), above_the_rates.count("Sort [")) == (1, 1)
     assert history.rdd.getNumPartitions() > session_partitions
     assert_matches_sql(history, curation.RATE_REVISION_HISTORY_SQL, sample_dir)
+
+
+def test_a_market_with_more_routes_to_a_pair_gets_more_tasks(spark):
+    def tasks(groups: int, currencies: int) -> int:
+        markets = [[f"{group}.{n}" for n in range(currencies)] for group in range(groups)]
+        rows = [(*pair, 2.0, "2024-01-02") for codes in markets for pair in permutations(codes, 2)]
+        found = consistency.triangle_mismatches(frame(spark, schemas.EXCHANGE_RATES, rows))
+        return found.rdd.getNumPartitions()
+
+    with (
+        setting(spark, TASK_BYTES_SETTING, "10000"),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        assert tasks(groups=1, currencies=21) > 2 * tasks(groups=70, currencies=3)
