@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cambist.functions.dimensions import dimension_set, dimension_text
-from cambist.functions.times import DAY_S, HOUR_S, period_of, truncate
+from cambist.functions.times import DAY_S, HOUR_S, period_of, period_start, truncate
 from cambist.functions.values import is_finite, is_finite_positive, one_row_each, sum_if
 from cambist.operators.generic.joins import splittable_join
 from cambist.operators.generic.shuffles import repartition_by_size
@@ -33,14 +33,20 @@ def period_sums(points: DataFrame, periods_s: tuple[int, ...] = (60, 300)) -> Da
 
     Most periods hold a point or two, so summing before the shuffle would keep nearly a whole scan
     split in memory. Instead, points are shuffled by series and by a span that all periods divide.
+    A span of about an hour spreads a busy series, yet keeps enough of it together to compress.
+    Of its time, a point carries only the number of its slot, whose length divides all periods.
     """
-    periods = [{"period_s": F.lit(s), "period_start": truncate("ts", s)} for s in periods_s]
-    span = period_of("ts", math.lcm(*periods_s)).alias("span")
+    slot_s, cycle_s = math.gcd(*periods_s), math.lcm(*periods_s)
+    slot_start = period_start("slot", slot_s)
+    span = period_of(slot_start, cycle_s * math.ceil(HOUR_S / cycle_s))
+    periods = [{"period_s": F.lit(s), "period_start": truncate(slot_start, s)} for s in periods_s]
     return (
         points.where(is_finite("value"))
-        .withColumn("dims", dimension_text("dimensions"))
-        .select(*METRIC, "dims", "value", "ts", span)
-        .transform(repartition_by_size, *METRIC, "dims", "span")
+        .withColumns({"dims": dimension_text("dimensions"), "slot": period_of("ts", slot_s)})
+        # With the series last, all that repeats from point to point compresses as one piece.
+        .select("slot", "value", *METRIC, "dims")
+        .transform(repartition_by_size, *METRIC, "dims", span)
+        .withColumn("span", span)
         .select(*METRIC, "dims", "span", "value", one_row_each(periods))
         .groupBy(*METRIC, "dims", "span", "period_s", "period_start")
         .agg(F.sum("value").alias("value"), F.count("*").alias("points"))
